@@ -35,8 +35,19 @@ def code(col: str):
     return strip_white(F.col(col))
 
 
+# Columns that decide a case record; among loads tied on load time and extract file, the
+# most complete one wins, then the smallest values in this order, so reruns pick the same row.
+TIE_COLUMNS = ["co_mun_res", "dt_sin_pri", "dt_notific", "cs_sexo", "evolucao", "classi_fin", "hospital", "uti"]
+
+
+def load_order() -> list:
+    filled = sum(F.when(F.col(c).isNotNull() & (strip_white(F.col(c)) != ""), 1).otherwise(0) for c in TIE_COLUMNS)
+    return [F.col("loaded_at").desc(), F.col("extract_file").desc(), filled.desc(),
+            *[F.col(c).asc_nulls_last() for c in TIE_COLUMNS]]
+
+
 def latest_per_notification(raw: DataFrame) -> DataFrame:
-    w = Window.partitionBy("nu_notific").orderBy(F.col("loaded_at").desc(), F.col("extract_file").desc())
+    w = Window.partitionBy("nu_notific").orderBy(*load_order())
     return raw.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
@@ -141,3 +152,57 @@ def ingest_case_notifications(
     )
     path = write_snapshot(points, snapshot_path(root, "case_points", run_date))
     return spark.read.parquet(path)
+
+
+# DuckDB statement of the case pipeline over the raw tables (registered under their
+# names): the case records, dated and located, and their count points.
+CASE_RECORDS_SQL = r"""
+case_records AS (
+    SELECT * EXCLUDE (rk) FROM (
+        SELECT *, row_number() OVER (PARTITION BY nu_notific ORDER BY loaded_at DESC, extract_file DESC,
+            (CASE WHEN trim(co_mun_res) <> '' THEN 1 ELSE 0 END + CASE WHEN trim(dt_sin_pri) <> '' THEN 1 ELSE 0 END
+             + CASE WHEN trim(dt_notific) <> '' THEN 1 ELSE 0 END + CASE WHEN trim(cs_sexo) <> '' THEN 1 ELSE 0 END
+             + CASE WHEN trim(evolucao) <> '' THEN 1 ELSE 0 END + CASE WHEN trim(classi_fin) <> '' THEN 1 ELSE 0 END
+             + CASE WHEN trim(hospital) <> '' THEN 1 ELSE 0 END + CASE WHEN trim(uti) <> '' THEN 1 ELSE 0 END) DESC,
+            co_mun_res ASC NULLS LAST, dt_sin_pri ASC NULLS LAST, dt_notific ASC NULLS LAST, cs_sexo ASC NULLS LAST,
+            evolucao ASC NULLS LAST, classi_fin ASC NULLS LAST, hospital ASC NULLS LAST, uti ASC NULLS LAST) AS rk
+        FROM case_notifications) WHERE rk = 1
+),
+muni_codes AS (
+    SELECT code_text, min(place_code) AS place_code FROM (
+        SELECT trim(short_code) AS code_text, place_code FROM places WHERE level = 'municipality'
+        UNION ALL
+        SELECT CAST(place_code AS VARCHAR), place_code FROM places
+        WHERE level = 'municipality' AND length(CAST(place_code AS VARCHAR)) = 7)
+    WHERE code_text IS NOT NULL AND code_text <> ''
+    GROUP BY code_text
+),
+located_cases AS (
+    SELECT r.*, m.place_code,
+        coalesce(
+            CASE WHEN regexp_full_match(trim(dt_sin_pri), '\d{2}/\d{2}/\d{4}')
+                 THEN CAST(try_strptime(trim(dt_sin_pri), '%d/%m/%Y') AS DATE) END,
+            CASE WHEN regexp_full_match(trim(dt_notific), '\d{2}/\d{2}/\d{4}')
+                 THEN CAST(try_strptime(trim(dt_notific), '%d/%m/%Y') AS DATE) END) AS date,
+        CASE WHEN trim(cs_sexo) IN ('M', 'F') THEN trim(cs_sexo) END AS sex
+    FROM case_records r LEFT JOIN muni_codes m ON trim(r.co_mun_res) = m.code_text
+),
+stored_cases AS (
+    SELECT * FROM located_cases WHERE date IS NOT NULL AND place_code IS NOT NULL
+),
+case_point_rows AS (
+    SELECT place_code, date, sex, field FROM (
+        SELECT place_code, date, sex, unnest(list_filter([
+            'cases',
+            CASE WHEN trim(hospital) = '1' THEN 'hospitalized' END,
+            CASE WHEN trim(uti) = '1' THEN 'icu_admissions' END,
+            CASE WHEN trim(evolucao) = '2' THEN 'deaths' END,
+            CASE WHEN trim(classi_fin) = '5' THEN 'covid_confirmed' END], lambda x: x IS NOT NULL)) AS field
+        FROM stored_cases)
+)"""
+
+INGEST_CASE_NOTIFICATIONS_SQL = "WITH " + CASE_RECORDS_SQL + r"""
+SELECT p.place_code, pl.state_name, pl.municipality_name, p.date, p.sex, p.field, CAST(count(*) AS DOUBLE) AS val
+FROM case_point_rows p LEFT JOIN places pl ON pl.place_code = p.place_code
+GROUP BY ALL
+"""

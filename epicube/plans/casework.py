@@ -16,7 +16,7 @@ from ..sources.storage import checked_broadcast, output_root, snapshot_path, wri
 from ..sources.tables import read_table
 from .cases import (
     CASE_FIELDS, RISK_COLUMNS, SYMPTOM_COLUMNS, case_flag_exprs, case_points, case_records, code,
-    latest_per_notification, locate_cases, located_case_records,
+    latest_per_notification, load_order, locate_cases, located_case_records,
 )
 from .facts import fact_table
 from .reports import annotate_reports
@@ -274,7 +274,7 @@ def ingest_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows read, stored and rejected per reason, for the case extract and the facility
     reports. Each table is scanned once: a row is either a repeat, a reject or stored."""
     raw_cases = read_table(spark, data_dir, "case_notifications")
-    w = Window.partitionBy("nu_notific").orderBy(F.col("loaded_at").desc(), F.col("extract_file").desc())
+    w = Window.partitionBy("nu_notific").orderBy(*load_order())
     ranked = raw_cases.withColumn("_rank", F.row_number().over(w))
     located = locate_cases(spark, data_dir, ranked)
     case_outcome = F.when(F.col("_rank") > 1, "duplicate").otherwise(F.coalesce("reason", F.lit("stored")))

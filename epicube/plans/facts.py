@@ -19,8 +19,8 @@ from ..sources.storage import (
     checked_broadcast, committed, input_fingerprint, output_root, snapshot_path, today, write_snapshot,
 )
 from ..sources.tables import read_table
-from .cases import case_flag_exprs, case_records, locate_cases
-from .reports import valid_report_rows
+from .cases import CASE_RECORDS_SQL, case_flag_exprs, case_records, locate_cases
+from .reports import REPORT_ROWS_SQL, valid_report_rows
 
 FACT_TABLES = ["facility_reports", "case_notifications", "places", "place_aliases"]
 
@@ -111,3 +111,23 @@ def fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     if not committed(spark, path):
         build_fact_snapshot(spark, data_dir, out_dir=root, run_date=today())
     return read_facts(spark, path)
+
+
+# DuckDB statement of the fact table over the raw tables (registered under their names).
+FACTS_SQL = CASE_RECORDS_SQL + ",\n" + REPORT_ROWS_SQL + r""",
+fact_points AS (
+    SELECT place_code, date, source, field, CAST(NULL AS VARCHAR) AS sex, val FROM valid_reports
+    UNION ALL
+    SELECT place_code, date, 'case_notifications', field, sex, 1.0 FROM case_point_rows
+),
+facts AS (
+    SELECT f.place_code, pl.state_name, pl.health_region_name, pl.municipality_name, f.date,
+        CAST(date_trunc('month', f.date) AS DATE) AS month, f.source, f.field, f.sex,
+        f.n, f.val_sum, f.val_min, f.val_max
+    FROM (SELECT place_code, date, source, field, sex, count(*) AS n, sum(val) AS val_sum,
+                 min(val) AS val_min, max(val) AS val_max
+          FROM fact_points GROUP BY place_code, date, source, field, sex) f
+    LEFT JOIN places pl ON pl.place_code = f.place_code
+)"""
+
+BUILD_FACT_SNAPSHOT_SQL = "WITH " + FACTS_SQL + "\nSELECT * FROM facts"

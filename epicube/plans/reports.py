@@ -116,3 +116,76 @@ def ingest_facility_reports(
     )
     path = write_snapshot(points, snapshot_path(root, "report_points", run_date))
     return spark.read.parquet(path)
+
+
+# DuckDB statement of the report checks over the raw tables (registered under their names).
+REPORT_ROWS_SQL = r"""
+fold_keys AS (
+    SELECT state_key, district_key, min(place_code) AS place_code FROM (
+        SELECT lower(strip_accents(regexp_replace(regexp_replace(regexp_replace(m.state_name, '[\p{Cc}\p{Cf}]', '', 'g'),
+                   '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '[\s\p{Z}]+', ' ', 'g'))) AS state_key,
+               lower(strip_accents(regexp_replace(regexp_replace(regexp_replace(m.municipality_name, '[\p{Cc}\p{Cf}]', '', 'g'),
+                   '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '[\s\p{Z}]+', ' ', 'g'))) AS district_key,
+               m.place_code
+        FROM places m WHERE m.level = 'municipality'
+        UNION ALL
+        SELECT lower(strip_accents(regexp_replace(regexp_replace(regexp_replace(s.abbrev, '[\p{Cc}\p{Cf}]', '', 'g'),
+                   '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '[\s\p{Z}]+', ' ', 'g'))),
+               lower(strip_accents(regexp_replace(regexp_replace(regexp_replace(m.municipality_name, '[\p{Cc}\p{Cf}]', '', 'g'),
+                   '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '[\s\p{Z}]+', ' ', 'g'))),
+               m.place_code
+        FROM places m JOIN places s ON s.level = 'state' AND s.state_name = m.state_name AND s.region_name = m.region_name
+        WHERE m.level = 'municipality' AND s.abbrev IS NOT NULL
+        UNION ALL
+        SELECT lower(strip_accents(regexp_replace(regexp_replace(regexp_replace(clean_state, '[\p{Cc}\p{Cf}]', '', 'g'),
+                   '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '[\s\p{Z}]+', ' ', 'g'))),
+               lower(strip_accents(regexp_replace(regexp_replace(regexp_replace(clean_municipality, '[\p{Cc}\p{Cf}]', '', 'g'),
+                   '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '[\s\p{Z}]+', ' ', 'g'))),
+               canonical_code
+        FROM place_aliases WHERE canonical_code IS NOT NULL)
+    GROUP BY state_key, district_key HAVING count(DISTINCT place_code) = 1
+),
+distinct_reports AS (SELECT DISTINCT * FROM facility_reports),
+checked_reports AS (
+    SELECT r.*,
+        coalesce(
+            CASE WHEN regexp_full_match(trim(report_date), '\d{4}-\d{2}-\d{2}')
+                 THEN CAST(try_strptime(trim(report_date), '%Y-%m-%d') AS DATE) END,
+            CASE WHEN regexp_full_match(trim(report_date), '\d{2}/\d{2}/\d{4}')
+                 THEN CAST(try_strptime(trim(report_date), '%d/%m/%Y') AS DATE) END) AS date,
+        regexp_replace(regexp_replace(regexp_replace(lower(strip_accents(field)), '^\*field_', ''),
+            '[^a-z0-9]+', '_', 'g'), '^_+|_+$', '', 'g') AS field_id,
+        regexp_replace(value, '[\s\p{Z},]', '', 'g') AS value_text,
+        lower(strip_accents(regexp_replace(regexp_replace(regexp_replace(state_raw, '[\p{Cc}\p{Cf}]', '', 'g'),
+            '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '[\s\p{Z}]+', ' ', 'g'))) AS s_key,
+        lower(strip_accents(regexp_replace(regexp_replace(regexp_replace(district_raw, '[\p{Cc}\p{Cf}]', '', 'g'),
+            '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '[\s\p{Z}]+', ' ', 'g'))) AS d_key
+    FROM distinct_reports r
+),
+annotated_reports AS (
+    SELECT c.*,
+        CASE WHEN regexp_full_match(value_text, '[+-]?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(value_text AS DOUBLE) END AS val,
+        coalesce(m.place_code, k.place_code) AS located_code
+    FROM checked_reports c
+    LEFT JOIN (SELECT place_code FROM places WHERE level = 'municipality') m
+        ON m.place_code = TRY_CAST(trim(c.place_code) AS BIGINT)
+    LEFT JOIN fold_keys k ON k.state_key = c.s_key AND k.district_key = c.d_key
+),
+reasoned_reports AS (
+    SELECT *,
+        CASE WHEN date IS NULL THEN 'bad date'
+             WHEN field_id IS NULL OR field_id = '' THEN 'bad field'
+             WHEN value_text IS NULL OR value_text IN ('', '-') THEN 'no data'
+             WHEN val IS NULL THEN 'bad value'
+             WHEN located_code IS NULL THEN 'no location match' END AS reason
+    FROM annotated_reports
+),
+valid_reports AS (
+    SELECT report_id, source, located_code AS place_code, date, field_id AS field, val, submitted_at
+    FROM reasoned_reports WHERE reason IS NULL
+)"""
+
+INGEST_FACILITY_REPORTS_SQL = "WITH " + REPORT_ROWS_SQL + r"""
+SELECT place_code, date, source, field, sum(val) AS val, count(*) AS n
+FROM valid_reports GROUP BY place_code, date, source, field
+"""

@@ -12,9 +12,11 @@ batch is counted twice, and late or corrected rows update days already emitted.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -87,6 +89,8 @@ def stream_daily_case_counts(spark: SparkSession, data_dir: str, out_dir: str |
     deltas_path = f"{root}/stream_case_deltas"
     checkpoint = checkpoint or f"{root}/stream_case_checkpoint"
 
+    # Ship the state function with the job, so Python workers need not import this package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     deltas = located_stream(spark, data_dir).groupBy("nu_notific").applyInPandasWithState(
         _track_latest, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )

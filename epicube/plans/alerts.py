@@ -198,3 +198,10 @@ def run_alerts(spark: SparkSession, data_dir: str, as_of: str | None = None, out
     updated = marked.unionByName(appended.withColumn("withdrawn_on", F.lit(None).cast("date")))
     write_snapshot(updated, snapshot_path(root, "notification_log", as_of))
     return result
+
+
+# DuckDB statement of the live notifications of the newest generation date.
+LATEST_NOTIFICATIONS_SQL = r"""
+SELECT notif_id, rule_id, dimension_value, generation_date, period_start, period_end, reported_val, compared_val
+FROM notification_log WHERE generation_date = (SELECT max(generation_date) FROM notification_log)
+"""

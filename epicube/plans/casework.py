@@ -16,7 +16,7 @@ from ..sources.storage import checked_broadcast, output_root, snapshot_path, wri
 from ..sources.tables import read_table
 from .cases import (
     CASE_FIELDS, RISK_COLUMNS, SYMPTOM_COLUMNS, case_flag_exprs, case_points, case_records, code,
-    latest_per_notification, load_order, locate_cases, located_case_records,
+    CASE_RECORDS_SQL, latest_per_notification, load_order, locate_cases, located_case_records,
 )
 from .facts import fact_table
 from .reports import annotate_reports
@@ -337,3 +337,62 @@ def unroll_base_rows(spark: SparkSession, data_dir: str, out_dir: str | None = N
         "place_code", F.to_date("real_date", "yyyy-MM-dd").alias("date"), "sex",
         F.explode("data").alias("field", "val"),
     )
+
+
+# DuckDB statements of some of these results over the raw tables (registered under their names).
+UNION_EXTRACTS_SQL = r"""
+SELECT trim(co_mun_res) AS co_mun_res, count(DISTINCT extract_file) AS extracts, min(extract_file) AS first_extract
+FROM case_notifications WHERE trim(co_mun_res) <> '' GROUP BY 1
+"""
+
+AGE_BAND_COUNTS_SQL = "WITH " + CASE_RECORDS_SQL + r""",
+ages AS (
+    SELECT 'case_notifications' AS source_table,
+        CASE WHEN regexp_full_match(trim(nu_idade_n), '-?\d{1,9}') AND CAST(trim(nu_idade_n) AS BIGINT) >= 0 THEN
+            CASE WHEN trim(tp_idade) = '3' THEN CAST(trim(nu_idade_n) AS BIGINT)
+                 WHEN trim(tp_idade) IN ('1', '2') THEN 0 END END AS age
+    FROM case_records
+    UNION ALL
+    SELECT 'death_records',
+        CASE WHEN regexp_full_match(trim(idade), '[0-5]\d\d') THEN
+            CASE WHEN left(trim(idade), 1) = '4' THEN CAST(substr(trim(idade), 2, 2) AS INTEGER)
+                 WHEN left(trim(idade), 1) = '5' THEN 100 + CAST(substr(trim(idade), 2, 2) AS INTEGER)
+                 ELSE 0 END END
+    FROM (SELECT DISTINCT * FROM death_records)
+)
+SELECT source_table,
+    CASE WHEN age IS NULL THEN NULL WHEN age >= 80 THEN '80+'
+         ELSE CAST(age // 10 * 10 AS VARCHAR) || '-' || CAST(age // 10 * 10 + 9 AS VARCHAR) END AS age_band,
+    count(*) AS records
+FROM ages GROUP BY ALL
+"""
+
+COMORBIDITY_BREAKDOWN_SQL = "WITH " + CASE_RECORDS_SQL + r""",
+lists AS (
+    SELECT list_sort(list_distinct(list_filter([
+        CASE WHEN trim(asma) = '1' THEN 'asma' END, CASE WHEN trim(diabetes) = '1' THEN 'diabetes' END,
+        CASE WHEN trim(cardiopati) = '1' THEN 'cardiopati' END, CASE WHEN trim(obesidade) = '1' THEN 'obesidade' END,
+        CASE WHEN trim(renal) = '1' THEN 'renal' END, CASE WHEN trim(puerpera) = '1' THEN 'puerpera' END],
+        lambda x: x IS NOT NULL))) AS l, coalesce(trim(evolucao) = '2', false) AS died
+    FROM case_records
+)
+SELECT comorbidity, count(*) AS cases, count(*) FILTER (WHERE died) AS deaths FROM (
+    SELECT unnest(CASE WHEN len(l) = 0 THEN [NULL] ELSE l END) AS comorbidity, died FROM lists)
+GROUP BY comorbidity
+"""
+
+RECODE_DEATH_FIELDS_SQL = r"""
+SELECT death_id,
+    CASE WHEN coalesce(trim(sexo), '') = '' THEN 'not informed' WHEN trim(sexo) = '1' THEN 'male'
+         WHEN trim(sexo) = '2' THEN 'female' WHEN trim(sexo) = '0' THEN 'unknown' ELSE trim(sexo) END AS sex,
+    CASE WHEN coalesce(trim(esc), '') = '' THEN 'not informed' WHEN trim(esc) = '1' THEN 'none'
+         WHEN trim(esc) = '2' THEN '1-3 years' WHEN trim(esc) = '3' THEN '4-7 years' WHEN trim(esc) = '4' THEN '8-11 years'
+         WHEN trim(esc) = '5' THEN '12+ years' WHEN trim(esc) = '9' THEN 'unknown' ELSE trim(esc) END AS schooling,
+    CASE WHEN coalesce(trim(lococor), '') = '' THEN 'not informed' WHEN trim(lococor) = '1' THEN 'hospital'
+         WHEN trim(lococor) = '2' THEN 'other health unit' WHEN trim(lococor) = '3' THEN 'home'
+         WHEN trim(lococor) = '4' THEN 'public road' WHEN trim(lococor) = '5' THEN 'other'
+         WHEN trim(lococor) = '9' THEN 'unknown' ELSE trim(lococor) END AS place_of_death,
+    CASE WHEN coalesce(trim(idade), '') IN ('', '999') THEN NULL ELSE trim(idade) END AS age_code,
+    CASE WHEN coalesce(trim(ocup), '') IN ('', '999993') THEN NULL ELSE trim(ocup) END AS occupation
+FROM (SELECT DISTINCT * FROM death_records)
+"""

@@ -24,7 +24,7 @@ from ..operators.places import municipality_dims
 from ..sources.storage import checked_broadcast
 from ..sources.tables import read_table
 from .cases import code, locate_cases, case_records
-from .facts import fact_table
+from .facts import FACTS_SQL, fact_table
 from .reports import valid_report_rows
 
 
@@ -519,3 +519,97 @@ def entity_threshold_counts(
     per_place = facts.groupBy("state_name", "place_code").agg(F.sum("val_sum").alias("total"))
     test = F.col("total") >= threshold if inclusive else F.col("total") > threshold
     return per_place.groupBy("state_name").agg(F.count_if(test).alias("municipalities"))
+
+
+# DuckDB statements of some of these results over the raw tables (registered under their names).
+def _over_facts(body: str) -> str:
+    return "WITH " + FACTS_SQL + "\n" + body
+
+
+FILTERED_INDICATOR_TOTALS_SQL = _over_facts(r"""
+SELECT state_name, field, sum(val_sum) AS total FROM facts
+WHERE field IN ('tests_performed', 'tests_positive') AND date >= DATE '2021-01-01' AND date < DATE '2022-01-01'
+  AND (coalesce(source = 'lab_network', false) OR coalesce(regexp_matches(municipality_name, '^(São|Santa) '), false))
+  AND state_name IS NOT NULL
+GROUP BY state_name, field
+""")
+
+INDICATOR_TABLE_BY_PLACE_SQL = _over_facts(r"""
+SELECT state_name, sum(val_sum) AS total, sum(n) AS points, sum(val_sum) / sum(n) AS average,
+       min(val_sum) AS min_row, max(val_sum) AS max_row, max(val_max) AS max_point
+FROM facts WHERE field = 'tests_positive' GROUP BY state_name
+""")
+
+CALENDAR_BUCKET_TOTALS_SQL = _over_facts(r"""
+SELECT CAST(date_trunc('month', date) AS DATE) AS bucket, field, sum(val_sum) AS total, sum(n) AS points
+FROM facts GROUP BY ALL
+""")
+
+EPI_WEEK_TOTALS_SQL = _over_facts(r"""
+SELECT state_name, epi_year, CAST((ws - w1) / 7 + 1 AS INTEGER) AS epi_week, ws AS week_start, sum(n) AS cases
+FROM (SELECT *, year(ws + 3) AS epi_year,
+             make_date(year(ws + 3), 1, 4) - CAST((dayofweek(make_date(year(ws + 3), 1, 4)) + 6) % 7 AS INTEGER) AS w1
+      FROM (SELECT *, date - CAST((dayofweek(date) + 6) % 7 AS INTEGER) AS ws FROM facts
+            WHERE source = 'case_notifications' AND field = 'covid_confirmed'))
+GROUP BY ALL
+""")
+
+SUBTOTAL_TABLE_SQL = _over_facts(r"""
+SELECT CASE WHEN GROUPING(state_name) = 1 THEN 'TOTAL' ELSE state_name END AS state_name,
+       CASE WHEN GROUPING(state_name) = 1 THEN NULL WHEN GROUPING(source) = 1 THEN 'TOTAL' ELSE source END AS source,
+       month_text AS month, tests, positives,
+       CASE WHEN tests <> 0 THEN positives / tests END AS positivity
+FROM (SELECT state_name, source, month_text,
+             sum(CASE WHEN field = 'tests_performed' THEN val_sum END) AS tests,
+             sum(CASE WHEN field = 'tests_positive' THEN val_sum END) AS positives,
+             GROUPING(state_name) AS g_state, GROUPING(source) AS g_source
+      FROM (SELECT *, strftime(month, '%Y-%m-%d') AS month_text FROM facts
+            WHERE field IN ('tests_performed', 'tests_positive'))
+      GROUP BY GROUPING SETS ((state_name, source, month_text), (), (state_name)))
+""").replace("GROUPING(state_name) = 1 THEN 'TOTAL'", "g_state = 1 THEN 'TOTAL'").replace(
+    "WHEN GROUPING(state_name) = 1 THEN NULL WHEN GROUPING(source) = 1", "WHEN g_state = 1 THEN NULL WHEN g_source = 1")
+
+AVERAGE_OVER_TIME_SQL = _over_facts(r"""
+SELECT state_name, sum(val_sum) AS total, CAST(max(date) - min(date) + 1 AS INTEGER) AS days,
+       sum(val_sum) / (max(date) - min(date) + 1) AS avg_over_time
+FROM facts WHERE field = 'beds_occupied' GROUP BY state_name
+""")
+
+WEIGHTED_AVERAGE_SQL = _over_facts(r"""
+SELECT state_name, positives, tests, CASE WHEN tests <> 0 THEN positives / tests END AS positivity FROM (
+    SELECT state_name, sum(CASE WHEN field = 'tests_positive' THEN val_sum END) AS positives,
+           sum(CASE WHEN field = 'tests_performed' THEN val_sum END) AS tests
+    FROM facts WHERE field IN ('tests_positive', 'tests_performed') GROUP BY state_name)
+""")
+
+FORMULA_RATIOS_SQL = _over_facts(r"""
+SELECT state_name, CASE WHEN T <> 0 THEN 100 * P / T END AS positivity_pct FROM (
+    SELECT state_name, coalesce(sum(CASE WHEN field = 'tests_positive' THEN val_sum END), 0) AS P,
+           coalesce(sum(CASE WHEN field = 'tests_performed' THEN val_sum END), 0) AS T
+    FROM facts WHERE field IN ('tests_positive', 'tests_performed') GROUP BY state_name)
+""")
+
+ENTITY_THRESHOLD_COUNTS_SQL = _over_facts(r"""
+SELECT state_name, count(*) FILTER (WHERE total > 100) AS municipalities FROM (
+    SELECT state_name, place_code, sum(val_sum) AS total FROM facts
+    WHERE source = 'case_notifications' AND field = 'cases' AND year(date) = 2021 GROUP BY ALL)
+GROUP BY state_name
+""")
+
+LAST_VALUE_BY_PLACE_SQL = _over_facts(r"""
+WITH per_day AS (SELECT state_name, date, sum(val_sum) AS s, sum(n) AS c, max(val_max) AS m
+                 FROM facts WHERE field = 'beds_occupied' GROUP BY ALL),
+     overall AS (SELECT date, sum(s) AS s, sum(c) AS c, max(m) AS m FROM per_day GROUP BY date)
+SELECT state_name, max(date) AS last_date, arg_max(s, date) AS last_sum, arg_max(c, date) AS last_count,
+       arg_max(m, date) AS last_max FROM per_day GROUP BY state_name
+UNION ALL
+SELECT 'TOTAL', max(date), arg_max(s, date), arg_max(c, date), arg_max(m, date) FROM overall
+""").replace("WITH " + FACTS_SQL + "\n\nWITH per_day", "WITH " + FACTS_SQL + ",\nper_day")
+
+SEARCH_RESULT_ROWS_SQL = _over_facts(r"""
+SELECT state_name, municipality_name, total FROM (
+    SELECT state_name, municipality_name, sum(val_sum) AS total FROM facts WHERE field = 'cases' GROUP BY ALL)
+WHERE coalesce(contains(lower(strip_accents(state_name)), 'sao') OR contains(lower(strip_accents(state_name)), 'norte')
+      OR contains(lower(strip_accents(municipality_name)), 'sao') OR contains(lower(strip_accents(municipality_name)), 'norte'), false)
+   OR coalesce(contains(lower(strip_accents(municipality_name)), 'sao') OR contains(lower(strip_accents(municipality_name)), 'norte'), false)
+""")

@@ -377,3 +377,58 @@ def publish_location_metadata(spark: SparkSession, data_dir: str, out_dir: str |
     root = output_root(spark, data_dir, out_dir)
     path = write_snapshot(location_metadata(spark, data_dir), snapshot_path(root, "location_metadata", run_date))
     return spark.read.parquet(path)
+
+
+# DuckDB statements of some of these results over the raw tables (registered under their names).
+MAPPING_CONFLICTS_SQL = r"""
+SELECT clean_state, clean_municipality, list_sort(list(DISTINCT canonical_code)) AS codes
+FROM (SELECT DISTINCT * FROM place_aliases) WHERE canonical_code IS NOT NULL
+GROUP BY clean_state, clean_municipality HAVING count(DISTINCT canonical_code) >= 2
+"""
+
+LOCATION_TREE_SQL = r"""
+SELECT place_code AS id, place_name AS name,
+    CASE WHEN municipality_name IS NOT NULL THEN 'municipality' WHEN health_region_name IS NOT NULL THEN 'health_region'
+         WHEN state_name IS NOT NULL THEN 'state' WHEN region_name IS NOT NULL THEN 'region' END AS level,
+    coalesce(parent_code, place_code) AS parent_id, coalesce(lat, 0) AS lat, coalesce(lon, 0) AS lng
+FROM places
+"""
+
+OCCUPATION_HIERARCHY_SQL = r"""
+WITH o AS (SELECT DISTINCT trim(ocup) AS ocup FROM death_records WHERE trim(ocup) <> ''),
+c AS (SELECT o.ocup, coalesce(cur.code, (SELECT min(code) FROM occupation_codes x WHERE x.old_code = o.ocup)) AS code
+      FROM o LEFT JOIN occupation_codes cur ON cur.code = o.ocup)
+SELECT ocup, code, left(code, 4) AS family, left(code, 3) AS subgroup, left(code, 2) AS main_subgroup,
+       left(code, 1) AS big_group
+FROM c
+"""
+
+MUNICIPALITY_CODE_FALLBACK_SQL = r"""
+WITH codes AS (SELECT DISTINCT trim(co_mun_res) AS raw_code FROM case_notifications
+               UNION SELECT DISTINCT trim(codmunres) FROM death_records),
+m AS (SELECT * FROM places WHERE level = 'municipality'),
+s AS (SELECT * FROM places WHERE level = 'state')
+SELECT raw_code,
+    coalesce((SELECT min(place_code) FROM m WHERE trim(m.short_code) = codes.raw_code),
+             (SELECT min(place_code) FROM m WHERE CAST(m.place_code AS VARCHAR) = codes.raw_code),
+             (SELECT min(place_code) FROM s WHERE CAST(s.place_code AS VARCHAR) = left(codes.raw_code, 2))) AS place_code,
+    CASE WHEN EXISTS (SELECT 1 FROM m WHERE trim(m.short_code) = codes.raw_code) THEN 'short'
+         WHEN EXISTS (SELECT 1 FROM m WHERE CAST(m.place_code AS VARCHAR) = codes.raw_code) THEN 'long'
+         WHEN EXISTS (SELECT 1 FROM s WHERE CAST(s.place_code AS VARCHAR) = left(codes.raw_code, 2)) THEN 'state'
+         ELSE 'unknown' END AS method
+FROM codes
+"""
+
+CLEAN_PLACE_NAMES_SQL = r"""
+SELECT state_raw, district_raw,
+    regexp_replace(regexp_replace(state_raw, '[\p{Cc}\p{Cf}]', '', 'g'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS clean_state,
+    regexp_replace(regexp_replace(district_raw, '[\p{Cc}\p{Cf}]', '', 'g'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS clean_district
+FROM (SELECT DISTINCT state_raw, district_raw FROM facility_reports)
+"""
+
+CANONICALIZE_VALUES_SQL = r"""
+WITH m AS (SELECT label, min(field_id) AS canonical_field FROM indicators GROUP BY label
+           HAVING count(DISTINCT field_id) = 1)
+SELECT f.field, m.canonical_field FROM (SELECT DISTINCT field FROM facility_reports) f
+LEFT JOIN m ON m.label = trim(f.field)
+"""

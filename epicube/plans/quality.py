@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from ..sources.storage import checked_broadcast, output_root, snapshot_path, write_snapshot
 from ..sources.tables import read_table
-from .facts import fact_table
-from .reports import report_rows, valid_report_rows
+from .facts import FACTS_SQL, fact_table
+from .reports import REPORT_ROWS_SQL, report_rows, valid_report_rows
 
 
 def report_counts(spark: SparkSession, data_dir: str, field: str = "tests_performed") -> DataFrame:
@@ -211,3 +211,57 @@ def unpublished_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = checked_broadcast(read_table(spark, data_dir, "indicators").select(F.col("field_id").alias("field")))
     per = facts.groupBy("field", "source").agg(F.sum("n").alias("rows"))
     return per.join(catalog, "field", "left_anti")
+
+
+# DuckDB statements of some of these results over the raw tables (registered under their names).
+def _over_facts(body: str) -> str:
+    return "WITH " + FACTS_SQL + "\n" + body
+
+
+REPORT_COUNTS_SQL = _over_facts(r"""
+SELECT state_name, date, sum(n) AS reports FROM facts WHERE field = 'tests_performed'
+GROUP BY GROUPING SETS ((state_name, date), (state_name))
+""")
+
+FIELD_REPORTING_STATS_SQL = _over_facts(r"""
+SELECT field, sum(n) AS points, count(DISTINCT date) AS dates, min(date) AS first_date, max(date) AS last_date
+FROM facts GROUP BY field
+""")
+
+DIMENSION_VALUES_SQL = _over_facts(r"""
+SELECT DISTINCT municipality_name, health_region_name, state_name,
+       concat_ws(', ', municipality_name, health_region_name, state_name) AS label
+FROM facts WHERE municipality_name IS NOT NULL
+""")
+
+COVERAGE_DIGEST_SQL = _over_facts(r"""
+SELECT CASE WHEN GROUPING(source) = 1 THEN 'all' WHEN GROUPING(field) = 1 THEN 'source' ELSE 'field' END AS level,
+       source, field, sum(n) AS points, min(date) AS first_date, max(date) AS last_date
+FROM facts GROUP BY ROLLUP (source, field)
+""")
+
+FIELD_DIMENSION_SUPPORT_SQL = _over_facts(r"""
+SELECT field, list_sort(list_filter([
+    CASE WHEN bool_or(state_name IS NOT NULL) THEN 'state_name' END,
+    CASE WHEN bool_or(health_region_name IS NOT NULL) THEN 'health_region_name' END,
+    CASE WHEN bool_or(municipality_name IS NOT NULL) THEN 'municipality_name' END,
+    CASE WHEN bool_or(sex IS NOT NULL) THEN 'sex' END], lambda x: x IS NOT NULL)) AS dimensions
+FROM facts GROUP BY field
+""")
+
+UNPUBLISHED_FIELDS_SQL = _over_facts(r"""
+SELECT field, source, sum(n) AS rows FROM facts
+WHERE field NOT IN (SELECT field_id FROM indicators WHERE field_id IS NOT NULL)
+GROUP BY field, source
+""")
+
+RUN_SUMMARY_SQL = "WITH " + REPORT_ROWS_SQL + r"""
+SELECT coalesce(source, 'ALL_SOURCES') AS source,
+       count(*) FILTER (WHERE reason IS NULL) AS points,
+       min(date) FILTER (WHERE reason IS NULL) AS first_date,
+       max(date) FILTER (WHERE reason IS NULL) AS last_date,
+       count(DISTINCT field_id) FILTER (WHERE reason IS NULL) AS fields,
+       count(DISTINCT located_code) FILTER (WHERE reason IS NULL) AS mapped_places,
+       count(DISTINCT (state_raw, district_raw)) FILTER (WHERE reason = 'no location match') AS unmatched_places
+FROM reasoned_reports GROUP BY ROLLUP (source)
+"""

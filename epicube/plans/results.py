@@ -15,7 +15,7 @@ from ..operators import rules as R
 from ..operators.measures import safe_ratio
 from ..sources.storage import checked_broadcast, output_root, snapshot_path, write_snapshot
 from ..sources.tables import read_table
-from .facts import fact_table
+from .facts import FACTS_SQL, fact_table
 
 
 def _field_total(spark: SparkSession, data_dir: str, keys: list[str], field: str = "cases") -> DataFrame:
@@ -369,3 +369,93 @@ def export_measure_report(spark: SparkSession, data_dir: str, out_dir: str | Non
     path = write_snapshot(report.select("row_key", F.to_json("report").alias("value")),
                           snapshot_path(root, "measure_report", run_date), fmt="json")
     return spark.read.schema("row_key string, value string").json(path)
+
+
+# DuckDB statements of some of these results over the raw tables (registered under their names).
+def _over_facts(body: str) -> str:
+    return "WITH " + FACTS_SQL + ",\n" + body
+
+
+CUSTOM_FIELD_COLUMNS_SQL = _over_facts(r"""
+r AS (SELECT state_name, sum(CASE WHEN field = 'cases' THEN val_sum END) AS cases,
+             sum(CASE WHEN field = 'deaths' THEN val_sum END) AS deaths
+      FROM facts WHERE field IN ('cases', 'deaths') GROUP BY state_name)
+SELECT state_name, cases, deaths, CASE WHEN cases <> 0 THEN 100 * deaths / cases END AS cfr FROM r
+""")
+
+SHARE_OF_TOTAL_SQL = _over_facts(r"""
+r AS (SELECT p.region_name, f.state_name, sum(f.val_sum) AS total
+      FROM facts f LEFT JOIN places p ON p.place_code = f.place_code WHERE f.field = 'cases' GROUP BY ALL)
+SELECT region_name, state_name, total, sum(total) OVER () AS grand_total,
+       CASE WHEN sum(total) OVER () <> 0 THEN total / sum(total) OVER () END AS share,
+       sum(total) OVER (PARTITION BY region_name) AS region_total,
+       CASE WHEN sum(total) OVER (PARTITION BY region_name) <> 0
+            THEN total / sum(total) OVER (PARTITION BY region_name) END AS region_share
+FROM r
+""")
+
+SCORECARD_RANK_SQL = _over_facts(r"""
+r AS (SELECT place_code, sum(val_sum) AS total FROM facts WHERE field = 'cases' GROUP BY place_code)
+SELECT place_code, total,
+       CASE WHEN total IS NULL THEN 0.0
+            ELSE (rank() OVER (ORDER BY total) - 1) / count(total) OVER () END AS score
+FROM r
+""")
+
+VALUE_RULE_FILTER_SQL = _over_facts(r"""
+r AS (SELECT state_name, sum(val_sum) AS total FROM facts WHERE field = 'cases' GROUP BY state_name)
+SELECT state_name, total FROM r WHERE total > 1000
+""")
+
+CLASSIFY_ROWS_SQL = _over_facts(r"""
+r AS (SELECT state_name, sum(val_sum) AS total FROM facts WHERE field = 'cases' GROUP BY state_name)
+SELECT state_name, total,
+       CASE WHEN total IS NULL THEN 'missing' WHEN total < 100 THEN 'low' WHEN total > 10000 THEN 'very high'
+            WHEN total > 1000 THEN 'high' ELSE 'normal' END AS label
+FROM r
+""")
+
+TOP_WITH_OTHER_SQL = _over_facts(r"""
+r AS (SELECT state_name, sum(val_sum) AS total,
+             row_number() OVER (ORDER BY sum(val_sum) DESC NULLS LAST, state_name ASC NULLS LAST) AS rk
+      FROM facts WHERE field = 'cases' GROUP BY state_name)
+SELECT state_name, total FROM r WHERE rk <= 5
+UNION ALL
+SELECT 'Other (' || count(*) || ')', sum(coalesce(total, 0)) FROM r WHERE rk > 5 HAVING count(*) > 0
+""")
+
+GEO_POINTS_SQL = _over_facts(r"""
+r AS (SELECT place_code, sum(val_sum) AS total FROM facts
+      WHERE field = 'cases' AND municipality_name IS NOT NULL GROUP BY place_code)
+SELECT r.place_code, p.state_name, p.municipality_name, coalesce(p.lat, 0) AS lat, coalesce(p.lon, 0) AS lon, r.total
+FROM r LEFT JOIN places p ON p.place_code = r.place_code
+""")
+
+DISAGGREGATED_EXTRACT_SQL = _over_facts(r"""
+x AS (SELECT date, state_name, health_region_name, municipality_name, sex, sum(val_sum) AS total
+      FROM facts WHERE field = 'cases' GROUP BY ALL)
+SELECT * FROM x
+""")
+
+UNIQUE_LABELS_SQL = _over_facts(r"""
+r AS (SELECT state_name, municipality_name, sum(val_sum) AS total FROM facts WHERE field = 'cases' GROUP BY ALL)
+SELECT state_name, municipality_name,
+       CASE WHEN count(*) OVER (PARTITION BY coalesce(municipality_name, 'null')) >= 2
+            THEN coalesce(municipality_name, 'null') || ' (' || coalesce(state_name, 'null') || ')'
+            ELSE coalesce(municipality_name, 'null') END AS label,
+       total
+FROM r
+""")
+
+EXPLODE_SCORE_FACTORS_SQL = r"""
+WITH parsed AS (
+    SELECT entity_id, CASE WHEN json_valid(score_json)
+                           THEN TRY_CAST(CAST(score_json AS JSON) AS MAP(VARCHAR, DOUBLE)) END AS m
+    FROM risk_scores
+),
+keys AS (SELECT entity_id, m, unnest(map_keys(m)) AS variable FROM parsed WHERE m IS NOT NULL)
+SELECT entity_id, variable, abs(m[variable]) AS term,
+       CASE WHEN m[variable] > 0 THEN 'Positive' WHEN m[variable] < 0 THEN 'Negative' ELSE 'None' END AS type,
+       m[variable || '__VALUE'] AS value, round(m[variable || '__MEAN'], 3) AS avg
+FROM keys WHERE NOT ends_with(variable, '__VALUE') AND NOT ends_with(variable, '__MEAN')
+"""

@@ -91,5 +91,17 @@ def checked_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """Broadcast hint for a lookup side whose size has been checked: the hint is only added
     when the side holds at most ``max_rows`` rows; beyond that the join is left to the
     planner (sort-merge or a runtime broadcast chosen by adaptive execution)."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (spark_id(df), df.semanticHash(), max_rows)
+    small = _SIZE_CHECKS.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _SIZE_CHECKS[key] = small
+    return F.broadcast(df) if small else df
+
+
+# Size checks already made in this session, by the lookup's logical plan.
+_SIZE_CHECKS: dict[tuple, bool] = {}
+
+
+def spark_id(df: DataFrame) -> str:
+    return df.sparkSession.sparkContext.applicationId

@@ -74,6 +74,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables that grow with the data and carry heavy per-row parsing.
+GROWING = {"case_notifications", "death_records", "facility_reports"}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one raw table with its declared schema.
+
+    A growing table whose scan yields fewer splits than the cluster has cores (a small
+    extract stored as one row group) is spread round-robin over the cores, so its per-row
+    parsing runs in parallel. Large inputs already scan as many splits and are left as
+    they are: no extra shuffle at scale."""
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    if name in GROWING:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df

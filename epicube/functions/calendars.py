@@ -33,7 +33,7 @@ def bucket_start(d: Column, unit: str) -> Column:
     if unit == "month":
         return F.trunc(d, "MM")
     if unit == "quarter":
-        return F.trunc(d, "Q")
+        return F.trunc(d, "quarter")
     if unit == "half":
         return half_start(d)
     if unit == "year":

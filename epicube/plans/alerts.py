@@ -29,6 +29,14 @@ def _unit_end(start, period):
     )
 
 
+def period_bounds(earliest, latest, period):
+    """[start, end) of the day, Monday week or month holding ``earliest``; the end moves to
+    the day after ``latest`` when that falls inside the unit."""
+    start = _unit_start(earliest, period)
+    end = _unit_end(start, period)
+    return start, F.when(latest < end, F.date_add(latest, 1)).otherwise(end)
+
+
 def alert_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per rule, the period holding the earliest of its fields' latest dates, ending after
     the latest if that falls inside; daily rules also recheck the day before."""
@@ -39,12 +47,8 @@ def alert_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     per = j.groupBy("rule_id", "period").agg(
         F.min("latest").alias("E"), F.max("latest").alias("L"), F.count_if(F.col("latest").isNull()).alias("missing")
     ).filter(F.col("missing") == 0)
-    start = _unit_start(F.col("E"), F.col("period"))
-    end = _unit_end(start, F.col("period"))
-    main = per.select(
-        "rule_id", "period", start.alias("period_start"),
-        F.when(F.col("L") < end, F.date_add("L", 1)).otherwise(end).alias("period_end"),
-    )
+    start, end = period_bounds(F.col("E"), F.col("L"), F.col("period"))
+    main = per.select("rule_id", "period", start.alias("period_start"), end.alias("period_end"))
     recheck = main.filter(F.col("period") == "day").select(
         "rule_id", "period", F.date_sub("period_start", 1).alias("period_start"), F.col("period_start").alias("period_end")
     )

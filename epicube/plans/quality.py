@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators.quality import score_reporting
 from ..sources.storage import checked_broadcast, output_root, snapshot_path, write_snapshot
 from ..sources.tables import read_table
 from .facts import FACTS_SQL, fact_table
@@ -41,63 +42,15 @@ def reporting_table(spark: SparkSession, data_dir: str, field: str = "tests_perf
 
 def quality_scorecard(spark: SparkSession, data_dir: str, field: str = "tests_performed",
                       start: str = "2023-01-01", end: str = "2024-01-01", as_of: str = "2023-12-31") -> DataFrame:
-    """Age, freshness, trend and completeness of each municipality's reporting, plus an
-    overall row (place_code null) scored on all places' summed counts.
-
-    The zero-filled grid of places by axis dates is never built: means, deviations and
-    least-squares slopes over it follow from sums over a place's non-zero days and the
-    closed forms of sums over the axis index 0..n-1."""
+    """Age, freshness, trend and completeness of each municipality's reporting of ``field``
+    over [start, end), plus an overall row (place_code null) scored on all places' summed counts."""
     rows = valid_report_rows(spark, data_dir).filter(F.col("field") == field).select("place_code", "date")
     first = rows.groupBy("place_code").agg(F.min("date").alias("first"))
-    s, e_ = F.to_date(F.lit(start)), F.to_date(F.lit(end))
-    in_iv = rows.filter((F.col("date") >= s) & (F.col("date") < e_))
+    in_iv = rows.filter((F.col("date") >= F.to_date(F.lit(start))) & (F.col("date") < F.to_date(F.lit(end))))
     c = in_iv.groupBy("place_code", "date").agg(F.count(F.lit(1)).alias("c"))
-
-    axis = c.select("date").distinct()
-    axis = axis.withColumn("i", F.row_number().over(Window.orderBy("date")) - 1)
-    gaps = axis.withColumn("gap", F.datediff("date", F.lag("date").over(Window.orderBy("date"))))
-    axis_stats = gaps.agg(
-        F.count(F.lit(1)).alias("n"), F.percentile("gap", 0.5).alias("period"), F.min("date").alias("axis_first")
-    )
-    e = F.least(F.date_sub(e_, 1), F.to_date(F.lit(as_of)))
-
-    overall = c.groupBy("date").agg(F.sum("c").alias("c")).withColumn("place_code", F.lit(None).cast("long"))
-    first_all = rows.agg(F.min("date").alias("first")).withColumn("place_code", F.lit(None).cast("long"))
-    cc = c.unionByName(overall.select("place_code", "date", "c"))
-    firsts = first.unionByName(first_all.select("place_code", "first"))
-
-    indexed = cc.join(F.broadcast(axis), "date")
-    per = indexed.groupBy("place_code").agg(
-        F.sum("c").alias("sc"), F.sum(F.col("c") * F.col("c")).alias("scc"),
-        F.sum(F.col("c") * F.col("i")).alias("sic"),
-        F.max(F.when(F.col("date") <= e, F.col("date"))).alias("last_hit"),
-    )
-    per = per.join(firsts, per["place_code"].eqNullSafe(firsts["place_code"]), "left").drop(firsts["place_code"])
-    # The axis statistics are one row; attach them with a broadcast equi-join on a constant key.
-    per = per.withColumn("_k", F.lit(1)).join(F.broadcast(axis_stats.withColumn("_k", F.lit(1))), "_k").drop("_k")
-
-    n = F.col("n").cast("double")
-    mean = F.col("sc") / n
-    sum_i = n * (n - 1) / 2
-    sum_ii = (n - 1) * n * (2 * n - 1) / 6
-    slope = F.try_divide(n * F.col("sic") - sum_i * F.col("sc"), n * sum_ii - sum_i * sum_i)
-    sd = F.sqrt(F.greatest(F.col("scc") / n - mean * mean, F.lit(0.0)))
-    last = F.coalesce(F.col("last_hit"), F.col("axis_first"))
-    period = F.col("period")
-    age = 1 - F.exp(-0.05 * F.datediff(last, F.col("first")) / period)
-    fresh = F.exp(-0.5 * F.datediff(e, last) / period)
-    trend = F.least(F.greatest(F.try_divide(slope, mean), F.lit(-1.0)), F.lit(0.0))
-    completeness = F.bround(4 * F.least(F.greatest(1 - F.try_divide(sd, mean), F.lit(0.0)), F.lit(1.0)))
-    ok = F.col("n") >= 5
-    return per.select(
-        "place_code", period.alias("period"),
-        F.when(ok, age).otherwise(0.0).alias("age"),
-        F.when(ok, fresh).otherwise(0.0).alias("freshness"),
-        F.when(ok, trend).otherwise(0.0).alias("trend"),
-        F.when(ok, F.bround(age + fresh + trend)).otherwise(0).cast("int").alias("characteristics"),
-        F.when(ok, completeness).otherwise(0).cast("int").alias("completeness"),
-        ok.alias("success"),
-    )
+    overall = c.groupBy("date").agg(F.sum("c").alias("c")).select(F.lit(None).cast("long").alias("place_code"), "date", "c")
+    first_all = rows.agg(F.min("date").alias("first")).select(F.lit(None).cast("long").alias("place_code"), "first")
+    return score_reporting(c.unionByName(overall), first.unionByName(first_all), end, as_of)
 
 
 def field_reporting_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import calendars as cal
+from ..operators import windows
 from ..sources.storage import checked_broadcast
 from ..sources.tables import read_table
 from .facts import fact_table
@@ -46,27 +47,19 @@ def fill_date_gaps(spark: SparkSession, data_dir: str, field: str = "tests_posit
 def rolling_window_measures(spark: SparkSession, data_dir: str, size: int = 7, field: str = "cases") -> DataFrame:
     """Rolling sum, average, min and max of the last ``size`` weekly buckets per state;
     null unless the window holds ``size`` rows, all non-null."""
-    s = weekly_series(spark, data_dir, field)
-    w = Window.partitionBy("state_name").orderBy("week").rowsBetween(-(size - 1), 0)
-    full = (F.count(F.lit(1)).over(w) == size) & (F.count("total").over(w) == size)
-    return s.select(
-        "state_name", "week", "total",
-        *[F.when(full, agg("total").over(w)).cast("double").alias(name) for name, agg in [
-            ("rolling_sum", F.sum), ("rolling_avg", F.avg), ("rolling_min", F.min), ("rolling_max", F.max)]],
-    )
+    return windows.rolling(weekly_series(spark, data_dir, field), "total", "week", ["state_name"], size)
 
 
 def running_moving_difference(spark: SparkSession, data_dir: str, size: int = 2, field: str = "cases") -> DataFrame:
     """Running total, trailing moving average (short windows allowed) and change from the
     previous week; null totals count as 0."""
     s = weekly_series(spark, data_dir, field)
-    v = F.coalesce(F.col("total"), F.lit(0.0))
-    order = Window.partitionBy("state_name").orderBy("week")
+    by = ["state_name"]
     return s.select(
         "state_name", "week", "total",
-        F.sum(v).over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("cumulative"),
-        F.avg(v).over(order.rowsBetween(-(size - 1), 0)).alias("moving_avg"),
-        (v - F.coalesce(F.lag("total").over(order), F.lit(0.0))).alias("difference"),
+        windows.running_total("total", "week", by).alias("cumulative"),
+        windows.moving_average("total", "week", by, size).alias("moving_avg"),
+        windows.difference("total", "week", by).alias("difference"),
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import DMY_SLASH, parse_exact
 from ..functions.text import strip_white
 from ..operators.places import municipality_code_lookup, municipality_dims
-from ..sources.storage import checked_broadcast, output_root, snapshot_path, write_snapshot
+from ..sources.storage import checked_broadcast, materialized, output_root, snapshot_path, write_snapshot
 from ..sources.tables import read_table
 
 # Count fields of a case record: (field, column, code). 'cases' counts every record.
@@ -51,9 +51,16 @@ def latest_per_notification(raw: DataFrame) -> DataFrame:
     return raw.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
+CASE_TABLES = ["case_notifications", "places"]
+
+
 def case_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per notification: its latest load."""
-    return latest_per_notification(read_table(spark, data_dir, "case_notifications"))
+    """One row per notification (its latest load) with its date, place, sex and reject
+    reason; materialised once per input version and read by every later job."""
+    def build() -> DataFrame:
+        return locate_cases(spark, data_dir, latest_per_notification(read_table(spark, data_dir, "case_notifications")))
+
+    return spark.read.parquet(materialized(spark, data_dir, "case_records", CASE_TABLES, build))
 
 
 def case_date(df: DataFrame):
@@ -68,6 +75,8 @@ def case_sex():
 
 def locate_cases(spark: SparkSession, data_dir: str, records: DataFrame) -> DataFrame:
     """Adds date, place_code, sex and reject reason ('bad date', then 'no location match')."""
+    if "reason" in records.columns:
+        return records
     places = read_table(spark, data_dir, "places")
     lookup = checked_broadcast(municipality_code_lookup(places))
     dated = records.withColumn("date", case_date(records)).withColumn("_code", code("co_mun_res"))
@@ -133,7 +142,7 @@ def ingest_case_notifications(
     summarised per outcome, place, date and sex, and both outputs are cut from that."""
     root = output_root(spark, data_dir, out_dir)
     raw = read_table(spark, data_dir, "case_notifications")
-    summary = case_outcome_summary(locate_cases(spark, data_dir, latest_per_notification(raw)))
+    summary = case_outcome_summary(case_records(spark, data_dir))
     summary_path = write_snapshot(summary, snapshot_path(root, "case_outcomes", run_date))
     summary = spark.read.parquet(summary_path)
 

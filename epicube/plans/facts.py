@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.places import municipality_dims
-from ..sources.storage import (
-    checked_broadcast, committed, input_fingerprint, output_root, snapshot_path, today, write_snapshot,
-)
+from ..sources.storage import checked_broadcast, materialized, output_root, snapshot_path, write_snapshot
 from ..sources.tables import read_table
 from .cases import CASE_RECORDS_SQL, case_flag_exprs, case_records, locate_cases
 from .reports import REPORT_ROWS_SQL, valid_report_rows
@@ -105,12 +103,11 @@ def fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     It is the materialised output of :func:`build_fact_snapshot`, kept in the shared
     folder under a digest of the input tables; it is rebuilt when an input changes or
     no committed snapshot exists for today."""
-    key = input_fingerprint(spark, data_dir, FACT_TABLES)
-    root = f"{output_root(spark, data_dir)}/materialized/{key}"
-    path = snapshot_path(root, "facts", today())
-    if not committed(spark, path):
-        build_fact_snapshot(spark, data_dir, out_dir=root, run_date=today())
-    return read_facts(spark, path)
+    def build() -> DataFrame:
+        facts = rollup_facts(spark, data_dir, fact_points(spark, data_dir))
+        return facts.hint("rebalance", "month").sortWithinPartitions("month", "field")
+
+    return read_facts(spark, materialized(spark, data_dir, "facts", FACT_TABLES, build, ["month"]))
 
 
 # DuckDB statement of the fact table over the raw tables (registered under their names).

@@ -4,7 +4,8 @@ Each raw row is checked in order (date, field, value, place) and either becomes
 report row or is quarantined with the first reason it fails. The checks are per-row
 expressions plus broadcast lookups against the place hierarchy, so no shuffle is needed
 to judge a row; repeated rows (copies sharing a ``report_id``) are removed after the
-check, on the much smaller valid and rejected subsets separately.
+check. The checked rows are materialised once per input version, since most jobs start
+from them.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import DMY_SLASH, ISO, parse_first
 from ..functions.text import WHITE, fold_name, slug, strip_white
 from ..operators.places import municipalities, municipality_name_keys
-from ..sources.storage import checked_broadcast, output_root, snapshot_path, write_snapshot
+from ..sources.storage import checked_broadcast, materialized, output_root, snapshot_path, write_snapshot
 from ..sources.tables import read_table
 
 # A decimal number as typed after thousands separators are removed: sign, digits, fraction.
@@ -72,22 +73,30 @@ def annotate_reports(spark: SparkSession, data_dir: str, raw: DataFrame) -> Data
     )
 
 
+REPORT_TABLES = ["facility_reports", "places", "place_aliases"]
+
+
 def report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct report row with its checks (valid rows have a null reason)."""
-    raw = read_table(spark, data_dir, "facility_reports")
-    return annotate_reports(spark, data_dir, raw).dropDuplicates(["report_id"])
+    """Every distinct report row with its checks (valid rows have a null reason). The
+    checked rows are materialised once per input version and read by every later job."""
+    def build() -> DataFrame:
+        raw = read_table(spark, data_dir, "facility_reports")
+        return annotate_reports(spark, data_dir, raw).dropDuplicates(["report_id"])
+
+    return spark.read.parquet(materialized(spark, data_dir, "report_rows", REPORT_TABLES, build))
 
 
 def valid_report_rows(spark: SparkSession, data_dir: str, raw: DataFrame | None = None) -> DataFrame:
     """Distinct report rows that pass every check: place_code, date, source, field, val
-    (plus the raw columns they came from)."""
-    raw = raw if raw is not None else read_table(spark, data_dir, "facility_reports")
+    (plus the raw columns they came from). With ``raw`` given (for example an earlier cut
+    of the reports), those rows are checked instead."""
+    if raw is None:
+        return report_rows(spark, data_dir).filter(F.col("reason").isNull())
     return annotate_reports(spark, data_dir, raw).filter(F.col("reason").isNull()).dropDuplicates(["report_id"])
 
 
-def rejected_report_rows(spark: SparkSession, data_dir: str, raw: DataFrame | None = None) -> DataFrame:
-    raw = raw if raw is not None else read_table(spark, data_dir, "facility_reports")
-    return annotate_reports(spark, data_dir, raw).filter(F.col("reason").isNotNull()).dropDuplicates(["report_id"])
+def rejected_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report_rows(spark, data_dir).filter(F.col("reason").isNotNull())
 
 
 def report_points(valid: DataFrame) -> DataFrame:

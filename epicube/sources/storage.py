@@ -87,6 +87,18 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
     return path
 
 
+def materialized(spark: SparkSession, data_dir: str, name: str, tables: list[str],
+                 build, partition_by: list[str] | None = None) -> str:
+    """Path of a table derived from ``tables`` of ``data_dir``, written once per input
+    version (a digest of the inputs' sizes and modification times) and per day; later
+    jobs read the files instead of recomputing, and their plans start from a short lineage."""
+    key = input_fingerprint(spark, data_dir, tables)
+    path = snapshot_path(f"{output_root(spark, data_dir)}/materialized/{key}", name, today())
+    if not committed(spark, path):
+        write_snapshot(build(), path, partition_by)
+    return path
+
+
 def checked_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """Broadcast hint for a lookup side whose size has been checked: the hint is only added
     when the side holds at most ``max_rows`` rows; beyond that the join is left to the

@@ -2,7 +2,9 @@
 
 Missing values are null. A filter never evaluates to null (null counts as false), so
 ``negate(eq('state_name', 'X'))`` keeps rows whose state is missing, and a predicate and
-its negation always partition the rows.
+its negation always partition the rows. Leaf filters are written as
+``isNotNull(c) AND test(c)`` (false AND null is false), a form the parquet scan can use
+for pushdown, unlike a ``coalesce`` around the test.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ def eq(dim: str, value: str | None) -> Column:
     """Equality; '' or None selects missing values."""
     if value in ("", None):
         return F.col(dim).isNull()
-    return definite(F.col(dim) == value)
+    return F.col(dim).isNotNull() & (F.col(dim) == value)
 
 
 def isin(dim: str, values: list[str | None]) -> Column:
@@ -34,15 +36,16 @@ def missing(dim: str) -> Column:
 
 def interval(start: str, end: str, col: str = "date") -> Column:
     """Half-open [start, end); start after end selects nothing."""
-    return definite((F.col(col) >= F.to_date(F.lit(start))) & (F.col(col) < F.to_date(F.lit(end))))
+    c = F.col(col)
+    return c.isNotNull() & (c >= F.to_date(F.lit(start))) & (c < F.to_date(F.lit(end)))
 
 
 def regex(dim: str, pattern: str) -> Column:
-    return definite(F.col(dim).rlike(pattern))
+    return F.col(dim).isNotNull() & F.col(dim).rlike(pattern)
 
 
 def fields(ids: list[str]) -> Column:
-    return definite(F.col("field").isin(list(ids)))
+    return F.col("field").isNotNull() & F.col("field").isin(list(ids))
 
 
 def all_of(*ps: Column) -> Column:

@@ -475,13 +475,17 @@ def named_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
             continue
         parts = deps[f]
         pres = flt.any_of(*[present[c] for c in parts]) if parts else F.lit(False)
+        # An absent part counts as 0; a present part keeps its value, null included (a
+        # division by zero further down stays null).
+        def part(c: str):
+            return F.when(present[c], value[c]).otherwise(F.lit(0.0))
+
         if catalog[f]["kind"] == "composite":
-            total = F.lit(0.0)
+            v = F.lit(0.0)
             for c in parts:
-                total = total + F.coalesce(value[c], F.lit(0.0))
-            v = total
+                v = v + part(c)
         else:
-            v = formula_column(catalog[f]["formula"], lambda c: F.coalesce(value[c], F.lit(0.0)))
+            v = formula_column(catalog[f]["formula"], part)
         value[f] = F.when(pres, v)
         present[f] = pres
     ids = sorted(catalog)

@@ -1,13 +1,19 @@
 """Plan checks: date and field filters reach the parquet scan, months are pruned, and no
 built-in job runs Python in its tasks."""
 
+import contextlib
+import io
+
 import pytest
 
 from epicube.plans import indicators, quality, results, series
 
 
 def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    return buf.getvalue()
 
 
 def test_filters_reach_the_scan(spark, sf001):

@@ -146,8 +146,17 @@ def reconcile(candidates: DataFrame, log: DataFrame, as_of: str) -> DataFrame:
 
 
 def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = threshold_alerts(spark, data_dir).withColumn("compared_val", F.lit(None).cast("double"))
-    return t.unionByName(comparative_alerts(spark, data_dir))
+    """Firing rows of all rules from one evaluation: threshold rules compare with their
+    threshold, comparative rules with the other field's total."""
+    rules = read_table(spark, data_dir, "alert_rules").select("rule_id", "other_field_id", "operator", "threshold")
+    t = _rule_totals(spark, data_dir).join(F.broadcast(rules), "rule_id")
+    is_threshold = F.col("other_field_id").isNull()
+    right = F.when(is_threshold, F.col("threshold")).otherwise(F.col("compared_val"))
+    fires = F.coalesce(compare(F.col("reported_val"), F.col("operator"), right), F.lit(False))
+    return t.filter(fires).select(
+        "rule_id", "dimension_value", "period_start", "period_end", "reported_val",
+        F.when(is_threshold, F.lit(None).cast("double")).otherwise(F.col("compared_val")).alias("compared_val"),
+    )
 
 
 def reconcile_notifications(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:

@@ -120,13 +120,17 @@ def row_policy_totals(
 ) -> DataFrame:
     """Field totals per user over the fact rows the user's grants allow.
 
-    Facts are first reduced to their distinct policy-dimension combinations, so the
-    policy join works on a table bounded by the dimension domains, not by the data. A
-    grant on all values is expanded over the observed values of its dimension, which
-    turns the policy test into equi-joins."""
+    The policy only looks at four dimensions, so the facts are first reduced to their
+    distinct dimension combinations (bounded by the dimension domains, not by the data).
+    A grant on all values is expanded over the observed values of its dimension, which
+    turns the policy test into an equi-join; a combination passes for a user when every
+    dimension the user has grants on finds an allowing grant."""
     facts = fact_table(spark, data_dir)
-    combos = facts.groupBy(*POLICY_DIMENSIONS, "field").agg(F.sum("val_sum").alias("total"))
-    combos = combos.withColumn("combo_id", F.xxhash64(*POLICY_DIMENSIONS, "field"))
+    key = F.xxhash64(*POLICY_DIMENSIONS)
+    totals = facts.groupBy(*POLICY_DIMENSIONS, "field").agg(F.sum("val_sum").alias("total")).select(
+        key.alias("combo_id"), "field", "total"
+    )
+    combos = facts.select(*POLICY_DIMENSIONS).distinct().withColumn("combo_id", key)
     long = combos.unpivot(["combo_id"], POLICY_DIMENSIONS, "dimension", "value")
 
     grants = read_table(spark, data_dir, "access_grants").filter(F.col("dimension").isin(POLICY_DIMENSIONS))
@@ -138,18 +142,23 @@ def row_policy_totals(
         .filter(~F.coalesce(F.array_contains("exclude_values", F.col("value")), F.lit(False)))
         .select("user_name", "dimension", "value")
     )
-    allowed = included.unionByName(everything).distinct()
+    allowed = included.unionByName(everything).distinct().alias("a")
     needed = grants.groupBy("user_name").agg(
         F.count_distinct("dimension").alias("needed"),
         F.bool_or(F.col("dimension").isin(list(restricted))).alias("has_restricted"),
     )
-    matched = long.join(
-        allowed, (long["dimension"] == allowed["dimension"]) & long["value"].eqNullSafe(allowed["value"])
-    ).groupBy("user_name", "combo_id").agg(F.count_distinct(long["dimension"]).alias("matched"))
-    passing = matched.join(needed, "user_name").filter(
-        (F.col("matched") == F.col("needed")) & (F.col("has_restricted") if restricted else F.lit(True))
+    if restricted:
+        needed = needed.filter(F.col("has_restricted"))
+    lg = long.alias("l")
+    # (dimension, value) rows are distinct per combination and per user, so a plain count
+    # of matches per (user, combination) is the number of satisfied dimensions.
+    matched = lg.join(
+        allowed, (F.col("l.dimension") == F.col("a.dimension")) & F.col("l.value").eqNullSafe(F.col("a.value"))
+    ).groupBy("user_name", "combo_id").agg(F.count(F.lit(1)).alias("matched"))
+    passing = matched.join(F.broadcast(needed), "user_name").filter(F.col("matched") == F.col("needed"))
+    return passing.select("user_name", "combo_id").join(totals, "combo_id").groupBy("user_name", "field").agg(
+        F.sum("total").alias("total")
     )
-    return passing.join(combos, "combo_id").groupBy("user_name", "field").agg(F.sum("total").alias("total"))
 
 
 def search_result_rows(

@@ -396,3 +396,81 @@ SELECT death_id,
     CASE WHEN coalesce(trim(ocup), '') IN ('', '999993') THEN NULL ELSE trim(ocup) END AS occupation
 FROM (SELECT DISTINCT * FROM death_records)
 """
+
+COLLECT_COMORBIDITIES_SQL = "WITH " + CASE_RECORDS_SQL + r"""
+SELECT nu_notific, list_sort(list_distinct(list_filter([
+    CASE WHEN trim(asma) = '1' THEN 'asma' END, CASE WHEN trim(diabetes) = '1' THEN 'diabetes' END,
+    CASE WHEN trim(cardiopati) = '1' THEN 'cardiopati' END, CASE WHEN trim(obesidade) = '1' THEN 'obesidade' END,
+    CASE WHEN trim(renal) = '1' THEN 'renal' END, CASE WHEN trim(puerpera) = '1' THEN 'puerpera' END],
+    lambda x: x IS NOT NULL))) AS comorbidities
+FROM case_records
+"""
+
+NOTIFICATION_DELAYS_SQL = "WITH " + CASE_RECORDS_SQL + r""",
+d AS (
+    SELECT nu_notific,
+        {dates}
+    FROM case_records
+)
+SELECT nu_notific,
+    CAST(coalesce(greatest(notif - onset, 0), 0) AS INTEGER) AS onset_to_notification,
+    CAST(coalesce(greatest(sample - notif, 0), 0) AS INTEGER) AS notification_to_sample,
+    CAST(coalesce(greatest(icu_out - icu_in, 0), 0) AS INTEGER) AS icu_stay,
+    CAST(coalesce(greatest(outcome - admit, 0), 0) AS INTEGER) AS hospital_stay
+FROM d
+""".replace("{dates}", ",\n        ".join(
+    f"""CASE WHEN regexp_full_match(trim({c}), '\\d{{2}}/\\d{{2}}/\\d{{4}}')
+             AND CAST(try_strptime(trim({c}), '%d/%m/%Y') AS DATE) BETWEEN DATE '2020-01-01' AND DATE '2023-12-31'
+             THEN CAST(try_strptime(trim({c}), '%d/%m/%Y') AS DATE) END AS {a}"""
+    for c, a in [("dt_sin_pri", "onset"), ("dt_notific", "notif"), ("dt_coleta", "sample"), ("dt_entuti", "icu_in"),
+                 ("dt_saiduti", "icu_out"), ("dt_interna", "admit"), ("dt_evoluca", "outcome")]))
+
+PIVOT_BY_DIMENSION_SQL = "WITH " + CASE_RECORDS_SQL + r"""
+SELECT CAST(date_trunc('month', date) AS DATE) AS month,
+    CAST(count(*) FILTER (WHERE sex = 'M') AS DOUBLE) AS m, CAST(count(*) FILTER (WHERE sex = 'F') AS DOUBLE) AS f,
+    CAST(count(*) FILTER (WHERE sex IS NULL) AS DOUBLE) AS unknown
+FROM case_point_rows WHERE field = 'cases' GROUP BY 1
+""".replace("CAST(count(*) FILTER (WHERE sex = 'M') AS DOUBLE)", "CAST(nullif(count(*) FILTER (WHERE sex = 'M'), 0) AS DOUBLE)").replace(
+    "CAST(count(*) FILTER (WHERE sex = 'F') AS DOUBLE)", "CAST(nullif(count(*) FILTER (WHERE sex = 'F'), 0) AS DOUBLE)").replace(
+    "CAST(count(*) FILTER (WHERE sex IS NULL) AS DOUBLE)", "CAST(nullif(count(*) FILTER (WHERE sex IS NULL), 0) AS DOUBLE)")
+
+FLATTEN_CATEGORY_CELLS_SQL = "WITH " + CASE_RECORDS_SQL + r""",
+cells AS (
+    SELECT place_code, date, 'cs_sexo' AS col, trim(cs_sexo) AS cell FROM stored_cases
+    UNION ALL SELECT place_code, date, 'nu_idade_n', trim(nu_idade_n) FROM stored_cases
+)
+SELECT place_code, date,
+    CASE WHEN regexp_full_match(cell, '[+-]?[0-9]+(\.[0-9]+)?') THEN col ELSE col || ' - ' || cell END AS field,
+    sum(CASE WHEN regexp_full_match(cell, '[+-]?[0-9]+(\.[0-9]+)?') THEN CAST(cell AS DOUBLE) ELSE 1.0 END) AS val
+FROM cells WHERE cell IS NOT NULL AND cell <> '' GROUP BY ALL
+"""
+
+DISAGGREGATE_FIELDS_BY_SEX_SQL = "WITH " + CASE_RECORDS_SQL + r""",
+pts AS (SELECT place_code, date, sex, field, CAST(count(*) AS DOUBLE) AS val FROM case_point_rows GROUP BY ALL)
+SELECT * FROM pts
+UNION ALL
+SELECT place_code, date, sex, field || '_' || lower(sex), val FROM pts WHERE sex IS NOT NULL
+"""
+
+REDATE_BY_OUTCOME_DATE_SQL = "WITH " + CASE_RECORDS_SQL + r""",
+o AS (
+    SELECT place_code, CAST(try_strptime(trim(dt_evoluca), '%d/%m/%Y') AS DATE) AS date, classi_fin, evolucao
+    FROM located_cases WHERE place_code IS NOT NULL AND regexp_full_match(trim(dt_evoluca), '\d{2}/\d{2}/\d{4}')
+)
+SELECT place_code, date, field, CAST(count(*) AS DOUBLE) AS val FROM (
+    SELECT place_code, date, 'covid_confirmed_by_outcome_date' AS field FROM o WHERE trim(classi_fin) = '5'
+    UNION ALL SELECT place_code, date, 'deaths_by_outcome_date' FROM o WHERE trim(evolucao) = '2')
+WHERE date IS NOT NULL GROUP BY ALL
+"""
+
+LINELIST_DAILY_COUNTS_SQL = "WITH " + CASE_RECORDS_SQL + r""",
+daily AS (SELECT p.state_name, c.date, count(*) AS records FROM stored_cases c JOIN places p ON p.place_code = c.place_code
+          GROUP BY ALL),
+spine AS (SELECT state_name, unnest(range(min(date), (SELECT max(date) FROM daily) + INTERVAL 1 DAY, INTERVAL 1 DAY)) AS d
+          FROM daily GROUP BY state_name)
+SELECT state_name, date, 'count' AS field, records AS val FROM daily
+UNION ALL
+SELECT s.state_name, CAST(s.d AS DATE), 'cumulative',
+       sum(coalesce(dl.records, 0)) OVER (PARTITION BY s.state_name ORDER BY s.d) AS val
+FROM spine s LEFT JOIN daily dl ON dl.state_name = s.state_name AND dl.date = CAST(s.d AS DATE)
+"""

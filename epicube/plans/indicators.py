@@ -23,9 +23,9 @@ from ..operators.measures import (
 from ..operators.places import municipality_dims
 from ..sources.storage import checked_broadcast
 from ..sources.tables import read_table
-from .cases import code, locate_cases, case_records
+from .cases import CASE_RECORDS_SQL, code, locate_cases, case_records
 from .facts import FACTS_SQL, fact_table
-from .reports import valid_report_rows
+from .reports import REPORT_ROWS_SQL, valid_report_rows
 
 
 def _d(s: str):
@@ -626,3 +626,54 @@ WHERE coalesce(contains(lower(strip_accents(state_name)), 'sao') OR contains(low
       OR contains(lower(strip_accents(municipality_name)), 'sao') OR contains(lower(strip_accents(municipality_name)), 'norte'), false)
    OR coalesce(contains(lower(strip_accents(municipality_name)), 'sao') OR contains(lower(strip_accents(municipality_name)), 'norte'), false)
 """)
+
+SEASONAL_PROFILE_SQL = _over_facts(r"""
+SELECT CAST(month(date) AS VARCHAR) AS season, field, sum(val_sum) AS total, CAST(count(DISTINCT year(date)) AS INTEGER) AS years
+FROM facts GROUP BY ALL
+""")
+
+FISCAL_PERIOD_TOTALS_SQL = _over_facts(r"""
+SELECT period_start, field, fiscal_year, sum(val_sum) AS total FROM (
+    SELECT *, CAST(date_trunc('month', date) - INTERVAL ((month(date) - 7 + 12) % 12) MONTH AS DATE) AS fy_start FROM facts) f,
+    LATERAL (SELECT CAST(fy_start + INTERVAL (((month(date) - 7 + 12) % 12) // 3 * 3) MONTH AS DATE) AS period_start,
+                    year(fy_start + INTERVAL 11 MONTH) AS fiscal_year)
+GROUP BY ALL
+""")
+
+CUSTOM_INTERVAL_TOTALS_SQL = _over_facts(r"""
+SELECT i.s AS interval_start, i.e AS interval_end, f.field, sum(f.val_sum) AS total
+FROM facts f JOIN (VALUES (DATE '2020-03-01', DATE '2020-09-01'), (DATE '2020-06-01', DATE '2021-06-01'),
+                          (DATE '2022-01-01', DATE '2022-02-01')) i(s, e)
+  ON f.date >= i.s AND f.date < i.e
+GROUP BY ALL
+""")
+
+DISTINCT_REPORTING_PLACES_SQL = "WITH " + REPORT_ROWS_SQL + r"""
+SELECT p.state_name, v.field,
+    CASE WHEN bool_or(v.val > 0) THEN count(DISTINCT v.place_code) FILTER (WHERE v.val > 0) END AS places
+FROM (SELECT DISTINCT ON (report_id) * FROM valid_reports) v LEFT JOIN places p ON p.place_code = v.place_code
+GROUP BY ALL
+"""
+
+COHORT_SET_COUNTS_SQL = "WITH " + CASE_RECORDS_SQL + r"""
+SELECT p.state_name,
+    count(*) FILTER (WHERE a OR b) AS either, count(*) FILTER (WHERE a AND b) AS both,
+    count(*) FILTER (WHERE a AND NOT b) AS a_not_b
+FROM (SELECT place_code, coalesce(trim(diabetes) = '1', false) AS a, coalesce(trim(evolucao) = '2', false) AS b
+      FROM stored_cases) c JOIN places p ON p.place_code = c.place_code
+GROUP BY ALL
+"""
+
+HIERARCHY_TOTALS_SQL = _over_facts(r"""
+SELECT CASE lvl WHEN 0 THEN 'Overall' WHEN 1 THEN coalesce(state_name, 'null')
+            WHEN 2 THEN coalesce(state_name, 'null') || '|' || coalesce(health_region_name, 'null')
+            ELSE coalesce(state_name, 'null') || '|' || coalesce(health_region_name, 'null') || '|' || coalesce(municipality_name, 'null') END AS key,
+       CASE lvl WHEN 0 THEN NULL WHEN 1 THEN 'Overall' WHEN 2 THEN coalesce(state_name, 'null')
+            ELSE coalesce(state_name, 'null') || '|' || coalesce(health_region_name, 'null') END AS parent,
+       CAST(lvl AS INTEGER) AS level,
+       CASE lvl WHEN 0 THEN 'Overall' WHEN 1 THEN state_name WHEN 2 THEN health_region_name ELSE municipality_name END AS name,
+       total
+FROM (SELECT state_name, health_region_name, municipality_name, sum(val_sum) AS total,
+             3 - GROUPING(state_name) - GROUPING(health_region_name) - GROUPING(municipality_name) AS lvl
+      FROM facts WHERE field = 'cases' GROUP BY ROLLUP (state_name, health_region_name, municipality_name))
+""")

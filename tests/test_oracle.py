@@ -23,6 +23,13 @@ CHECKED = [
     (locations, "municipality_code_fallback"), (locations, "clean_place_names"), (locations, "canonicalize_values"),
     (reportwork, "clean_report_values"), (reportwork, "field_catalog_labels"),
     (alerts, "latest_notifications"),
+    (casework, "collect_comorbidities"), (casework, "notification_delays"), (casework, "pivot_by_dimension"),
+    (casework, "flatten_category_cells"), (casework, "disaggregate_fields_by_sex"), (casework, "redate_by_outcome_date"),
+    (casework, "linelist_daily_counts"),
+    (indicators, "seasonal_profile"), (indicators, "fiscal_period_totals"), (indicators, "custom_interval_totals"),
+    (indicators, "distinct_reporting_places"), (indicators, "cohort_set_counts"), (indicators, "hierarchy_totals"),
+    (reportwork, "parse_report_dates"), (reportwork, "rollup_points_with_tracer"),
+    (reportwork, "composite_indicator_points"),
 ]
 
 

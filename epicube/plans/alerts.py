@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.calendars import week_start
 from ..sources.storage import output_root, snapshot_path, write_snapshot
 from ..sources.tables import read_table
-from .facts import fact_table
+from .facts import FACTS_SQL, fact_table
 
 ALERT_DIMENSIONS = ["state_name", "health_region_name", "municipality_name"]
 
@@ -218,3 +218,48 @@ LATEST_NOTIFICATIONS_SQL = r"""
 SELECT notif_id, rule_id, dimension_value, generation_date, period_start, period_end, reported_val, compared_val
 FROM notification_log WHERE generation_date = (SELECT max(generation_date) FROM notification_log)
 """
+
+_PERIODS_SQL = r"""
+latest AS (SELECT field, max(date) AS latest FROM facts GROUP BY field),
+rf AS (SELECT rule_id, period, field_id AS field FROM alert_rules
+       UNION ALL SELECT rule_id, period, other_field_id FROM alert_rules WHERE other_field_id IS NOT NULL),
+per AS (SELECT rule_id, period, min(latest) AS E, max(latest) AS L FROM rf LEFT JOIN latest USING (field)
+        GROUP BY rule_id, period HAVING count(*) FILTER (WHERE latest IS NULL) = 0),
+st AS (SELECT rule_id, period, L, CASE period WHEN 'day' THEN E WHEN 'week' THEN E - CAST((dayofweek(E) + 6) % 7 AS INTEGER)
+                                  ELSE CAST(date_trunc('month', E) AS DATE) END AS s FROM per),
+en AS (SELECT *, CASE period WHEN 'day' THEN s + 1 WHEN 'week' THEN s + 7 ELSE CAST(s + INTERVAL 1 MONTH AS DATE) END AS unit_end
+       FROM st),
+periods AS (SELECT rule_id, s AS period_start, CASE WHEN L < unit_end THEN L + 1 ELSE unit_end END AS period_end FROM en
+            UNION ALL SELECT rule_id, s - 1, s FROM en WHERE period = 'day'),
+totals AS (
+    SELECT r.rule_id, CASE r.dimension WHEN 'state_name' THEN f.state_name WHEN 'health_region_name' THEN f.health_region_name
+                                       WHEN 'municipality_name' THEN f.municipality_name END AS dimension_value,
+           p.period_start, p.period_end,
+           sum(CASE WHEN f.field = r.field_id THEN f.val_sum END) AS reported_val,
+           sum(CASE WHEN f.field = r.other_field_id THEN f.val_sum END) AS compared_val
+    FROM alert_rules r JOIN periods p USING (rule_id)
+    JOIN facts f ON (f.field = r.field_id OR f.field = r.other_field_id) AND f.date >= p.period_start AND f.date < p.period_end
+    GROUP BY ALL
+)"""
+
+
+def _cmp_sql(left: str, right: str) -> str:
+    return (f"CASE operator WHEN '<' THEN {left} < {right} WHEN '>' THEN {left} > {right} WHEN '=' THEN {left} = {right} "
+            f"WHEN '<=' THEN {left} <= {right} WHEN '>=' THEN {left} >= {right} WHEN '!=' THEN {left} <> {right} END")
+
+
+ALERT_PERIODS_SQL = "WITH " + FACTS_SQL + ",\n" + _PERIODS_SQL + "\nSELECT rule_id, period_start, period_end FROM periods"
+
+THRESHOLD_ALERTS_SQL = "WITH " + FACTS_SQL + ",\n" + _PERIODS_SQL + f"""
+SELECT t.rule_id, dimension_value, period_start, period_end, reported_val
+FROM totals t JOIN alert_rules r USING (rule_id)
+WHERE r.other_field_id IS NULL AND dimension_value IS NOT NULL
+  AND coalesce({_cmp_sql('reported_val', 'r.threshold')}, false)
+"""
+
+COMPARATIVE_ALERTS_SQL = "WITH " + FACTS_SQL + ",\n" + _PERIODS_SQL + f"""
+SELECT t.rule_id, dimension_value, period_start, period_end, reported_val, compared_val
+FROM totals t JOIN alert_rules r USING (rule_id)
+WHERE r.other_field_id IS NOT NULL AND dimension_value IS NOT NULL
+  AND coalesce({_cmp_sql('reported_val', 'compared_val')}, false)
+"""

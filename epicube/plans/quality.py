@@ -218,3 +218,27 @@ SELECT coalesce(source, 'ALL_SOURCES') AS source,
        count(DISTINCT (state_raw, district_raw)) FILTER (WHERE reason = 'no location match') AS unmatched_places
 FROM reasoned_reports GROUP BY ROLLUP (source)
 """
+
+CARDINALITY_PROFILE_SQL = _over_facts(r"""
+SELECT 'state_name' AS dimension, count(DISTINCT state_name) AS distinct,
+       (SELECT max(c) FROM (SELECT count(DISTINCT state_name) AS c FROM facts GROUP BY state_name)) AS max_within_state FROM facts
+UNION ALL SELECT 'health_region_name', count(DISTINCT health_region_name),
+       (SELECT max(c) FROM (SELECT count(DISTINCT health_region_name) AS c FROM facts GROUP BY state_name)) FROM facts
+UNION ALL SELECT 'municipality_name', count(DISTINCT municipality_name),
+       (SELECT max(c) FROM (SELECT count(DISTINCT municipality_name) AS c FROM facts GROUP BY state_name)) FROM facts
+UNION ALL SELECT 'source', count(DISTINCT source),
+       (SELECT max(c) FROM (SELECT count(DISTINCT source) AS c FROM facts GROUP BY state_name)) FROM facts
+UNION ALL SELECT 'field', count(DISTINCT field),
+       (SELECT max(c) FROM (SELECT count(DISTINCT field) AS c FROM facts GROUP BY state_name)) FROM facts
+UNION ALL SELECT 'sex', count(DISTINCT sex),
+       (SELECT max(c) FROM (SELECT count(DISTINCT sex) AS c FROM facts GROUP BY state_name)) FROM facts
+""")
+
+REPORTING_TABLE_SQL = "WITH " + REPORT_ROWS_SQL + r""",
+v AS (SELECT DISTINCT place_code, date FROM valid_reports WHERE field = 'tests_performed' AND date <= DATE '2023-12-31'),
+a AS (SELECT count(DISTINCT date) AS all_dates FROM v)
+SELECT place_code, count(*) AS report_dates, any_value(a.all_dates) AS all_dates,
+    round(100.0 * count(*) / any_value(a.all_dates), 2) AS pct, max(date) AS last_report,
+    CAST(DATE '2023-12-31' - max(date) AS INTEGER) AS silent_days
+FROM v, a GROUP BY place_code
+"""

@@ -459,3 +459,50 @@ SELECT entity_id, variable, abs(m[variable]) AS term,
        m[variable || '__VALUE'] AS value, round(m[variable || '__MEAN'], 3) AS avg
 FROM keys WHERE NOT ends_with(variable, '__VALUE') AND NOT ends_with(variable, '__MEAN')
 """
+
+APPEND_TOTAL_ROW_SQL = _over_facts(r"""
+r AS (SELECT state_name, sum(CASE WHEN field = 'cases' THEN val_sum END) AS cases,
+             sum(CASE WHEN field = 'deaths' THEN val_sum END) AS deaths
+      FROM facts WHERE field IN ('cases', 'deaths') GROUP BY state_name)
+SELECT state_name, cases, deaths, CASE WHEN cases <> 0 THEN 100 * deaths / cases END AS cfr FROM r
+UNION ALL
+SELECT 'TOTAL', sum(coalesce(cases, 0)), sum(coalesce(deaths, 0)),
+       CASE WHEN sum(coalesce(cases, 0)) <> 0 THEN 100 * sum(coalesce(deaths, 0)) / sum(coalesce(cases, 0)) END
+FROM r HAVING count(*) > 1
+""")
+
+AVERAGE_RULE_FILTER_SQL = _over_facts(r"""
+r AS (SELECT state_name, sum(val_sum) AS total FROM facts WHERE field = 'cases' GROUP BY state_name)
+SELECT state_name, total FROM r WHERE total > (SELECT sum(total) / count(*) FROM r)
+""")
+
+TOP_BOTTOM_WITH_TIES_SQL = _over_facts(r"""
+r AS (SELECT place_code, sum(val_sum) AS total FROM facts WHERE field = 'cases' GROUP BY place_code),
+c AS (SELECT coalesce((SELECT total FROM r WHERE total IS NOT NULL ORDER BY total DESC LIMIT 1 OFFSET 9),
+                      (SELECT min(total) FROM r)) AS cut)
+SELECT place_code, total FROM r, c WHERE total >= cut
+""")
+
+QUANTILE_RULE_FILTER_SQL = _over_facts(r"""
+r AS (SELECT place_code, sum(val_sum) AS total FROM facts WHERE field = 'cases' GROUP BY place_code)
+SELECT place_code, total FROM r WHERE total <= (SELECT quantile_cont(total, 0.25) FROM r)
+""")
+
+HEADLINE_TREND_SQL = _over_facts(r"""
+m AS (SELECT month, sum(val_sum) AS v FROM facts WHERE field = 'cases' GROUP BY month)
+SELECT sum(v) AS overall, max(month) AS last_month, arg_max(v, month) AS last_value,
+       list(v ORDER BY month) FILTER (WHERE v IS NOT NULL) AS trend
+FROM m
+""")
+
+LINEAR_FIT_SQL = _over_facts(r"""
+pts AS (SELECT CAST(p.population AS DOUBLE) AS x, r.total AS y
+        FROM (SELECT place_code, sum(val_sum) AS total FROM facts WHERE field = 'cases' GROUP BY place_code) r
+        JOIN places p ON p.place_code = r.place_code WHERE p.population IS NOT NULL AND r.total IS NOT NULL)
+SELECT count(*) AS n,
+    CASE WHEN count(*) >= 2 AND var_pop(x) > 0 THEN covar_pop(x, y) / var_pop(x) END AS slope,
+    CASE WHEN count(*) >= 2 AND var_pop(x) > 0 THEN avg(y) - covar_pop(x, y) / var_pop(x) * avg(x) END AS intercept,
+    CASE WHEN count(*) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0
+         THEN covar_pop(x, y) * covar_pop(x, y) / (var_pop(x) * var_pop(y)) END AS r2
+FROM pts
+""")

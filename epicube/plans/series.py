@@ -15,7 +15,7 @@ from ..functions import calendars as cal
 from ..operators import windows
 from ..sources.storage import checked_broadcast
 from ..sources.tables import read_table
-from .facts import fact_table
+from .facts import FACTS_SQL, fact_table
 from .reports import valid_report_rows
 
 
@@ -154,3 +154,51 @@ def resample_daily_stock(spark: SparkSession, data_dir: str, source: str = "bed_
     return spans.select(
         "place_code", "field", F.explode(F.sequence("date", "_until")).alias("date"), "val"
     )
+
+
+# DuckDB statements of some of these results over the raw tables (registered under their names).
+def _weekly_series_sql(field: str) -> str:
+    return "WITH " + FACTS_SQL + f""",
+weekly AS (SELECT state_name, date - CAST((dayofweek(date) + 6) % 7 AS INTEGER) AS week, sum(val_sum) AS total
+           FROM facts WHERE field = '{field}' GROUP BY ALL),
+bounds AS (SELECT min(week) AS lo, max(week) AS hi FROM weekly),
+states AS (SELECT DISTINCT state_name FROM weekly),
+spine AS (SELECT s.state_name, CAST(unnest(range(b.lo, b.hi + INTERVAL 7 DAY, INTERVAL 7 DAY)) AS DATE) AS week
+          FROM states s, bounds b),
+series AS (SELECT sp.state_name, sp.week, w.total FROM spine sp
+           LEFT JOIN weekly w ON w.state_name IS NOT DISTINCT FROM sp.state_name AND w.week = sp.week)
+"""
+
+
+FILL_DATE_GAPS_SQL = _weekly_series_sql("tests_positive") + "SELECT state_name, week, total FROM series"
+
+ROLLING_WINDOW_MEASURES_SQL = _weekly_series_sql("cases") + r"""
+SELECT state_name, week, total,
+    CASE WHEN count(*) OVER w = 7 AND count(total) OVER w = 7 THEN sum(total) OVER w END AS rolling_sum,
+    CASE WHEN count(*) OVER w = 7 AND count(total) OVER w = 7 THEN avg(total) OVER w END AS rolling_avg,
+    CASE WHEN count(*) OVER w = 7 AND count(total) OVER w = 7 THEN min(total) OVER w END AS rolling_min,
+    CASE WHEN count(*) OVER w = 7 AND count(total) OVER w = 7 THEN max(total) OVER w END AS rolling_max
+FROM series WINDOW w AS (PARTITION BY state_name ORDER BY week ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+"""
+
+RUNNING_MOVING_DIFFERENCE_SQL = _weekly_series_sql("cases") + r"""
+SELECT state_name, week, total,
+    sum(coalesce(total, 0)) OVER (PARTITION BY state_name ORDER BY week ROWS UNBOUNDED PRECEDING) AS cumulative,
+    avg(coalesce(total, 0)) OVER (PARTITION BY state_name ORDER BY week ROWS 1 PRECEDING) AS moving_avg,
+    coalesce(total, 0) - coalesce(lag(total) OVER (PARTITION BY state_name ORDER BY week), 0) AS difference
+FROM series
+"""
+
+SERIES_STATISTICS_SQL = _weekly_series_sql("cases") + r"""
+SELECT state_name, avg(total) AS mean, quantile_cont(total, 0.5) AS median, quantile_cont(total, 0.25) AS q1,
+    quantile_cont(total, 0.75) AS q3, var_pop(total) AS variance, stddev_pop(total) AS std, min(total) AS min,
+    max(total) AS max, sum(total) AS total, count(*) FILTER (WHERE total <> 0) AS nonzero
+FROM series WHERE total IS NOT NULL GROUP BY state_name
+"""
+
+TOP_SERIES_SQL = _weekly_series_sql("cases").rstrip() + r""",
+ranked AS (SELECT state_name, row_number() OVER (ORDER BY sum(total) DESC NULLS LAST, state_name ASC NULLS LAST) AS rk
+           FROM series GROUP BY state_name)
+SELECT s.state_name, s.week, s.total FROM series s
+JOIN ranked r ON r.state_name IS NOT DISTINCT FROM s.state_name WHERE r.rk <= 5
+""".replace("FROM series s\n", "FROM series s\n", 1)

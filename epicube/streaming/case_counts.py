@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..operators.places import municipality_code_lookup, municipality_dims
-from ..plans.cases import case_date, code
+from ..plans.cases import CASE_RECORDS_SQL, case_date, code
 from ..sources.storage import checked_broadcast, output_root
 from ..sources.tables import SCHEMAS, read_table
 
@@ -112,3 +112,10 @@ def daily_counts(spark: SparkSession, deltas_path: str) -> DataFrame:
     d = spark.read.schema(DELTA_SCHEMA + ", batch_id long").parquet(deltas_path)
     g = d.groupBy("state_name", "date").agg(F.sum("cases").alias("cases"), F.sum("deaths").alias("deaths"))
     return g.filter(F.col("cases") > 0)
+
+
+# DuckDB statement of the final counts over the raw tables (registered under their names).
+STREAM_DAILY_CASE_COUNTS_SQL = "WITH " + CASE_RECORDS_SQL + r"""
+SELECT p.state_name, c.date, count(*) AS cases, count(*) FILTER (WHERE trim(c.evolucao) = '2') AS deaths
+FROM stored_cases c JOIN places p ON p.place_code = c.place_code GROUP BY ALL
+"""

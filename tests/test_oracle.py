@@ -2,7 +2,10 @@
 
 import pytest
 
-from epicube.plans import alerts, casework, cases, facts, indicators, locations, quality, reports, reportwork, results
+from epicube.plans import (
+    alerts, casework, cases, facts, indicators, locations, quality, reports, reportwork, results, series,
+)
+from epicube.streaming import case_counts
 from oracle import diff, duck, rows_of_duck, rows_of_spark
 
 CHECKED = [
@@ -30,6 +33,13 @@ CHECKED = [
     (indicators, "distinct_reporting_places"), (indicators, "cohort_set_counts"), (indicators, "hierarchy_totals"),
     (reportwork, "parse_report_dates"), (reportwork, "rollup_points_with_tracer"),
     (reportwork, "composite_indicator_points"),
+    (series, "fill_date_gaps"), (series, "rolling_window_measures"), (series, "running_moving_difference"),
+    (series, "series_statistics"), (series, "top_series"),
+    (results, "append_total_row"), (results, "average_rule_filter"), (results, "top_bottom_with_ties"),
+    (results, "quantile_rule_filter"), (results, "headline_trend"), (results, "linear_fit"),
+    (quality, "cardinality_profile"), (quality, "reporting_table"),
+    (alerts, "alert_periods"), (alerts, "threshold_alerts"), (alerts, "comparative_alerts"),
+    (case_counts, "stream_daily_case_counts"),
 ]
 
 

@@ -19,7 +19,7 @@ from .cases import (
     CASE_RECORDS_SQL, latest_per_notification, load_order, locate_cases, located_case_records,
 )
 from .facts import fact_table
-from .reports import annotate_reports
+from .reports import REPORT_ROWS_SQL, annotate_reports
 
 
 def _state_of(spark: SparkSession, data_dir: str):
@@ -474,3 +474,73 @@ SELECT s.state_name, CAST(s.d AS DATE), 'cumulative',
        sum(coalesce(dl.records, 0)) OVER (PARTITION BY s.state_name ORDER BY s.d) AS val
 FROM spine s LEFT JOIN daily dl ON dl.state_name = s.state_name AND dl.date = CAST(s.d AS DATE)
 """
+
+INGEST_DEATH_RECORDS_SQL = r"""
+WITH d AS (SELECT DISTINCT * FROM death_records),
+m AS (SELECT trim(short_code) AS code, min(place_code) AS place_code FROM places WHERE level = 'municipality' GROUP BY 1),
+x AS (
+    SELECT m.place_code,
+        CASE WHEN NOT regexp_full_match(trim(dtobito), '\d{8}') OR CAST(substr(trim(dtobito), 5, 4) AS INTEGER) < 1 THEN NULL
+             WHEN substr(trim(dtobito), 1, 4) = '0000' THEN make_date(CAST(substr(trim(dtobito), 5, 4) AS INTEGER), 1, 1)
+             WHEN substr(trim(dtobito), 1, 2) = '00' AND CAST(substr(trim(dtobito), 3, 2) AS INTEGER) BETWEEN 1 AND 12
+                  THEN make_date(CAST(substr(trim(dtobito), 5, 4) AS INTEGER), CAST(substr(trim(dtobito), 3, 2) AS INTEGER), 1)
+             ELSE CAST(try_strptime(trim(dtobito), '%d%m%Y') AS DATE) END AS date,
+        CASE WHEN regexp_full_match(trim(idade), '[0-5]\d\d') THEN
+            CASE WHEN left(trim(idade), 1) = '4' THEN CAST(substr(trim(idade), 2, 2) AS INTEGER)
+                 WHEN left(trim(idade), 1) = '5' THEN 100 + CAST(substr(trim(idade), 2, 2) AS INTEGER) ELSE 0 END END AS age,
+        CASE trim(sexo) WHEN '1' THEN 'M' WHEN '2' THEN 'F' END AS sex,
+        CASE WHEN coalesce(trim(causabas), '') = '' THEN NULL
+             WHEN upper(trim(causabas)) IN ('U071', 'U072', 'B342') THEN 'covid' ELSE left(upper(trim(causabas)), 1) END AS cause_group
+    FROM d LEFT JOIN m ON m.code = trim(d.codmunres)
+)
+SELECT place_code, date,
+    CASE WHEN age IS NULL THEN NULL WHEN age >= 80 THEN '80+'
+         ELSE CAST(age // 10 * 10 AS VARCHAR) || '-' || CAST(age // 10 * 10 + 9 AS VARCHAR) END AS age_group,
+    sex, cause_group, count(*) AS deaths
+FROM x WHERE date IS NOT NULL AND place_code IS NOT NULL GROUP BY ALL
+"""
+
+FLAG_CASE_INDICATORS_SQL = "WITH " + CASE_RECORDS_SQL + r"""
+SELECT nu_notific, field, CASE WHEN trim(v) = '1' THEN 1 ELSE 0 END AS val FROM (
+    SELECT nu_notific,
+           unnest(['febre', 'tosse', 'garganta', 'dispneia', 'desc_resp', 'asma', 'diabetes', 'cardiopati',
+                   'obesidade', 'renal', 'puerpera', 'uti']) AS field,
+           unnest([febre, tosse, garganta, dispneia, desc_resp, asma, diabetes, cardiopati,
+                   obesidade, renal, puerpera, uti]) AS v
+    FROM case_records)
+UNION ALL
+SELECT DISTINCT nu_notific, 'class_' || trim(classi_fin), 1 FROM case_records WHERE trim(classi_fin) <> ''
+"""
+
+EXPAND_CUMULATIVE_CASES_SQL = "WITH " + CASE_RECORDS_SQL + r""",
+r AS (SELECT p.state_name, greatest(c.date, DATE '2023-01-01') AS d FROM stored_cases c JOIN places p ON p.place_code = c.place_code
+      WHERE c.date <= DATE '2023-12-31'),
+days AS (SELECT CAST(unnest(range(DATE '2023-01-01', DATE '2024-01-01', INTERVAL 1 DAY)) AS DATE) AS date)
+SELECT r.state_name, days.date, count(*) AS records FROM r JOIN days ON r.d <= days.date GROUP BY ALL
+"""
+
+UNROLL_BASE_ROWS_SQL = "WITH " + CASE_RECORDS_SQL + r"""
+SELECT place_code, date, sex, field, CAST(count(*) AS DOUBLE) AS val FROM case_point_rows GROUP BY ALL
+"""
+
+BASE_ROWS_ROUNDTRIP_SQL = "WITH " + CASE_RECORDS_SQL + r""",
+pts AS (SELECT place_code, date, sex, field, CAST(count(*) AS DOUBLE) AS val FROM case_point_rows GROUP BY ALL)
+SELECT place_code, sex, strftime(date, '%Y-%m-%d') AS real_date, 'case_notifications' AS source,
+       map_from_entries(list(struct_pack(k := field, v := val))) AS data
+FROM pts GROUP BY place_code, sex, date
+"""
+
+INGEST_REJECT_REPORT_SQL = "WITH " + CASE_RECORDS_SQL + ",\n" + REPORT_ROWS_SQL.replace(
+    "FROM distinct_reports r\n", "FROM distinct_reports r\n", 1) + r""",
+c AS (
+    SELECT 'case_notifications' AS source_table, 'read' AS outcome, count(*) AS rows FROM case_notifications
+    UNION ALL SELECT 'case_notifications', 'duplicate', (SELECT count(*) FROM case_notifications) - (SELECT count(*) FROM case_records)
+    UNION ALL SELECT 'case_notifications', coalesce(CASE WHEN date IS NULL THEN 'bad date'
+                                                         WHEN place_code IS NULL THEN 'no location match' END, 'stored'), count(*)
+              FROM located_cases GROUP BY 2
+    UNION ALL SELECT 'facility_reports', 'read', count(*) FROM facility_reports
+    UNION ALL SELECT 'facility_reports', coalesce(reason, 'stored'), count(*) FROM reasoned_reports GROUP BY 2
+    UNION ALL SELECT 'case_notifications', 'stored', 0 UNION ALL SELECT 'facility_reports', 'stored', 0
+)
+SELECT source_table, outcome, sum(rows) AS rows FROM c GROUP BY ALL HAVING sum(rows) > 0 OR outcome IN ('read', 'stored')
+"""

@@ -677,3 +677,36 @@ FROM (SELECT state_name, health_region_name, municipality_name, sum(val_sum) AS
              3 - GROUPING(state_name) - GROUPING(health_region_name) - GROUPING(municipality_name) AS lvl
       FROM facts WHERE field = 'cases' GROUP BY ROLLUP (state_name, health_region_name, municipality_name))
 """)
+
+RELATIVE_PERIOD_TOTALS_SQL = _over_facts(r"""
+SELECT field, DATE '2023-09-01' AS start, DATE '2023-12-01' AS "end", sum(val_sum) AS total
+FROM facts WHERE date >= DATE '2023-09-01' AND date < DATE '2023-12-01' GROUP BY field
+""")
+
+STOCK_PERIOD_TOTALS_SQL = _over_facts(r"""
+SELECT month, period_start, sum(val_sum) AS total FROM (
+    SELECT *, greatest(anchor - CAST((dayofweek(anchor) + 6) % 7 AS INTEGER), month) AS period_start,
+              least(anchor - CAST((dayofweek(anchor) + 6) % 7 AS INTEGER) + 7, CAST(month + INTERVAL 1 MONTH AS DATE)) AS period_end
+    FROM (SELECT *, least(last_day(month), DATE '2023-12-31') AS anchor FROM facts
+          WHERE field = 'beds_available' AND month <= DATE '2023-12-31'))
+WHERE date >= period_start AND date < period_end GROUP BY ALL
+""")
+
+ETHIOPIAN_CALENDAR_TOTALS_SQL = _over_facts(r"""
+SELECT eth_year, eth_period, field,
+    ['Meskerem', 'Tikimt', 'Hidar', 'Tahsas', 'Tir', 'Yekatit', 'Megabit', 'Miazia', 'Genbot', 'Sene', 'Hamle',
+     'Nehase', 'Pagume'][eth_period] AS label, sum(val_sum) AS total
+FROM (SELECT *, CAST(4 * (en // 1461) + k AS INTEGER) AS eth_year, CAST((er - 365 * k) // 30 + 1 AS INTEGER) AS eth_period
+      FROM (SELECT *, least(er // 365, 3) AS k FROM (
+            SELECT *, (date - DATE '1970-01-01') + 716732 AS en, ((date - DATE '1970-01-01') + 716732) % 1461 AS er FROM facts)))
+GROUP BY ALL
+""")
+
+ETHIOPIAN_FISCAL_TOTALS_SQL = _over_facts(r"""
+SELECT CAST(CASE WHEN m >= 11 THEN y + 1 ELSE y END AS INTEGER) AS fiscal_year,
+       CAST(((m - 11 + 12) % 12) // 3 + 1 AS INTEGER) AS fiscal_quarter, field, sum(val_sum) AS total
+FROM (SELECT *, CASE WHEN mm = 13 THEN 1 ELSE mm END AS m FROM (
+      SELECT *, 4 * (en // 1461) + least(er // 365, 3) AS y, (er - 365 * least(er // 365, 3)) // 30 + 1 AS mm FROM (
+            SELECT *, (date - DATE '1970-01-01') + 716732 AS en, ((date - DATE '1970-01-01') + 716732) % 1461 AS er FROM facts)))
+GROUP BY ALL
+""")

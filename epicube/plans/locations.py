@@ -19,8 +19,8 @@ from ..operators.places import (
 )
 from ..sources.storage import checked_broadcast, output_root, snapshot_path, write_snapshot
 from ..sources.tables import LEVEL_NAME_COLUMNS, LEVELS, read_table
-from .cases import case_points
-from .reports import valid_report_rows
+from .cases import CASE_RECORDS_SQL, case_points
+from .reports import REPORT_ROWS_SQL, valid_report_rows
 
 log = logging.getLogger(__name__)
 
@@ -432,3 +432,81 @@ WITH m AS (SELECT label, min(field_id) AS canonical_field FROM indicators GROUP
 SELECT f.field, m.canonical_field FROM (SELECT DISTINCT field FROM facility_reports) f
 LEFT JOIN m ON m.label = trim(f.field)
 """
+
+CAUSE_RANGE_CATEGORIES_SQL = r"""
+WITH ranges AS (SELECT line_no AS r_line, code AS r_code, left(code, 3) AS s, substr(code, 5, 3) AS e
+                FROM cause_outline WHERE regexp_full_match(code, '[A-Z][0-9]{2}-[A-Z][0-9]{2}')),
+codes AS (SELECT line_no, code, left(code, 3) AS cat FROM cause_outline WHERE NOT contains(code, '-')),
+hits AS (SELECT c.line_no, c.code, r.r_code, row_number() OVER (PARTITION BY c.line_no ORDER BY r.r_line) AS k
+         FROM codes c JOIN ranges r ON c.cat >= r.s AND c.cat <= r.e)
+SELECT c.line_no, c.code,
+    max(CASE WHEN h.k = 1 THEN h.r_code END) AS range_1, max(CASE WHEN h.k = 2 THEN h.r_code END) AS range_2,
+    max(CASE WHEN h.k = 3 THEN h.r_code END) AS range_3, max(CASE WHEN h.k = 4 THEN h.r_code END) AS range_4
+FROM codes c LEFT JOIN hits h ON h.line_no = c.line_no GROUP BY c.line_no, c.code
+"""
+
+OUTLINE_PARENTS_SQL = r"""
+WITH o AS (SELECT *, contains(code, '-') AS is_range FROM cause_outline),
+c AS (SELECT line_no, code, title,
+             last_value(CASE WHEN is_range THEN code END IGNORE NULLS) OVER (ORDER BY line_no ROWS UNBOUNDED PRECEDING) AS parent_code,
+             last_value(CASE WHEN is_range THEN title END IGNORE NULLS) OVER (ORDER BY line_no ROWS UNBOUNDED PRECEDING) AS parent_title,
+             is_range
+      FROM o),
+k AS (SELECT * FROM c WHERE NOT is_range),
+spread AS (SELECT title, count(DISTINCT coalesce(parent_code, chr(0))) AS n FROM k GROUP BY title)
+SELECT line_no, code, parent_code,
+    CASE WHEN spread.n >= 2 AND parent_title IS NOT NULL THEN parent_title || ' - ' || k.title ELSE k.title END AS display_title
+FROM k JOIN spread USING (title)
+"""
+
+ATTACH_POPULATION_SQL = "WITH " + CASE_RECORDS_SQL + ",\n" + REPORT_ROWS_SQL + r""",
+present AS (SELECT DISTINCT place_code, date FROM valid_reports UNION SELECT DISTINCT place_code, date FROM case_point_rows)
+SELECT pr.place_code, pr.date, 'population' AS field, CAST(p.population AS DOUBLE) AS val
+FROM present pr JOIN places p ON p.place_code = pr.place_code AND p.level = 'municipality'
+WHERE p.population IS NOT NULL
+"""
+
+CANONICALIZE_LOCATIONS_SQL = REPORT_ROWS_SQL.replace("fold_keys AS (", "WITH fold_keys AS (", 1) + r""",
+state_keys AS (
+    SELECT k, min(place_code) AS state_code FROM (
+        SELECT lower(strip_accents(regexp_replace(regexp_replace(regexp_replace(place_name, '[\p{Cc}\p{Cf}]', '', 'g'),
+                   '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '[\s\p{Z}]+', ' ', 'g'))) AS k, place_code FROM places WHERE level = 'state'
+        UNION
+        SELECT lower(strip_accents(regexp_replace(regexp_replace(regexp_replace(abbrev, '[\p{Cc}\p{Cf}]', '', 'g'),
+                   '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '[\s\p{Z}]+', ' ', 'g'))), place_code FROM places
+        WHERE level = 'state' AND abbrev IS NOT NULL)
+    GROUP BY k HAVING count(DISTINCT place_code) = 1
+),
+pairs AS (SELECT DISTINCT state_raw, district_raw, s_key, d_key FROM checked_reports),
+matched AS (
+    SELECT p.state_raw, p.district_raw, coalesce(f.place_code, s.state_code) AS place_code
+    FROM pairs p LEFT JOIN fold_keys f ON f.state_key = p.s_key AND f.district_key = p.d_key
+    LEFT JOIN state_keys s ON s.k = p.s_key
+)
+SELECT m.state_raw, m.district_raw, m.place_code, pl.state_name, pl.municipality_name, pl.lat, pl.lon
+FROM matched m JOIN places pl ON pl.place_code = m.place_code
+"""
+
+LOCATION_MATCH_REPORT_SQL = CANONICALIZE_LOCATIONS_SQL.split("\nSELECT m.state_raw")[0].replace(
+    "pairs AS (SELECT DISTINCT state_raw, district_raw, s_key, d_key FROM checked_reports)",
+    "pairs AS (SELECT state_raw, district_raw, s_key, d_key FROM checked_reports)").replace(
+    "SELECT p.state_raw, p.district_raw, coalesce(f.place_code, s.state_code) AS place_code",
+    "SELECT p.state_raw, p.district_raw, CASE WHEN f.place_code IS NOT NULL THEN 'municipality' "
+    "WHEN s.state_code IS NOT NULL THEN 'state' ELSE 'none' END AS level_reached") + r"""
+SELECT deepest_input_level, level_reached, deepest_input_level = level_reached AS success, count(*) AS rows FROM (
+    SELECT level_reached,
+        CASE WHEN coalesce(regexp_replace(regexp_replace(district_raw, '[\p{Cc}\p{Cf}]', '', 'g'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '') <> ''
+             THEN 'municipality'
+             WHEN coalesce(regexp_replace(regexp_replace(state_raw, '[\p{Cc}\p{Cf}]', '', 'g'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '') <> ''
+             THEN 'state' ELSE 'none' END AS deepest_input_level
+    FROM matched)
+GROUP BY ALL
+"""
+
+MERGE_SOURCES_SQL = "WITH " + CASE_RECORDS_SQL + ",\n" + REPORT_ROWS_SQL + r""",
+pts AS (SELECT place_code, date, field, source, val FROM valid_reports
+        UNION ALL SELECT place_code, date, field, 'case_notifications', 1.0 FROM case_point_rows)
+SELECT place_code, date, field, sum(val) AS val, CAST(count(DISTINCT source) AS INTEGER) AS sources FROM pts
+WHERE NOT EXISTS (SELECT 1 FROM pts GROUP BY field HAVING count(DISTINCT source) > 1)
+GROUP BY ALL
+"""

@@ -263,3 +263,31 @@ FROM totals t JOIN alert_rules r USING (rule_id)
 WHERE r.other_field_id IS NOT NULL AND dimension_value IS NOT NULL
   AND coalesce({_cmp_sql('reported_val', 'compared_val')}, false)
 """
+
+RECONCILE_NOTIFICATIONS_SQL = "WITH " + FACTS_SQL + ",\n" + _PERIODS_SQL + f""",
+cand AS (
+    SELECT t.rule_id, t.dimension_value, t.period_start, t.period_end, t.reported_val,
+           CASE WHEN r.other_field_id IS NULL THEN NULL ELSE t.compared_val END AS compared_val
+    FROM totals t JOIN alert_rules r USING (rule_id)
+    WHERE t.dimension_value IS NOT NULL AND coalesce(CASE WHEN r.other_field_id IS NULL
+        THEN {_cmp_sql('t.reported_val', 'r.threshold')} ELSE {_cmp_sql('t.reported_val', 't.compared_val')} END, false)
+),
+hist AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY rule_id, dimension_value, period_start
+                                                     ORDER BY generation_date DESC, notif_id DESC) AS rk
+                        FROM notification_log) WHERE rk = 1),
+j AS (
+    SELECT coalesce(c.rule_id, h.rule_id) AS rule_id, coalesce(c.dimension_value, h.dimension_value) AS dimension_value,
+        coalesce(c.period_start, h.period_start) AS period_start, coalesce(c.period_end, h.period_end) AS period_end,
+        c.reported_val, c.compared_val,
+        CASE WHEN c.rule_id IS NOT NULL AND h.notif_id IS NULL THEN 'new'
+             WHEN c.rule_id IS NOT NULL AND (c.reported_val IS DISTINCT FROM h.reported_val
+                                             OR c.compared_val IS DISTINCT FROM h.compared_val) THEN 'revised'
+             WHEN c.rule_id IS NOT NULL THEN 'unchanged'
+             WHEN h.generation_date = (SELECT max(generation_date) FROM notification_log) THEN 'withdrawn' END AS status
+    FROM cand c FULL OUTER JOIN hist h
+      ON c.rule_id = h.rule_id AND c.dimension_value = h.dimension_value AND c.period_start = h.period_start
+)
+SELECT * FROM j WHERE status IS NOT NULL
+"""
+
+RUN_ALERTS_SQL = RECONCILE_NOTIFICATIONS_SQL

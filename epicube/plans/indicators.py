@@ -710,3 +710,21 @@ FROM (SELECT *, CASE WHEN mm = 13 THEN 1 ELSE mm END AS m FROM (
             SELECT *, (date - DATE '1970-01-01') + 716732 AS en, ((date - DATE '1970-01-01') + 716732) % 1461 AS er FROM facts)))
 GROUP BY ALL
 """)
+
+
+def _grant_test(dim: str) -> str:
+    return f"""(NOT list_contains(u.dims, '{dim}') OR EXISTS (
+        SELECT 1 FROM g WHERE g.user_name = u.user_name AND g.dimension = '{dim}' AND (
+            (g.all_values AND (c.{dim} IS NULL OR NOT coalesce(list_contains(g.exclude_values, c.{dim}), false)))
+            OR coalesce(list_contains(g.include_values, c.{dim}), false))))"""
+
+
+ROW_POLICY_TOTALS_SQL = _over_facts(r"""
+, combos AS (SELECT state_name, municipality_name, source, sex, field, sum(val_sum) AS total FROM facts GROUP BY ALL),
+g AS (SELECT * FROM access_grants WHERE dimension IN ('state_name', 'municipality_name', 'source', 'sex')),
+users AS (SELECT user_name, list(DISTINCT dimension) AS dims FROM g GROUP BY user_name
+          HAVING bool_or(dimension = 'state_name'))
+SELECT u.user_name, c.field, sum(c.total) AS total FROM users u, combos c
+WHERE {tests}
+GROUP BY u.user_name, c.field
+""".replace("{tests}", "\n  AND ".join(_grant_test(d) for d in POLICY_DIMENSIONS))).replace("\n\n, combos", ",\ncombos")

@@ -510,3 +510,72 @@ SELECT place_code, date, field, sum(val) AS val, CAST(count(DISTINCT source) AS
 WHERE NOT EXISTS (SELECT 1 FROM pts GROUP BY field HAVING count(DISTINCT source) > 1)
 GROUP BY ALL
 """
+
+LOCATION_ALIASES_SQL = r"""
+WITH st AS (SELECT k, min(place_code) AS state_code FROM (
+        SELECT lower(trim(place_name)) AS k, place_code FROM places WHERE level = 'state'
+        UNION ALL SELECT lower(trim(abbrev)), place_code FROM places WHERE level = 'state' AND abbrev IS NOT NULL)
+    GROUP BY k),
+cand AS (
+    SELECT place_name AS name, parent_code, level, place_code, true AS own FROM places
+    UNION ALL
+    SELECT trim(a.clean_municipality), st.state_code, 'municipality', a.canonical_code, false
+    FROM place_aliases a LEFT JOIN st ON st.k = lower(trim(a.clean_state)) WHERE a.canonical_code IS NOT NULL
+)
+SELECT name, parent_code, level, min(place_code) AS place_code, NOT bool_or(own) AS is_alias
+FROM cand GROUP BY name, parent_code, level
+"""
+
+CAUSE_CODE_LOOKUP_SQL = r"""
+WITH d AS (SELECT DISTINCT ON (death_id) death_id, linhaa FROM death_records WHERE linhaa IS NOT NULL ORDER BY death_id),
+pieces AS (SELECT death_id, p.piece_no, upper(replace(trim(p.piece), '.', '')) AS piece
+           FROM d, LATERAL (SELECT generate_subscripts(string_split(linhaa, '*'), 1) AS piece_no,
+                                   unnest(string_split(linhaa, '*')) AS piece) p),
+lookup AS (SELECT replace(code, '.', '') AS k, arg_min(code, line_no) AS code, arg_min(title, line_no) AS title
+           FROM cause_outline WHERE NOT contains(code, '-') GROUP BY 1),
+hits AS (SELECT pieces.death_id, pieces.piece_no, coalesce(l1.code, l2.code) AS code, coalesce(l1.title, l2.title) AS title
+         FROM pieces LEFT JOIN lookup l1 ON l1.k = pieces.piece LEFT JOIN lookup l2 ON l2.k = left(pieces.piece, 3)
+         WHERE pieces.piece <> '')
+SELECT d.death_id,
+    coalesce(list(h.code ORDER BY h.piece_no) FILTER (WHERE h.code IS NOT NULL), []) AS codes,
+    coalesce(list(h.title ORDER BY h.piece_no) FILTER (WHERE h.code IS NOT NULL), []) AS titles
+FROM d LEFT JOIN hits h ON h.death_id = d.death_id GROUP BY d.death_id
+"""
+
+PUBLISH_LOCATION_METADATA_SQL = r"""
+WITH ids AS (SELECT place_code, level, parent_code, lat, lon,
+                    CAST(row_number() OVER (PARTITION BY level ORDER BY region_name NULLS FIRST, state_name NULLS FIRST,
+                         health_region_name NULLS FIRST, municipality_name NULLS FIRST, place_code) AS INTEGER) AS lid
+             FROM places),
+chain AS (SELECT a.place_code, a.level, [a, b, c, d] AS anc
+          FROM ids a LEFT JOIN ids b ON b.place_code = a.parent_code LEFT JOIN ids c ON c.place_code = b.parent_code
+          LEFT JOIN ids d ON d.place_code = c.parent_code)
+SELECT place_code, level,
+    list_filter(anc, lambda x: x.level = 'region')[1].lid AS region_id,
+    list_filter(anc, lambda x: x.level = 'state')[1].lid AS state_id,
+    list_filter(anc, lambda x: x.level = 'health_region')[1].lid AS health_region_id,
+    list_filter(anc, lambda x: x.level = 'municipality')[1].lid AS municipality_id,
+    coalesce(anc[1].lat, anc[2].lat, anc[3].lat, anc[4].lat) AS lat,
+    coalesce(anc[1].lon, anc[2].lon, anc[3].lon, anc[4].lon) AS lon
+FROM chain
+"""
+
+SUGGEST_LOCATION_MATCHES_SQL = CANONICALIZE_LOCATIONS_SQL.split("\nSELECT m.state_raw")[0].replace(
+    "SELECT p.state_raw, p.district_raw, coalesce(f.place_code, s.state_code) AS place_code",
+    "SELECT p.state_raw, p.district_raw, p.d_key, f.place_code AS muni, s.state_code") + r""",
+un AS (SELECT state_raw, district_raw, d_key, coalesce(state_code, -1) AS block FROM matched
+       WHERE district_raw IS NOT NULL AND muni IS NULL),
+mm AS (SELECT m.place_code, m.municipality_name,
+              lower(strip_accents(regexp_replace(regexp_replace(regexp_replace(m.municipality_name, '[\p{Cc}\p{Cf}]', '', 'g'),
+                   '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '[\s\p{Z}]+', ' ', 'g'))) AS m_key, s.place_code AS state_code
+       FROM places m JOIN places s ON s.level = 'state' AND s.state_name = m.state_name AND s.region_name = m.region_name
+       WHERE m.level = 'municipality'),
+cand AS (SELECT place_code, municipality_name, m_key, state_code AS block FROM mm
+         UNION ALL SELECT place_code, municipality_name, m_key, -1 FROM mm),
+scored AS (SELECT un.state_raw, un.district_raw, cand.place_code, cand.municipality_name, cand.m_key,
+                  1 - levenshtein(un.d_key, cand.m_key) / greatest(length(un.d_key), length(cand.m_key)) AS score
+           FROM un JOIN cand ON cand.block = un.block)
+SELECT state_raw, district_raw, CAST(rk AS INTEGER) AS rank, place_code, municipality_name, score FROM (
+    SELECT *, row_number() OVER (PARTITION BY state_raw, district_raw ORDER BY score DESC, m_key, place_code) AS rk FROM scored)
+WHERE rk <= 5
+"""

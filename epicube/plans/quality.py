@@ -242,3 +242,9 @@ SELECT place_code, count(*) AS report_dates, any_value(a.all_dates) AS all_dates
     CAST(DATE '2023-12-31' - max(date) AS INTEGER) AS silent_days
 FROM v, a GROUP BY place_code
 """
+
+DIFF_SNAPSHOTS_SQL = "WITH " + REPORT_ROWS_SQL + r"""
+SELECT DISTINCT place_code, date, source, field, val FROM valid_reports
+EXCEPT
+SELECT DISTINCT place_code, date, source, field, val FROM valid_reports WHERE submitted_at < TIMESTAMP '2023-06-01'
+"""

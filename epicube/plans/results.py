@@ -506,3 +506,57 @@ SELECT count(*) AS n,
          THEN covar_pop(x, y) * covar_pop(x, y) / (var_pop(x) * var_pop(y)) END AS r2
 FROM pts
 """)
+
+_BOX_SQL = r"""
+vals AS (SELECT place_code, any_value(state_name) AS state_name, sum(val_sum) AS total FROM facts
+         WHERE field = 'cases' GROUP BY place_code),
+v AS (SELECT 'overall' AS scope, CAST(NULL AS VARCHAR) AS state_name, total FROM vals WHERE total IS NOT NULL
+      UNION ALL SELECT 'state', state_name, total FROM vals WHERE total IS NOT NULL),
+idx AS (SELECT *, row_number() OVER (PARTITION BY scope, state_name ORDER BY total) - 1 AS i,
+               count(*) OVER (PARTITION BY scope, state_name) AS n FROM v),
+st AS (SELECT scope, state_name, any_value(n) AS n, min(total) AS mn, max(total) AS mx,
+              max(total) FILTER (WHERE i = floor(n * 0.25 + 0.5)) AS a1, max(total) FILTER (WHERE i = floor(n * 0.5 + 0.5)) AS a2,
+              max(total) FILTER (WHERE i = floor(n * 0.75 + 0.5)) AS a3, max(total) FILTER (WHERE i = n // 2) AS mid
+       FROM idx GROUP BY scope, state_name),
+b AS (SELECT scope, state_name, n, CASE WHEN n < 4 THEN mn ELSE a1 END AS q1, CASE WHEN n < 4 THEN mid ELSE a2 END AS median,
+             CASE WHEN n < 4 THEN mx ELSE a3 END AS q3 FROM st),
+marked AS (SELECT b.*, v.total, (b.n < 4 OR (v.total >= b.q1 - 1.5 * (b.q3 - b.q1) AND v.total <= b.q3 + 1.5 * (b.q3 - b.q1))) AS inside
+           FROM b JOIN v ON v.scope = b.scope AND v.state_name IS NOT DISTINCT FROM b.state_name),
+box AS (SELECT scope, state_name, q1, median, q3, min(total) FILTER (WHERE inside) AS lower_whisker,
+               max(total) FILTER (WHERE inside) AS upper_whisker,
+               coalesce(list(total ORDER BY total) FILTER (WHERE NOT inside), []) AS outliers,
+               count(*) FILTER (WHERE inside) AS inliers
+        FROM marked GROUP BY scope, state_name, q1, median, q3)"""
+
+BOX_PLOT_SQL = _over_facts(_BOX_SQL.lstrip() + r"""
+SELECT scope, state_name, q1, median, q3, lower_whisker, upper_whisker, outliers FROM box
+""")
+
+DISTRIBUTION_BINS_SQL = _over_facts(_BOX_SQL.lstrip() + r""",
+spec AS (SELECT lower_whisker AS lo, upper_whisker AS hi,
+                CAST(floor((upper_whisker - lower_whisker) / (2 * (q3 - q1) / pow(inliers, 1.0 / 3)) + 0.5) AS INTEGER) AS bins
+         FROM box WHERE scope = 'overall' AND q3 <> q1),
+w AS (SELECT *, (hi - lo) / bins AS width FROM spec),
+counted AS (SELECT CAST(floor((v.total - w.lo) / w.width) AS INTEGER) + 1 AS bin, count(*) AS c
+            FROM vals v, w WHERE v.total >= w.lo AND v.total <= w.hi GROUP BY 1),
+all_bins AS (SELECT w.*, CAST(unnest(range(0, w.bins + 2)) AS INTEGER) AS bin FROM w)
+SELECT a.bin, CASE WHEN a.bin = 0 THEN a.lo WHEN a.bin = a.bins + 1 THEN a.hi ELSE a.lo + a.width * (a.bin - 0.5) END AS value,
+       coalesce(c.c, 0) AS count
+FROM all_bins a LEFT JOIN counted c ON c.bin = a.bin
+""")
+
+SORT_PAGE_SQL = _over_facts(r"""
+r AS (SELECT place_code, any_value(state_name) AS state_name, any_value(municipality_name) AS municipality_name,
+             sum(val_sum) AS total FROM facts WHERE field = 'cases' GROUP BY place_code),
+o AS (SELECT *, row_number() OVER (ORDER BY total DESC NULLS LAST,
+          array_to_string(list_transform(regexp_extract_all(municipality_name, '(\d+|\D+)'),
+              lambda x: CASE WHEN regexp_full_match(x, '\d+') THEN lpad(x, 20, '0') ELSE x END), '') ASC NULLS LAST,
+          place_code) AS position FROM r)
+SELECT position, place_code, state_name, municipality_name, total FROM o WHERE position > 20 AND position <= 70
+""")
+
+EXPORT_RESULT_CSV_SQL = _over_facts(r"""
+r AS (SELECT state_name, month, sum(val_sum) AS total FROM facts WHERE field = 'cases' GROUP BY ALL)
+SELECT coalesce(state_name, '') AS "State", strftime(month, '%Y-%m') AS "Month",
+       CAST(CAST(total AS BIGINT) AS VARCHAR) AS "Cases" FROM r
+""")

@@ -16,7 +16,7 @@ from ..operators import windows
 from ..sources.storage import checked_broadcast
 from ..sources.tables import read_table
 from .facts import FACTS_SQL, fact_table
-from .reports import valid_report_rows
+from .reports import REPORT_ROWS_SQL, valid_report_rows
 
 
 def weekly_series(spark: SparkSession, data_dir: str, field: str) -> DataFrame:
@@ -202,3 +202,23 @@ ranked AS (SELECT state_name, row_number() OVER (ORDER BY sum(total) DESC NULLS
 SELECT s.state_name, s.week, s.total FROM series s
 JOIN ranked r ON r.state_name IS NOT DISTINCT FROM s.state_name WHERE r.rk <= 5
 """.replace("FROM series s\n", "FROM series s\n", 1)
+
+RANK_OVER_TIME_SQL = "WITH " + FACTS_SQL + r""",
+monthly AS (SELECT state_name, month(date) AS m, sum(val_sum) AS v FROM facts
+            WHERE field = 'cases' AND state_name IS NOT NULL AND year(date) = 2021 GROUP BY ALL),
+vals AS (SELECT state_name, [{months}] AS vals FROM monthly GROUP BY state_name),
+top AS (SELECT * FROM vals ORDER BY vals[1] DESC, state_name LIMIT 5),
+months AS (SELECT state_name, vals, unnest(range(1, 13)) AS m FROM top)
+SELECT state_name, make_date(2021, CAST(m AS INTEGER), 1) AS month, vals[m] AS total,
+    CAST(row_number() OVER (PARTITION BY m ORDER BY list_reverse(vals[1:m]) DESC, state_name) - 1 AS INTEGER) AS rank
+FROM months
+""".replace("{months}", ", ".join(f"coalesce(max(v) FILTER (WHERE m = {i}), 0.0)" for i in range(1, 13)))
+
+RESAMPLE_DAILY_STOCK_SQL = "WITH " + REPORT_ROWS_SQL + r""",
+obs AS (SELECT place_code, field, date, sum(val) AS val FROM valid_reports WHERE source = 'bed_census' GROUP BY ALL),
+spans AS (SELECT o.*, least(coalesce(lead(o.date) OVER (PARTITION BY o.place_code, o.field ORDER BY o.date) - 1, DATE '2023-12-31'),
+                            DATE '2023-12-31', coalesce(p.closed_on - 1, DATE '2023-12-31')) AS until
+          FROM obs o LEFT JOIN places p ON p.place_code = o.place_code AND p.level = 'municipality')
+SELECT place_code, field, CAST(unnest(range(date, until + 1, INTERVAL 1 DAY)) AS DATE) AS date, val
+FROM spans WHERE until >= date
+"""

@@ -47,6 +47,11 @@ CHECKED = [
     (locations, "canonicalize_locations"), (locations, "location_match_report"), (locations, "merge_sources"),
     (indicators, "relative_period_totals"), (indicators, "stock_period_totals"),
     (indicators, "ethiopian_calendar_totals"), (indicators, "ethiopian_fiscal_totals"),
+    (locations, "location_aliases"), (locations, "cause_code_lookup"), (locations, "publish_location_metadata"),
+    (locations, "suggest_location_matches"), (series, "rank_over_time"), (series, "resample_daily_stock"),
+    (results, "box_plot"), (results, "distribution_bins"), (results, "sort_page"), (results, "export_result_csv"),
+    (quality, "diff_snapshots"), (alerts, "reconcile_notifications"), (alerts, "run_alerts"),
+    (indicators, "row_policy_totals"),
 ]
 
 

@@ -248,3 +248,35 @@ SELECT DISTINCT place_code, date, source, field, val FROM valid_reports
 EXCEPT
 SELECT DISTINCT place_code, date, source, field, val FROM valid_reports WHERE submitted_at < TIMESTAMP '2023-06-01'
 """
+
+# Brute force: the zero-filled grid of places by axis dates is built explicitly here.
+QUALITY_SCORECARD_SQL = "WITH " + REPORT_ROWS_SQL + r""",
+rows AS (SELECT place_code, date FROM valid_reports WHERE field = 'tests_performed'),
+firsts AS (SELECT place_code, min(date) AS first FROM rows GROUP BY place_code
+           UNION ALL SELECT NULL, min(date) FROM rows),
+c0 AS (SELECT place_code, date, count(*) AS c FROM rows
+       WHERE date >= DATE '2023-01-01' AND date < DATE '2024-01-01' GROUP BY ALL),
+c AS (SELECT * FROM c0 UNION ALL SELECT NULL, date, sum(c) FROM c0 GROUP BY date),
+axis AS (SELECT date, row_number() OVER (ORDER BY date) - 1 AS i, date - lag(date) OVER (ORDER BY date) AS gap
+         FROM (SELECT DISTINCT date FROM c0)),
+stats AS (SELECT count(*) AS n, quantile_cont(gap, 0.5) AS period, min(date) AS axis_first FROM axis),
+places_ AS (SELECT DISTINCT place_code FROM c),
+grid AS (SELECT p.place_code, a.date, a.i, coalesce(c.c, 0) AS c FROM places_ p CROSS JOIN axis a
+         LEFT JOIN c ON c.place_code IS NOT DISTINCT FROM p.place_code AND c.date = a.date),
+e AS (SELECT least(DATE '2024-01-01' - 1, DATE '2023-12-31') AS e),
+per AS (SELECT g.place_code, avg(c) AS mean, stddev_pop(c) AS sd, regr_slope(c, i) AS slope,
+               max(date) FILTER (WHERE c > 0 AND date <= (SELECT e FROM e)) AS last_hit FROM grid g GROUP BY g.place_code),
+sc AS (SELECT per.place_code, s.period, s.n,
+              1 - exp(-0.05 * (coalesce(last_hit, s.axis_first) - f.first) / s.period) AS age,
+              exp(-0.5 * ((SELECT e FROM e) - coalesce(last_hit, s.axis_first)) / s.period) AS freshness,
+              least(greatest(slope / mean, -1), 0) AS trend,
+              4 * least(greatest(1 - sd / mean, 0), 1) AS comp
+       FROM per JOIN firsts f ON f.place_code IS NOT DISTINCT FROM per.place_code, stats s)
+SELECT place_code, period,
+    CASE WHEN n >= 5 THEN age ELSE 0 END AS age, CASE WHEN n >= 5 THEN freshness ELSE 0 END AS freshness,
+    CASE WHEN n >= 5 THEN trend ELSE 0 END AS trend,
+    CAST(CASE WHEN n >= 5 THEN round_even(age + freshness + trend, 0) ELSE 0 END AS INTEGER) AS characteristics,
+    CAST(CASE WHEN n >= 5 THEN round_even(comp, 0) ELSE 0 END AS INTEGER) AS completeness,
+    n >= 5 AS success
+FROM sc
+"""

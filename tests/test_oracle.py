@@ -51,7 +51,7 @@ CHECKED = [
     (locations, "suggest_location_matches"), (series, "rank_over_time"), (series, "resample_daily_stock"),
     (results, "box_plot"), (results, "distribution_bins"), (results, "sort_page"), (results, "export_result_csv"),
     (quality, "diff_snapshots"), (alerts, "reconcile_notifications"), (alerts, "run_alerts"),
-    (indicators, "row_policy_totals"),
+    (indicators, "row_policy_totals"), (quality, "quality_scorecard"),
 ]
 
 
@@ -66,3 +66,13 @@ def test_job_matches_reference_sql(spark, sf001, con, module, name):
     sql = getattr(module, name.upper() + "_SQL")
     got, want = rows_of_spark(df), rows_of_duck(con, sql, df.columns)
     assert got == want, diff(got, want)
+
+
+def test_distinct_patient_estimate_within_bound(spark, sf001, con):
+    got = {r["state_name"]: r["patients"] for r in indicators.approx_distinct_patients(spark, sf001).collect()}
+    exact = dict(con.sql("WITH " + cases.CASE_RECORDS_SQL + """
+        SELECT p.state_name, count(DISTINCT c.nu_notific) FROM located_cases c JOIN places p ON p.place_code = c.place_code
+        WHERE c.place_code IS NOT NULL GROUP BY 1""").fetchall())
+    assert set(got) == set(exact)
+    for k, n in exact.items():
+        assert abs(got[k] - n) <= (3 if n < 100 else 0.03 * n), (k, got[k], n)

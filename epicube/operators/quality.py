@@ -29,6 +29,7 @@ def score_reporting(counts: DataFrame, firsts: DataFrame, end: str, as_of: str,
                      F.min("date").alias("axis_first")).withColumn("_k", F.lit(1))
     e = F.least(F.date_sub(F.to_date(F.lit(end)), 1), F.to_date(F.lit(as_of)))
 
+    # The axis holds at most one row per day of the interval.
     per = counts.join(F.broadcast(axis.select("date", "i")), "date").groupBy("place_code").agg(
         F.sum("c").alias("sc"), F.sum(F.col("c") * F.col("c")).alias("scc"),
         F.sum(F.col("c") * F.col("i")).alias("sic"),
@@ -36,7 +37,7 @@ def score_reporting(counts: DataFrame, firsts: DataFrame, end: str, as_of: str,
     ).alias("p")
     f = firsts.alias("f")
     per = per.join(f, F.col("p.place_code").eqNullSafe(F.col("f.place_code")), "left").select("p.*", "f.first")
-    # The axis statistics are one row; attach them with a broadcast equi-join on a constant key.
+    # The axis statistics are one row (a global aggregate); attach them on a constant key.
     per = per.withColumn("_k", F.lit(1)).join(F.broadcast(stats), "_k").drop("_k")
 
     n = F.col("n").cast("double")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendars import week_start
-from ..sources.storage import output_root, snapshot_path, write_snapshot
+from ..sources.storage import checked_broadcast, output_root, snapshot_path, write_snapshot
 from ..sources.tables import read_table
 from .facts import FACTS_SQL, fact_table
 
@@ -43,7 +43,8 @@ def alert_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = fact_table(spark, data_dir).groupBy("field").agg(F.max("date").alias("latest"))
     rules = read_table(spark, data_dir, "alert_rules")
     fields = rules.select("rule_id", "period", F.explode(F.array_compact(F.array("field_id", "other_field_id"))).alias("field"))
-    j = fields.join(F.broadcast(latest), "field", "left")
+    # One row per field; adaptive execution broadcasts it when its runtime size is small.
+    j = fields.join(latest, "field", "left")
     per = j.groupBy("rule_id", "period").agg(
         F.min("latest").alias("E"), F.max("latest").alias("L"), F.count_if(F.col("latest").isNull()).alias("missing")
     ).filter(F.col("missing") == 0)
@@ -74,7 +75,7 @@ def compare(left, op: str | F.Column, right):
 def _rule_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """(rule_id, dimension_value, period_start, period_end, reported_val, compared_val) for
     every rule, period and non-null dimension value with data."""
-    rules = read_table(spark, data_dir, "alert_rules")
+    rules = checked_broadcast(read_table(spark, data_dir, "alert_rules"))
     periods = alert_periods(spark, data_dir)
     rp = rules.join(periods, "rule_id")
     targets = rp.select(
@@ -83,6 +84,7 @@ def _rule_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         "rule_id", "dimension", "period_start", "period_end", F.col("other_field_id").alias("field"), F.lit("compared").alias("role")
     ))
     facts = fact_table(spark, data_dir).select("field", "date", "val_sum", *ALERT_DIMENSIONS)
+    # At most two periods and two fields per rule, and the rules' size is checked above.
     hit = facts.join(F.broadcast(targets), "field").filter(
         (F.col("date") >= F.col("period_start")) & (F.col("date") < F.col("period_end"))
     ).withColumn("dimension_value", _dimension_value("dimension")).filter(F.col("dimension_value").isNotNull())
@@ -94,14 +96,14 @@ def _rule_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = read_table(spark, data_dir, "alert_rules").filter(F.col("other_field_id").isNull())
-    t = _rule_totals(spark, data_dir).join(F.broadcast(rules.select("rule_id", "operator", "threshold")), "rule_id")
+    t = _rule_totals(spark, data_dir).join(checked_broadcast(rules.select("rule_id", "operator", "threshold")), "rule_id")
     fires = F.coalesce(compare(F.col("reported_val"), F.col("operator"), F.col("threshold")), F.lit(False))
     return t.filter(fires).select("rule_id", "dimension_value", "period_start", "period_end", "reported_val")
 
 
 def comparative_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = read_table(spark, data_dir, "alert_rules").filter(F.col("other_field_id").isNotNull())
-    t = _rule_totals(spark, data_dir).join(F.broadcast(rules.select("rule_id", "operator")), "rule_id")
+    t = _rule_totals(spark, data_dir).join(checked_broadcast(rules.select("rule_id", "operator")), "rule_id")
     fires = F.coalesce(compare(F.col("reported_val"), F.col("operator"), F.col("compared_val")), F.lit(False))
     return t.filter(fires).select(
         "rule_id", "dimension_value", "period_start", "period_end", "reported_val", "compared_val"
@@ -149,7 +151,7 @@ def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Firing rows of all rules from one evaluation: threshold rules compare with their
     threshold, comparative rules with the other field's total."""
     rules = read_table(spark, data_dir, "alert_rules").select("rule_id", "other_field_id", "operator", "threshold")
-    t = _rule_totals(spark, data_dir).join(F.broadcast(rules), "rule_id")
+    t = _rule_totals(spark, data_dir).join(checked_broadcast(rules), "rule_id")
     is_threshold = F.col("other_field_id").isNull()
     right = F.when(is_threshold, F.col("threshold")).otherwise(F.col("compared_val"))
     fires = F.coalesce(compare(F.col("reported_val"), F.col("operator"), right), F.lit(False))
@@ -171,6 +173,7 @@ def latest_notifications(spark: SparkSession, data_dir: str, date: str | None =
     log = read_table(spark, data_dir, "notification_log")
     if date is None:
         newest = log.agg(F.max("generation_date").alias("generation_date"))
+        # A global aggregate is a single row.
         out = log.join(F.broadcast(newest), "generation_date", "left_semi")
     else:
         out = log.filter(F.col("generation_date") == F.to_date(F.lit(date)))

@@ -155,7 +155,7 @@ def row_policy_totals(
     matched = lg.join(
         allowed, (F.col("l.dimension") == F.col("a.dimension")) & F.col("l.value").eqNullSafe(F.col("a.value"))
     ).groupBy("user_name", "combo_id").agg(F.count(F.lit(1)).alias("matched"))
-    passing = matched.join(F.broadcast(needed), "user_name").filter(F.col("matched") == F.col("needed"))
+    passing = matched.join(needed, "user_name").filter(F.col("matched") == F.col("needed"))
     return passing.select("user_name", "combo_id").join(totals, "combo_id").groupBy("user_name", "field").agg(
         F.sum("total").alias("total")
     )

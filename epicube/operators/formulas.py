@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _TOKEN = re.compile(r"\s*(?:(\d+(?:\.\d+)?)|([A-Za-z_][A-Za-z0-9_]*)|(.))")
@@ -96,3 +96,55 @@ def dependency_order(deps: dict[str, list[str]]) -> list[str]:
     for n in deps:
         visit(n, [])
     return order
+
+
+def evaluate_catalog(facts: DataFrame, keys: list[str], catalog: list[dict]) -> DataFrame:
+    """(keys..., field_id, value) for every catalogued indicator with a non-null value.
+
+    ``catalog`` rows hold field_id, kind ('plain', 'composite', 'calculated'), children
+    and formula. Plain indicators sum ``val_sum`` of their field; a composite is the sum
+    of its children; a calculated one evaluates its formula. An absent part counts as 0,
+    a value is null when all its parts are absent, and a cycle is an error. Every plain
+    sum comes from one aggregate; the rest are expressions over its columns."""
+    by_id = {r["field_id"]: r for r in catalog}
+    deps: dict[str, list[str]] = {}
+    for fid, r in by_id.items():
+        if r["kind"] == "composite":
+            deps[fid] = list(r.get("children") or [])
+        elif r["kind"] == "calculated":
+            deps[fid] = formula_ids(r.get("formula") or "")
+        else:
+            deps[fid] = []
+    order = dependency_order(deps)
+    leaves = sorted({f for f in order if by_id.get(f) is None or by_id[f]["kind"] == "plain"})
+    aggs = []
+    for f in leaves:
+        p = F.col("field") == f
+        aggs += [F.sum(F.when(p, F.col("val_sum"))).alias(f"v__{f}"), F.bool_or(p).alias(f"p__{f}")]
+    g = facts.groupBy(*keys).agg(*aggs)
+
+    value: dict[str, Column] = {f: F.col(f"v__{f}") for f in leaves}
+    present: dict[str, Column] = {f: F.coalesce(F.col(f"p__{f}"), F.lit(False)) for f in leaves}
+
+    def part(c: str) -> Column:
+        # An absent part counts as 0; a present part keeps its value, null included.
+        return F.when(present[c], value[c]).otherwise(F.lit(0.0))
+
+    for f in order:
+        if f in value:
+            continue
+        parts = deps[f]
+        pres = F.lit(False)
+        for c in parts:
+            pres = pres | present[c]
+        if by_id[f]["kind"] == "composite":
+            v = F.lit(0.0)
+            for c in parts:
+                v = v + part(c)
+        else:
+            v = formula_column(by_id[f]["formula"], part)
+        value[f] = F.when(pres, v)
+        present[f] = pres
+    ids = sorted(by_id)
+    wide = g.select(*keys, *[value[f].cast("double").alias(f) for f in ids])
+    return wide.unpivot(keys, ids, "field_id", "value").filter(F.col("value").isNotNull())

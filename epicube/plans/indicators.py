@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions import calendars as cal
 from ..functions.text import fold_accents
 from ..operators import filters as flt
-from ..operators.formulas import dependency_order, formula_column, formula_ids
+from ..operators.formulas import evaluate_catalog
 from ..operators.measures import (
     measure_count, measure_max_row, measure_min_row, measure_point_max, measure_sum, safe_ratio,
 )
@@ -455,52 +455,8 @@ def named_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every catalogued indicator per state: plain sums, composites (sum of children) and
     calculated formulas, all from one aggregate over the facts. The catalog is the
     query's definition (a few dozen rows), read on the driver to build the columns."""
-    catalog = {r["field_id"]: r for r in read_table(spark, data_dir, "indicators").collect()}
-    deps: dict[str, list[str]] = {}
-    for fid, r in catalog.items():
-        if r["kind"] == "composite":
-            deps[fid] = list(r["children"] or [])
-        elif r["kind"] == "calculated":
-            deps[fid] = formula_ids(r["formula"] or "")
-        else:
-            deps[fid] = []
-    order = dependency_order(deps)
-
-    leaves = sorted({f for f in order if catalog.get(f) is None or catalog[f]["kind"] == "plain"})
-    facts = fact_table(spark, data_dir)
-    aggs = []
-    for f in leaves:
-        p = F.col("field") == f
-        aggs += [F.sum(F.when(p, F.col("val_sum"))).alias(f"v__{f}"), F.bool_or(p).alias(f"p__{f}")]
-    g = facts.groupBy("state_name").agg(*aggs)
-
-    value: dict[str, object] = {}
-    present: dict[str, object] = {}
-    for f in leaves:
-        value[f] = F.col(f"v__{f}")
-        present[f] = F.coalesce(F.col(f"p__{f}"), F.lit(False))
-    for f in order:
-        if f in value:
-            continue
-        parts = deps[f]
-        pres = flt.any_of(*[present[c] for c in parts]) if parts else F.lit(False)
-        # An absent part counts as 0; a present part keeps its value, null included (a
-        # division by zero further down stays null).
-        def part(c: str):
-            return F.when(present[c], value[c]).otherwise(F.lit(0.0))
-
-        if catalog[f]["kind"] == "composite":
-            v = F.lit(0.0)
-            for c in parts:
-                v = v + part(c)
-        else:
-            v = formula_column(catalog[f]["formula"], part)
-        value[f] = F.when(pres, v)
-        present[f] = pres
-    ids = sorted(catalog)
-    wide = g.select("state_name", *[value[f].cast("double").alias(f) for f in ids])
-    long = wide.unpivot(["state_name"], ids, "field_id", "value")
-    return long.filter(F.col("value").isNotNull())
+    catalog = [r.asDict() for r in read_table(spark, data_dir, "indicators").collect()]
+    return evaluate_catalog(fact_table(spark, data_dir), ["state_name"], catalog)
 
 
 # --- Cohorts -----------------------------------------------------------------------------

@@ -97,3 +97,26 @@ def test_formulas_treat_absent_parts_as_zero(spark):
     assert [r[0] for r in df.select(col).collect()] == [75.0, 0.0, None]
     with pytest.raises(ValueError):
         dependency_order({"x": ["y"], "y": ["x"]})
+
+
+def test_catalog_of_plain_composite_and_calculated_indicators(spark):
+    from epicube.operators.formulas import evaluate_catalog
+
+    # Made-up facts and catalog: 'b' is absent in group y; 'z' has b = 0.
+    facts = spark.createDataFrame(
+        [("x", "a", 6.0), ("x", "b", 2.0), ("y", "a", 5.0), ("z", "a", 1.0), ("z", "b", 0.0)],
+        "g string, field string, val_sum double",
+    )
+    catalog = [
+        {"field_id": "a", "kind": "plain"}, {"field_id": "b", "kind": "plain"},
+        {"field_id": "c", "kind": "composite", "children": ["a", "b"]},
+        {"field_id": "d", "kind": "calculated", "formula": "a / b"},
+        {"field_id": "e", "kind": "calculated", "formula": "100 * d"},
+    ]
+    got = {(r["g"], r["field_id"]): r["value"] for r in evaluate_catalog(facts, ["g"], catalog).collect()}
+    assert got[("x", "c")] == 8.0 and got[("x", "d")] == 3.0 and got[("x", "e")] == 300.0
+    assert got[("y", "c")] == 5.0 and ("y", "b") not in got
+    assert ("y", "d") not in got and ("z", "d") not in got and ("z", "e") not in got
+    with pytest.raises(ValueError):
+        evaluate_catalog(facts, ["g"], [{"field_id": "p", "kind": "calculated", "formula": "q + 1"},
+                                         {"field_id": "q", "kind": "calculated", "formula": "p"}])

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import DMY_SLASH, parse_exact
-from ..functions.text import strip_white
+from ..functions.text import blank_to_null, strip_white
 from ..operators.places import municipality_code_lookup, municipality_dims
 from ..sources.storage import checked_broadcast, materialized, output_root, snapshot_path, write_snapshot
-from ..sources.tables import read_table
+from ..sources.tables import CASE_TEXT_COLUMNS, read_table
 
 # Count fields of a case record: (field, column, code). 'cases' counts every record.
 CASE_FIELDS = [
@@ -35,15 +35,25 @@ def code(col: str):
     return strip_white(F.col(col))
 
 
-# Columns that decide a case record; among loads tied on load time and extract file, the
-# most complete one wins, then the smallest values in this order, so reruns pick the same row.
-TIE_COLUMNS = ["co_mun_res", "dt_sin_pri", "dt_notific", "cs_sexo", "evolucao", "classi_fin", "hospital", "uti"]
+# Among loads of one notification tied on load time and extract file, the most complete
+# one wins, then the greatest cell values in column order, so every rerun (and the
+# streaming job) keeps the same row. The cells are compared through one text key: per
+# column '1' + value, or '0' when null, each closed by U+0001.
+TIE_COLUMNS = CASE_TEXT_COLUMNS
+
+
+def filled_cells():
+    return sum(F.when(blank_to_null(F.col(c)).isNotNull(), 1).otherwise(0) for c in TIE_COLUMNS)
+
+
+def tie_key():
+    return F.concat(*[
+        x for c in TIE_COLUMNS for x in (F.coalesce(F.concat(F.lit("1"), F.col(c)), F.lit("0")), F.lit("\u0001"))
+    ])
 
 
 def load_order() -> list:
-    filled = sum(F.when(F.col(c).isNotNull() & (strip_white(F.col(c)) != ""), 1).otherwise(0) for c in TIE_COLUMNS)
-    return [F.col("loaded_at").desc(), F.col("extract_file").desc(), filled.desc(),
-            *[F.col(c).asc_nulls_last() for c in TIE_COLUMNS]]
+    return [F.col("loaded_at").desc(), F.col("extract_file").desc(), filled_cells().desc(), tie_key().desc()]
 
 
 def latest_per_notification(raw: DataFrame) -> DataFrame:
@@ -169,12 +179,7 @@ CASE_RECORDS_SQL = r"""
 case_records AS (
     SELECT * EXCLUDE (rk) FROM (
         SELECT *, row_number() OVER (PARTITION BY nu_notific ORDER BY loaded_at DESC, extract_file DESC,
-            (CASE WHEN trim(co_mun_res) <> '' THEN 1 ELSE 0 END + CASE WHEN trim(dt_sin_pri) <> '' THEN 1 ELSE 0 END
-             + CASE WHEN trim(dt_notific) <> '' THEN 1 ELSE 0 END + CASE WHEN trim(cs_sexo) <> '' THEN 1 ELSE 0 END
-             + CASE WHEN trim(evolucao) <> '' THEN 1 ELSE 0 END + CASE WHEN trim(classi_fin) <> '' THEN 1 ELSE 0 END
-             + CASE WHEN trim(hospital) <> '' THEN 1 ELSE 0 END + CASE WHEN trim(uti) <> '' THEN 1 ELSE 0 END) DESC,
-            co_mun_res ASC NULLS LAST, dt_sin_pri ASC NULLS LAST, dt_notific ASC NULLS LAST, cs_sexo ASC NULLS LAST,
-            evolucao ASC NULLS LAST, classi_fin ASC NULLS LAST, hospital ASC NULLS LAST, uti ASC NULLS LAST) AS rk
+            ({filled}) DESC, ({tie}) DESC) AS rk
         FROM case_notifications) WHERE rk = 1
 ),
 muni_codes AS (
@@ -210,6 +215,10 @@ case_point_rows AS (
         FROM stored_cases)
 )"""
 
+CASE_RECORDS_SQL = CASE_RECORDS_SQL.replace("{filled}", " + ".join(
+    f"CASE WHEN coalesce(regexp_replace({c}, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g'), '') <> '' THEN 1 ELSE 0 END"
+    for c in TIE_COLUMNS)).replace("{tie}", " || ".join(f"coalesce('1' || {c}, '0') || chr(1)" for c in TIE_COLUMNS))
+
 INGEST_CASE_NOTIFICATIONS_SQL = "WITH " + CASE_RECORDS_SQL + r"""
 SELECT p.place_code, pl.state_name, pl.municipality_name, p.date, p.sex, p.field, CAST(count(*) AS DOUBLE) AS val
 FROM case_point_rows p LEFT JOIN places pl ON pl.place_code = p.place_code

@@ -142,6 +142,13 @@ def union_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- Line lists ---------------------------------------------------------------------------
 
+def _null_safe_left(spine: DataFrame, daily: DataFrame) -> DataFrame:
+    """Spine rows with the day's records; a missing state is a group of its own."""
+    sp, dl = spine.alias("sp"), daily.alias("dl")
+    cond = F.col("sp.state_name").eqNullSafe(F.col("dl.state_name")) & (F.col("sp.date") == F.col("dl.date"))
+    return sp.join(dl, cond, "left").select("sp.state_name", "sp.date", "dl.records")
+
+
 def _daily_case_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = fact_table(spark, data_dir).filter(
         (F.col("source") == "case_notifications") & (F.col("field") == "cases")
@@ -157,7 +164,7 @@ def linelist_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     bounds = daily.groupBy("state_name").agg(F.min("date").alias("first_day"), F.max("date").alias("own_last"))
     bounds = bounds.withColumn("last_day", F.max("own_last").over(Window.partitionBy()))
     spine = bounds.select("state_name", F.explode(F.sequence("first_day", "last_day")).alias("date"))
-    joined = spine.join(daily, ["state_name", "date"], "left")
+    joined = _null_safe_left(spine, daily)
     w = Window.partitionBy("state_name").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     cumulative = joined.select(
         "state_name", "date", F.lit("cumulative").alias("field"),
@@ -182,7 +189,7 @@ def expand_cumulative_cases(
     )
     bounds = clamped.groupBy("state_name").agg(F.min("date").alias("first_day"))
     spine = bounds.select("state_name", F.explode(F.sequence("first_day", a)).alias("date"))
-    joined = spine.join(clamped, ["state_name", "date"], "left")
+    joined = _null_safe_left(spine, clamped)
     w = Window.partitionBy("state_name").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     return joined.select(
         "state_name", "date", F.sum(F.coalesce("records", F.lit(0))).over(w).cast("long").alias("records")
@@ -436,8 +443,10 @@ FROM case_point_rows WHERE field = 'cases' GROUP BY 1
 
 FLATTEN_CATEGORY_CELLS_SQL = "WITH " + CASE_RECORDS_SQL + r""",
 cells AS (
-    SELECT place_code, date, 'cs_sexo' AS col, trim(cs_sexo) AS cell FROM stored_cases
-    UNION ALL SELECT place_code, date, 'nu_idade_n', trim(nu_idade_n) FROM stored_cases
+    SELECT place_code, date, 'cs_sexo' AS col, regexp_replace(cs_sexo, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS cell
+    FROM stored_cases
+    UNION ALL SELECT place_code, date, 'nu_idade_n', regexp_replace(nu_idade_n, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')
+    FROM stored_cases
 )
 SELECT place_code, date,
     CASE WHEN regexp_full_match(cell, '[+-]?[0-9]+(\.[0-9]+)?') THEN col ELSE col || ' - ' || cell END AS field,
@@ -472,7 +481,7 @@ SELECT state_name, date, 'count' AS field, records AS val FROM daily
 UNION ALL
 SELECT s.state_name, CAST(s.d AS DATE), 'cumulative',
        sum(coalesce(dl.records, 0)) OVER (PARTITION BY s.state_name ORDER BY s.d) AS val
-FROM spine s LEFT JOIN daily dl ON dl.state_name = s.state_name AND dl.date = CAST(s.d AS DATE)
+FROM spine s LEFT JOIN daily dl ON dl.state_name IS NOT DISTINCT FROM s.state_name AND dl.date = CAST(s.d AS DATE)
 """
 
 INGEST_DEATH_RECORDS_SQL = r"""

@@ -568,7 +568,7 @@ un AS (SELECT state_raw, district_raw, d_key, coalesce(state_code, -1) AS block
 mm AS (SELECT m.place_code, m.municipality_name,
               lower(strip_accents(regexp_replace(regexp_replace(regexp_replace(m.municipality_name, '[\p{Cc}\p{Cf}]', '', 'g'),
                    '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '[\s\p{Z}]+', ' ', 'g'))) AS m_key, s.place_code AS state_code
-       FROM places m JOIN places s ON s.level = 'state' AND s.state_name = m.state_name AND s.region_name = m.region_name
+       FROM places m LEFT JOIN places s ON s.level = 'state' AND s.state_name = m.state_name AND s.region_name = m.region_name
        WHERE m.level = 'municipality'),
 cand AS (SELECT place_code, municipality_name, m_key, state_code AS block FROM mm
          UNION ALL SELECT place_code, municipality_name, m_key, -1 FROM mm),

@@ -210,7 +210,13 @@ def box_summary(values: DataFrame, col: str, keys: list[str]) -> DataFrame:
         small.alias("_small"),
     )
     iqr = F.col("q3") - F.col("q1")
-    joined = (v.join(stats, keys) if keys else v.join(stats, how="inner", on=F.lit(True)))
+    # Keys may be null (a group of its own): join null-safely.
+    vv, ss = v.alias("v"), stats.alias("s")
+    cond = None
+    for k in keys:
+        t = F.col(f"v.{k}").eqNullSafe(F.col(f"s.{k}"))
+        cond = t if cond is None else cond & t
+    joined = vv.join(ss, cond).select("v.*", *[F.col(f"s.{c}") for c in stats.columns if c not in keys])
     inside = F.col("_small") | ((F.col("v") >= F.col("q1") - 1.5 * iqr) & (F.col("v") <= F.col("q3") + 1.5 * iqr))
     return joined.groupBy(*keys, "n", "q1", "median", "q3").agg(
         F.min(F.when(inside, F.col("v"))).alias("lower_whisker"),

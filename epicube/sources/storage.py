@@ -9,7 +9,9 @@ snapshot only counts as present once Spark has committed its ``_SUCCESS`` marker
 from __future__ import annotations
 
 import datetime as _dt
+import functools
 import hashlib
+import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,10 +65,22 @@ def committed(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+@functools.cache
+def code_version() -> str:
+    """Digest of this library's source, so a derived table written by other code is never reused."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    h = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(f for f in files if f.endswith(".py")):
+            with open(os.path.join(folder, name), "rb") as fh:
+                h.update(name.encode() + fh.read())
+    return h.hexdigest()[:12]
+
+
 def input_fingerprint(spark: SparkSession, data_dir: str, tables: list[str]) -> str:
-    """Digest of the size and modification time of input tables, to tell whether a
-    derived table is still current."""
-    parts = []
+    """Digest of the library version and of the size and modification time of the input
+    tables, to tell whether a derived table is still current."""
+    parts = [code_version()]
     for t in tables:
         fs, p = _fs(spark, table_path(data_dir, t))
         if fs.exists(p):

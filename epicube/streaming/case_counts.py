@@ -12,6 +12,7 @@ batch is counted twice, and late or corrected rows update days already emitted.
 
 from __future__ import annotations
 
+import hashlib
 import sys
 from collections.abc import Iterator
 
@@ -22,40 +23,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..operators.places import municipality_code_lookup, municipality_dims
-from ..plans.cases import CASE_RECORDS_SQL, case_date, code
+from ..plans.cases import CASE_RECORDS_SQL, case_date, code, filled_cells, tie_key
 from ..sources.storage import checked_broadcast, output_root
 from ..sources.tables import SCHEMAS, read_table
 
 DELTA_SCHEMA = "state_name string, date date, cases long, deaths long"
-STATE_SCHEMA = "loaded_at timestamp, extract_file string, state_name string, date date, died long, counted boolean"
+STATE_SCHEMA = (
+    "loaded_at timestamp, extract_file string, filled long, tie string, "
+    "state_name string, date date, died long, counted boolean"
+)
+STATE_FIELDS = ["loaded_at", "extract_file", "filled", "tie", "state_name", "date", "died", "counted"]
 
 
 def _track_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best = state.get if state.exists else None
-    cur = None if best is None else {
-        "loaded_at": best[0], "extract_file": best[1], "state_name": best[2], "date": best[3],
-        "died": best[4], "counted": best[5],
-    }
-    changed = False
+    """Keep the load that counts for one notification; emit signed deltas when it changes.
+    Loads are ranked as in the batch jobs: load time, extract file, filled cells, tie key."""
+    cur = dict(zip(STATE_FIELDS, state.get)) if state.exists else None
+    before = cur
     for pdf in batches:
         for row in pdf.itertuples(index=False):
-            rank = (row.loaded_at, row.extract_file)
-            if cur is None or rank > (cur["loaded_at"], cur["extract_file"]):
-                if not changed:
-                    before = None if cur is None else dict(cur)
-                    changed = True
-                cur = {
-                    "loaded_at": row.loaded_at, "extract_file": row.extract_file, "state_name": row.state_name,
-                    "date": row.date, "died": int(row.died), "counted": bool(row.counted),
-                }
-    if not changed:
+            rank = (row.loaded_at, row.extract_file, row.filled, row.tie)
+            if cur is None or rank > (cur["loaded_at"], cur["extract_file"], cur["filled"], cur["tie"]):
+                cur = {f: getattr(row, f) for f in STATE_FIELDS}
+                cur.update(filled=int(row.filled), died=int(row.died), counted=bool(row.counted))
+    if cur is before:
         return
-    state.update((cur["loaded_at"], cur["extract_file"], cur["state_name"], cur["date"], cur["died"], cur["counted"]))
+    state.update(tuple(cur[f] for f in STATE_FIELDS))
     out = []
     if before is not None and before["counted"]:
-        out.append((before["state_name"], before["date"], -1, -before["died"]))
+        out.append((before["state_name"], before["date"], -1, -int(before["died"])))
     if cur["counted"]:
-        out.append((cur["state_name"], cur["date"], 1, cur["died"]))
+        out.append((cur["state_name"], cur["date"], 1, int(cur["died"])))
     if out:
         yield pd.DataFrame(out, columns=["state_name", "date", "cases", "deaths"])
 
@@ -72,12 +70,13 @@ def located_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: in
     lookup = checked_broadcast(municipality_code_lookup(places))
     names = checked_broadcast(municipality_dims(places).select("place_code", "state_name"))
     rows = stream.select(
-        "nu_notific", "loaded_at", "extract_file", case_date(stream).alias("date"),
+        "nu_notific", "loaded_at", "extract_file", filled_cells().cast("long").alias("filled"), tie_key().alias("tie"),
+        case_date(stream).alias("date"),
         code("co_mun_res").alias("_code"), F.when(code("evolucao") == "2", 1).otherwise(0).cast("long").alias("died"),
     )
     rows = rows.join(lookup, rows["_code"] == lookup["code_text"], "left").join(names, "place_code", "left")
     return rows.select(
-        "nu_notific", "loaded_at", "extract_file", "state_name", "date", "died",
+        "nu_notific", "loaded_at", "extract_file", "filled", "tie", "state_name", "date", "died",
         (F.col("date").isNotNull() & F.col("place_code").isNotNull()).alias("counted"),
     )
 
@@ -85,9 +84,12 @@ def located_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: in
 def stream_daily_case_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                              checkpoint: str | None = None) -> DataFrame:
     """Run the stream over everything available, then return the counts per (state, date)."""
-    root = output_root(spark, data_dir, out_dir)
-    deltas_path = f"{root}/stream_case_deltas"
-    checkpoint = checkpoint or f"{root}/stream_case_checkpoint"
+    # Progress and deltas live together, under a key of the state layout: a changed layout
+    # starts afresh instead of resuming from state it cannot read.
+    layout = hashlib.sha1((STATE_SCHEMA + DELTA_SCHEMA).encode()).hexdigest()[:8]
+    root = f"{output_root(spark, data_dir, out_dir)}/stream_case_counts/{layout}"
+    deltas_path = f"{root}/deltas"
+    checkpoint = checkpoint or f"{root}/checkpoint"
 
     # Ship the state function with the job, so Python workers need not import this package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])

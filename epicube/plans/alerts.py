@@ -114,8 +114,10 @@ KEY = ["rule_id", "dimension_value", "period_start"]
 
 
 def _latest_history(log: DataFrame) -> DataFrame:
-    w = Window.partitionBy(*KEY).orderBy(F.col("generation_date").desc(), F.col("notif_id").desc())
-    return log.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
+    """Latest notification per key (generation date, then notif_id), as an aggregate."""
+    cols = [c for c in log.columns if c not in KEY]
+    best = F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct("generation_date", "notif_id"))
+    return log.groupBy(*KEY).agg(best.alias("_h")).select(*KEY, *[F.col(f"_h.{c}") for c in cols])
 
 
 def _default_as_of(log: DataFrame):

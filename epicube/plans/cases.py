@@ -8,7 +8,7 @@ are spread evenly, so that shuffle has no hot key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import DMY_SLASH, parse_exact
@@ -52,13 +52,18 @@ def tie_key():
     ])
 
 
-def load_order() -> list:
-    return [F.col("loaded_at").desc(), F.col("extract_file").desc(), filled_cells().desc(), tie_key().desc()]
+def load_rank():
+    """Orderable rank of a load: the greatest rank is the case record."""
+    return F.struct(F.col("loaded_at"), F.col("extract_file"), filled_cells().alias("filled"), tie_key().alias("tie"))
 
 
 def latest_per_notification(raw: DataFrame) -> DataFrame:
-    w = Window.partitionBy("nu_notific").orderBy(*load_order())
-    return raw.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
+    """The greatest-ranked load per notification. ``max_by`` is an aggregate, so each task
+    reduces its rows of a notification to one before the shuffle: a notification sent
+    many times costs one row per task, never a whole group in one task."""
+    cols = [c for c in raw.columns if c != "nu_notific"]
+    best = F.max_by(F.struct(*[F.col(c) for c in cols]), load_rank())
+    return raw.groupBy("nu_notific").agg(best.alias("_best")).select("nu_notific", *[F.col(f"_best.{c}") for c in cols])
 
 
 CASE_TABLES = ["case_notifications", "places"]

@@ -16,10 +16,10 @@ from ..sources.storage import checked_broadcast, output_root, snapshot_path, wri
 from ..sources.tables import read_table
 from .cases import (
     CASE_FIELDS, RISK_COLUMNS, SYMPTOM_COLUMNS, case_flag_exprs, case_points, case_records, code,
-    CASE_RECORDS_SQL, latest_per_notification, load_order, locate_cases, located_case_records,
+    CASE_RECORDS_SQL, locate_cases, located_case_records,
 )
 from .facts import fact_table
-from .reports import REPORT_ROWS_SQL, annotate_reports
+from .reports import REPORT_ROWS_SQL, report_rows
 
 
 def _state_of(spark: SparkSession, data_dir: str):
@@ -279,33 +279,39 @@ def recode_death_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows read, stored and rejected per reason, for the case extract and the facility
-    reports. Each table is scanned once: a row is either a repeat, a reject or stored."""
+    reports. Repeats are read minus distinct records; every count is an aggregate."""
     raw_cases = read_table(spark, data_dir, "case_notifications")
-    w = Window.partitionBy("nu_notific").orderBy(*load_order())
-    ranked = raw_cases.withColumn("_rank", F.row_number().over(w))
-    located = locate_cases(spark, data_dir, ranked)
-    case_outcome = F.when(F.col("_rank") > 1, "duplicate").otherwise(F.coalesce("reason", F.lit("stored")))
-    cases = located.select(F.lit("case_notifications").alias("source_table"), case_outcome.alias("outcome"))
-
-    raw_reports = read_table(spark, data_dir, "facility_reports")
-    annotated = annotate_reports(spark, data_dir, raw_reports)
-    wr = Window.partitionBy("report_id").orderBy("submitted_at")
-    annotated = annotated.withColumn("_rank", F.row_number().over(wr))
-    report_outcome = F.when(F.col("_rank") > 1, F.lit(None)).otherwise(F.coalesce("reason", F.lit("stored")))
-    reports = annotated.select(F.lit("facility_reports").alias("source_table"), report_outcome.alias("outcome"))
-
-    rows = cases.unionByName(reports)
-    counted = rows.filter(F.col("outcome").isNotNull()).groupBy("source_table", "outcome").agg(
+    records = case_records(spark, data_dir)
+    case_counts = records.groupBy(F.coalesce("reason", F.lit("stored")).alias("outcome")).agg(
         F.count(F.lit(1)).alias("rows")
+    ).withColumn("source_table", F.lit("case_notifications"))
+    reports = report_rows(spark, data_dir)
+    report_counts = reports.groupBy(F.coalesce("reason", F.lit("stored")).alias("outcome")).agg(
+        F.count(F.lit(1)).alias("rows")
+    ).withColumn("source_table", F.lit("facility_reports"))
+    read_cases = raw_cases.agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit("case_notifications").alias("source_table"), F.lit("read").alias("outcome"), "rows"
+    )
+    dup_cases = raw_cases.agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit("case_notifications").alias("source_table"), F.lit("duplicate").alias("outcome"), "rows"
+    ).unionByName(records.agg((-F.count(F.lit(1))).alias("rows")).select(
+        F.lit("case_notifications").alias("source_table"), F.lit("duplicate").alias("outcome"), "rows"
+    ))
+    read_reports = read_table(spark, data_dir, "facility_reports").agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit("facility_reports").alias("source_table"), F.lit("read").alias("outcome"), "rows"
     )
-    read = rows.groupBy("source_table").agg(F.count(F.lit(1)).alias("rows")).withColumn("outcome", F.lit("read"))
     zero_stored = spark.createDataFrame(
         [("case_notifications", "stored", 0), ("facility_reports", "stored", 0)],
         "source_table string, outcome string, rows long",
     )
-    return counted.unionByName(read.select("source_table", "outcome", "rows")).unionByName(zero_stored).groupBy(
-        "source_table", "outcome"
-    ).agg(F.sum("rows").alias("rows")).filter((F.col("rows") > 0) | F.col("outcome").isin("read", "stored"))
+    cols = ["source_table", "outcome", "rows"]
+    parts = [case_counts.select(*cols), report_counts.select(*cols), read_cases, dup_cases, read_reports, zero_stored]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.groupBy("source_table", "outcome").agg(F.sum("rows").alias("rows")).filter(
+        (F.col("rows") > 0) | F.col("outcome").isin("read", "stored")
+    )
 
 
 # --- Base rows ----------------------------------------------------------------------------

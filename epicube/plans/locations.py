@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import blank_to_null, clean_text, fold_name, strip_white
 from ..operators.places import (
-    municipalities, municipality_code_lookup, municipality_dims, municipality_name_keys, state_keys, states,
+    municipalities, municipality_name_keys, state_keys, states,
 )
 from ..sources.storage import checked_broadcast, output_root, snapshot_path, write_snapshot
 from ..sources.tables import LEVEL_NAME_COLUMNS, LEVELS, read_table

@@ -1,5 +1,7 @@
 """Jobs against DuckDB statements of the same results over the same tables."""
 
+import os
+
 import pytest
 
 from epicube.plans import (
@@ -60,6 +62,11 @@ def con(sf001):
     return duck(sf001)
 
 
+@pytest.fixture(scope="module")
+def odd_dir(data_root):
+    return os.path.join(data_root, "odd")
+
+
 @pytest.mark.parametrize("module,name", CHECKED, ids=[n for _, n in CHECKED])
 def test_job_matches_reference_sql(spark, sf001, con, module, name):
     df = getattr(module, name)(spark, sf001)
@@ -68,6 +75,17 @@ def test_job_matches_reference_sql(spark, sf001, con, module, name):
     assert got == want, diff(got, want)
 
 
+@pytest.mark.parametrize("module,name", CHECKED, ids=[n for _, n in CHECKED])
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, module, name):
+    """The same on a small copy of the tables with nulls, repeated rows and repeated keys."""
+    if not os.path.isdir(odd_dir):
+        pytest.skip("no odd-rows tables")
+    df = getattr(module, name)(spark, odd_dir)
+    sql = getattr(module, name.upper() + "_SQL")
+    got, want = rows_of_spark(df), rows_of_duck(duck(odd_dir), sql, df.columns)
+    assert got == want, diff(got, want)
+
+
 def test_distinct_patient_estimate_within_bound(spark, sf001, con):
     got = {r["state_name"]: r["patients"] for r in indicators.approx_distinct_patients(spark, sf001).collect()}
     exact = dict(con.sql("WITH " + cases.CASE_RECORDS_SQL + """

@@ -255,6 +255,15 @@ def ingest_death_records(
     return spark.read.parquet(path)
 
 
+def death_cause_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deaths per state, month of death and cause group, from the located and dated
+    distinct certificates (rejects dropped)."""
+    deaths = death_outcomes(spark, data_dir).filter(F.col("reason").isNull())
+    return deaths.join(_state_of(spark, data_dir), "place_code", "left").groupBy(
+        "state_name", F.trunc("date", "MM").alias("month"), "cause_group"
+    ).agg(F.count(F.lit(1)).alias("deaths"))
+
+
 # Labels of coded death-certificate fields.
 SEX_LABELS = {"1": "male", "2": "female", "0": "unknown"}
 SCHOOLING_LABELS = {"1": "none", "2": "1-3 years", "3": "4-7 years", "4": "8-11 years", "5": "12+ years", "9": "unknown"}
@@ -559,3 +568,8 @@ c AS (
 )
 SELECT source_table, outcome, sum(rows) AS rows FROM c GROUP BY ALL HAVING sum(rows) > 0 OR outcome IN ('read', 'stored')
 """
+
+DEATH_CAUSE_TOTALS_SQL = "WITH points AS (" + INGEST_DEATH_RECORDS_SQL + r""")
+SELECT p.state_name, CAST(date_trunc('month', d.date) AS DATE) AS month, d.cause_group, sum(d.deaths) AS deaths
+FROM points d LEFT JOIN places p ON p.place_code = d.place_code GROUP BY ALL
+"""

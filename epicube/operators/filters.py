@@ -58,3 +58,8 @@ def any_of(*ps: Column) -> Column:
 
 def negate(p: Column) -> Column:
     return ~definite(p)
+
+
+def raw(predicate: str) -> Column:
+    """Any Spark SQL predicate (for example a column comparison); null counts as false."""
+    return definite(F.expr(predicate))

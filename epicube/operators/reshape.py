@@ -144,3 +144,38 @@ def recode(c: Column, mapping: dict[str, str], blank_default: str | None = None,
     for p in placeholders:
         out = out.when(t == p, F.lit(None))
     return out.otherwise(F.coalesce(F.try_element_at(m, t), t))
+
+
+def prepare_columns(df: DataFrame, rename: dict[str, str] | None = None,
+                    join: dict[str, list[str]] | None = None, join_str: str = " - ",
+                    constants: dict[str, str] | None = None) -> DataFrame:
+    """Joins the trimmed non-empty parts of several columns into one (``join``: new column
+    to its parts, joined by ``join_str``), sets constant columns, then renames."""
+    for name, parts in (join or {}).items():
+        df = df.withColumn(name, F.concat_ws(join_str, *[blank_to_null(F.col(p)) for p in parts]))
+    for name, value in (constants or {}).items():
+        df = df.withColumn(name, F.lit(value))
+    return df.withColumnsRenamed(rename or {})
+
+
+def apply_hooks(df: DataFrame, row_hooks: list | None = None, column_hooks: dict | None = None) -> DataFrame:
+    """User transforms before cleaning: ``row_hooks`` are DataFrame -> DataFrame functions
+    applied in order, then ``column_hooks`` map a column name to a Column -> Column function
+    (built-in expressions, or a pandas UDF where Python is needed)."""
+    for hook in row_hooks or []:
+        df = df.transform(hook)
+    for name, hook in (column_hooks or {}).items():
+        df = df.withColumn(name, hook(F.col(name)))
+    return df
+
+
+def union_sources(frames: list[DataFrame], renames: list[dict[str, str]] | None = None,
+                  distinct: bool = False) -> DataFrame:
+    """Stacks extracts whose columns differ (missing columns become null), the newest
+    extract's column order first; frames are given newest first."""
+    renames = renames or [{} for _ in frames]
+    out = None
+    for frame, ren in zip(frames, renames):
+        f = frame.withColumnsRenamed(ren)
+        out = f if out is None else out.unionByName(f, allowMissingColumns=True)
+    return out.distinct() if distinct else out

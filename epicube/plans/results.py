@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from ..operators import rules as R
 from ..operators.measures import safe_ratio
+from ..sources.delimited import export_csv, read_delimited
 from ..sources.storage import checked_broadcast, output_root, snapshot_path, write_snapshot
 from ..sources.tables import read_table
 from .facts import FACTS_SQL, fact_table
@@ -351,10 +352,8 @@ def export_result_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
         plain_number(F.col("total")).alias("Cases"),
     )
     root = output_root(spark, data_dir, out_dir)
-    path = snapshot_path(root, "export_csv", run_date)
-    shown.write.mode("overwrite").option("header", True).option("emptyValue", "").csv(path)
-    schema = "State string, Month string, Cases string"
-    back = spark.read.schema(schema).option("header", True).option("nullValue", "\u0000").option("emptyValue", "").csv(path)
+    path = export_csv(shown, snapshot_path(root, "export_csv", run_date))
+    back = read_delimited(spark, path, columns=["State", "Month", "Cases"])
     return back.select(F.coalesce("State", F.lit("")).alias("State"), "Month", "Cases")
 
 

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from ..functions.text import blank_to_null, clean_text, fold_name, strip_white
 from ..operators.places import (
-    municipalities, municipality_name_keys, state_keys, states,
+    municipalities, state_keys, states,
 )
 from ..sources.storage import checked_broadcast, output_root, snapshot_path, write_snapshot
 from ..sources.tables import LEVEL_NAME_COLUMNS, LEVELS, read_table
 from .cases import CASE_RECORDS_SQL, case_points
-from .reports import REPORT_ROWS_SQL, valid_report_rows
+from .reports import REPORT_ROWS_SQL, name_keys, report_rows, valid_report_rows
 
 log = logging.getLogger(__name__)
 
@@ -42,14 +42,22 @@ def _unique_state_keys(places: DataFrame) -> DataFrame:
     ).filter(F.col("_n") == 1).drop("_n")
 
 
+def _raw_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct raw (state, district) pairs of the reports with their folded keys, from the
+    materialised checked rows (every distinct raw row is there, rejected or not)."""
+    return report_rows(spark, data_dir).select("state_raw", "district_raw", "state_fold", "district_fold").distinct()
+
+
 def match_place_pairs(spark: SparkSession, data_dir: str, pairs: DataFrame) -> DataFrame:
     """Adds place_code and level_reached ('municipality', 'state' or 'none') to distinct
     (state_raw, district_raw) pairs, by folded names and the alias map."""
     places = read_table(spark, data_dir, "places")
-    aliases = read_table(spark, data_dir, "place_aliases")
-    by_name = checked_broadcast(municipality_name_keys(places, aliases).withColumnRenamed("place_code", "_muni"))
+    by_name = checked_broadcast(name_keys(spark, data_dir).withColumnRenamed("place_code", "_muni"))
     by_state = checked_broadcast(_unique_state_keys(places))
-    p = pairs.withColumn("_s", fold_name(F.col("state_raw"))).withColumn("_d", fold_name(F.col("district_raw")))
+    if "state_fold" in pairs.columns:
+        p = pairs.withColumnsRenamed({"state_fold": "_s", "district_fold": "_d"})
+    else:
+        p = pairs.withColumn("_s", fold_name(F.col("state_raw"))).withColumn("_d", fold_name(F.col("district_raw")))
     p = p.join(by_name, (p["_s"] == by_name["state_key"]) & (p["_d"] == by_name["district_key"]), "left").drop(
         "state_key", "district_key"
     )
@@ -65,7 +73,7 @@ def match_place_pairs(spark: SparkSession, data_dir: str, pairs: DataFrame) -> D
 def canonicalize_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct raw place pairs replaced by the canonical municipality (or, as a partial
     match, the state) with its metadata; pairs matching nothing are skipped."""
-    pairs = read_table(spark, data_dir, "facility_reports").select("state_raw", "district_raw").distinct()
+    pairs = _raw_pairs(spark, data_dir)
     matched = match_place_pairs(spark, data_dir, pairs).filter(F.col("place_code").isNotNull())
     meta = checked_broadcast(read_table(spark, data_dir, "places").select(
         "place_code", "state_name", "municipality_name", "lat", "lon"
@@ -77,10 +85,8 @@ def canonicalize_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def location_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far raw place paths matched: rows per deepest input level and level reached."""
-    rows = read_table(spark, data_dir, "facility_reports").dropDuplicates(["report_id"]).select(
-        "state_raw", "district_raw"
-    )
-    per_pair = rows.groupBy("state_raw", "district_raw").agg(F.count(F.lit(1)).alias("rows"))
+    rows = report_rows(spark, data_dir)
+    per_pair = rows.groupBy("state_raw", "district_raw", "state_fold", "district_fold").agg(F.count(F.lit(1)).alias("rows"))
     matched = match_place_pairs(spark, data_dir, per_pair)
     d = blank_to_null(clean_text(F.col("district_raw")))
     s = blank_to_null(clean_text(F.col("state_raw")))
@@ -99,8 +105,7 @@ def suggest_location_matches(spark: SparkSession, data_dir: str, k: int = 5) ->
     Candidates are blocked by state: a name only meets its own state's municipalities.
     Only names whose state is unmatched meet every municipality, which is bounded by the
     size of the hierarchy, not by the data."""
-    pairs = read_table(spark, data_dir, "facility_reports").select("state_raw", "district_raw").distinct()
-    matched = match_place_pairs(spark, data_dir, pairs)
+    matched = match_place_pairs(spark, data_dir, _raw_pairs(spark, data_dir))
     unmatched = matched.filter(
         F.col("district_raw").isNotNull() & (F.col("level_reached") != "municipality")
     ).select(

@@ -30,14 +30,21 @@ def value_text(c):
     return F.regexp_replace(c, rf"{WHITE}|,", "")
 
 
+def name_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(state_key, district_key, place_code): the folded spellings naming exactly one
+    municipality. Built from the two place lookups once per input version, since the
+    folding regexes are the costly part and every matching job needs the table."""
+    def build() -> DataFrame:
+        return municipality_name_keys(read_table(spark, data_dir, "places"), read_table(spark, data_dir, "place_aliases"))
+
+    return spark.read.parquet(materialized(spark, data_dir, "place_name_keys", ["places", "place_aliases"], build))
+
+
 def annotate_reports(spark: SparkSession, data_dir: str, raw: DataFrame) -> DataFrame:
     """Adds date, field (slug), val, the located place_code and the reject reason."""
     places = read_table(spark, data_dir, "places")
-    aliases = read_table(spark, data_dir, "place_aliases")
     by_code = checked_broadcast(municipalities(places).select(F.col("place_code").alias("_code_match")))
-    by_name = checked_broadcast(
-        municipality_name_keys(places, aliases).withColumnRenamed("place_code", "_name_match")
-    )
+    by_name = checked_broadcast(name_keys(spark, data_dir).withColumnRenamed("place_code", "_name_match"))
 
     text = value_text(F.col("value"))
     df = raw.select(
@@ -70,6 +77,7 @@ def annotate_reports(spark: SparkSession, data_dir: str, raw: DataFrame) -> Data
         "report_id", "source", "state_raw", "district_raw", "place_code_raw", "report_date", "field_raw",
         "value", "submitted_at", "date", "field",
         val.alias("val"), place.alias("place_code"), reason.alias("reason"),
+        F.col("_state_key").alias("state_fold"), F.col("_district_key").alias("district_fold"),
     )
 
 

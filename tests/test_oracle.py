@@ -68,7 +68,7 @@ def odd_dir(data_root):
 
 
 @pytest.mark.parametrize("module,name", CHECKED, ids=[n for _, n in CHECKED])
-def test_job_matches_reference_sql(spark, sf001, con, module, name):
+def test_job_matches_duckdb_statement(spark, sf001, con, module, name):
     df = getattr(module, name)(spark, sf001)
     sql = getattr(module, name.upper() + "_SQL")
     got, want = rows_of_spark(df), rows_of_duck(con, sql, df.columns)
@@ -76,7 +76,7 @@ def test_job_matches_reference_sql(spark, sf001, con, module, name):
 
 
 @pytest.mark.parametrize("module,name", CHECKED, ids=[n for _, n in CHECKED])
-def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, module, name):
+def test_job_matches_duckdb_statement_on_odd_rows(spark, odd_dir, module, name):
     """The same on a small copy of the tables with nulls, repeated rows and repeated keys."""
     if not os.path.isdir(odd_dir):
         pytest.skip("no odd-rows tables")

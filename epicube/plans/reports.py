@@ -3,7 +3,7 @@
 Each raw row is checked in order (date, field, value, place) and either becomes a valid
 report row or is quarantined with the first reason it fails. The checks are per-row
 expressions plus broadcast lookups against the place hierarchy, so no shuffle is needed
-to judge a row; repeated rows (copies sharing a ``report_id``) are removed after the
+to check a row; repeated rows (copies sharing a ``report_id``) are removed after the
 check. The checked rows are materialised once per input version, since most jobs start
 from them.
 """

@@ -58,12 +58,17 @@ def _track_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
         yield pd.DataFrame(out, columns=["state_name", "date", "cases", "deaths"])
 
 
+SOURCE_GLOB = "case_notifications*.parquet"
+
+
 def located_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The extract as a stream, each row dated and located (stream-static broadcast joins)."""
+    """The extract as a stream, each row dated and located (stream-static broadcast joins).
+    Extract files named ``case_notifications*.parquet`` in ``data_dir`` are taken in arrival
+    order, ``max_files_per_trigger`` per micro-batch; a file landing later is a later batch."""
     stream = (
         spark.readStream.schema(SCHEMAS["case_notifications"])
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("pathGlobFilter", "case_notifications.parquet")
+        .option("pathGlobFilter", SOURCE_GLOB)
         .parquet(data_dir)
     )
     places = read_table(spark, data_dir, "places")

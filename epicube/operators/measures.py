@@ -7,7 +7,7 @@ except counts of points, which are 0.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -58,3 +58,28 @@ def safe_ratio(num: Column, den: Column) -> Column:
 def formula_part(p: Column) -> tuple[Column, Column]:
     """(value with absent as 0, presence flag) of a sum used inside a formula."""
     return F.coalesce(measure_sum(p), F.lit(0.0)), F.bool_or(p)
+
+
+def rollup(points: DataFrame, keys: list[str], val: str = "val") -> DataFrame:
+    """Identical points (equal on ``keys``, nulls grouping together) rolled into n, val_sum,
+    val_min and val_max. Partial aggregation per task precedes the shuffle."""
+    return points.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(val).alias("val_sum"), F.min(val).alias("val_min"), F.max(val).alias("val_max"),
+    )
+
+
+LAST_VALUE_OPS = ("sum", "count", "avg", "min", "max")
+
+
+def last_value(facts: DataFrame, keys: list[str], p: Column, ops: tuple[str, ...] = ("sum",),
+               date_col: str = "date") -> DataFrame:
+    """(keys..., last_date, last_<op>...): measures over all matching rows of each group's
+    latest matching date. Rows are first reduced per (group, date), then ``max_by`` picks
+    the latest date's values, so no group is ever sorted as a whole."""
+    per_day = facts.filter(p).groupBy(*keys, date_col).agg(
+        F.sum("val_sum").alias("s"), F.sum("n").alias("c"), F.min("val_sum").alias("lo"), F.max("val_max").alias("hi"),
+    )
+    value = {"sum": F.col("s"), "count": F.col("c"), "avg": F.try_divide("s", "c"), "min": F.col("lo"), "max": F.col("hi")}
+    return per_day.groupBy(*keys).agg(
+        F.max(date_col).alias("last_date"), *[F.max_by(value[op], date_col).alias(f"last_{op}") for op in ops]
+    )

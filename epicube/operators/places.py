@@ -44,11 +44,6 @@ def municipality_dims(places: DataFrame) -> DataFrame:
     )
 
 
-def place_dims(places: DataFrame) -> DataFrame:
-    """Path columns of every place."""
-    return places.select("place_code", "level", "region_name", "state_name", "health_region_name", "municipality_name")
-
-
 def state_keys(places: DataFrame) -> DataFrame:
     """(state_key, state_code, state_name): each state under its folded name and its folded abbreviation."""
     s = states(places)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.measures import rollup
 from ..operators.places import municipality_dims
 from ..sources.storage import checked_broadcast, materialized, output_root, snapshot_path, write_snapshot
 from ..sources.tables import read_table
@@ -64,12 +65,7 @@ def rollup_facts(spark: SparkSession, data_dir: str, points: DataFrame,
         points = points.filter(F.col("date") >= F.to_date(F.lit(min_date)))
     if max_date:
         points = points.filter(F.col("date") <= F.to_date(F.lit(max_date)))
-    rolled = points.groupBy("place_code", "date", "source", "field", "sex").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("val").alias("val_sum"),
-        F.min("val").alias("val_min"),
-        F.max("val").alias("val_max"),
-    )
+    rolled = rollup(points, ["place_code", "date", "source", "field", "sex"])
     dims = checked_broadcast(municipality_dims(read_table(spark, data_dir, "places")).drop("region_name"))
     return rolled.join(dims, "place_code", "left").withColumn("month", F.trunc("date", "MM")).select(*FACT_COLUMNS)
 

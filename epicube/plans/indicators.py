@@ -18,7 +18,8 @@ from ..functions.text import fold_accents
 from ..operators import filters as flt
 from ..operators.formulas import evaluate_catalog
 from ..operators.measures import (
-    measure_count, measure_max_row, measure_min_row, measure_point_max, measure_sum, safe_ratio,
+    last_value, measure_avg, measure_avg_over_time, measure_count, measure_count_distinct, measure_max_row,
+    measure_min_row, measure_point_max, measure_sum, safe_ratio,
 )
 from ..operators.places import municipality_dims
 from ..sources.storage import checked_broadcast
@@ -194,12 +195,10 @@ def indicator_table_by_place(spark: SparkSession, data_dir: str, field: str = "t
     return facts.groupBy("state_name").agg(
         measure_sum(p).alias("total"),
         measure_count(p).alias("points"),
+        measure_avg(p).alias("average"),
         measure_min_row(p).alias("min_row"),
         measure_max_row(p).alias("max_row"),
         measure_point_max(p).alias("max_point"),
-    ).select(
-        "state_name", "total", "points", F.try_divide("total", "points").alias("average"),
-        "min_row", "max_row", "max_point",
     )
 
 
@@ -359,9 +358,8 @@ def distinct_reporting_places(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = valid_report_rows(spark, data_dir).select("place_code", "field", "val")
     dims = checked_broadcast(municipality_dims(read_table(spark, data_dir, "places")).select("place_code", "state_name"))
     rows = rows.join(dims, "place_code", "left")
-    p = F.col("val") > 0
     return rows.groupBy("state_name", "field").agg(
-        F.when(F.bool_or(p), F.count_distinct(F.when(p, F.col("place_code")))).alias("places")
+        measure_count_distinct("place_code", F.col("val") > 0).alias("places")
     )
 
 
@@ -382,12 +380,13 @@ def approx_distinct_patients(spark: SparkSession, data_dir: str, sketch_entries:
 # --- Averages, last values, stocks -----------------------------------------------------
 
 def average_over_time(spark: SparkSession, data_dir: str, field: str = "beds_occupied") -> DataFrame:
-    facts = fact_table(spark, data_dir).filter(F.col("field") == field)
-    g = facts.groupBy("state_name").agg(
-        F.sum("val_sum").alias("total"),
+    p = F.col("field") == field
+    facts = fact_table(spark, data_dir).filter(p)
+    return facts.groupBy("state_name").agg(
+        measure_sum(p).alias("total"),
         (F.datediff(F.max("date"), F.min("date")) + 1).cast("int").alias("days"),
+        measure_avg_over_time(p).alias("avg_over_time"),
     )
-    return g.withColumn("avg_over_time", F.try_divide("total", "days"))
 
 
 def weighted_average(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -404,20 +403,13 @@ def last_value_by_place(spark: SparkSession, data_dir: str, field: str = "beds_o
     """Per state, totals over all rows of the state's latest date; the TOTAL row uses the
     latest date over all states. Rows are first summed per (state, date), then the
     latest date's sums are picked with max_by."""
-    facts = fact_table(spark, data_dir).filter(F.col("field") == field)
-    per_day = facts.groupBy("state_name", "date").agg(
-        F.sum("val_sum").alias("s"), F.sum("n").alias("c"), F.max("val_max").alias("m")
-    )
-    pick = [
-        F.max("date").alias("last_date"),
-        F.max_by("s", "date").alias("last_sum"),
-        F.max_by("c", "date").alias("last_count"),
-        F.max_by("m", "date").alias("last_max"),
-    ]
-    by_state = per_day.groupBy("state_name").agg(*pick)
-    overall = per_day.groupBy("date").agg(F.sum("s").alias("s"), F.sum("c").alias("c"), F.max("m").alias("m"))
-    total = overall.agg(*pick).select(F.lit("TOTAL").alias("state_name"), "*")
-    return by_state.unionByName(total)
+    p = F.col("field") == field
+    facts = fact_table(spark, data_dir).filter(p)
+    ops = ("sum", "count", "max")
+    states = last_value(facts, ["state_name"], p, ops)
+    overall = last_value(facts.withColumn("_all", F.lit("TOTAL")), ["_all"], p, ops).withColumnRenamed("_all", "state_name")
+    cols = ["state_name", "last_date", "last_sum", F.col("last_count").cast("long").alias("last_count"), "last_max"]
+    return states.select(*cols).unionByName(overall.select(*cols))
 
 
 def stock_period_totals(

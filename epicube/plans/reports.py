@@ -114,10 +114,6 @@ def report_points(valid: DataFrame) -> DataFrame:
     )
 
 
-def report_points_lazy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report_points(valid_report_rows(spark, data_dir))
-
-
 def ingest_facility_reports(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: str | None = None
 ) -> DataFrame:

@@ -120,3 +120,40 @@ def test_catalog_of_plain_composite_and_calculated_indicators(spark):
     with pytest.raises(ValueError):
         evaluate_catalog(facts, ["g"], [{"field_id": "p", "kind": "calculated", "formula": "q + 1"},
                                          {"field_id": "q", "kind": "calculated", "formula": "p"}])
+
+
+def test_measures_on_the_hand_worked_points(spark):
+    """Made-up points from one source, rolled up, then one query by region with every
+    measure on 'cases' (the ratio also reads 'tests'); the expected table was worked out by hand."""
+    from epicube.operators import measures as M
+
+    pts = spark.createDataFrame([
+        ("N", "a", dt.date(2024, 1, 1), "cases", 10.0), ("N", "a", dt.date(2024, 1, 1), "cases", 5.0),
+        ("N", "a", dt.date(2024, 1, 3), "cases", 3.0), ("N", "b", dt.date(2024, 1, 3), "cases", 2.0),
+        ("N", "a", dt.date(2024, 1, 3), "tests", 40.0), ("S", "c", dt.date(2024, 1, 2), "tests", 8.0),
+        (None, None, dt.date(2024, 1, 2), "cases", 0.0),
+    ], "region string, district string, date date, field string, val double")
+    facts = M.rollup(pts, ["region", "district", "date", "field"])
+    cases, tests = F.col("field") == "cases", F.col("field") == "tests"
+    any_match = cases | tests
+    ratio_num, _ = M.formula_part(cases)
+    ratio_den, _ = M.formula_part(tests)
+    res = facts.filter(any_match).groupBy("region").agg(
+        M.measure_sum(cases).alias("sum"), M.measure_count(cases).alias("count"), M.measure_avg(cases).alias("avg"),
+        M.measure_min_row(cases).alias("min"), M.measure_max_row(cases).alias("max"),
+        M.measure_point_max(cases).alias("point_max"), M.measure_count_distinct("district", cases).alias("districts"),
+        M.measure_avg_over_time(cases).alias("over_time"), M.safe_ratio(ratio_num, ratio_den).alias("ratio"),
+    )
+    last = M.last_value(facts, ["region"], cases, ("sum",))
+    got = {r["region"]: r.asDict() for r in res.collect()}
+    lasts = {r["region"]: r["last_sum"] for r in last.collect()}
+    n = got["N"]
+    assert (n["sum"], n["count"], n["avg"], n["min"], n["max"], n["point_max"], n["districts"]) == (20, 4, 5, 2, 15, 10, 2)
+    assert abs(n["over_time"] - 20 / 3) < 1e-12 and n["ratio"] == 0.5 and lasts["N"] == 5
+    s = got["S"]
+    assert (s["sum"], s["count"], s["avg"], s["min"], s["point_max"], s["districts"], s["over_time"], s["ratio"]) == \
+        (None, 0, None, None, None, None, None, 0.0)
+    z = got[None]
+    assert (z["sum"], z["count"], z["avg"], z["min"], z["max"], z["point_max"], z["districts"], z["over_time"]) == \
+        (0, 1, 0, 0, 0, 0, 0, 0)
+    assert z["ratio"] is None and lasts[None] == 0

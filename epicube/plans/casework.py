@@ -3,14 +3,14 @@ outcome-date points, daily line-list counts, base rows and reject reports."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.ages import decade_band, number_with_unit_age, unit_prefixed_age
 from ..functions.dates import DMY_SLASH, parse_death_date, parse_exact
 from ..functions.text import blank_to_null, strip_white
-from ..operators import reshape
+from ..operators import reshape, timeseries
 from ..operators.places import municipalities, municipality_dims
 from ..sources.storage import checked_broadcast, output_root, snapshot_path, write_snapshot
 from ..sources.tables import read_table
@@ -142,13 +142,6 @@ def union_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- Line lists ---------------------------------------------------------------------------
 
-def _null_safe_left(spine: DataFrame, daily: DataFrame) -> DataFrame:
-    """Spine rows with the day's records; a missing state is a group of its own."""
-    sp, dl = spine.alias("sp"), daily.alias("dl")
-    cond = F.col("sp.state_name").eqNullSafe(F.col("dl.state_name")) & (F.col("sp.date") == F.col("dl.date"))
-    return sp.join(dl, cond, "left").select("sp.state_name", "sp.date", "dl.records")
-
-
 def _daily_case_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = fact_table(spark, data_dir).filter(
         (F.col("source") == "case_notifications") & (F.col("field") == "cases")
@@ -160,15 +153,9 @@ def linelist_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily record counts per state on days with records, and a running total on every
     day from the state's first date through the last date over all states."""
     daily = _daily_case_counts(spark, data_dir)
-    # One row per state: the global last day is a window over that small table.
-    bounds = daily.groupBy("state_name").agg(F.min("date").alias("first_day"), F.max("date").alias("own_last"))
-    bounds = bounds.withColumn("last_day", F.max("own_last").over(Window.partitionBy()))
-    spine = bounds.select("state_name", F.explode(F.sequence("first_day", "last_day")).alias("date"))
-    joined = _null_safe_left(spine, daily)
-    w = Window.partitionBy("state_name").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    cumulative = joined.select(
-        "state_name", "date", F.lit("cumulative").alias("field"),
-        F.sum(F.coalesce("records", F.lit(0))).over(w).cast("long").alias("val"),
+    running = timeseries.daily_with_running_total(daily, ["state_name"])
+    cumulative = running.select(
+        "state_name", "date", F.lit("cumulative").alias("field"), F.col("running").cast("long").alias("val")
     )
     counts = daily.select("state_name", "date", F.lit("count").alias("field"), F.col("records").cast("long").alias("val"))
     return counts.unionByName(cumulative)
@@ -187,13 +174,10 @@ def expand_cumulative_cases(
     clamped = daily.groupBy("state_name", F.greatest(F.col("date"), s).alias("date")).agg(
         F.sum("records").alias("records")
     )
-    bounds = clamped.groupBy("state_name").agg(F.min("date").alias("first_day"))
-    spine = bounds.select("state_name", F.explode(F.sequence("first_day", a)).alias("date"))
-    joined = _null_safe_left(spine, clamped)
-    w = Window.partitionBy("state_name").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    return joined.select(
-        "state_name", "date", F.sum(F.coalesce("records", F.lit(0))).over(w).cast("long").alias("records")
-    ).filter(F.col("records") > 0)
+    running = timeseries.daily_with_running_total(clamped, ["state_name"], last=a)
+    return running.select("state_name", "date", F.col("running").cast("long").alias("records")).filter(
+        F.col("records") > 0
+    )
 
 
 def pivot_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import calendars as cal
-from ..operators import windows
+from ..operators import timeseries, windows
 from ..sources.storage import checked_broadcast
 from ..sources.tables import read_table
 from .facts import FACTS_SQL, fact_table
@@ -26,18 +26,7 @@ def weekly_series(spark: SparkSession, data_dir: str, field: str) -> DataFrame:
     weekly = facts.groupBy("state_name", cal.week_start(F.col("date")).alias("week")).agg(
         F.sum("val_sum").alias("total")
     )
-    states = weekly.groupBy("state_name").agg(F.min("week").alias("_lo"), F.max("week").alias("_hi"))
-    whole = Window.partitionBy()
-    states = states.select(
-        "state_name", F.min("_lo").over(whole).alias("first_week"), F.max("_hi").over(whole).alias("last_week")
-    )
-    spine = states.select(
-        "state_name", F.explode(F.sequence("first_week", "last_week", F.expr("INTERVAL 7 DAYS"))).alias("week")
-    )
-    sp, wk = spine.alias("sp"), weekly.alias("wk")
-    return sp.join(
-        wk, F.col("sp.state_name").eqNullSafe(F.col("wk.state_name")) & (F.col("sp.week") == F.col("wk.week")), "left"
-    ).select(F.col("sp.state_name").alias("state_name"), F.col("sp.week").alias("week"), F.col("wk.total").alias("total"))
+    return timeseries.fill_gaps(weekly, ["state_name"], "week", 7, "total")
 
 
 def fill_date_gaps(spark: SparkSession, data_dir: str, field: str = "tests_positive") -> DataFrame:
@@ -145,15 +134,9 @@ def resample_daily_stock(spark: SparkSession, data_dir: str, source: str = "bed_
         "place_code", "closed_on"
     )
     obs = obs.join(checked_broadcast(closed), "place_code", "left")
+    # Through last_date, or the day before the place closed when that is earlier.
     stop = F.least(F.to_date(F.lit(last_date)), F.date_sub("closed_on", 1))
-    stop = F.coalesce(stop, F.to_date(F.lit(last_date)))
-    w = Window.partitionBy("place_code", "field").orderBy("date")
-    spans = obs.withColumn("_next", F.lead("date").over(w)).withColumn(
-        "_until", F.least(F.coalesce(F.date_sub("_next", 1), stop), stop)
-    ).filter(F.col("_until") >= F.col("date"))
-    return spans.select(
-        "place_code", "field", F.explode(F.sequence("date", "_until")).alias("date"), "val"
-    )
+    return timeseries.carry_forward(obs, ["place_code", "field"], stop).select("place_code", "field", "date", "val")
 
 
 # DuckDB statements of some of these results over the raw tables (registered under their names).

@@ -157,3 +157,42 @@ def test_measures_on_the_hand_worked_points(spark):
     assert (z["sum"], z["count"], z["avg"], z["min"], z["max"], z["point_max"], z["districts"], z["over_time"]) == \
         (0, 1, 0, 0, 0, 0, 0, 0)
     assert z["ratio"] is None and lasts[None] == 0
+
+
+def test_carry_forward_daily_stock(spark):
+    from epicube.operators.timeseries import carry_forward
+
+    obs = spark.createDataFrame([("p", dt.date(2024, 1, 1), 10.0), ("p", dt.date(2024, 1, 4), 20.0)],
+                                "k string, date date, val double")
+    out = carry_forward(obs, ["k"], F.to_date(F.lit("2024-01-05"))).orderBy("date").collect()
+    assert [r["val"] for r in out] == [10.0, 10.0, 10.0, 20.0, 20.0]
+    assert out[0]["date"] == dt.date(2024, 1, 1) and out[-1]["date"] == dt.date(2024, 1, 5)
+
+
+def test_daily_counts_with_running_total(spark):
+    from epicube.operators.timeseries import daily_with_running_total
+
+    daily = spark.createDataFrame([(None, dt.date(2024, 1, 1), 2), (None, dt.date(2024, 1, 3), 1)],
+                                  "g string, date date, records long")
+    out = daily_with_running_total(daily, ["g"]).orderBy("date").collect()
+    assert [r["running"] for r in out] == [2, 2, 3]
+    assert [r["records"] for r in out] == [2, None, 1]
+
+
+def test_fill_gaps_keeps_missing_groups(spark):
+    from epicube.operators.timeseries import fill_gaps
+
+    df = spark.createDataFrame([("a", dt.date(2024, 1, 1), 1.0), (None, dt.date(2024, 1, 15), 2.0)],
+                               "g string, week date, total double")
+    out = sorted((r["g"] or "", r["week"], r["total"]) for r in fill_gaps(df, ["g"], "week").collect())
+    assert out == [
+        ("", dt.date(2024, 1, 1), None), ("", dt.date(2024, 1, 8), None), ("", dt.date(2024, 1, 15), 2.0),
+        ("a", dt.date(2024, 1, 1), 1.0), ("a", dt.date(2024, 1, 8), None), ("a", dt.date(2024, 1, 15), None),
+    ]
+
+
+def test_not_equal_keeps_missing_values(spark):
+    from epicube.operators import filters as flt
+
+    df = spark.createDataFrame([("N",), ("S",), (None,)], "region string")
+    assert sorted((r[0] or "") for r in df.filter(flt.negate(flt.eq("region", "N"))).collect()) == ["", "S"]

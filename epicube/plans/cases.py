@@ -153,23 +153,24 @@ def ingest_case_notifications(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: str | None = None
 ) -> DataFrame:
     """Deduplicated, located daily count points per municipality, sex and field, written as
-    a dated snapshot beside a reject report. The extract is scanned once: records are
-    summarised per outcome, place, date and sex, and both outputs are cut from that."""
+    a dated snapshot beside a reject report. Records are summarised once per outcome,
+    place, date and sex, and both outputs are cut from that compact summary."""
     root = output_root(spark, data_dir, out_dir)
     raw = read_table(spark, data_dir, "case_notifications")
     summary = case_outcome_summary(case_records(spark, data_dir))
     summary_path = write_snapshot(summary, snapshot_path(root, "case_outcomes", run_date))
     summary = spark.read.parquet(summary_path)
 
-    read_rows = raw.count()
-    rejects = summary.groupBy(F.coalesce("reason", F.lit("stored")).alias("outcome")).agg(
-        F.sum("cases").alias("rows")
+    outcomes = summary.groupBy(F.coalesce("reason", F.lit("stored")).alias("outcome")).agg(F.sum("cases").alias("rows"))
+    read = raw.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("read").alias("outcome"), "rows")
+    both = outcomes.unionByName(read)
+    # Repeats are the rows read beyond the records kept (stored or rejected).
+    repeats = both.agg(
+        F.lit("duplicate").alias("outcome"),
+        (F.sum(F.when(F.col("outcome") == "read", F.col("rows"))) - F.sum(F.when(F.col("outcome") != "read", F.col("rows"))))
+        .alias("rows"),
     )
-    stored_total = rejects.agg(F.sum("rows")).first()[0] or 0
-    extra = spark.createDataFrame(
-        [("read", read_rows), ("duplicate", read_rows - stored_total)], "outcome string, rows long"
-    )
-    write_snapshot(rejects.unionByName(extra).coalesce(1), snapshot_path(root, "case_rejects", run_date))
+    write_snapshot(both.unionByName(repeats).coalesce(1), snapshot_path(root, "case_rejects", run_date))
 
     points = with_place_names(spark, data_dir, summary_to_points(summary)).select(
         "place_code", "state_name", "municipality_name", "date", "sex", "field", "val"

@@ -78,11 +78,14 @@ def _rule_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = checked_broadcast(read_table(spark, data_dir, "alert_rules"))
     periods = alert_periods(spark, data_dir)
     rp = rules.join(periods, "rule_id")
-    targets = rp.select(
-        "rule_id", "dimension", "period_start", "period_end", F.col("field_id").alias("field"), F.lit("reported").alias("role")
-    ).unionByName(rp.filter(F.col("other_field_id").isNotNull()).select(
-        "rule_id", "dimension", "period_start", "period_end", F.col("other_field_id").alias("field"), F.lit("compared").alias("role")
+    roles = F.array_compact(F.array(
+        F.struct(F.col("field_id").alias("field"), F.lit("reported").alias("role")),
+        F.when(F.col("other_field_id").isNotNull(),
+               F.struct(F.col("other_field_id").alias("field"), F.lit("compared").alias("role"))),
     ))
+    targets = rp.select("rule_id", "dimension", "period_start", "period_end", F.explode(roles).alias("t")).select(
+        "rule_id", "dimension", "period_start", "period_end", "t.field", "t.role"
+    )
     facts = fact_table(spark, data_dir).select("field", "date", "val_sum", *ALERT_DIMENSIONS)
     # At most two periods and two fields per rule, and the rules' size is checked above.
     hit = facts.join(F.broadcast(targets), "field").filter(

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from ..functions.dates import DMY_SLASH, parse_exact
 from ..functions.text import blank_to_null, strip_white
 from ..operators.places import municipality_code_lookup, municipality_dims
-from ..sources.storage import checked_broadcast, materialized, output_root, snapshot_path, write_snapshot
+from ..sources.storage import (
+    checked_broadcast, materialized, output_root, read_snapshot, snapshot_path, write_snapshot,
+)
 from ..sources.tables import CASE_TEXT_COLUMNS, read_table
 
 # Count fields of a case record: (field, column, code). 'cases' counts every record.
@@ -75,7 +77,8 @@ def case_records(spark: SparkSession, data_dir: str) -> DataFrame:
     def build() -> DataFrame:
         return locate_cases(spark, data_dir, latest_per_notification(read_table(spark, data_dir, "case_notifications")))
 
-    return spark.read.parquet(materialized(spark, data_dir, "case_records", CASE_TABLES, build))
+    path = materialized(spark, data_dir, "case_records", CASE_TABLES, build)
+    return read_snapshot(spark, path, spark.read.parquet)
 
 
 def case_date(df: DataFrame):

@@ -16,7 +16,9 @@ from pyspark.sql import types as T
 
 from ..operators.measures import rollup
 from ..operators.places import municipality_dims
-from ..sources.storage import checked_broadcast, materialized, output_root, snapshot_path, write_snapshot
+from ..sources.storage import (
+    checked_broadcast, materialized, output_root, read_snapshot, snapshot_path, write_snapshot,
+)
 from ..sources.tables import read_table
 from .cases import CASE_RECORDS_SQL, case_flag_exprs, case_records, locate_cases
 from .reports import REPORT_ROWS_SQL, valid_report_rows
@@ -103,7 +105,8 @@ def fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
         facts = rollup_facts(spark, data_dir, fact_points(spark, data_dir))
         return facts.hint("rebalance", "month").sortWithinPartitions("month", "field")
 
-    return read_facts(spark, materialized(spark, data_dir, "facts", FACT_TABLES, build, ["month"]))
+    path = materialized(spark, data_dir, "facts", FACT_TABLES, build, ["month"])
+    return read_snapshot(spark, path, lambda p: read_facts(spark, p))
 
 
 # DuckDB statement of the fact table over the raw tables (registered under their names).

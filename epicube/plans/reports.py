@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from ..functions.dates import DMY_SLASH, ISO, parse_first
 from ..functions.text import WHITE, fold_name, slug, strip_white
 from ..operators.places import municipalities, municipality_name_keys
-from ..sources.storage import checked_broadcast, materialized, output_root, snapshot_path, write_snapshot
+from ..sources.storage import (
+    checked_broadcast, materialized, output_root, read_snapshot, snapshot_path, write_snapshot,
+)
 from ..sources.tables import read_table
 
 # A decimal number as typed after thousands separators are removed: sign, digits, fraction.
@@ -37,7 +39,8 @@ def name_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     def build() -> DataFrame:
         return municipality_name_keys(read_table(spark, data_dir, "places"), read_table(spark, data_dir, "place_aliases"))
 
-    return spark.read.parquet(materialized(spark, data_dir, "place_name_keys", ["places", "place_aliases"], build))
+    path = materialized(spark, data_dir, "place_name_keys", ["places", "place_aliases"], build)
+    return read_snapshot(spark, path, spark.read.parquet)
 
 
 def annotate_reports(spark: SparkSession, data_dir: str, raw: DataFrame) -> DataFrame:
@@ -91,7 +94,8 @@ def report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         raw = read_table(spark, data_dir, "facility_reports")
         return annotate_reports(spark, data_dir, raw).dropDuplicates(["report_id"])
 
-    return spark.read.parquet(materialized(spark, data_dir, "report_rows", REPORT_TABLES, build))
+    path = materialized(spark, data_dir, "report_rows", REPORT_TABLES, build)
+    return read_snapshot(spark, path, spark.read.parquet)
 
 
 def valid_report_rows(spark: SparkSession, data_dir: str, raw: DataFrame | None = None) -> DataFrame:

@@ -113,6 +113,22 @@ def materialized(spark: SparkSession, data_dir: str, name: str, tables: list[str
     return path
 
 
+# Committed snapshots read in this session, by path. A snapshot path names the code
+# version, the input digest and the day, and a committed snapshot is never rewritten, so
+# its file listing (the costly part of reading a partitioned table) can be reused.
+_SNAPSHOT_READS: dict[tuple, DataFrame] = {}
+
+
+def read_snapshot(spark: SparkSession, path: str, reader) -> DataFrame:
+    """``reader(path)``, listed once per session for a committed snapshot."""
+    key = (spark.sparkContext.applicationId, path)
+    df = _SNAPSHOT_READS.get(key)
+    if df is None:
+        df = reader(path)
+        _SNAPSHOT_READS[key] = df
+    return df
+
+
 def checked_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """Broadcast hint for a lookup side whose size has been checked: the hint is only added
     when the side holds at most ``max_rows`` rows; beyond that the join is left to the

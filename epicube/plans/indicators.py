@@ -443,12 +443,19 @@ def formula_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Each catalogued indicator becomes a column of one aggregate; the catalog is a definition
+# table, read on the driver only up to this many entries.
+CATALOG_LIMIT = 2000
+
+
 def named_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every catalogued indicator per state: plain sums, composites (sum of children) and
     calculated formulas, all from one aggregate over the facts. The catalog is the
     query's definition (a few dozen rows), read on the driver to build the columns."""
-    catalog = [r.asDict() for r in read_table(spark, data_dir, "indicators").collect()]
-    return evaluate_catalog(fact_table(spark, data_dir), ["state_name"], catalog)
+    rows = read_table(spark, data_dir, "indicators").limit(CATALOG_LIMIT + 1).collect()
+    if len(rows) > CATALOG_LIMIT:
+        raise ValueError(f"indicator catalog larger than {CATALOG_LIMIT} entries; evaluate it in parts")
+    return evaluate_catalog(fact_table(spark, data_dir), ["state_name"], [r.asDict() for r in rows])
 
 
 # --- Cohorts -----------------------------------------------------------------------------

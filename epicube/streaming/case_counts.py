@@ -1,64 +1,31 @@
 """Daily case counts per state and onset date, maintained from the notification extract
 read as a stream.
 
-Each notification keeps one piece of state: the load that currently counts for it (the
-latest ``loaded_at``, ties by the greatest extract file) and the (state, date, died) it
-contributed. When a newer load arrives the operator emits a retraction of the old
-contribution and the new one; repeats and older loads emit nothing. The sink appends
-these signed deltas per micro-batch (idempotently, keyed by batch id), and the counts
-are the deltas summed per (state, date). A restart resumes from the checkpoint, so no
-batch is counted twice, and late or corrected rows update days already emitted.
+The state is a table of the load that currently counts for each notification (ranked by
+load time, extract file, filled cells and a text key of all cells, as in the batch jobs)
+with the (state, date, died) it contributes. Each micro-batch keeps its best load per
+notification (``max_by``, combined per task before the shuffle), merges it into the
+previous state version with one join, and writes a new state version under its batch
+id, together with the day counts computed from it. A replayed batch rewrites its own
+version from the same previous one, so a restart never counts twice; a late or
+corrected load replaces the notification's earlier contribution, which moves its count
+from the old day to the new one. No Python runs in the tasks.
 """
 
 from __future__ import annotations
 
 import hashlib
-import sys
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..operators.places import municipality_code_lookup, municipality_dims
 from ..plans.cases import CASE_RECORDS_SQL, case_date, code, filled_cells, tie_key
-from ..sources.storage import checked_broadcast, output_root
+from ..sources.storage import checked_broadcast, committed, output_root
 from ..sources.tables import SCHEMAS, read_table
 
-DELTA_SCHEMA = "state_name string, date date, cases long, deaths long"
-STATE_SCHEMA = (
-    "loaded_at timestamp, extract_file string, filled long, tie string, "
-    "state_name string, date date, died long, counted boolean"
-)
-STATE_FIELDS = ["loaded_at", "extract_file", "filled", "tie", "state_name", "date", "died", "counted"]
-
-
-def _track_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the load that counts for one notification; emit signed deltas when it changes.
-    Loads are ranked as in the batch jobs: load time, extract file, filled cells, tie key."""
-    cur = dict(zip(STATE_FIELDS, state.get)) if state.exists else None
-    before = cur
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            rank = (row.loaded_at, row.extract_file, row.filled, row.tie)
-            if cur is None or rank > (cur["loaded_at"], cur["extract_file"], cur["filled"], cur["tie"]):
-                cur = {f: getattr(row, f) for f in STATE_FIELDS}
-                cur.update(filled=int(row.filled), died=int(row.died), counted=bool(row.counted))
-    if cur is before:
-        return
-    state.update(tuple(cur[f] for f in STATE_FIELDS))
-    out = []
-    if before is not None and before["counted"]:
-        out.append((before["state_name"], before["date"], -1, -int(before["died"])))
-    if cur["counted"]:
-        out.append((cur["state_name"], cur["date"], 1, int(cur["died"])))
-    if out:
-        yield pd.DataFrame(out, columns=["state_name", "date", "cases", "deaths"])
-
-
 SOURCE_GLOB = "case_notifications*.parquet"
+STATE_COLUMNS = ["loaded_at", "extract_file", "filled", "tie", "state_name", "date", "died", "counted"]
 
 
 def located_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -86,39 +53,76 @@ def located_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: in
     )
 
 
+def _rank(prefix: str = ""):
+    return F.struct(*[F.col(f"{prefix}{c}") for c in ("loaded_at", "extract_file", "filled", "tie")])
+
+
+def best_loads(batch: DataFrame) -> DataFrame:
+    """The best-ranked load per notification within a batch."""
+    best = F.max_by(F.struct(*[F.col(c) for c in STATE_COLUMNS]), _rank())
+    return batch.groupBy("nu_notific").agg(best.alias("_b")).select("nu_notific", *[F.col(f"_b.{c}") for c in STATE_COLUMNS])
+
+
+def merge_state(current: DataFrame | None, best: DataFrame) -> DataFrame:
+    """The state after a batch: a notification takes the batch's load when it ranks above
+    the load it had (repeats and older loads change nothing)."""
+    if current is None:
+        return best
+    c, b = current.alias("c"), best.alias("b")
+    take = F.col("b.loaded_at").isNotNull() & (F.col("c.loaded_at").isNull() | (_rank("b.") > _rank("c.")))
+    return c.join(b, "nu_notific", "full_outer").select(
+        "nu_notific", *[F.when(take, F.col(f"b.{x}")).otherwise(F.col(f"c.{x}")).alias(x) for x in STATE_COLUMNS]
+    )
+
+
+def day_counts(state: DataFrame) -> DataFrame:
+    """Cases and deaths per (state, date) of the notifications that currently count."""
+    return state.filter(F.col("counted")).groupBy("state_name", "date").agg(
+        F.count(F.lit(1)).alias("cases"), F.sum("died").alias("deaths")
+    )
+
+
+def _versions(spark: SparkSession, folder: str) -> list[int]:
+    """Batch ids of the committed versions in ``folder``."""
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return []
+    out = []
+    for st in fs.listStatus(base):
+        name = st.getPath().getName()
+        if name.startswith("batch=") and committed(spark, f"{folder}/{name}"):
+            out.append(int(name[len("batch="):]))
+    return sorted(out)
+
+
 def stream_daily_case_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                              checkpoint: str | None = None) -> DataFrame:
     """Run the stream over everything available, then return the counts per (state, date)."""
-    # Progress and deltas live together, under a key of the state layout: a changed layout
-    # starts afresh instead of resuming from state it cannot read.
-    layout = hashlib.sha1((STATE_SCHEMA + DELTA_SCHEMA).encode()).hexdigest()[:8]
+    # State, counts and progress live together under a key of the state layout, so a
+    # changed layout starts afresh instead of resuming from state it cannot read.
+    layout = hashlib.sha1(",".join(STATE_COLUMNS).encode()).hexdigest()[:8]
     root = f"{output_root(spark, data_dir, out_dir)}/stream_case_counts/{layout}"
-    deltas_path = f"{root}/deltas"
+    state_dir, counts_dir = f"{root}/state", f"{root}/counts"
     checkpoint = checkpoint or f"{root}/checkpoint"
 
-    # Ship the state function with the job, so Python workers need not import this package.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    deltas = located_stream(spark, data_dir).groupBy("nu_notific").applyInPandasWithState(
-        _track_latest, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # Overwriting this batch's own partition makes a replayed batch idempotent.
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(deltas_path))
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        earlier = [v for v in _versions(spark, state_dir) if v < batch_id]
+        current = spark.read.parquet(f"{state_dir}/batch={earlier[-1]}") if earlier else None
+        state_path = f"{state_dir}/batch={batch_id}"
+        merge_state(current, best_loads(batch)).write.mode("overwrite").parquet(state_path)
+        day_counts(spark.read.parquet(state_path)).write.mode("overwrite").parquet(f"{counts_dir}/batch={batch_id}")
 
     query = (
-        deltas.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True).start()
+        located_stream(spark, data_dir).writeStream.foreachBatch(merge_batch)
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    return daily_counts(spark, deltas_path)
-
-
-def daily_counts(spark: SparkSession, deltas_path: str) -> DataFrame:
-    d = spark.read.schema(DELTA_SCHEMA + ", batch_id long").parquet(deltas_path)
-    g = d.groupBy("state_name", "date").agg(F.sum("cases").alias("cases"), F.sum("deaths").alias("deaths"))
-    return g.filter(F.col("cases") > 0)
+    latest = _versions(spark, counts_dir)
+    if not latest:
+        return spark.createDataFrame([], "state_name string, date date, cases bigint, deaths bigint")
+    return spark.read.parquet(f"{counts_dir}/batch={latest[-1]}")
 
 
 # DuckDB statement of the final counts over the raw tables (registered under their names).

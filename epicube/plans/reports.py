@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import DMY_SLASH, ISO, parse_first
 from ..functions.text import WHITE, fold_name, slug, strip_white
 from ..operators.places import municipalities, municipality_name_keys
+from ..operators.reshape import apply_hooks
 from ..sources.storage import (
     checked_broadcast, materialized, output_root, read_snapshot, snapshot_path, write_snapshot,
 )
@@ -119,16 +120,23 @@ def report_points(valid: DataFrame) -> DataFrame:
 
 
 def ingest_facility_reports(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: str | None = None,
+    row_hooks: list | None = None, column_hooks: dict | None = None,
 ) -> DataFrame:
     """Located report points per place, date, source and field, written as a dated snapshot;
-    rejected rows are quarantined with their reason and counted per reason."""
+    rejected rows are quarantined with their reason and counted per reason. User hooks, when
+    given, transform the raw rows and then single columns before any check."""
     root = output_root(spark, data_dir, out_dir)
-    rejected = rejected_report_rows(spark, data_dir)
+    if row_hooks or column_hooks:
+        raw = apply_hooks(read_table(spark, data_dir, "facility_reports"), row_hooks, column_hooks)
+        checked = annotate_reports(spark, data_dir, raw).dropDuplicates(["report_id"])
+    else:
+        checked = report_rows(spark, data_dir)
+    rejected = checked.filter(F.col("reason").isNotNull())
     q_path = write_snapshot(rejected, snapshot_path(root, "report_quarantine", run_date))
     counts = spark.read.parquet(q_path).groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
     write_snapshot(counts.coalesce(1), snapshot_path(root, "report_rejects", run_date))
-    points = report_points(valid_report_rows(spark, data_dir)).select(
+    points = report_points(checked.filter(F.col("reason").isNull())).select(
         "place_code", "date", "source", "field", "val", "n"
     )
     path = write_snapshot(points, snapshot_path(root, "report_points", run_date))

@@ -84,3 +84,14 @@ def test_values_recodes_tracers_and_one_hot(spark):
     assert rolled == {("a", 3.0), ("b", 4.0), ("tracer", 1.0)}
     oh = spark.createDataFrame([(1, "5"), (1, "5"), (2, "")], "id int, c string")
     assert [tuple(r) for r in reshape.one_hot(oh, ["id"], "c", "class_").collect()] == [(1, "class_5", 1)]
+
+
+def test_ingest_hooks_run_before_the_checks(spark, sf001):
+    from epicube.plans.reports import ingest_facility_reports
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    plain = ingest_facility_reports(spark, sf001, out_dir=out, run_date="2000-01-01")
+    # A made-up column hook that blanks every value: every row becomes 'no data'.
+    blanked = ingest_facility_reports(spark, sf001, out_dir=out, run_date="2000-01-02",
+                                      column_hooks={"value": lambda c: F.lit("")})
+    assert plain.count() > 0 and blanked.count() == 0

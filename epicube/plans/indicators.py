@@ -461,8 +461,9 @@ def named_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- Cohorts -----------------------------------------------------------------------------
 
 def cohort_set_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Patients per state in A or B, A and B, and A not B (A: diabetes, B: died)."""
-    located = locate_cases(spark, data_dir, case_records(spark, data_dir)).filter(F.col("reason").isNull())
+    """Patients per state in A or B, A and B, and A not B (A: diabetes, B: died), over the
+    case records whose municipality is matched."""
+    located = locate_cases(spark, data_dir, case_records(spark, data_dir)).filter(F.col("place_code").isNotNull())
     dims = checked_broadcast(municipality_dims(read_table(spark, data_dir, "places")).select("place_code", "state_name"))
     rows = located.select(
         "place_code", "nu_notific", (code("diabetes") == "1").alias("a"), (code("evolucao") == "2").alias("b")
@@ -615,7 +616,7 @@ SELECT p.state_name,
     count(*) FILTER (WHERE a OR b) AS either, count(*) FILTER (WHERE a AND b) AS both,
     count(*) FILTER (WHERE a AND NOT b) AS a_not_b
 FROM (SELECT place_code, coalesce(trim(diabetes) = '1', false) AS a, coalesce(trim(evolucao) = '2', false) AS b
-      FROM stored_cases) c JOIN places p ON p.place_code = c.place_code
+      FROM located_cases WHERE place_code IS NOT NULL) c JOIN places p ON p.place_code = c.place_code
 GROUP BY ALL
 """
 

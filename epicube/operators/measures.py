@@ -68,9 +68,6 @@ def rollup(points: DataFrame, keys: list[str], val: str = "val") -> DataFrame:
     )
 
 
-LAST_VALUE_OPS = ("sum", "count", "avg", "min", "max")
-
-
 def last_value(facts: DataFrame, keys: list[str], p: Column, ops: tuple[str, ...] = ("sum",),
                date_col: str = "date") -> DataFrame:
     """(keys..., last_date, last_<op>...): measures over all matching rows of each group's

@@ -25,9 +25,6 @@ from ..sources.tables import read_table
 # A decimal number as typed after thousands separators are removed: sign, digits, fraction.
 NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
-REJECT_ORDER = ["bad date", "bad field", "no data", "bad value", "no location match"]
-
-
 def value_text(c):
     """The typed value without white space and thousands commas."""
     return F.regexp_replace(c, rf"{WHITE}|,", "")
@@ -108,10 +105,6 @@ def valid_report_rows(spark: SparkSession, data_dir: str, raw: DataFrame | None
     return annotate_reports(spark, data_dir, raw).filter(F.col("reason").isNull()).dropDuplicates(["report_id"])
 
 
-def rejected_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report_rows(spark, data_dir).filter(F.col("reason").isNotNull())
-
-
 def report_points(valid: DataFrame) -> DataFrame:
     """Valid rows summed per (place_code, date, source, field): val = sum, n = rows."""
     return valid.groupBy("place_code", "date", "source", "field").agg(

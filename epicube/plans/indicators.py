@@ -128,10 +128,12 @@ def row_policy_totals(
     dimension the user has grants on finds an allowing grant."""
     facts = fact_table(spark, data_dir)
     key = F.xxhash64(*POLICY_DIMENSIONS)
-    totals = facts.groupBy(*POLICY_DIMENSIONS, "field").agg(F.sum("val_sum").alias("total")).select(
-        key.alias("combo_id"), "field", "total"
+    per_combo = facts.groupBy(*POLICY_DIMENSIONS, "field").agg(F.sum("val_sum").alias("total")).withColumn(
+        "combo_id", key
     )
-    combos = facts.select(*POLICY_DIMENSIONS).distinct().withColumn("combo_id", key)
+    totals = per_combo.select("combo_id", "field", "total")
+    # The combinations come from the aggregated totals, so the facts are aggregated once.
+    combos = per_combo.select("combo_id", *POLICY_DIMENSIONS).distinct()
     long = combos.unpivot(["combo_id"], POLICY_DIMENSIONS, "dimension", "value")
 
     grants = read_table(spark, data_dir, "access_grants").filter(F.col("dimension").isin(POLICY_DIMENSIONS))

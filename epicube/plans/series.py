@@ -205,3 +205,14 @@ spans AS (SELECT o.*, least(coalesce(lead(o.date) OVER (PARTITION BY o.place_cod
 SELECT place_code, field, CAST(unnest(range(date, until + 1, INTERVAL 1 DAY)) AS DATE) AS date, val
 FROM spans WHERE until >= date
 """
+
+SERIES_WITH_TOTALS_SQL = "WITH " + FACTS_SQL + r""",
+f AS (SELECT *, date - CAST((dayofweek(date) + 6) % 7 AS INTEGER) AS week FROM facts WHERE field = 'tests_positive'),
+b AS (SELECT state_name, week, sum(val_sum) / sum(n) AS value FROM f GROUP BY ALL),
+t AS (SELECT state_name, sum(val_sum) / sum(n) AS value FROM f GROUP BY state_name),
+lb AS (SELECT state_name, arg_max(value, week) AS lv FROM b GROUP BY state_name)
+SELECT state_name, week, value FROM b
+UNION ALL
+SELECT t.state_name, CAST(NULL AS DATE), coalesce(t.value, lb.lv) FROM t
+LEFT JOIN lb ON lb.state_name IS NOT DISTINCT FROM t.state_name
+"""

@@ -36,7 +36,7 @@ CHECKED = [
     (reportwork, "parse_report_dates"), (reportwork, "rollup_points_with_tracer"),
     (reportwork, "composite_indicator_points"),
     (series, "fill_date_gaps"), (series, "rolling_window_measures"), (series, "running_moving_difference"),
-    (series, "series_statistics"), (series, "top_series"),
+    (series, "series_statistics"), (series, "top_series"), (series, "series_with_totals"),
     (results, "append_total_row"), (results, "average_rule_filter"), (results, "top_bottom_with_ties"),
     (results, "quantile_rule_filter"), (results, "headline_trend"), (results, "linear_fit"),
     (quality, "cardinality_profile"), (quality, "reporting_table"),

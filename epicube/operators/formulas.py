@@ -141,8 +141,11 @@ def evaluate_catalog(facts: DataFrame, keys: list[str], catalog: list[dict]) ->
             v = F.lit(0.0)
             for c in parts:
                 v = v + part(c)
-        else:
+        elif (by_id[f].get("formula") or "").strip():
             v = formula_column(by_id[f]["formula"], part)
+        else:
+            # A calculated indicator without a formula has no parts, so it is never present.
+            v = F.lit(None).cast("double")
         value[f] = F.when(pres, v)
         present[f] = pres
     ids = sorted(by_id)

@@ -33,7 +33,16 @@ def evaluate(formula, part):
     return ev(ast.parse(formula, mode="eval"))
 
 
-def test_catalog_values_per_state(spark, sf001):
+import os
+
+import pytest
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_catalog_values_per_state(spark, data_root, folder):
+    sf001 = os.path.join(data_root, folder)
+    if not os.path.isdir(sf001):
+        pytest.skip("no such tables")
     con = duck(sf001)
     sums = con.sql("WITH " + FACTS_SQL + "\nSELECT state_name, field, sum(val_sum) FROM facts GROUP BY ALL").fetchall()
     catalog = {r[0]: r for r in con.sql("SELECT field_id, kind, formula, children FROM indicators").fetchall()}
@@ -52,8 +61,9 @@ def test_catalog_values_per_state(spark, sf001):
             if kind == "plain":
                 out = (fid in plain, plain.get(fid))
             else:
-                parts = catalog[fid][3] if kind == "composite" else [
-                    n.id for n in ast.walk(ast.parse(catalog[fid][2], mode="eval")) if isinstance(n, ast.Name)]
+                formula = (catalog[fid][2] or "").strip()
+                parts = list(catalog[fid][3] or []) if kind == "composite" else [
+                    n.id for n in ast.walk(ast.parse(formula, mode="eval")) if isinstance(n, ast.Name)] if formula else []
                 present = any(value(p)[0] for p in parts)
 
                 def part(p):
@@ -62,8 +72,10 @@ def test_catalog_values_per_state(spark, sf001):
                 if kind == "composite":
                     vals = [part(p) for p in parts]
                     v = None if any(x is None for x in vals) else sum(vals)
+                elif formula:
+                    v = evaluate(formula, part)
                 else:
-                    v = evaluate(catalog[fid][2], part)
+                    v = None
                 out = (present, v if present else None)
             memo[fid] = out
             return out

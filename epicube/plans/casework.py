@@ -248,6 +248,26 @@ def death_cause_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("deaths"))
 
 
+def death_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Death certificates read, repeated, rejected per reason and stored; every count is an
+    aggregate, and 'read' and 'stored' always appear."""
+    raw = read_table(spark, data_dir, "death_records")
+    outcomes = death_outcomes(spark, data_dir).groupBy(F.coalesce("reason", F.lit("stored")).alias("outcome")).agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    read = raw.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("read").alias("outcome"), "rows")
+    both = outcomes.unionByName(read)
+    repeats = both.agg(
+        F.lit("duplicate").alias("outcome"),
+        (F.sum(F.when(F.col("outcome") == "read", F.col("rows"))) - F.sum(F.when(F.col("outcome") != "read", F.col("rows"))))
+        .alias("rows"),
+    )
+    zero = spark.createDataFrame([("stored", 0)], "outcome string, rows long")
+    return both.unionByName(repeats).unionByName(zero).groupBy("outcome").agg(F.sum("rows").alias("rows")).filter(
+        (F.col("rows") > 0) | F.col("outcome").isin("read", "stored")
+    )
+
+
 # Labels of coded death-certificate fields.
 SEX_LABELS = {"1": "male", "2": "female", "0": "unknown"}
 SCHOOLING_LABELS = {"1": "none", "2": "1-3 years", "3": "4-7 years", "4": "8-11 years", "5": "12+ years", "9": "unknown"}
@@ -557,3 +577,25 @@ DEATH_CAUSE_TOTALS_SQL = "WITH points AS (" + INGEST_DEATH_RECORDS_SQL + r""")
 SELECT p.state_name, CAST(date_trunc('month', d.date) AS DATE) AS month, d.cause_group, sum(d.deaths) AS deaths
 FROM points d LEFT JOIN places p ON p.place_code = d.place_code GROUP BY ALL
 """
+
+DEATH_REJECT_REPORT_SQL = r"""
+WITH d AS (SELECT DISTINCT * FROM death_records),
+m AS (SELECT trim(short_code) AS code, min(place_code) AS place_code FROM places WHERE level = 'municipality' GROUP BY 1),
+x AS (
+    SELECT m.place_code,
+        CASE WHEN NOT regexp_full_match(trim(dtobito), '\d{8}') OR CAST(substr(trim(dtobito), 5, 4) AS INTEGER) < 1 THEN NULL
+             WHEN substr(trim(dtobito), 1, 4) = '0000' THEN make_date(CAST(substr(trim(dtobito), 5, 4) AS INTEGER), 1, 1)
+             WHEN substr(trim(dtobito), 1, 2) = '00' AND CAST(substr(trim(dtobito), 3, 2) AS INTEGER) BETWEEN 1 AND 12
+                  THEN make_date(CAST(substr(trim(dtobito), 5, 4) AS INTEGER), CAST(substr(trim(dtobito), 3, 2) AS INTEGER), 1)
+             ELSE CAST(try_strptime(trim(dtobito), '%d%m%Y') AS DATE) END AS date
+    FROM d LEFT JOIN m ON m.code = trim(d.codmunres)
+),
+o AS (
+    SELECT CASE WHEN date IS NULL THEN 'bad date' WHEN place_code IS NULL THEN 'no location match' ELSE 'stored' END AS outcome,
+           count(*) AS rows FROM x GROUP BY 1
+    UNION ALL SELECT 'read', count(*) FROM death_records
+    UNION ALL SELECT 'duplicate', (SELECT count(*) FROM death_records) - (SELECT count(*) FROM d)
+    UNION ALL SELECT 'stored', 0
+)
+SELECT outcome, sum(rows) AS rows FROM o GROUP BY outcome HAVING sum(rows) > 0 OR outcome IN ('read', 'stored')
+"""

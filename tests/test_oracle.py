@@ -42,7 +42,7 @@ CHECKED = [
     (quality, "cardinality_profile"), (quality, "reporting_table"),
     (alerts, "alert_periods"), (alerts, "threshold_alerts"), (alerts, "comparative_alerts"),
     (case_counts, "stream_daily_case_counts"),
-    (casework, "ingest_death_records"), (casework, "death_cause_totals"), (casework, "flag_case_indicators"), (casework, "expand_cumulative_cases"),
+    (casework, "ingest_death_records"), (casework, "death_cause_totals"), (casework, "death_reject_report"), (casework, "flag_case_indicators"), (casework, "expand_cumulative_cases"),
     (casework, "unroll_base_rows"), (casework, "base_rows_roundtrip"), (casework, "ingest_reject_report"),
     (reportwork, "export_points_json"),
     (locations, "cause_range_categories"), (locations, "outline_parents"), (locations, "attach_population"),

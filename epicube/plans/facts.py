@@ -63,6 +63,8 @@ def fact_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rollup_facts(spark: SparkSession, data_dir: str, points: DataFrame,
                  min_date: str | None = None, max_date: str | None = None) -> DataFrame:
+    """Points within the optional inclusive date bounds, rolled up, with the place path
+    columns of each municipality and the month of each date."""
     if min_date:
         points = points.filter(F.col("date") >= F.to_date(F.lit(min_date)))
     if max_date:

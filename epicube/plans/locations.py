@@ -17,7 +17,9 @@ from ..functions.text import blank_to_null, clean_text, fold_name, strip_white
 from ..operators.places import (
     municipalities, state_keys, states,
 )
-from ..sources.storage import checked_broadcast, output_root, snapshot_path, write_snapshot
+from ..sources.storage import (
+    checked_broadcast, materialized, output_root, read_snapshot, snapshot_path, write_snapshot,
+)
 from ..sources.tables import LEVEL_NAME_COLUMNS, LEVELS, read_table
 from .cases import CASE_RECORDS_SQL, case_points
 from .reports import REPORT_ROWS_SQL, name_keys, report_rows, valid_report_rows
@@ -98,6 +100,26 @@ def location_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def suggestion_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(block, place_code, municipality_name, folded name): every municipality under its
+    state's code, and again under block -1 for names whose state is unmatched. Built from
+    the place lookup once per input version."""
+    def build() -> DataFrame:
+        places = read_table(spark, data_dir, "places")
+        m = municipalities(places).select(
+            "place_code", "municipality_name", fold_name(F.col("municipality_name")).alias("_m"),
+            "region_name", "state_name",
+        )
+        st = states(places).select("region_name", "state_name", F.col("place_code").alias("state_code"))
+        m = m.join(st, ["region_name", "state_name"], "left")
+        return m.select("place_code", "municipality_name", "_m", F.col("state_code").alias("block")).unionByName(
+            m.select("place_code", "municipality_name", "_m", F.lit(-1).cast("long").alias("block"))
+        )
+
+    path = materialized(spark, data_dir, "suggestion_candidates", ["places"], build)
+    return read_snapshot(spark, path, spark.read.parquet)
+
+
 def suggest_location_matches(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """For each unmatched raw district, the ``k`` most similar municipality names among its
     state's municipalities (all municipalities when the state is unmatched too).
@@ -112,16 +134,7 @@ def suggest_location_matches(spark: SparkSession, data_dir: str, k: int = 5) ->
         "state_raw", "district_raw", fold_name(F.col("district_raw")).alias("_d"),
         F.coalesce(F.col("state_code"), F.lit(-1)).alias("block"),
     )
-    places = read_table(spark, data_dir, "places")
-    m = municipalities(places).select(
-        "place_code", "municipality_name", fold_name(F.col("municipality_name")).alias("_m"), "region_name", "state_name"
-    )
-    st = states(places).select("region_name", "state_name", F.col("place_code").alias("state_code"))
-    m = m.join(st, ["region_name", "state_name"], "left")
-    candidates = m.select("place_code", "municipality_name", "_m", F.col("state_code").alias("block")).unionByName(
-        m.select("place_code", "municipality_name", "_m", F.lit(-1).cast("long").alias("block"))
-    )
-    scored = unmatched.join(checked_broadcast(candidates), "block").select(
+    scored = unmatched.join(checked_broadcast(suggestion_candidates(spark, data_dir)), "block").select(
         "state_raw", "district_raw", "place_code", "municipality_name", "_m",
         (1 - F.levenshtein("_d", "_m") / F.greatest(F.length("_d"), F.length("_m"))).alias("score"),
     )

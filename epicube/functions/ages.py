@@ -24,7 +24,9 @@ def number_with_unit_age(number: Column, unit: Column) -> Column:
     non-integer numbers and other units are null."""
     t = strip_white(number)
     u = strip_white(unit)
-    n = F.when(t.rlike(r"^-?\d{1,9}$"), t.try_cast("int"))
+    whole = F.when(t.rlike(r"^-?\d+$"), t.try_cast("double"))
+    most = float(2**31 - 1)
+    n = F.when(whole > most, most).otherwise(whole).try_cast("int")
     return F.when(n >= 0, F.when(u == "3", n).when(u.isin("1", "2"), F.lit(0)))
 
 

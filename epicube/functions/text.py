@@ -32,8 +32,9 @@ _LIGATURES = {"ß": "ss", "Æ": "AE", "æ": "ae", "Œ": "OE", "œ": "oe"}
 
 
 def fold_accents(c: Column) -> Column:
-    """Replace accented Latin letters by their base letter ('São' -> 'Sao')."""
-    out = F.translate(c, _FOLD_FROM, _FOLD_TO)
+    """Replace accented Latin letters, typed as one character or with combining marks, by
+    their base letter ('São' -> 'Sao')."""
+    out = F.regexp_replace(F.translate(c, _FOLD_FROM, _FOLD_TO), r"\p{M}+", "")
     for k, v in _LIGATURES.items():
         out = F.replace(out, F.lit(k), F.lit(v))
     return out

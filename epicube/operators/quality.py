@@ -31,7 +31,7 @@ def score_reporting(counts: DataFrame, firsts: DataFrame, end: str, as_of: str,
 
     # The axis holds at most one row per day of the interval.
     per = counts.join(F.broadcast(axis.select("date", "i")), "date").groupBy("place_code").agg(
-        F.sum("c").alias("sc"), F.sum(F.col("c") * F.col("c")).alias("scc"),
+        F.sum("c").alias("sc"), F.sum(F.col("c").cast("double") * F.col("c")).alias("scc"),
         F.sum(F.col("c") * F.col("i")).alias("sic"),
         F.max(F.when((F.col("date") <= e) & (F.col("c") > 0), F.col("date"))).alias("last_hit"),
     ).alias("p")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendars import week_start
-from ..sources.storage import checked_broadcast, output_root, snapshot_path, write_snapshot
+from ..sources.storage import latest_snapshot, output_root, snapshot_path, write_snapshot
 from ..sources.tables import read_table
 from .facts import FACTS_SQL, fact_table
 
@@ -75,7 +75,7 @@ def compare(left, op: str | F.Column, right):
 def _rule_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """(rule_id, dimension_value, period_start, period_end, reported_val, compared_val) for
     every rule, period and non-null dimension value with data."""
-    rules = checked_broadcast(read_table(spark, data_dir, "alert_rules"))
+    rules = read_table(spark, data_dir, "alert_rules")
     periods = alert_periods(spark, data_dir)
     rp = rules.join(periods, "rule_id")
     roles = F.array_compact(F.array(
@@ -87,8 +87,7 @@ def _rule_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         "rule_id", "dimension", "period_start", "period_end", "t.field", "t.role"
     )
     facts = fact_table(spark, data_dir).select("field", "date", "val_sum", *ALERT_DIMENSIONS)
-    # At most two periods and two fields per rule, and the rules' size is checked above.
-    hit = facts.join(F.broadcast(targets), "field").filter(
+    hit = facts.join(targets, "field").filter(
         (F.col("date") >= F.col("period_start")) & (F.col("date") < F.col("period_end"))
     ).withColumn("dimension_value", _dimension_value("dimension")).filter(F.col("dimension_value").isNotNull())
     return hit.groupBy("rule_id", "dimension_value", "period_start", "period_end").agg(
@@ -99,14 +98,14 @@ def _rule_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = read_table(spark, data_dir, "alert_rules").filter(F.col("other_field_id").isNull())
-    t = _rule_totals(spark, data_dir).join(checked_broadcast(rules.select("rule_id", "operator", "threshold")), "rule_id")
+    t = _rule_totals(spark, data_dir).join(rules.select("rule_id", "operator", "threshold"), "rule_id")
     fires = F.coalesce(compare(F.col("reported_val"), F.col("operator"), F.col("threshold")), F.lit(False))
     return t.filter(fires).select("rule_id", "dimension_value", "period_start", "period_end", "reported_val")
 
 
 def comparative_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = read_table(spark, data_dir, "alert_rules").filter(F.col("other_field_id").isNotNull())
-    t = _rule_totals(spark, data_dir).join(checked_broadcast(rules.select("rule_id", "operator")), "rule_id")
+    t = _rule_totals(spark, data_dir).join(rules.select("rule_id", "operator"), "rule_id")
     fires = F.coalesce(compare(F.col("reported_val"), F.col("operator"), F.col("compared_val")), F.lit(False))
     return t.filter(fires).select(
         "rule_id", "dimension_value", "period_start", "period_end", "reported_val", "compared_val"
@@ -156,7 +155,7 @@ def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Firing rows of all rules from one evaluation: threshold rules compare with their
     threshold, comparative rules with the other field's total."""
     rules = read_table(spark, data_dir, "alert_rules").select("rule_id", "other_field_id", "operator", "threshold")
-    t = _rule_totals(spark, data_dir).join(checked_broadcast(rules), "rule_id")
+    t = _rule_totals(spark, data_dir).join(rules, "rule_id")
     is_threshold = F.col("other_field_id").isNull()
     right = F.when(is_threshold, F.col("threshold")).otherwise(F.col("compared_val"))
     fires = F.coalesce(compare(F.col("reported_val"), F.col("operator"), right), F.lit(False))
@@ -194,13 +193,16 @@ def run_alerts(spark: SparkSession, data_dir: str, as_of: str | None = None, out
     """Evaluate all rules for the generation date ``as_of`` and reconcile with the log.
 
     The updated log (earlier rows, plus new and revised notifications generated on
-    ``as_of``, with withdrawn ones marked) is written as the snapshot of that date: it is
-    always derived from the input log, so a rerun for the same date replaces it and never
-    duplicates rows."""
+    ``as_of``, with withdrawn ones marked) is written as the snapshot of that date. It starts
+    from the newest log of an earlier run, or else from the input log, so each day sees what
+    was notified before and a rerun of a day replaces its own rows."""
     log = read_table(spark, data_dir, "notification_log")
     as_of = as_of or str(_default_as_of(log))
-    result = reconcile(_candidates(spark, data_dir), log, as_of)
     root = output_root(spark, data_dir, out_dir)
+    earlier = latest_snapshot(spark, root, "notification_log", as_of)
+    log = (spark.read.parquet(earlier) if earlier else log.withColumn("withdrawn_on", F.lit(None).cast("date")))
+    live = log.filter(F.col("withdrawn_on").isNull()).drop("withdrawn_on")
+    result = reconcile(_candidates(spark, data_dir), live, as_of)
     r_path = write_snapshot(result, snapshot_path(root, "alert_run", as_of))
     result = spark.read.parquet(r_path)
 
@@ -214,7 +216,7 @@ def run_alerts(spark: SparkSession, data_dir: str, as_of: str | None = None, out
     withdrawn = result.filter(F.col("status") == "withdrawn").select(*KEY, F.lit(True).alias("_w"))
     marked = log.join(withdrawn, KEY, "left").withColumn(
         "withdrawn_on",
-        F.when(F.col("_w") & (F.col("generation_date") == F.to_date(F.lit(as_of))), F.to_date(F.lit(as_of))),
+        F.when(F.col("_w") & (F.col("generation_date") == F.to_date(F.lit(as_of))), F.to_date(F.lit(as_of))).otherwise(F.col("withdrawn_on")),
     ).drop("_w")
     updated = marked.unionByName(appended.withColumn("withdrawn_on", F.lit(None).cast("date")))
     write_snapshot(updated, snapshot_path(root, "notification_log", as_of))

@@ -15,7 +15,7 @@ from ..functions.dates import DMY_SLASH, parse_exact
 from ..functions.text import blank_to_null, strip_white
 from ..operators.places import municipality_code_lookup, municipality_dims
 from ..sources.storage import (
-    checked_broadcast, materialized, output_root, read_snapshot, snapshot_path, write_snapshot,
+    materialized, output_root, read_snapshot, snapshot_path, write_snapshot,
 )
 from ..sources.tables import CASE_TEXT_COLUMNS, read_table
 
@@ -96,7 +96,7 @@ def locate_cases(spark: SparkSession, data_dir: str, records: DataFrame) -> Data
     if "reason" in records.columns:
         return records
     places = read_table(spark, data_dir, "places")
-    lookup = checked_broadcast(municipality_code_lookup(places))
+    lookup = municipality_code_lookup(places)
     dated = records.withColumn("date", case_date(records)).withColumn("_code", code("co_mun_res"))
     located = dated.join(lookup, dated["_code"] == lookup["code_text"], "left").drop("code_text", "_code")
     return located.withColumn("sex", case_sex()).withColumn(
@@ -146,7 +146,7 @@ def case_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_place_names(spark: SparkSession, data_dir: str, points: DataFrame) -> DataFrame:
-    dims = checked_broadcast(municipality_dims(read_table(spark, data_dir, "places")).select(
+    dims = (municipality_dims(read_table(spark, data_dir, "places")).select(
         "place_code", "state_name", "municipality_name"
     ))
     return points.join(dims, "place_code", "left")

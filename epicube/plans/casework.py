@@ -12,7 +12,7 @@ from ..functions.dates import DMY_SLASH, parse_death_date, parse_exact
 from ..functions.text import blank_to_null, strip_white
 from ..operators import reshape, timeseries
 from ..operators.places import municipalities, municipality_dims
-from ..sources.storage import checked_broadcast, output_root, snapshot_path, write_snapshot
+from ..sources.storage import output_root, snapshot_path, write_snapshot
 from ..sources.tables import read_table
 from .cases import (
     CASE_FIELDS, RISK_COLUMNS, SYMPTOM_COLUMNS, case_flag_exprs, case_points, case_records, code,
@@ -23,7 +23,7 @@ from .reports import REPORT_ROWS_SQL, report_rows
 
 
 def _state_of(spark: SparkSession, data_dir: str):
-    return checked_broadcast(municipality_dims(read_table(spark, data_dir, "places")).select("place_code", "state_name"))
+    return municipality_dims(read_table(spark, data_dir, "places")).select("place_code", "state_name")
 
 
 # --- Case record indicators ---------------------------------------------------------------
@@ -42,18 +42,17 @@ def disaggregate_fields_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     return reshape.disaggregate_fields(points, [("*", ["sex"])])
 
 
-RACE_VALUE_CAP = 64
+RACE_CODES = ["1", "2", "3", "4", "5", "9"]
 
 
 def disaggregate_columns_by_race(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored case records with one 0/1 column per count field, plus a copy of each field per
-    race code ('<field>_cs_raca_<code>', 'none' for missing) filled only on records with
-    that code. The race codes are the column domain, taken from the data under a cap."""
-    rec = located_case_records(spark, data_dir).withColumn("cs_raca", blank_to_null(F.col("cs_raca")))
-    values = [r[0] for r in rec.select("cs_raca").distinct().limit(RACE_VALUE_CAP + 1).collect()]
-    if len(values) > RACE_VALUE_CAP:
-        raise ValueError(f"more than {RACE_VALUE_CAP} race codes; refusing to build that many columns")
-    values = sorted(values, key=lambda v: (v is None, v or ""))
+    race code ('<field>_cs_raca_<code>', 'other' for undocumented codes, 'none' for missing)
+    filled only on records with that code."""
+    race = blank_to_null(F.col("cs_raca"))
+    known = F.when(race.isNull() | race.isin(RACE_CODES), race).otherwise("other")
+    rec = located_case_records(spark, data_dir).withColumn("cs_raca", known)
+    values = [*RACE_CODES, "other", None]
     flags = [e.alias(f) for f, e in case_flag_exprs().items()]
     base = rec.select("nu_notific", "place_code", "date", "cs_raca", *flags)
     return reshape.disaggregate_columns(base, [f for f, _, _ in CASE_FIELDS], "cs_raca", values)
@@ -201,7 +200,7 @@ COVID_CAUSES = ["U071", "U072", "B342"]
 def death_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     deaths = read_table(spark, data_dir, "death_records").dropDuplicates(["death_id"])
     places = read_table(spark, data_dir, "places")
-    lookup = checked_broadcast(municipalities(places).select(
+    lookup = (municipalities(places).select(
         strip_white(F.col("short_code")).alias("_short"), F.col("place_code")
     ).dropDuplicates(["_short"]))
     d = deaths.withColumn("_short", strip_white(F.col("codmunres")))

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from ..operators.measures import rollup
 from ..operators.places import municipality_dims
 from ..sources.storage import (
-    checked_broadcast, materialized, output_root, read_snapshot, snapshot_path, write_snapshot,
+    materialized, output_root, read_snapshot, snapshot_path, write_snapshot,
 )
 from ..sources.tables import read_table
 from .cases import CASE_RECORDS_SQL, case_flag_exprs, case_records, locate_cases
@@ -70,7 +70,7 @@ def rollup_facts(spark: SparkSession, data_dir: str, points: DataFrame,
     if max_date:
         points = points.filter(F.col("date") <= F.to_date(F.lit(max_date)))
     rolled = rollup(points, ["place_code", "date", "source", "field", "sex"])
-    dims = checked_broadcast(municipality_dims(read_table(spark, data_dir, "places")).drop("region_name"))
+    dims = municipality_dims(read_table(spark, data_dir, "places")).drop("region_name")
     return rolled.join(dims, "place_code", "left").withColumn("month", F.trunc("date", "MM")).select(*FACT_COLUMNS)
 
 

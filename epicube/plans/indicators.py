@@ -22,7 +22,6 @@ from ..operators.measures import (
     measure_min_row, measure_point_max, measure_sum, safe_ratio,
 )
 from ..operators.places import municipality_dims
-from ..sources.storage import checked_broadcast
 from ..sources.tables import read_table
 from .cases import CASE_RECORDS_SQL, code, locate_cases, case_records
 from .facts import FACTS_SQL, fact_table
@@ -125,9 +124,10 @@ def row_policy_totals(
     distinct dimension combinations (bounded by the dimension domains, not by the data).
     A grant on all values is expanded over the observed values of its dimension, which
     turns the policy test into an equi-join; a combination passes for a user when every
-    dimension the user has grants on finds an allowing grant."""
+    dimension the user has grants on finds an allowing grant. A grant on any other dimension
+    allows nothing, and users need grants on all ``restricted`` dimensions."""
     facts = fact_table(spark, data_dir)
-    key = F.xxhash64(*POLICY_DIMENSIONS)
+    key = F.struct(*POLICY_DIMENSIONS)
     per_combo = facts.groupBy(*POLICY_DIMENSIONS, "field").agg(F.sum("val_sum").alias("total")).withColumn(
         "combo_id", key
     )
@@ -136,8 +136,9 @@ def row_policy_totals(
     combos = per_combo.select("combo_id", *POLICY_DIMENSIONS).distinct()
     long = combos.unpivot(["combo_id"], POLICY_DIMENSIONS, "dimension", "value")
 
-    grants = read_table(spark, data_dir, "access_grants").filter(F.col("dimension").isin(POLICY_DIMENSIONS))
-    included = grants.select("user_name", "dimension", F.explode("include_values").alias("value"))
+    grants = read_table(spark, data_dir, "access_grants")
+    # A null place, source or sex is only allowed by a grant on all values.
+    included = grants.select("user_name", "dimension", F.explode("include_values").alias("value")).filter("value is not null")
     domain = long.select("dimension", "value").distinct()
     everything = (
         grants.filter(F.col("all_values"))
@@ -148,7 +149,7 @@ def row_policy_totals(
     allowed = included.unionByName(everything).distinct().alias("a")
     needed = grants.groupBy("user_name").agg(
         F.count_distinct("dimension").alias("needed"),
-        F.bool_or(F.col("dimension").isin(list(restricted))).alias("has_restricted"),
+        (F.count_distinct(F.when(F.col("dimension").isin(list(restricted)), F.col("dimension"))) == len(set(restricted))).alias("has_restricted"),
     )
     if restricted:
         needed = needed.filter(F.col("has_restricted"))
@@ -176,13 +177,8 @@ def search_result_rows(
         c = fold_accents(c)
         return F.lower(c) if ignore_case else c
 
-    def norm_term(t: str) -> str:
-        import unicodedata
-        t = "".join(ch for ch in unicodedata.normalize("NFD", t) if not unicodedata.combining(ch))
-        return t.lower() if ignore_case else t
-
     hits = [
-        flt.definite(norm(F.col(c)).contains(norm_term(t)))
+        flt.definite(norm(F.col(c)).contains(norm(F.lit(t))))
         for c in ("state_name", "municipality_name") for t in terms
     ]
     return result.filter(flt.any_of(*hits))
@@ -358,7 +354,7 @@ def hierarchy_totals(spark: SparkSession, data_dir: str, field: str = "cases") -
 def distinct_reporting_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct reporting municipalities (by code, so equal names stay apart) per state and field."""
     rows = valid_report_rows(spark, data_dir).select("place_code", "field", "val")
-    dims = checked_broadcast(municipality_dims(read_table(spark, data_dir, "places")).select("place_code", "state_name"))
+    dims = municipality_dims(read_table(spark, data_dir, "places")).select("place_code", "state_name")
     rows = rows.join(dims, "place_code", "left")
     return rows.groupBy("state_name", "field").agg(
         measure_count_distinct("place_code", F.col("val") > 0).alias("places")
@@ -372,7 +368,7 @@ def approx_distinct_patients(spark: SparkSession, data_dir: str, sketch_entries:
 
     lg = int(round(math.log2(sketch_entries)))
     located = locate_cases(spark, data_dir, case_records(spark, data_dir)).filter(F.col("place_code").isNotNull())
-    dims = checked_broadcast(municipality_dims(read_table(spark, data_dir, "places")).select("place_code", "state_name"))
+    dims = municipality_dims(read_table(spark, data_dir, "places")).select("place_code", "state_name")
     located = located.select("place_code", "nu_notific").join(dims, "place_code", "left")
     return located.groupBy("state_name").agg(
         F.theta_sketch_estimate(F.theta_sketch_agg("nu_notific", lg)).cast("long").alias("patients")
@@ -445,18 +441,11 @@ def formula_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Each catalogued indicator becomes a column of one aggregate; the catalog is a definition
-# table, read on the driver only up to this many entries.
-CATALOG_LIMIT = 2000
-
-
 def named_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every catalogued indicator per state: plain sums, composites (sum of children) and
     calculated formulas, all from one aggregate over the facts. The catalog is the
     query's definition (a few dozen rows), read on the driver to build the columns."""
-    rows = read_table(spark, data_dir, "indicators").limit(CATALOG_LIMIT + 1).collect()
-    if len(rows) > CATALOG_LIMIT:
-        raise ValueError(f"indicator catalog larger than {CATALOG_LIMIT} entries; evaluate it in parts")
+    rows = read_table(spark, data_dir, "indicators").collect()
     return evaluate_catalog(fact_table(spark, data_dir), ["state_name"], [r.asDict() for r in rows])
 
 
@@ -466,7 +455,7 @@ def cohort_set_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients per state in A or B, A and B, and A not B (A: diabetes, B: died), over the
     case records whose municipality is matched."""
     located = locate_cases(spark, data_dir, case_records(spark, data_dir)).filter(F.col("place_code").isNotNull())
-    dims = checked_broadcast(municipality_dims(read_table(spark, data_dir, "places")).select("place_code", "state_name"))
+    dims = municipality_dims(read_table(spark, data_dir, "places")).select("place_code", "state_name")
     rows = located.select(
         "place_code", "nu_notific", (code("diabetes") == "1").alias("a"), (code("evolucao") == "2").alias("b")
     ).join(dims, "place_code", "left")

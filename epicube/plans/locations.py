@@ -18,7 +18,7 @@ from ..operators.places import (
     municipalities, state_keys, states,
 )
 from ..sources.storage import (
-    checked_broadcast, materialized, output_root, read_snapshot, snapshot_path, write_snapshot,
+    materialized, output_root, read_snapshot, snapshot_path, write_snapshot,
 )
 from ..sources.tables import LEVEL_NAME_COLUMNS, LEVELS, read_table
 from .cases import CASE_RECORDS_SQL, case_points
@@ -54,8 +54,8 @@ def match_place_pairs(spark: SparkSession, data_dir: str, pairs: DataFrame) -> D
     """Adds place_code and level_reached ('municipality', 'state' or 'none') to distinct
     (state_raw, district_raw) pairs, by folded names and the alias map."""
     places = read_table(spark, data_dir, "places")
-    by_name = checked_broadcast(name_keys(spark, data_dir).withColumnRenamed("place_code", "_muni"))
-    by_state = checked_broadcast(_unique_state_keys(places))
+    by_name = name_keys(spark, data_dir).withColumnRenamed("place_code", "_muni")
+    by_state = _unique_state_keys(places)
     if "state_fold" in pairs.columns:
         p = pairs.withColumnsRenamed({"state_fold": "_s", "district_fold": "_d"})
     else:
@@ -77,7 +77,7 @@ def canonicalize_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     match, the state) with its metadata; pairs matching nothing are skipped."""
     pairs = _raw_pairs(spark, data_dir)
     matched = match_place_pairs(spark, data_dir, pairs).filter(F.col("place_code").isNotNull())
-    meta = checked_broadcast(read_table(spark, data_dir, "places").select(
+    meta = (read_table(spark, data_dir, "places").select(
         "place_code", "state_name", "municipality_name", "lat", "lon"
     ))
     return matched.select("state_raw", "district_raw", "place_code").join(meta, "place_code", "left").select(
@@ -134,7 +134,7 @@ def suggest_location_matches(spark: SparkSession, data_dir: str, k: int = 5) ->
         "state_raw", "district_raw", fold_name(F.col("district_raw")).alias("_d"),
         F.coalesce(F.col("state_code"), F.lit(-1)).alias("block"),
     )
-    scored = unmatched.join(checked_broadcast(suggestion_candidates(spark, data_dir)), "block").select(
+    scored = unmatched.join(suggestion_candidates(spark, data_dir), "block").select(
         "state_raw", "district_raw", "place_code", "municipality_name", "_m",
         (1 - F.levenshtein("_d", "_m") / F.greatest(F.length("_d"), F.length("_m"))).alias("score"),
     )
@@ -167,7 +167,7 @@ def location_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     ).groupBy("k").agg(F.min("state_code").alias("state_code"))
     al = read_table(spark, data_dir, "place_aliases").filter(F.col("canonical_code").isNotNull())
     al = al.withColumn("k", F.lower(strip_white(F.col("clean_state"))))
-    al = al.join(checked_broadcast(skeys), "k", "left")
+    al = al.join(skeys, "k", "left")
     alias_rows = al.select(
         strip_white(F.col("clean_municipality")).alias("name"), F.col("state_code").alias("parent_code"),
         F.lit("municipality").alias("level"), F.col("canonical_code").alias("place_code"), F.lit(False).alias("own"),
@@ -187,7 +187,7 @@ def canonicalize_values(spark: SparkSession, data_dir: str) -> DataFrame:
     ).filter(F.col("_n") == 1).drop("_n")
     raw = read_table(spark, data_dir, "facility_reports").select("field").distinct()
     raw = raw.withColumn("_label", strip_white(F.col("field")))
-    return raw.join(checked_broadcast(mapping), "_label", "left").select("field", "canonical_field")
+    return raw.join(mapping, "_label", "left").select("field", "canonical_field")
 
 
 def municipality_code_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,10 +197,10 @@ def municipality_code_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     codes = cases.unionByName(deaths).distinct()
     places = read_table(spark, data_dir, "places")
     m = municipalities(places)
-    short = checked_broadcast(m.select(strip_white(F.col("short_code")).alias("raw_code"), F.col("place_code").alias("_short"))
+    short = (m.select(strip_white(F.col("short_code")).alias("raw_code"), F.col("place_code").alias("_short"))
                               .groupBy("raw_code").agg(F.min("_short").alias("_short")))
-    long_ = checked_broadcast(m.select(F.col("place_code").cast("string").alias("raw_code"), F.col("place_code").alias("_long")))
-    st = checked_broadcast(states(places).select(F.col("place_code").cast("string").alias("_prefix"), F.col("place_code").alias("_state")))
+    long_ = m.select(F.col("place_code").cast("string").alias("raw_code"), F.col("place_code").alias("_long"))
+    st = states(places).select(F.col("place_code").cast("string").alias("_prefix"), F.col("place_code").alias("_state"))
     out = codes.join(short, "raw_code", "left").join(long_, "raw_code", "left")
     out = out.join(st, F.substring(out["raw_code"], 1, 2) == st["_prefix"], "left")
     return out.select(
@@ -226,7 +226,7 @@ def cause_code_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     deaths = read_table(spark, data_dir, "death_records").dropDuplicates(["death_id"]).filter(F.col("linhaa").isNotNull())
     pieces = deaths.select("death_id", F.posexplode_outer(F.split("linhaa", r"\*")).alias("pos", "piece"))
     pieces = pieces.withColumn("piece", F.upper(F.regexp_replace(strip_white(F.col("piece")), r"\.", "")))
-    lookup = checked_broadcast(_outline_codes(read_table(spark, data_dir, "cause_outline")))
+    lookup = _outline_codes(read_table(spark, data_dir, "cause_outline"))
     exact = lookup.select(F.col("key").alias("_k1"), F.col("hit").alias("hit1"))
     cat = lookup.select(F.col("key").alias("_k2"), F.col("hit").alias("hit2"))
     p = pieces.join(exact, pieces["piece"] == exact["_k1"], "left")
@@ -254,7 +254,7 @@ def cause_range_categories(spark: SparkSession, data_dir: str, depth: int = 4) -
     codes = outline.filter(~F.col("code").contains("-")).select("line_no", "code", F.substring("code", 1, 3).alias("cat"))
     # Both sides are the fixed outline; the range condition runs as a broadcast join.
     hits = codes.join(
-        checked_broadcast(ranges), (F.col("cat") >= F.col("r_start")) & (F.col("cat") <= F.col("r_end")), "left"
+        ranges, (F.col("cat") >= F.col("r_start")) & (F.col("cat") <= F.col("r_end")), "left"
     )
     g = hits.groupBy("line_no", "code").agg(
         F.array_sort(F.collect_list(F.when(F.col("r_code").isNotNull(), F.struct("r_line", "r_code")))).alias("rs")
@@ -293,8 +293,8 @@ def occupation_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     deaths = read_table(spark, data_dir, "death_records")
     ocup = deaths.select(blank_to_null(F.col("ocup")).alias("ocup")).filter(F.col("ocup").isNotNull()).distinct()
     occ = read_table(spark, data_dir, "occupation_codes")
-    current = checked_broadcast(occ.select(F.col("code").alias("ocup"), F.col("code").alias("_cur")))
-    old = checked_broadcast(occ.filter(F.col("old_code").isNotNull()).groupBy(F.col("old_code").alias("ocup")).agg(
+    current = occ.select(F.col("code").alias("ocup"), F.col("code").alias("_cur"))
+    old = (occ.filter(F.col("old_code").isNotNull()).groupBy(F.col("old_code").alias("ocup")).agg(
         F.min("code").alias("_old")
     ))
     out = ocup.join(current, "ocup", "left").join(old, "ocup", "left")
@@ -308,31 +308,42 @@ def occupation_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- Sources ------------------------------------------------------------------------------
 
+class SharedFieldError(ValueError):
+    """A field comes from more than one source."""
+
+
+def merge_points(points: DataFrame, allow_overlap: bool = False) -> DataFrame:
+    """Points (place_code, date, field, source, val) merged on place, date and field. A field
+    carried by two sources raises ``SharedFieldError`` unless ``allow_overlap``."""
+    if not allow_overlap:
+        shared = points.groupBy("field").agg(F.count_distinct("source").alias("n")).filter(F.col("n") > 1)
+        found = sorted(r["field"] for r in shared.select("field").collect())
+        if found:
+            raise SharedFieldError(f"fields carried by more than one source: {', '.join(found)}")
+    return points.groupBy("place_code", "date", "field").agg(
+        F.sum("val").alias("val"), F.count_distinct("source").cast("int").alias("sources")
+    )
+
+
 def merge_sources(spark: SparkSession, data_dir: str, allow_overlap: bool = False) -> DataFrame:
-    """Located points of every source merged on (place_code, date, field). A field carried by
-    two sources is refused unless ``allow_overlap``."""
+    """Located points of every source merged by ``merge_points``. As a job it logs a refused
+    merge and returns no rows."""
     reports = valid_report_rows(spark, data_dir).select("place_code", "date", "field", "source", "val")
     cases = case_points(spark, data_dir).select(
         "place_code", "date", "field", F.lit("case_notifications").alias("source"), "val"
     )
     points = reports.unionByName(cases)
-    merged = points.groupBy("place_code", "date", "field").agg(
-        F.sum("val").alias("val"), F.count_distinct("source").cast("int").alias("sources")
-    )
-    if not allow_overlap:
-        shared = points.groupBy("field").agg(F.count_distinct("source").alias("n")).filter(F.col("n") > 1)
-        found = sorted(r["field"] for r in shared.limit(20).collect())
-        if found:
-            # The merge is refused: the job reports the conflict and returns no rows.
-            log.error("merge refused: fields carried by more than one source: %s", found)
-            return merged.limit(0)
-    return merged
+    try:
+        return merge_points(points, allow_overlap)
+    except SharedFieldError as refused:
+        log.error("merge refused: %s", refused)
+        return merge_points(points, True).limit(0)
 
 
 def attach_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each municipality's population on every date the place already has data."""
     present = merge_sources(spark, data_dir, allow_overlap=True).select("place_code", "date").distinct()
-    pop = checked_broadcast(municipalities(read_table(spark, data_dir, "places")).filter(
+    pop = (municipalities(read_table(spark, data_dir, "places")).filter(
         F.col("population").isNotNull()
     ).select("place_code", "population"))
     return present.join(pop, "place_code").select(
@@ -369,7 +380,7 @@ def location_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
         "place_code", "level", F.col("parent_code").alias("p1"),
         F.struct("level", "lid").alias("a0"), F.col("lat").alias("lat0"), F.col("lon").alias("lon0"),
     )
-    parent = checked_broadcast(base)
+    parent = base
     for i in (1, 2, 3):
         pj = parent.select(
             F.col("place_code").alias(f"_pc{i}"), F.col("parent_code").alias(f"p{i + 1}"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.quality import score_reporting
-from ..sources.storage import checked_broadcast, output_root, snapshot_path, write_snapshot
+from ..sources.storage import output_root, snapshot_path, write_snapshot
 from ..sources.tables import read_table
 from .facts import FACTS_SQL, fact_table
 from .reports import REPORT_ROWS_SQL, report_rows, valid_report_rows
@@ -161,7 +161,7 @@ def diff_snapshots(spark: SparkSession, data_dir: str, cut: str = "2023-06-01",
 def unpublished_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fields in the facts but not in the indicator catalog, with their sources."""
     facts = fact_table(spark, data_dir)
-    catalog = checked_broadcast(read_table(spark, data_dir, "indicators").select(F.col("field_id").alias("field")))
+    catalog = read_table(spark, data_dir, "indicators").select(F.col("field_id").alias("field"))
     per = facts.groupBy("field", "source").agg(F.sum("n").alias("rows"))
     return per.join(catalog, "field", "left_anti")
 

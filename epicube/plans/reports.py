@@ -18,7 +18,7 @@ from ..functions.text import WHITE, fold_name, slug, strip_white
 from ..operators.places import municipalities, municipality_name_keys
 from ..operators.reshape import apply_hooks
 from ..sources.storage import (
-    checked_broadcast, materialized, output_root, read_snapshot, snapshot_path, write_snapshot,
+    materialized, output_root, read_snapshot, snapshot_path, write_snapshot,
 )
 from ..sources.tables import read_table
 
@@ -44,8 +44,8 @@ def name_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def annotate_reports(spark: SparkSession, data_dir: str, raw: DataFrame) -> DataFrame:
     """Adds date, field (slug), val, the located place_code and the reject reason."""
     places = read_table(spark, data_dir, "places")
-    by_code = checked_broadcast(municipalities(places).select(F.col("place_code").alias("_code_match")))
-    by_name = checked_broadcast(name_keys(spark, data_dir).withColumnRenamed("place_code", "_name_match"))
+    by_code = municipalities(places).select(F.col("place_code").alias("_code_match"))
+    by_name = name_keys(spark, data_dir).withColumnRenamed("place_code", "_name_match")
 
     text = value_text(F.col("value"))
     df = raw.select(

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from ..operators import rules as R
 from ..operators.measures import safe_ratio
 from ..sources.delimited import export_csv, read_delimited
-from ..sources.storage import checked_broadcast, output_root, snapshot_path, write_snapshot
+from ..sources.storage import output_root, snapshot_path, write_snapshot
 from ..sources.tables import read_table
 from .facts import FACTS_SQL, fact_table
 
@@ -72,7 +72,7 @@ def append_total_row(spark: SparkSession, data_dir: str) -> DataFrame:
 def share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's total beside the grand and regional totals and its share of each."""
     facts = fact_table(spark, data_dir).filter(F.col("field") == "cases")
-    regions = checked_broadcast(read_table(spark, data_dir, "places").filter(F.col("level") == "municipality").select(
+    regions = (read_table(spark, data_dir, "places").filter(F.col("level") == "municipality").select(
         "place_code", "region_name"
     ))
     per = facts.join(regions, "place_code", "left").groupBy("region_name", "state_name").agg(
@@ -119,11 +119,17 @@ def classify_rows(spark: SparkSession, data_dir: str, rules: list | None = None,
     )
 
 
-def natural_key(c: F.Column, width: int = 20) -> F.Column:
+def natural_key(c: F.Column) -> F.Column:
     """Sort key in which runs of digits compare as numbers ('Vila 9' before 'Vila 10')."""
     runs = F.regexp_extract_all(c, F.lit(r"(\d+|\D+)"), 1)
-    padded = F.transform(runs, lambda r: F.when(r.rlike(r"^\d+$"), F.lpad(r, width, "0")).otherwise(r))
-    return F.array_join(padded, "")
+
+
+    def comparable(run: F.Column) -> F.Column:
+        # A longer number is greater, so its length goes first.
+        number = F.regexp_replace(run, r"^0+(?=\d)", "")
+        return F.when(run.rlike(r"^\d+$"), F.concat(F.lpad(F.length(number).cast("string"), 10, "0"), number)).otherwise(run)
+
+    return F.array_join(F.transform(runs, comparable), "")
 
 
 def sort_page(spark: SparkSession, data_dir: str, offset: int = 20, limit: int = 50) -> DataFrame:
@@ -176,7 +182,7 @@ def geo_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Case totals per municipality with its parents and coordinates (0 when unknown)."""
     facts = fact_table(spark, data_dir).filter((F.col("field") == "cases") & F.col("municipality_name").isNotNull())
     per = facts.groupBy("place_code").agg(F.sum("val_sum").alias("total"))
-    meta = checked_broadcast(read_table(spark, data_dir, "places").select(
+    meta = (read_table(spark, data_dir, "places").select(
         "place_code", "state_name", "municipality_name", "lat", "lon"
     ))
     return per.join(meta, "place_code", "left").select(
@@ -271,7 +277,7 @@ def distribution_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 def linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares line of municipal case totals against population."""
     vals = _municipal_values(spark, data_dir)
-    pop = checked_broadcast(read_table(spark, data_dir, "places").filter(F.col("population").isNotNull()).select(
+    pop = (read_table(spark, data_dir, "places").filter(F.col("population").isNotNull()).select(
         "place_code", F.col("population").cast("double").alias("x")
     ))
     pts = vals.join(pop, "place_code").filter(F.col("total").isNotNull()).select("x", F.col("total").alias("y"))
@@ -302,7 +308,7 @@ def headline_trend(spark: SparkSession, data_dir: str, field: str = "cases") ->
         F.sum("val_sum").alias("v")
     )
     items = monthly.agg(F.array_sort(F.collect_list(F.struct("month", "v"))).alias("items"), F.sum("v").alias("overall"))
-    last = F.element_at("items", -1)
+    last = F.try_element_at("items", F.lit(-1))
     return items.select(
         "overall", last["month"].alias("last_month"), last["v"].alias("last_value"),
         F.transform(F.filter("items", lambda x: x["v"].isNotNull()), lambda x: x["v"]).alias("trend"),
@@ -336,7 +342,9 @@ def explode_score_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 def plain_number(c: F.Column) -> F.Column:
     """A whole number without a decimal point; other numbers in plain decimal form."""
     whole = F.when(c == F.floor(c), c.cast("decimal(38,0)").cast("string"))
-    dec = F.regexp_replace(F.regexp_replace(c.cast("decimal(38,12)").cast("string"), "0+$", ""), r"\.$", "")
+    # Text of a double has an exponent below a thousandth and from ten million on.
+    small = F.when(F.abs(c) < 0.001, c.cast("decimal(38,30)").cast("string")).when(F.abs(c) >= 1e7, c.cast("decimal(38,12)").cast("string"))
+    dec = F.coalesce(F.regexp_replace(F.regexp_replace(small, "0+$", ""), r"\.$", ""), c.cast("string"))
     return F.coalesce(whole, dec)
 
 

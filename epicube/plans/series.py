@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ..functions import calendars as cal
 from ..operators import timeseries, windows
-from ..sources.storage import checked_broadcast
 from ..sources.tables import read_table
 from .facts import FACTS_SQL, fact_table
 from .reports import REPORT_ROWS_SQL, valid_report_rows
@@ -133,7 +132,7 @@ def resample_daily_stock(spark: SparkSession, data_dir: str, source: str = "bed_
     closed = read_table(spark, data_dir, "places").filter(F.col("level") == "municipality").select(
         "place_code", "closed_on"
     )
-    obs = obs.join(checked_broadcast(closed), "place_code", "left")
+    obs = obs.join(closed, "place_code", "left")
     # Through last_date, or the day before the place closed when that is earlier.
     stop = F.least(F.to_date(F.lit(last_date)), F.date_sub("closed_on", 1))
     return timeseries.carry_forward(obs, ["place_code", "field"], stop).select("place_code", "field", "date", "val")

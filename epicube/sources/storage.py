@@ -12,10 +12,10 @@ import datetime as _dt
 import functools
 import hashlib
 import os
+import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from .tables import table_path
 
@@ -29,7 +29,7 @@ def shared_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     d = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not d:
-        if not sc.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
             raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="epicube-"))
         d = sc.getCheckpointDir()
@@ -101,6 +101,14 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
     return path
 
 
+def latest_snapshot(spark: SparkSession, root: str, name: str, before: str) -> str | None:
+    """Path of the newest committed snapshot of ``name`` dated before ``before``, if any."""
+    fs, folder = _fs(spark, f"{root}/{name}")
+    dates = sorted(s.getPath().getName().removeprefix("run_date=") for s in fs.listStatus(folder)) if fs.exists(folder) else []
+    done = [snapshot_path(root, name, d) for d in dates if d < before and committed(spark, snapshot_path(root, name, d))]
+    return done[-1] if done else None
+
+
 def materialized(spark: SparkSession, data_dir: str, name: str, tables: list[str],
                  build, partition_by: list[str] | None = None) -> str:
     """Path of a table derived from ``tables`` of ``data_dir``, written once per input
@@ -127,23 +135,3 @@ def read_snapshot(spark: SparkSession, path: str, reader) -> DataFrame:
         df = reader(path)
         _SNAPSHOT_READS[key] = df
     return df
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast hint for a lookup side whose size has been checked: the hint is only added
-    when the side holds at most ``max_rows`` rows; beyond that the join is left to the
-    planner (sort-merge or a runtime broadcast chosen by adaptive execution)."""
-    key = (spark_id(df), df.semanticHash(), max_rows)
-    small = _SIZE_CHECKS.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _SIZE_CHECKS[key] = small
-    return F.broadcast(df) if small else df
-
-
-# Size checks already made in this session, by the lookup's logical plan.
-_SIZE_CHECKS: dict[tuple, bool] = {}
-
-
-def spark_id(df: DataFrame) -> str:
-    return df.sparkSession.sparkContext.applicationId

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ..operators.places import municipality_code_lookup, municipality_dims
 from ..plans.cases import CASE_RECORDS_SQL, case_date, code, filled_cells, tie_key
-from ..sources.storage import checked_broadcast, committed, output_root
+from ..sources.storage import committed, output_root
 from ..sources.tables import SCHEMAS, read_table
 
 SOURCE_GLOB = "case_notifications*.parquet"
@@ -30,17 +30,16 @@ STATE_COLUMNS = ["loaded_at", "extract_file", "filled", "tie", "state_name", "da
 
 def located_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
     """The extract as a stream, each row dated and located (stream-static broadcast joins).
-    Extract files named ``case_notifications*.parquet`` in ``data_dir`` are taken in arrival
-    order, ``max_files_per_trigger`` per micro-batch; a file landing later is a later batch."""
+    Extract files or folders named ``case_notifications*.parquet`` in ``data_dir`` are taken in
+    arrival order, ``max_files_per_trigger`` per micro-batch; a file landing later is a later batch."""
     stream = (
         spark.readStream.schema(SCHEMAS["case_notifications"])
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("pathGlobFilter", SOURCE_GLOB)
-        .parquet(data_dir)
+        .parquet(f"{data_dir.rstrip('/')}/{SOURCE_GLOB}")
     )
     places = read_table(spark, data_dir, "places")
-    lookup = checked_broadcast(municipality_code_lookup(places))
-    names = checked_broadcast(municipality_dims(places).select("place_code", "state_name"))
+    lookup = municipality_code_lookup(places)
+    names = municipality_dims(places).select("place_code", "state_name")
     rows = stream.select(
         "nu_notific", "loaded_at", "extract_file", filled_cells().cast("long").alias("filled"), tie_key().alias("tie"),
         case_date(stream).alias("date"),

@@ -96,7 +96,8 @@ def test_repeated_text_gets_likelier(spark):
     given = spark.createDataFrame([(k, prose(k, 80)) for k in range(200)], "doc_id long, text string")
     docs = spark.createDataFrame([(1, prose(5, 80)), (2, prose(999, 80)), (3, "zzz qqq"), (4, None)], "doc_id long, text string")
     rows = {r.doc_id: r for r in score_texts(docs, given).collect()}
-    assert rows[1].score > 0.8 * rows[1].base_score and rows[4].n_tokens == 1 and rows[3].n_known == 1
+    gain = {k: r.score - r.base_score for k, r in rows.items()}
+    assert gain[1] > 0 and gain[1] > gain[2] + 5 and rows[4].n_tokens == 1 and rows[3].n_known == 1
     assert all(r.score < 0 and r.train_tokens == 200 * 81 for r in rows.values())
     assert [r.n_known for r in score_texts(docs, given.limit(0)).where("doc_id = 3").collect()] == [0]
 

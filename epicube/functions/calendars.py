@@ -127,9 +127,9 @@ def ethiopian_quarter(month: Column) -> Column:
 
 def ethiopian_fiscal(year: Column, month: Column) -> tuple[Column, Column]:
     """(fiscal_year, fiscal_quarter). The fiscal year starts in month 11 and carries the next
-    year's number; month 13 is counted with month 1. Quarters start in months 11, 2, 5, 8."""
-    m = F.when(month == 13, 1).otherwise(month)
-    fy = F.when(m >= 11, year + 1).otherwise(year).cast("int")
-    shifted = F.pmod(m - 11, F.lit(12))  # 0 for month 11 ... 11 for month 10
+    year's number. Quarters start in months 11, 2, 5, 8; the short month 13 is in the first one,
+    like the month 1 that follows it."""
+    fy = F.when(month >= 11, year + 1).otherwise(year).cast("int")
+    shifted = F.when(month == 13, 2).otherwise(F.pmod(month - 11, F.lit(12)))  # 0 for month 11 ... 11 for month 10
     fq = (F.floor(shifted / 3) + 1).cast("int")
     return fy, fq

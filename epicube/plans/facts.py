@@ -49,10 +49,15 @@ FACT_COLUMNS = [
 
 def fact_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """All points as (place_code, date, source, field, sex, val)."""
-    reports = valid_report_rows(spark, data_dir).select(
+    return points_of(valid_report_rows(spark, data_dir), locate_cases(spark, data_dir, case_records(spark, data_dir)))
+
+
+def points_of(valid_reports: DataFrame, located_cases: DataFrame) -> DataFrame:
+    """Points of valid report rows and of the case records that have a date and a place."""
+    reports = valid_reports.select(
         "place_code", "date", "source", "field", F.lit(None).cast("string").alias("sex"), "val"
     )
-    located = locate_cases(spark, data_dir, case_records(spark, data_dir)).filter(F.col("reason").isNull())
+    located = located_cases.filter(F.col("reason").isNull())
     per_field = [F.when(flag == 1, F.lit(name)) for name, flag in case_flag_exprs().items()]
     cases = located.select(
         "place_code", "date", F.lit("case_notifications").alias("source"),

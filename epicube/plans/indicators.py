@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import calendars as cal
@@ -118,7 +118,25 @@ POLICY_DIMENSIONS = ["state_name", "municipality_name", "source", "sex"]
 def row_policy_totals(
     spark: SparkSession, data_dir: str, restricted: tuple[str, ...] = ("state_name",)
 ) -> DataFrame:
-    """Field totals per user over the fact rows the user's grants allow.
+    """Field totals per user over the fact rows the user's grants allow."""
+    passing, totals = allowed_combinations(spark, data_dir, restricted)
+    return passing.join(totals, "combo_id").groupBy("user_name", "field").agg(F.sum("total").alias("total"))
+
+
+def team_policy_totals(spark: SparkSession, data_dir: str, team: Column | None = None) -> DataFrame:
+    """Field totals and points per team over the fact rows that at least one member's policy, taken
+    as a whole, allows. ``team`` names a user's team, by default the last character of the name."""
+    passing, totals = allowed_combinations(spark, data_dir)
+    name = F.substring("user_name", -1, 1) if team is None else team
+    seen = passing.select(name.alias("team"), "combo_id").distinct()
+    return seen.join(totals, "combo_id").groupBy("team", "field").agg(F.sum("total").alias("total"), F.sum("points").alias("points"))
+
+
+def allowed_combinations(
+    spark: SparkSession, data_dir: str, restricted: tuple[str, ...] = ("state_name",)
+) -> tuple[DataFrame, DataFrame]:
+    """(user_name, combo_id) for the combinations of dimension values that each user may see, and
+    the totals of all combinations: combo_id, field, total, points.
 
     The policy only looks at four dimensions, so the facts are first reduced to their
     distinct dimension combinations (bounded by the dimension domains, not by the data).
@@ -128,10 +146,10 @@ def row_policy_totals(
     allows nothing, and users need grants on all ``restricted`` dimensions."""
     facts = fact_table(spark, data_dir)
     key = F.struct(*POLICY_DIMENSIONS)
-    per_combo = facts.groupBy(*POLICY_DIMENSIONS, "field").agg(F.sum("val_sum").alias("total")).withColumn(
+    per_combo = facts.groupBy(*POLICY_DIMENSIONS, "field").agg(F.sum("val_sum").alias("total"), F.sum("n").alias("points")).withColumn(
         "combo_id", key
     )
-    totals = per_combo.select("combo_id", "field", "total")
+    totals = per_combo.select("combo_id", "field", "total", "points")
     # The combinations come from the aggregated totals, so the facts are aggregated once.
     combos = per_combo.select("combo_id", *POLICY_DIMENSIONS).distinct()
     long = combos.unpivot(["combo_id"], POLICY_DIMENSIONS, "dimension", "value")
@@ -160,9 +178,7 @@ def row_policy_totals(
         allowed, (F.col("l.dimension") == F.col("a.dimension")) & F.col("l.value").eqNullSafe(F.col("a.value"))
     ).groupBy("user_name", "combo_id").agg(F.count(F.lit(1)).alias("matched"))
     passing = matched.join(needed, "user_name").filter(F.col("matched") == F.col("needed"))
-    return passing.select("user_name", "combo_id").join(totals, "combo_id").groupBy("user_name", "field").agg(
-        F.sum("total").alias("total")
-    )
+    return passing.select("user_name", "combo_id"), totals
 
 
 def search_result_rows(
@@ -650,7 +666,7 @@ GROUP BY ALL
 """)
 
 ETHIOPIAN_FISCAL_TOTALS_SQL = _over_facts(r"""
-SELECT CAST(CASE WHEN m >= 11 THEN y + 1 ELSE y END AS INTEGER) AS fiscal_year,
+SELECT CAST(CASE WHEN mm >= 11 THEN y + 1 ELSE y END AS INTEGER) AS fiscal_year,
        CAST(((m - 11 + 12) % 12) // 3 + 1 AS INTEGER) AS fiscal_quarter, field, sum(val_sum) AS total
 FROM (SELECT *, CASE WHEN mm = 13 THEN 1 ELSE mm END AS m FROM (
       SELECT *, 4 * (en // 1461) + least(er // 365, 3) AS y, (er - 365 * least(er // 365, 3)) // 30 + 1 AS mm FROM (
@@ -666,12 +682,17 @@ def _grant_test(dim: str) -> str:
             OR coalesce(list_contains(g.include_values, c.{dim}), false))))"""
 
 
-ROW_POLICY_TOTALS_SQL = _over_facts(r"""
-, combos AS (SELECT state_name, municipality_name, source, sex, field, sum(val_sum) AS total FROM facts GROUP BY ALL),
+_POLICY_SQL = r"""
+, combos AS (SELECT state_name, municipality_name, source, sex, field, sum(val_sum) AS total, sum(n) AS points FROM facts GROUP BY ALL),
 g AS (SELECT * FROM access_grants WHERE dimension IN ('state_name', 'municipality_name', 'source', 'sex')),
 users AS (SELECT user_name, list(DISTINCT dimension) AS dims FROM g GROUP BY user_name
-          HAVING bool_or(dimension = 'state_name'))
-SELECT u.user_name, c.field, sum(c.total) AS total FROM users u, combos c
-WHERE {tests}
-GROUP BY u.user_name, c.field
-""".replace("{tests}", "\n  AND ".join(_grant_test(d) for d in POLICY_DIMENSIONS))).replace("\n\n, combos", ",\ncombos")
+          HAVING bool_or(dimension = 'state_name')),
+seen AS (SELECT u.user_name, c.* FROM users u, combos c WHERE {tests})
+""".replace("{tests}", "\n  AND ".join(_grant_test(d) for d in POLICY_DIMENSIONS))
+
+ROW_POLICY_TOTALS_SQL = "WITH " + FACTS_SQL + _POLICY_SQL + "SELECT user_name, field, sum(total) AS total FROM seen GROUP BY ALL"
+
+TEAM_POLICY_TOTALS_SQL = "WITH " + FACTS_SQL + _POLICY_SQL + """
+SELECT team, field, sum(total) AS total, sum(points) AS points
+FROM (SELECT DISTINCT right(user_name, 1) AS team, * EXCLUDE (user_name) FROM seen) GROUP BY ALL
+"""

@@ -8,7 +8,6 @@ check) and the large side is never shuffled to meet them.
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,7 +23,6 @@ from ..sources.tables import LEVEL_NAME_COLUMNS, LEVELS, read_table
 from .cases import CASE_RECORDS_SQL, case_points
 from .reports import REPORT_ROWS_SQL, name_keys, report_rows, valid_report_rows
 
-log = logging.getLogger(__name__)
 
 
 # --- Names ------------------------------------------------------------------------------
@@ -326,18 +324,18 @@ def merge_points(points: DataFrame, allow_overlap: bool = False) -> DataFrame:
 
 
 def merge_sources(spark: SparkSession, data_dir: str, allow_overlap: bool = False) -> DataFrame:
-    """Located points of every source merged by ``merge_points``. As a job it logs a refused
-    merge and returns no rows."""
+    """Located points of every source merged by ``merge_points``."""
     reports = valid_report_rows(spark, data_dir).select("place_code", "date", "field", "source", "val")
     cases = case_points(spark, data_dir).select(
         "place_code", "date", "field", F.lit("case_notifications").alias("source"), "val"
     )
     points = reports.unionByName(cases)
-    try:
-        return merge_points(points, allow_overlap)
-    except SharedFieldError as refused:
-        log.error("merge refused: %s", refused)
-        return merge_points(points, True).limit(0)
+    return merge_points(points, allow_overlap)
+
+
+def merge_overlapping_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``merge_sources`` for tables whose sources share fields: their values are added."""
+    return merge_sources(spark, data_dir, allow_overlap=True)
 
 
 def attach_population(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -532,11 +530,10 @@ SELECT deepest_input_level, level_reached, deepest_input_level = level_reached A
 GROUP BY ALL
 """
 
-MERGE_SOURCES_SQL = "WITH " + CASE_RECORDS_SQL + ",\n" + REPORT_ROWS_SQL + r""",
+MERGE_OVERLAPPING_SOURCES_SQL = "WITH " + CASE_RECORDS_SQL + ",\n" + REPORT_ROWS_SQL + r""",
 pts AS (SELECT place_code, date, field, source, val FROM valid_reports
         UNION ALL SELECT place_code, date, field, 'case_notifications', 1.0 FROM case_point_rows)
 SELECT place_code, date, field, sum(val) AS val, CAST(count(DISTINCT source) AS INTEGER) AS sources FROM pts
-WHERE NOT EXISTS (SELECT 1 FROM pts GROUP BY field HAVING count(DISTINCT source) > 1)
 GROUP BY ALL
 """
 

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "case_notifications", "death_records", "facility_reports", "places", "place_aliases", "cause_outline",
-    "occupation_codes", "indicators", "alert_rules", "access_grants", "notification_log", "risk_scores",
+    "occupation_codes", "indicators", "alert_rules", "access_grants", "notification_log", "risk_scores", "outreach_sheets",
 ]
 
 

@@ -45,7 +45,7 @@ def test_ethiopian_new_year(spark):
 def test_ethiopian_fiscal_year_starts_in_month_11(spark):
     df = spark.createDataFrame([(2015, 11), (2015, 1), (2015, 13), (2015, 8)], "y int, m int")
     got = [tuple(r) for r in df.select(*cal.ethiopian_fiscal(F.col("y"), F.col("m"))).collect()]
-    assert got == [(2016, 1), (2015, 1), (2015, 1), (2015, 4)]
+    assert got == [(2016, 1), (2015, 1), (2016, 1), (2015, 4)]
 
 
 def test_calendar_buckets_tile_the_dates(spark):

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from epicube.plans import (
-    alerts, casework, cases, facts, indicators, locations, quality, reports, reportwork, results, series,
+    alerts, casework, cases, facts, indicators, linelists, locations, outreach, quality, queries, reports, reportwork, results, series, updates,
 )
 from epicube.streaming import case_counts
 from oracle import diff, duck, rows_of_duck, rows_of_spark
@@ -46,14 +46,17 @@ CHECKED = [
     (casework, "unroll_base_rows"), (casework, "base_rows_roundtrip"), (casework, "ingest_reject_report"),
     (reportwork, "export_points_json"),
     (locations, "cause_range_categories"), (locations, "outline_parents"), (locations, "attach_population"),
-    (locations, "canonicalize_locations"), (locations, "location_match_report"), (locations, "merge_sources"),
+    (locations, "canonicalize_locations"), (locations, "location_match_report"), (locations, "merge_overlapping_sources"),
     (indicators, "relative_period_totals"), (indicators, "stock_period_totals"),
     (indicators, "ethiopian_calendar_totals"), (indicators, "ethiopian_fiscal_totals"),
     (locations, "location_aliases"), (locations, "cause_code_lookup"), (locations, "publish_location_metadata"),
     (locations, "suggest_location_matches"), (series, "rank_over_time"), (series, "resample_daily_stock"),
     (results, "box_plot"), (results, "distribution_bins"), (results, "sort_page"), (results, "export_result_csv"),
     (quality, "diff_snapshots"), (alerts, "reconcile_notifications"), (alerts, "run_alerts"),
-    (indicators, "row_policy_totals"), (quality, "quality_scorecard"),
+    (indicators, "row_policy_totals"), (indicators, "team_policy_totals"), (quality, "quality_scorecard"),
+    (queries, "indicator_query"), (queries, "indicator_tree"), (queries, "stock_opening_closing"), (queries, "look_back_totals"),
+    (linelists, "age_range_deaths"), (linelists, "death_place_flows"), (linelists, "weekly_incidence"), (linelists, "stack_line_lists"),
+    (outreach, "ingest_outreach_sheets"), (updates, "update_changed_months"),
 ]
 
 

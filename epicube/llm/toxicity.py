@@ -146,22 +146,43 @@ def suspicious(row: np.ndarray, codes: np.ndarray, size: int, toxic: np.ndarray)
     return (share > 0.8) & (gain > math.log(max(size, 2)) + 1)
 
 
+def in_parts(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts in runs of about a megabyte, which bounds the memory their tokens take."""
+    for part in slices(iter([pa.RecordBatch.from_arrays([texts], names=["text"])]), "text", 1 << 20):
+        yield part.column("text")
+
+
+def words_by_text(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Distinct words, and the pairs (word, text) that occur, as positions in both."""
+    known, codes, rows, before, seen = [], [], [], 0, 0
+    for part in in_parts(texts):
+        words, bounds = split_words(part, LETTERS_AND_DIGITS)
+        coded = words.dictionary_encode()
+        pairs = np.unique(coded.indices.to_numpy().astype(np.int64) * len(part) + np.repeat(np.arange(len(part)), np.diff(bounds)))
+        known.append(pc.utf8_lower(coded.dictionary))
+        codes.append((pairs // len(part) + seen).astype(np.int32))
+        rows.append((pairs % len(part) + before).astype(np.int32))
+        before, seen = before + len(part), seen + len(coded.dictionary)
+    if not known:
+        return pa.array([], pa.string()), np.zeros(0, np.int32), np.zeros(0, np.int32)
+    own = pa.concat_arrays(known).dictionary_encode()
+    return own.dictionary, own.indices.to_numpy()[np.concatenate(codes)], np.concatenate(rows)
+
+
 def marked_words(texts: pa.Array, toxic: np.ndarray) -> pa.Array:
     """Words that count as toxic in toxic texts, for themselves or for how they begin or end."""
-    words, bounds = split_words(texts, LETTERS_AND_DIGITS)
-    coded = words.dictionary_encode()
-    own, codes = pc.utf8_lower(coded.dictionary), coded.indices.to_numpy()
-    row, marked = np.repeat(np.arange(len(texts)), np.diff(bounds)), np.zeros(len(own), bool)
+    own, codes, row = words_by_text(texts)
+    marked = np.zeros(len(own), bool)
     for view in VIEWS[:4]:
         values = view(own).dictionary_encode()
         marked |= suspicious(row, values.indices.to_numpy()[codes], len(values.dictionary), toxic)[values.indices.to_numpy()]
     return own.filter(pa.array(marked))
 
 
-def train(texts: list[str], toxic: np.ndarray, rounds: int = 25) -> Model:
+def train(texts: pa.Array | list[str], toxic: np.ndarray, rounds: int = 25) -> Model:
     """Fit the field and the summary on whole texts and their labels (0 or 1). The summary sees
     all texts; the field the toxic ones and about as many clean ones."""
-    given, given_toxic = pa.array(texts, pa.string()), toxic
+    given, given_toxic = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string()), toxic
     marked = marked_words(given, toxic)
     chosen = np.flatnonzero((toxic > 0) | (np.arange(len(toxic)) % max(1, int((toxic == 0).sum() / max(1, toxic.sum()))) == 0))
     texts, toxic = given.take(pa.array(chosen)), toxic[chosen]
@@ -198,9 +219,8 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 25) -> Model:
         transition = transition / transition[0, 0]
     heavy = [np.flatnonzero(np.abs(w) > 0.05) for w in weights]
     model = Model([v.dictionary.take(pa.array(h)) for v, h in zip(views, heavy)], [w[h] for w, h in zip(weights, heavy)], bias, transition, np.zeros(3))
-    words, bounds = split_words(given, LETTERS_AND_DIGITS)
-    found = marginals(model.token_scores(words, bounds), transition, bounds)[0]
-    model.summary = logistic(document_features(found, bounds), given_toxic)
+    features = [document_features(*model.tag(part)[:2]) for part in in_parts(given)]
+    model.summary = logistic(np.concatenate([np.zeros((0, 3)), *features]), given_toxic)
     return model
 
 
@@ -214,7 +234,7 @@ def logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 0.5) -> np
     return weights
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, doc_id: str, text: str) -> tuple[list[str], np.ndarray]:
+def labelled_sample(docs: DataFrame, labels: DataFrame, doc_id: str, text: str) -> tuple[pa.Array, np.ndarray]:
     """Up to about SAMPLE_DOCUMENTS whole texts with their labels, drawn by a hash of the id."""
     known = labels.where("toxic is not null").groupBy(F.col(doc_id).alias("labelled_id")).agg(F.max("toxic").alias("toxic"))
     rate = SAMPLE_DOCUMENTS / max(SAMPLE_DOCUMENTS, known.count())
@@ -222,7 +242,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, doc_id: str, text: str)
     rows = docs.select(F.col(doc_id).alias("labelled_id"), F.col(text).alias("text")).where(F.length(text) <= SAMPLE_CHARACTERS)
     # The drawn labels number about SAMPLE_DOCUMENTS at any size of the table.
     both = rows.join(F.broadcast(drawn), "labelled_id").select("text", "toxic").toArrow()
-    return both.column("text").to_pylist(), both.column("toxic").to_numpy().astype(np.float64)
+    return pa.concat_arrays([pa.array([], pa.string()), *(c.cast(pa.string()) for c in both.column("text").chunks)]), both.column("toxic").to_numpy().astype(np.float64)
 
 
 def score_toxicity(docs: DataFrame, model: Model, text: str = "text", keep_text: bool = True) -> DataFrame:

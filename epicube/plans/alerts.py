@@ -2,8 +2,8 @@
 reconciliation with earlier notifications, and the live notification list.
 
 Rules are a small definition table. They are expanded to (rule, field, period) rows and
-joined to the facts on the field (a broadcast hash join) with the period as a post
-filter, so all rules are evaluated in one pass over the facts.
+joined to the facts on the field and month with the period as a post filter, so all rules
+are evaluated in one pass over the months that they concern.
 """
 
 from __future__ import annotations
@@ -86,8 +86,12 @@ def _rule_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     targets = rp.select("rule_id", "dimension", "period_start", "period_end", F.explode(roles).alias("t")).select(
         "rule_id", "dimension", "period_start", "period_end", "t.field", "t.role"
     )
-    facts = fact_table(spark, data_dir).select("field", "date", "val_sum", *ALERT_DIMENSIONS)
-    hit = facts.join(targets, "field").filter(
+    # One target row per month of its period, so that the scan reads only these months' partitions.
+    last_day = F.date_sub("period_end", 1)
+    targets = targets.filter(F.col("period_start") <= last_day).withColumn(
+        "month", F.explode(F.sequence(F.trunc("period_start", "MM"), F.trunc(last_day, "MM"), F.expr("INTERVAL 1 MONTH"))))
+    facts = fact_table(spark, data_dir).select("field", "month", "date", "val_sum", *ALERT_DIMENSIONS)
+    hit = facts.join(targets, ["field", "month"]).filter(
         (F.col("date") >= F.col("period_start")) & (F.col("date") < F.col("period_end"))
     ).withColumn("dimension_value", _dimension_value("dimension")).filter(F.col("dimension_value").isNotNull())
     return hit.groupBy("rule_id", "dimension_value", "period_start", "period_end").agg(

@@ -473,14 +473,12 @@ def cohort_set_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     located = locate_cases(spark, data_dir, case_records(spark, data_dir)).filter(F.col("place_code").isNotNull())
     dims = municipality_dims(read_table(spark, data_dir, "places")).select("place_code", "state_name")
     rows = located.select(
-        "place_code", "nu_notific", (code("diabetes") == "1").alias("a"), (code("evolucao") == "2").alias("b")
+        "place_code", (code("diabetes") == "1").alias("a"), (code("evolucao") == "2").alias("b")
     ).join(dims, "place_code", "left")
     a, b = flt.definite(F.col("a")), flt.definite(F.col("b"))
-    per_entity = rows.groupBy("state_name", "nu_notific").agg(F.bool_or(a).alias("a"), F.bool_or(b).alias("b"))
-    return per_entity.groupBy("state_name").agg(
-        F.count_if(F.col("a") | F.col("b")).alias("either"),
-        F.count_if(F.col("a") & F.col("b")).alias("both"),
-        F.count_if(F.col("a") & ~F.col("b")).alias("a_not_b"),
+    # A notification has one case record, so its patient is counted without another grouping.
+    return rows.groupBy("state_name").agg(
+        F.count_if(a | b).alias("either"), F.count_if(a & b).alias("both"), F.count_if(a & ~b).alias("a_not_b")
     )
 
 

@@ -138,15 +138,9 @@ def diff_snapshots(spark: SparkSession, data_dir: str, cut: str = "2023-06-01",
     """Report points of the current run with no equal (nulls equal) in the previous run,
     here the run built from rows submitted before ``cut``. Writes summary statistics and a
     sample of ``sample`` new rows, chosen by a hash of the row so every run picks the same."""
-    raw = read_table(spark, data_dir, "facility_reports")
-    current = valid_report_rows(spark, data_dir, raw).select(*POINT_COLUMNS).distinct()
-    before = raw.filter(F.col("submitted_at") < F.to_timestamp(F.lit(cut)))
-    previous = valid_report_rows(spark, data_dir, before).select(*POINT_COLUMNS).distinct()
-    cond = None
-    for c in POINT_COLUMNS:
-        t = current[c].eqNullSafe(previous[c])
-        cond = t if cond is None else cond & t
-    new = current.join(previous, cond, "left_anti")
+    # A point is new when every report of it was submitted from the cut on.
+    points = valid_report_rows(spark, data_dir).groupBy(*POINT_COLUMNS).agg(F.min("submitted_at").alias("first"))
+    new = points.filter(F.col("first").isNull() | (F.col("first") >= F.to_timestamp(F.lit(cut)))).select(*POINT_COLUMNS)
     root = output_root(spark, data_dir, out_dir)
     path = write_snapshot(new, snapshot_path(root, "diff_new_rows", run_date))
     new = spark.read.parquet(path)

@@ -94,8 +94,9 @@ def sampling_bands(rows: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def prose_weight(size: str, text: str) -> Column:
-    """Quality weight of a text: half for one whose mean word length is far from prose."""
-    return F.when((F.length(text) / F.col(size)).between(3, 13), F.lit(1.0)).otherwise(F.lit(0.5))
+    """Quality weight of a text: half for one without words or whose mean word length is far
+    from prose."""
+    return F.when(F.try_divide(F.length(text), F.col(size)).between(3, 13), F.lit(1.0)).otherwise(F.lit(0.5))
 
 
 def mix_sources(

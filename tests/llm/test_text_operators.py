@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from epicube.llm import chat, decontamination, mixing, near_duplicates, personal_data, token_files, toxicity, vector_search
 from epicube.llm.html_extraction import extract_main_text, main_text
 from epicube.llm.language_model import score_texts
@@ -135,14 +136,22 @@ def test_shared_windows(spark, block):
 
 
 def test_mix_meets_its_targets(spark):
-    rows = [(k, "big" if k % 3 else ("small" if k % 2 else None), prose(k, 20 + k % 50)) for k in range(900)] + [(None, "big", None)]
+    rows = [(k, "big" if k % 3 else ("small" if k % 2 else None), prose(k, 20 + k % 50)) for k in range(900)] + [(None, "big", None), (901, "big", ""), (902, "small", " \n")]
     got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    assert len(got) == len(rows) and {r["size"] for r in got if r.doc_id in (None, 901, 902)} == {0}
     for source in ("big", "small", None):
         own = [r for r in got if r.source == source]
         assert own[0].source_size == sum(r["size"] for r in own) and max(r.copies for r in own) <= 3
         assert abs(sum(r["size"] * r.copies for r in own) - own[0].target) <= 0.01 * own[0].target
 
 
+def test_pipeline_stage_mixes_texts_without_words(spark):
+    rows = [(k, "web", "en", prose(k, 30)) for k in range(20)] + [(20, "web", "en", ""), (21, "blank", "en", " "), (22, "blank", None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, text string")
+    got = corpus_pipeline.mix_to_weights(spark, docs, "").collect()
+    assert {r.doc_id for r in got} >= set(range(20)) and set(map(tuple, got)) <= set(rows)
+
+
 def test_best_branch_is_written_and_read_back(spark):
     said = "</s>[INST] <|end|> <\\|end|> ok"  # made up to test the escaping
     rows = [(1, 1, None, "user", "hi", 0.0), (1, 2, 1, "assistant", "low", 0.1), (1, 3, 1, "assistant", said, 0.9), (1, 4, 3, None, None, None), (2, 1, None, "user", "alone", None)]

@@ -103,6 +103,15 @@ def test_repeated_text_gets_likelier(spark):
     assert [r.n_known for r in score_texts(docs, given.limit(0)).where("doc_id = 3").collect()] == [0]
 
 
+def test_long_texts_teach_the_mixer_as_well(spark):
+    short = [prose(k, 300) for k in range(1000)]
+    docs = spark.createDataFrame([(k, prose(-k, 300)) for k in range(1, 20)], "doc_id long, text string")
+    long = [" ".join(short[k::25]) for k in range(25)]
+    assert min(map(len, long)) > 50_000
+    scores = [sum(r.score for r in score_texts(docs, spark.createDataFrame([(t,) for t in texts], "text string")).collect()) for texts in (short, long)]
+    assert abs(scores[1] / scores[0] - 1) < 0.01
+
+
 def test_close_fingerprints_and_components(spark):
     own = random.Random(3)
     prints = {own.getrandbits(64) for _ in range(50)}

@@ -24,14 +24,21 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"(?<![0-9])[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-#: Something that could be an identifier: a run without white space that has four digits in it.
-CANDIDATE = re.compile(r"(?<!\S)[^\s0-9]*+[0-9](?:[^\s0-9]*+[0-9]){3,}[^\s]*+")
+#: What could be an identifier if it has four digits: groups of digits with a space between them,
+#: or else a run without white space.
+DIGITS = re.compile(rf"(?<!\S)(?:[(+]*+[0-9][0-9()/.-]*+(?:\x20\(?[0-9][0-9()/-]*+(?=[\s.,;:!?\"'\]}}>|]|$))++|[^\s0-9]*+[0-9]\S*+)")
+#: A spelled-out @, with or without brackets, and the domain after it.
+AT = re.compile(r"\x20?[(\[{<]\x20?at\x20?[)\]}>]\x20?|\x20at\x20", re.IGNORECASE)
+DOT = r"(?:\x20?[(\[{<]\x20?dot\x20?[)\]}>]\x20?|\x20dot\x20)"
+SPELLED = re.compile(rf"[a-z0-9-]++(?:(?:\.|{DOT})[a-z0-9-]++)+", re.IGNORECASE)
+#: A text without any of these has nothing to find.
+SIGNS = r"(?i)[0-9@]|[(\[{<] ?at ?[)\]}>]|[(\[{< ]dot[)\]}> ]"
 WORD = re.compile(r"\S+")
 EDGES = ".,;:!?\"'()[]{}<>|"
 #: Characters around a value that are searched for the words of its context.
 NEAR = 80
-#: Different known values that a pattern needs, the share of known values among all in it, and rounds.
-SUPPORT, PRECISION, ROUNDS = 5, 0.6, 4
+#: Different known values that a pattern needs, and the share of known values among all in it.
+SUPPORT, PRECISION = 5, 0.6
 
 
 def luhn(digits: str) -> bool:
@@ -72,18 +79,39 @@ def contexts(text: str, start: int, end: int) -> list[str]:
     return ([" ".join(left) + " _"] if len(left) == 2 and all(left) else []) + ([f"{left[-1]} _ {right[0]}"] if left and right and left[-1] and right[0] else [])
 
 
+def candidates(text: str) -> list[tuple[int, int]]:
+    """Places by start that could hold an identifier: addresses with a spelled-out @, and digits."""
+    found = []
+    for m in AT.finditer(text):
+        start = m.start()
+        while start > 0 and text[start - 1] in LOCAL:
+            start -= 1
+        domain = SPELLED.match(text, m.end()) if start < m.start() else None
+        # Without brackets, "at" is a plain word unless the dot is spelled out as well.
+        if domain and (m[0].strip().lower() != "at" or re.search(DOT, domain[0], re.IGNORECASE)):
+            found.append((start, domain.end()))
+    for m in DIGITS.finditer(text):
+        own = m[0].strip(EDGES)
+        start = m.start() + m[0].index(own)
+        end = start + len(own)
+        if ")" in own and "(" not in own[: own.index(")")] and text[start - 1 : start] == "(":
+            start -= 1
+        if len(re.findall("[0-9]", own)) >= 4:
+            found.append((start, end))
+    return sorted(found)
+
+
 def mentions(text: str, base: list[tuple[int, int, str]]) -> list[dict]:
     """Every base span and every other candidate, with its value and patterns."""
     out = [(a, b, kind) for a, b, kind in base]
     taken = sorted((a, b) for a, b, _ in base)
-    k = 0
-    for m in CANDIDATE.finditer(text):
-        own = m[0].strip(EDGES)
-        start = m.start() + m[0].index(own)
+    k = last = 0
+    for start, end in candidates(text):
         while k < len(taken) and taken[k][1] <= start:
             k += 1
-        if all(b <= start or a >= start + len(own) for a, b in taken[k : k + 4]):
-            out.append((start, start + len(own), None))
+        if start >= last and all(b <= start or a >= end for a, b in taken[k : k + 4]):
+            out.append((start, end, None))
+            last = end
     return [{"start": a, "end": b, "kind": kind, "value": text[a:b], "patterns": contexts(text, a, b)} for a, b, kind in out]
 
 
@@ -96,16 +124,15 @@ def discovered(seen: DataFrame) -> DataFrame:
     known = kept(seen.where("kind is not null").groupBy("value").agg(F.min("kind").alias("kind")), "known-values")
     sizes = edges.groupBy("pattern").agg(F.count("*").alias("all"))
     new = known.limit(0)
-    for _ in range(ROUNDS):
+    while True:
         rated = edges.join(known, "value").groupBy("pattern", "kind").agg(F.count("*").alias("hits")).where(F.col("hits") >= SUPPORT)
         trusted = rated.join(sizes, "pattern").where(F.col("hits") >= PRECISION * F.col("all"))
         score = F.col("hits") / F.col("all") * F.log2("hits")
         found = edges.join(trusted, "pattern").groupBy("value").agg(F.max_by("kind", F.struct(score, "kind")).alias("kind"))
         found = kept(found.join(known, "value", "left_anti"), "new-values")
         if found.isEmpty():
-            break
+            return new
         new, known = new.unionByName(found), kept(known.unionByName(found), "known-values")
-    return new
 
 
 def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -119,8 +146,7 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text):
-            # Without a digit or an @ there is nothing to find.
-            texts = pc.if_else(pc.match_substring_regex(pc.fill_null(batch.column(text), ""), "[0-9@]"), batch.column(text), "").to_pylist()
+            texts = pc.if_else(pc.match_substring_regex(pc.fill_null(batch.column(text), ""), SIGNS), batch.column(text), "").to_pylist()
             base = [base_spans(t) if t else [] for t in texts]
             digests = [hashlib.sha256(",".join(f"{k}:{a}:{b}" for a, b, k in spans).encode()).hexdigest() for spans in base]
             rest = batch.select([n for n in batch.schema.names if n != text])

@@ -176,3 +176,22 @@ def test_contexts_reveal_more_identifiers(spark):
     got = {r.doc_id: r for r in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got[90].spans == "phone:17:27" and got[90].n_phone == 0 and got[91].spans == got[92].spans == ""
     assert got[93].spans == "card:0:19,email:20:33" and re.fullmatch("phone:.*", got[3].spans)
+
+
+def test_contexts_reveal_other_spellings(spark):
+    # Made-up phone numbers and addresses.
+    rows = [(k, f"note{k} my phone is +1 555 010 {k:04} thanks, and please write to user{k}@mail.example today") for k in range(20)]
+    found = ["030 12 34 56 78", "(555) 010-1234", "jane(at)example.org", "jo at mail dot example"]
+    rows += [(90 + k, f"well {'please write to' if 'at' in v else 'my phone is'} {v}, thanks") for k, v in enumerate(found)] + [(99, "we met at noon in 2019 (at) home")]
+    got = {r.doc_id: (r.text, r.spans) for r in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string").withColumn("copy", F.col("text")), "copy").collect()}
+    for k, value in enumerate(found):
+        text, spans = got[90 + k]
+        assert spans == f"{'email' if 'at' in value else 'phone'}:{text.index(value)}:{text.index(value) + len(value)}"
+    assert got[99][1] == ""
+
+
+def test_identifiers_are_sought_until_none_is_new(spark):
+    # Made-up values: those of each pattern are known only once the pattern before it is trusted.
+    seen = [("phone" if step == 0 else None, f"{step}-{k}", [f"{step}{k % 2} _", f"{step + 1}0 _", f"{step + 1}1 _"]) for step in range(7) for k in range(6)]
+    got = personal_data.discovered(spark.createDataFrame(seen, "kind string, value string, patterns array<string>"))
+    assert {r.value for r in got.where("kind = 'phone'").collect()} == {v for kind, v, _ in seen if kind is None}

@@ -7,7 +7,6 @@ page that hold the content. A part is kept whole, so short paragraphs stay."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -25,17 +24,17 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 SPACES = frozenset("br td th img".split())
 #: Elements that never hold an article's text.
 DROPPED = frozenset(
-    "script style noscript template head title nav footer aside form button select textarea iframe object svg canvas menu dialog".split()
+    "script style noscript template head title nav footer aside button select textarea iframe object svg canvas menu dialog".split()
 )
 DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu menubar".split())
-#: Words in an element's class or id that mark what surrounds an article.
+#: Classes and ids, as a whole, that mark what surrounds an article.
 DROPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsored promo promotion banner sidebar menu nav navigation navbar breadcrumb "
     "breadcrumbs footer comment comments disqus respond cookie cookies consent notice notices popup modal newsletter subscribe "
     "share sharing social related recommended widget".split()
 )
 #: Closing these end tags' elements may not reach beyond the element that holds them.
-PARTS = frozenset("article main section div td body".split())
+PARTS = frozenset("article main section div td body form".split())
 
 
 class PageLines(HTMLParser):
@@ -67,10 +66,11 @@ class PageLines(HTMLParser):
         _, dropped, part = self.open[-1] if self.open else ("", False, 0)
         if not dropped:
             given = {k: v or "" for k, v in attrs}
-            names = re.split(r"[^a-z0-9]+", f"{given.get('class', '')} {given.get('id', '')}".lower())
+            names = f"{given.get('class', '')} {given.get('id', '')}".lower().split()
             dropped = (
                 tag in DROPPED
                 or tag == "header" and not self.ranks[part]
+                or tag == "form" and self.ranks[part]  # elsewhere it may hold the whole page
                 or given.get("role", "").lower() in DROPPED_ROLES
                 or tag not in ("html", "body", "article", "main") and not DROPPED_NAMES.isdisjoint(names)
                 or tag == "article" and not {"comment", "comments"}.isdisjoint(names)
@@ -101,7 +101,7 @@ class PageLines(HTMLParser):
             if self.open[k][0] == tag:
                 del self.open[k:]
                 return
-            if self.open[k][0] in PARTS and tag not in PARTS and tag not in ("html", "header", "footer", "nav", "aside", "form"):
+            if self.open[k][0] in PARTS and tag not in PARTS and tag not in ("html", "header", "footer", "nav", "aside"):
                 return
 
     def handle_data(self, data: str) -> None:

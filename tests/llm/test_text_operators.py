@@ -39,6 +39,13 @@ def test_page_keeps_the_article_alone(spark):
     assert [(r.page_id, r.text, r.n_chars) for r in rows] == [(1, want, len(want)), (2, "", 0)]
 
 
+@pytest.mark.parametrize("around", ["<div class='has-sidebar'>{}</div>", "<form id='page'><div>{}</div></form>", "<form><article>{}</article></form>"])
+def test_page_keeps_an_article_in_a_wrapper(around):
+    text = f"<p>{prose(1, 60)}</p><p>Short.</p>"
+    want = f"{prose(1, 60)}\nShort."
+    assert main_text(f"<body><ul class='menu'><li>Home</ul>{around.format(text)}</body>") == want
+
+
 def test_toxic_words_are_learned_and_located(spark):
     # "grumblewort" and "snarkfoot" are made-up insults for this test.
     texts = [prose(k, 60) + (" you grumblewort and snarkfoot " + prose(-k, 20) if k % 3 == 0 else "") for k in range(300)]

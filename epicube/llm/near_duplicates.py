@@ -1,11 +1,10 @@
 """Near-duplicate documents by SimHash.
 
 A document's fingerprint has 64 bits, each the majority of that bit among the hashes of its
-word shingles. Fingerprints that differ in few bits are found by multi-index hashing: the
-fingerprint is cut into segments, the small Hamming ball of each segment is enumerated beside
-the other segments as they are, and fingerprints that meet under one key are verified over all
-bits. Keys hold few different fingerprints whatever the data, so no bucket grows with a group
-of copies."""
+word shingles. To find those that differ in few bits, each different fingerprint is entered under
+itself and under every value that is one bit away; fingerprints at two bits or fewer meet under
+such a key. Keys hold few different fingerprints whatever the data, so no bucket grows with a
+group of copies."""
 
 from __future__ import annotations
 
@@ -65,18 +64,16 @@ def fingerprints(docs: DataFrame, text: str = "text", words: int = 3) -> DataFra
 
 def close_fingerprints(distinct: DataFrame, most_bits: int = 2) -> DataFrame:
     """Links (a, b) that connect all fingerprints of column ``simhash`` at ``most_bits`` (1 or 2)
-    or fewer differing bits. Not every pair is listed: those that meet under one key are linked
-    to the least of them.
-
-    Two fingerprints at two bits or fewer have one between them that differs from each in at
-    most one bit, so one of the segments' balls of radius one has a key in common."""
+    or fewer differing bits. Not every pair is listed. All that meet under one key are at most two
+    bits apart, so for two bits they are linked to the least of them; for one bit they are linked
+    to the key, if that is a fingerprint itself."""
     if most_bits not in (1, 2):
         raise ValueError("fingerprints are searched at a distance of 1 or 2 bits")
-    segments = [range(0, BITS // 2), range(BITS // 2, BITS)]
-    flips = [(1 << bit) - (1 << BITS if bit == BITS - 1 else 0) for segment in segments for bit in segment]
+    flips = [(1 << bit) - (1 << BITS if bit == BITS - 1 else 0) for bit in range(BITS)]
     keys = F.array(F.lit(0).cast("long"), *(F.lit(x).cast("long") for x in flips))
     probes = distinct.select("simhash", F.explode(keys).alias("flip")).select("simhash", F.col("simhash").bitwiseXOR(F.col("flip")).alias("key"))
-    met = probes.groupBy("key").agg(F.min("simhash").alias("a"), F.collect_set("simhash").alias("all")).where(F.size("all") > 1)
+    middle = F.min("simhash") if most_bits == 2 else F.max(F.when(F.col("simhash") == F.col("key"), F.col("key")))
+    met = probes.groupBy("key").agg(middle.alias("a"), F.collect_set("simhash").alias("all")).where(F.size("all") > 1)
     pairs = met.select("a", F.explode("all").alias("b")).where("a < b")
     return pairs.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= most_bits).distinct()
 

@@ -137,6 +137,11 @@ def test_close_fingerprints_and_components(spark):
     assert {x: got.get(x, x) for x in signed} == {x: min(roots[x]) for x in signed}
 
 
+def test_chain_of_single_bits_is_one_component(spark):
+    links = near_duplicates.close_fingerprints(spark.createDataFrame([(x,) for x in (5, 8, 12, 13, 48)], "simhash long"), most_bits=1)
+    assert {(r.node, r.root) for r in near_duplicates.connected(links).collect()} == {(5, 5), (8, 5), (12, 5), (13, 5)}
+
+
 def test_long_chain_is_one_component(spark):
     links = spark.range(300).selectExpr("(id * 7919) % 301 as a", "((id + 1) * 7919) % 301 as b")
     assert {r.root for r in near_duplicates.connected(links).collect()} == {0}

@@ -74,6 +74,37 @@ def split_words(texts: pa.Array, table: bytes) -> tuple[pa.Array, np.ndarray]:
     return words.filter(real), before[lists.offsets.to_numpy() - lists.offsets[0].as_py()]
 
 
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts (null: empty), eight zero bytes after them, and the position
+    of each text's first byte, with the end of the last text."""
+    texts = pc.fill_null(texts.cast(pa.string()), "")
+    _, offsets, data = texts.buffers()
+    starts = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64) if len(texts) else np.zeros(1, np.int64)
+    own = data.slice(starts[0], starts[-1] - starts[0]).to_pybytes() if data else b""
+    return np.frombuffer(own + bytes(8), np.uint8), starts - starts[0]
+
+
+def span_cells(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The first eight bytes of each span as one integer; bytes after its end count as zero.
+    ``data`` has eight bytes after the last span."""
+    cells = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))[starts]
+    spare = 64 - 8 * np.minimum(lengths, 8).astype(np.uint64)
+    return np.where(lengths > 0, cells & (np.uint64(2**64 - 1) >> np.minimum(spare, 63)), 0)
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of bytes, eight bytes a step for all spans at once."""
+    hashes = lengths.astype(np.uint64)
+    rows = np.arange(len(starts))
+    while len(rows):
+        mixed = (hashes[rows] ^ span_cells(data, starts, lengths)) * np.uint64(0x9E3779B97F4A7C15)
+        hashes[rows] = mixed ^ mixed >> np.uint64(29)
+        more = lengths > 8
+        rows, starts, lengths = rows[more], starts[more] + 8, lengths[more] - 8
+    mixed = hashes * np.uint64(0xBF58476D1CE4E5B9)
+    return mixed ^ mixed >> np.uint64(32)
+
+
 def append(batch: pa.RecordBatch, columns: dict[str, pa.Array]) -> pa.RecordBatch:
     """The batch with more columns; one that it has already under such a name gives way."""
     rest = [n for n in batch.schema.names if n not in columns]

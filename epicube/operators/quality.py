@@ -62,3 +62,26 @@ def score_reporting(counts: DataFrame, firsts: DataFrame, end: str, as_of: str,
         F.when(ok, completeness).otherwise(0).cast("int").alias("completeness"),
         ok.alias("success"),
     )
+
+
+def profile_counts(counts: DataFrame, key: str, min_axis: int = 5) -> DataFrame:
+    """Total, average (decimals cut off), extremes, mode and deviation of each place's counts per
+    axis date, from ``counts`` (key, date, c), with a row of null key for all places together.
+
+    Places have zeros on the axis dates that they missed. How often each count occurs is enough
+    for all figures, so these zeros are one number per place. The smallest mode counts; under
+    ``min_axis`` axis dates all figures are 0."""
+    everywhere = counts.groupBy("date").agg(F.sum("c").alias("c")).select(F.lit(None).cast(counts.schema[key].dataType).alias(key), "date", "c")
+    often = counts.select(key, "date", "c").unionByName(everywhere).groupBy(key, "c").agg(F.count("*").alias("days"))
+    axis = counts.agg(F.count_distinct("date").alias("n")).withColumn("_k", F.lit(1))
+    per = often.groupBy(key).agg(
+        F.sum("days").alias("days"), F.sum(F.col("c") * F.col("days")).alias("total"), F.sum(F.col("c") * F.col("c") * F.col("days")).alias("squares"),
+        F.min("c").alias("least"), F.max("c").alias("greatest"), F.max(F.struct("days", -F.col("c"))).alias("_often"))
+    # The axis is a single row (a global aggregate); attach it on a constant key.
+    per = per.withColumn("_k", F.lit(1)).join(F.broadcast(axis), "_k")
+    zeros, n = F.col("n") - F.col("days"), F.col("n")
+    figures = {
+        "total": F.col("total"), "average": F.expr("total div n"), "least": F.when(zeros > 0, 0).otherwise(F.col("least")), "greatest": F.col("greatest"),
+        "mode": F.when(zeros >= F.col("_often.days"), 0).otherwise(-F.col("_often.col2")),
+        "deviation": F.bround(F.sqrt(n * F.col("squares") - F.col("total") * F.col("total")) / n, 1)}
+    return per.select(key, *[F.when(n >= min_axis, figure).otherwise(0).cast("double" if name == "deviation" else "long").alias(name) for name, figure in figures.items()])

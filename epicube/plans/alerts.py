@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendars import week_start
+from ..operators.intervals import join_intervals
+from ..operators.ranks import with_ranks
 from ..sources.storage import latest_snapshot, output_root, snapshot_path, write_snapshot
 from ..sources.tables import read_table
 from .facts import FACTS_SQL, fact_table
@@ -193,37 +195,65 @@ def latest_notifications(spark: SparkSession, data_dir: str, date: str | None =
     )
 
 
-def run_alerts(spark: SparkSession, data_dir: str, as_of: str | None = None, out_dir: str | None = None) -> DataFrame:
-    """Evaluate all rules for the generation date ``as_of`` and reconcile with the log.
+def recheck_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged notification with its values as today's facts give them for its own period:
+    whether its rule would still fire, and whether its reported value has changed.
 
-    The updated log (earlier rows, plus new and revised notifications generated on
-    ``as_of``, with withdrawn ones marked) is written as the snapshot of that date. It starts
-    from the newest log of an earlier run, or else from the input log, so each day sees what
-    was notified before and a rerun of a day replaces its own rows."""
+    The facts are summed per field, place name and day first. Logged periods overlap, so each sum
+    may count for many notifications."""
     log = read_table(spark, data_dir, "notification_log")
-    as_of = as_of or str(_default_as_of(log))
-    root = output_root(spark, data_dir, out_dir)
-    earlier = latest_snapshot(spark, root, "notification_log", as_of)
-    log = (spark.read.parquet(earlier) if earlier else log.withColumn("withdrawn_on", F.lit(None).cast("date")))
-    live = log.filter(F.col("withdrawn_on").isNull()).drop("withdrawn_on")
-    result = reconcile(_candidates(spark, data_dir), live, as_of)
-    r_path = write_snapshot(result, snapshot_path(root, "alert_run", as_of))
-    result = spark.read.parquet(r_path)
-
-    next_id = log.agg(F.coalesce(F.max("notif_id"), F.lit(0)).alias("m")).first()["m"]
-    fresh = result.filter(F.col("status").isin("new", "revised"))
-    w = Window.orderBy(*KEY)
-    appended = fresh.select(
-        (F.lit(next_id) + F.row_number().over(w)).cast("long").alias("notif_id"), "rule_id", "dimension_value",
-        F.to_date(F.lit(as_of)).alias("generation_date"), "period_start", "period_end", "reported_val", "compared_val",
-    )
+    rules = read_table(spark, data_dir, "alert_rules").select("rule_id", "field_id", "other_field_id", "dimension", "operator", "threshold")
+    logged = log.join(rules, "rule_id", "left")
+    sides = F.array(*[F.struct(F.lit(side).alias("side"), F.col(column).alias("field")) for side, column in (("current_val", "field_id"), ("current_compared", "other_field_id"))])
+    asked = logged.select("notif_id", "dimension", "dimension_value", "period_start", "period_end", F.inline(sides)).where("field is not null")
+    daily = fact_table(spark, data_dir).groupBy("field", "date", *ALERT_DIMENSIONS).agg(F.sum("val_sum").alias("val_sum"))
+    named = daily.unpivot(["field", "date", "val_sum"], ALERT_DIMENSIONS, "dimension", "dimension_value").where("dimension_value is not null")
+    days = named.groupBy("field", "dimension", "dimension_value", "date").agg(F.sum("val_sum").alias("val_sum"))
+    sums = join_intervals(days, asked, ["field", "dimension", "dimension_value"]).groupBy("notif_id").agg(
+        *[F.sum(F.when(F.col("side") == side, F.col("val_sum"))).alias(side) for side in ("current_val", "current_compared")])
+    current, reported = F.col("current_val"), F.col("reported_val")
+    right = F.when(F.col("other_field_id").isNotNull(), F.col("current_compared")).otherwise(F.col("threshold"))
+    moved = F.coalesce(F.abs(current - reported) > 1e-9 * F.greatest(F.abs(current), F.abs(reported)), F.lit(True))
+    known = F.col("field_id").isNotNull()
+    return logged.join(sums, "notif_id", "left").select(
+        "notif_id", "rule_id", "current_val", "current_compared",
+        F.when(known, F.coalesce(compare(current, F.col("operator"), right), F.lit(False))).alias("still_fires"), F.when(known, moved).alias("changed"))
+
+
+def run_alerts(spark: SparkSession, data_dir: str, as_of: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Evaluate all rules for the generation date ``as_of`` and reconcile with the log of the days
+    before it: the newest log that a run of an earlier day left, or else the input log.
+
+    The updated log has the earlier rows, the new and revised notifications generated on
+    ``as_of``, and the withdrawn ones marked. A rerun of a day gives the same statuses and keeps
+    the numbers of the notifications that still hold. What an earlier run of the day raised and
+    no longer fires is returned as withdrawn and stays in the log with its mark."""
+    given = read_table(spark, data_dir, "notification_log")
+    as_of = as_of or str(_default_as_of(given))
+    day, root = F.to_date(F.lit(as_of)), output_root(spark, data_dir, out_dir)
+    before, newest = (latest_snapshot(spark, root, "notification_log", limit) for limit in (as_of, f"{as_of}~"))
+    log = spark.read.parquet(before) if before else given.withColumn("withdrawn_on", F.lit(None).cast("date"))
+    raised = log.limit(0) if newest == before else spark.read.parquet(newest).join(log, "notif_id", "left_anti")
+    run = f"{as_of}_{1 if newest == before else int(newest.rsplit('_', 1)[1]) + 1:04d}"
+
+    candidates = _candidates(spark, data_dir)
+    result = reconcile(candidates, log.filter(F.col("withdrawn_on").isNull()).drop("withdrawn_on"), as_of)
+    gone = raised.filter(F.col("withdrawn_on").isNull()).join(candidates, KEY, "left_anti").join(result, KEY, "left_anti").select(
+        *KEY, "period_end", F.lit(None).cast("double").alias("reported_val"), F.lit(None).cast("double").alias("compared_val"), F.lit("withdrawn").alias("status"))
+    result = spark.read.parquet(write_snapshot(result.unionByName(gone), snapshot_path(root, "alert_run", run)))
+
     withdrawn = result.filter(F.col("status") == "withdrawn").select(*KEY, F.lit(True).alias("_w"))
-    marked = log.join(withdrawn, KEY, "left").withColumn(
-        "withdrawn_on",
-        F.when(F.col("_w") & (F.col("generation_date") == F.to_date(F.lit(as_of))), F.to_date(F.lit(as_of))).otherwise(F.col("withdrawn_on")),
-    ).drop("_w")
-    updated = marked.unionByName(appended.withColumn("withdrawn_on", F.lit(None).cast("date")))
-    write_snapshot(updated, snapshot_path(root, "notification_log", as_of))
+    fresh = result.filter(F.col("status").isin("new", "revised")).join(raised.select(*KEY, "notif_id"), KEY, "left")
+    last_id = log.unionByName(raised).agg(F.coalesce(F.max("notif_id"), F.lit(0)).alias("m")).first()["m"]
+    numbered = with_ranks(fresh, [], ["notif_id", *KEY])
+    appended = numbered.select(
+        F.coalesce("notif_id", F.lit(last_id) + F.col("rank") + 1).cast("long").alias("notif_id"), "rule_id", "dimension_value",
+        day.alias("generation_date"), "period_start", "period_end", "reported_val", "compared_val", F.lit(None).cast("date").alias("withdrawn_on"),
+    )
+    kept = log.unionByName(raised.join(appended, "notif_id", "left_anti"))
+    mark = F.col("_w") & (F.col("generation_date") == day) & F.col("withdrawn_on").isNull()
+    marked = kept.join(withdrawn, KEY, "left").withColumn("withdrawn_on", F.when(mark, day).otherwise(F.col("withdrawn_on"))).drop("_w")
+    write_snapshot(marked.unionByName(appended), snapshot_path(root, "notification_log", run))
     return result
 
 
@@ -305,3 +335,18 @@ SELECT * FROM j WHERE status IS NOT NULL
 """
 
 RUN_ALERTS_SQL = RECONCILE_NOTIFICATIONS_SQL
+
+RECHECK_NOTIFICATIONS_SQL = "WITH " + FACTS_SQL + r""",
+named AS (SELECT field, date, val_sum, 'state_name' AS dimension, state_name AS v FROM facts
+          UNION ALL SELECT field, date, val_sum, 'health_region_name', health_region_name FROM facts
+          UNION ALL SELECT field, date, val_sum, 'municipality_name', municipality_name FROM facts),
+l AS (SELECT n.*, r.field_id, r.other_field_id, r.dimension, r.operator, r.threshold FROM notification_log n LEFT JOIN alert_rules r USING (rule_id)),
+s AS (SELECT l.notif_id, sum(val_sum) FILTER (WHERE field = l.field_id) AS current_val, sum(val_sum) FILTER (WHERE field = l.other_field_id) AS current_compared
+      FROM l JOIN named f ON f.dimension = l.dimension AND f.v = l.dimension_value AND f.date >= l.period_start AND f.date < l.period_end
+       AND (f.field = l.field_id OR f.field = l.other_field_id) GROUP BY ALL),
+c AS (SELECT l.*, current_val, current_compared, CASE WHEN other_field_id IS NULL THEN threshold ELSE current_compared END AS other_side FROM l LEFT JOIN s USING (notif_id))
+SELECT notif_id, rule_id, current_val, current_compared,
+       CASE WHEN field_id IS NOT NULL THEN coalesce(""" + _cmp_sql("current_val", "other_side") + r""", false) END AS still_fires,
+       CASE WHEN field_id IS NOT NULL THEN coalesce(abs(current_val - reported_val) > 1e-9 * greatest(abs(current_val), abs(reported_val)), true) END AS changed
+FROM c
+"""

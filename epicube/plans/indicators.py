@@ -25,6 +25,8 @@ from ..operators.places import municipality_dims
 from ..sources.tables import read_table
 from .cases import CASE_RECORDS_SQL, code, locate_cases, case_records
 from .facts import FACTS_SQL, fact_table
+from .permissions import POLICY_SQL, aggregate_for_all, policies, seen_by, summed
+from .queries import Group, Measure
 from .reports import REPORT_ROWS_SQL, valid_report_rows
 
 
@@ -112,73 +114,26 @@ def relative_period_totals(
     ).select("field", "start", "end", "total")
 
 
-POLICY_DIMENSIONS = ["state_name", "municipality_name", "source", "sex"]
-
-
 def row_policy_totals(
     spark: SparkSession, data_dir: str, restricted: tuple[str, ...] = ("state_name",)
 ) -> DataFrame:
     """Field totals per user over the fact rows the user's grants allow."""
-    passing, totals = allowed_combinations(spark, data_dir, restricted)
-    return passing.join(totals, "combo_id").groupBy("user_name", "field").agg(F.sum("total").alias("total"))
+    found = policies(read_table(spark, data_dir, "access_grants"), restricted)
+    facts = summed(fact_table(spark, data_dir), ["field"])
+    return aggregate_for_all(facts, found, [Measure("total", "sum", F.lit(True))], [Group("field")])
 
 
 def team_policy_totals(spark: SparkSession, data_dir: str, team: Column | None = None) -> DataFrame:
     """Field totals and points per team over the fact rows that at least one member's policy, taken
     as a whole, allows. ``team`` names a user's team, by default the last character of the name."""
-    passing, totals = allowed_combinations(spark, data_dir)
-    name = F.substring("user_name", -1, 1) if team is None else team
-    seen = passing.select(name.alias("team"), "combo_id").distinct()
-    return seen.join(totals, "combo_id").groupBy("team", "field").agg(F.sum("total").alias("total"), F.sum("points").alias("points"))
-
-
-def allowed_combinations(
-    spark: SparkSession, data_dir: str, restricted: tuple[str, ...] = ("state_name",)
-) -> tuple[DataFrame, DataFrame]:
-    """(user_name, combo_id) for the combinations of dimension values that each user may see, and
-    the totals of all combinations: combo_id, field, total, points.
-
-    The policy only looks at four dimensions, so the facts are first reduced to their
-    distinct dimension combinations (bounded by the dimension domains, not by the data).
-    A grant on all values is expanded over the observed values of its dimension, which
-    turns the policy test into an equi-join; a combination passes for a user when every
-    dimension the user has grants on finds an allowing grant. A grant on any other dimension
-    allows nothing, and users need grants on all ``restricted`` dimensions."""
-    facts = fact_table(spark, data_dir)
-    key = F.struct(*POLICY_DIMENSIONS)
-    per_combo = facts.groupBy(*POLICY_DIMENSIONS, "field").agg(F.sum("val_sum").alias("total"), F.sum("n").alias("points")).withColumn(
-        "combo_id", key
-    )
-    totals = per_combo.select("combo_id", "field", "total", "points")
-    # The combinations come from the aggregated totals, so the facts are aggregated once.
-    combos = per_combo.select("combo_id", *POLICY_DIMENSIONS).distinct()
-    long = combos.unpivot(["combo_id"], POLICY_DIMENSIONS, "dimension", "value")
-
     grants = read_table(spark, data_dir, "access_grants")
-    # A null place, source or sex is only allowed by a grant on all values.
-    included = grants.select("user_name", "dimension", F.explode("include_values").alias("value")).filter("value is not null")
-    domain = long.select("dimension", "value").distinct()
-    everything = (
-        grants.filter(F.col("all_values"))
-        .join(domain, "dimension")
-        .filter(~F.coalesce(F.array_contains("exclude_values", F.col("value")), F.lit(False)))
-        .select("user_name", "dimension", "value")
-    )
-    allowed = included.unionByName(everything).distinct().alias("a")
-    needed = grants.groupBy("user_name").agg(
-        F.count_distinct("dimension").alias("needed"),
-        (F.count_distinct(F.when(F.col("dimension").isin(list(restricted)), F.col("dimension"))) == len(set(restricted))).alias("has_restricted"),
-    )
-    if restricted:
-        needed = needed.filter(F.col("has_restricted"))
-    lg = long.alias("l")
-    # (dimension, value) rows are distinct per combination and per user, so a plain count
-    # of matches per (user, combination) is the number of satisfied dimensions.
-    matched = lg.join(
-        allowed, (F.col("l.dimension") == F.col("a.dimension")) & F.col("l.value").eqNullSafe(F.col("a.value"))
-    ).groupBy("user_name", "combo_id").agg(F.count(F.lit(1)).alias("matched"))
-    passing = matched.join(needed, "user_name").filter(F.col("matched") == F.col("needed"))
-    return passing.select("user_name", "combo_id"), totals
+    team_of = dict(grants.select("user_name", F.substring("user_name", -1, 1) if team is None else team).distinct().collect())
+    members: dict[str, list[Column]] = {}
+    for policy in policies(grants):
+        for name in {team_of[user] for user in policy.users}:
+            members.setdefault(name, []).append(policy.rows)
+    seen = seen_by(summed(fact_table(spark, data_dir), ["field"]), {name: flt.any_of(*rows) for name, rows in members.items()})
+    return seen.groupBy(F.col("viewer").alias("team"), "field").agg(F.sum("val_sum").alias("total"), F.sum("n").alias("points"))
 
 
 def search_result_rows(
@@ -673,24 +628,9 @@ GROUP BY ALL
 """)
 
 
-def _grant_test(dim: str) -> str:
-    return f"""(NOT list_contains(u.dims, '{dim}') OR EXISTS (
-        SELECT 1 FROM g WHERE g.user_name = u.user_name AND g.dimension = '{dim}' AND (
-            (g.all_values AND (c.{dim} IS NULL OR NOT coalesce(list_contains(g.exclude_values, c.{dim}), false)))
-            OR coalesce(list_contains(g.include_values, c.{dim}), false))))"""
-
-
-_POLICY_SQL = r"""
-, combos AS (SELECT state_name, municipality_name, source, sex, field, sum(val_sum) AS total, sum(n) AS points FROM facts GROUP BY ALL),
-g AS (SELECT * FROM access_grants WHERE dimension IN ('state_name', 'municipality_name', 'source', 'sex')),
-users AS (SELECT user_name, list(DISTINCT dimension) AS dims FROM g GROUP BY user_name
-          HAVING bool_or(dimension = 'state_name')),
-seen AS (SELECT u.user_name, c.* FROM users u, combos c WHERE {tests})
-""".replace("{tests}", "\n  AND ".join(_grant_test(d) for d in POLICY_DIMENSIONS))
-
-ROW_POLICY_TOTALS_SQL = "WITH " + FACTS_SQL + _POLICY_SQL + "SELECT user_name, field, sum(total) AS total FROM seen GROUP BY ALL"
+ROW_POLICY_TOTALS_SQL = "WITH " + FACTS_SQL + POLICY_SQL + "SELECT user_name, field, sum(total) AS total FROM seen GROUP BY ALL"
 
-TEAM_POLICY_TOTALS_SQL = "WITH " + FACTS_SQL + _POLICY_SQL + """
+TEAM_POLICY_TOTALS_SQL = "WITH " + FACTS_SQL + POLICY_SQL + """
 SELECT team, field, sum(total) AS total, sum(points) AS points
 FROM (SELECT DISTINCT right(user_name, 1) AS team, * EXCLUDE (user_name) FROM seen) GROUP BY ALL
 """

@@ -6,7 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.quality import score_reporting
+from ..operators import filters as flt
+from ..operators.quality import profile_counts, score_reporting
+from ..operators.ranks import with_ranks
 from ..sources.storage import output_root, snapshot_path, write_snapshot
 from ..sources.tables import read_table
 from .facts import FACTS_SQL, fact_table
@@ -53,6 +55,25 @@ def quality_scorecard(spark: SparkSession, data_dir: str, field: str = "tests_pe
     return score_reporting(c.unionByName(overall), first.unionByName(first_all), end, as_of)
 
 
+def report_count_profile(spark: SparkSession, data_dir: str, field: str = "tests_performed", start: str = "2022-01-01", end: str = "2023-01-01") -> DataFrame:
+    """Each municipality's number of reports of a field per reporting date, and that of all places."""
+    rows = valid_report_rows(spark, data_dir).filter(flt.eq("field", field) & flt.interval(start, end))
+    return profile_counts(rows.groupBy("place_code", "date").agg(F.count("*").alias("c")), "place_code")
+
+
+def outlying_reports(spark: SparkSession, data_dir: str, reach: float = 1.5) -> DataFrame:
+    """Single reports whose value lies further outside their field's quartiles than ``reach`` times
+    the distance between these, with the field's limits."""
+    rows = valid_report_rows(spark, data_dir).select("report_id", "place_code", "date", "field", "val")
+    ranked = with_ranks(rows.select("field", "val"), ["field"], ["val"])
+    sizes = rows.groupBy("field").agg(F.count("*").alias("n")).where("n >= 4")
+    at = lambda share: F.max(F.when(F.col("rank") == F.floor(F.col("n") * share + 0.5), F.col("val")))
+    quartiles = ranked.join(sizes, "field").groupBy("field").agg(at(0.25).alias("q1"), at(0.75).alias("q3"))
+    spread = reach * (F.col("q3") - F.col("q1"))
+    limits = quartiles.select("field", (F.col("q1") - spread).alias("lower"), (F.col("q3") + spread).alias("upper"))
+    return rows.join(limits, "field").where("val < lower or val > upper").select("report_id", "place_code", "date", "field", "val", "lower", "upper")
+
+
 def field_reporting_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = fact_table(spark, data_dir)
     return facts.groupBy("field").agg(
@@ -274,3 +295,25 @@ SELECT place_code, period,
     n >= 5 AS success
 FROM sc
 """
+
+REPORT_COUNT_PROFILE_SQL = "WITH " + REPORT_ROWS_SQL + r""",
+r AS (SELECT * FROM valid_reports WHERE field = 'tests_performed' AND date >= DATE '2022-01-01' AND date < DATE '2023-01-01'),
+axis AS (SELECT DISTINCT date FROM r),
+c AS (SELECT p.place_code, a.date, count(r.report_id) AS c FROM (SELECT DISTINCT place_code FROM r) p CROSS JOIN axis a
+      LEFT JOIN r ON r.place_code = p.place_code AND r.date = a.date GROUP BY ALL
+      UNION ALL SELECT NULL, date, count(*) FROM r GROUP BY date),
+modes AS (SELECT place_code, c AS mode FROM (SELECT place_code, c, count(*) AS k FROM c GROUP BY ALL)
+          QUALIFY row_number() OVER (PARTITION BY place_code ORDER BY k DESC, c) = 1)
+SELECT c.place_code, CASE WHEN k THEN sum(c) ELSE 0 END AS total, CASE WHEN k THEN sum(c) // count(*) ELSE 0 END AS average,
+       CASE WHEN k THEN min(c) ELSE 0 END AS least, CASE WHEN k THEN max(c) ELSE 0 END AS greatest, CASE WHEN k THEN any_value(mode) ELSE 0 END AS mode,
+       CASE WHEN k THEN round_even(stddev_pop(c), 1) ELSE 0 END AS deviation
+FROM c JOIN modes m ON m.place_code IS NOT DISTINCT FROM c.place_code, (SELECT count(*) >= 5 AS k FROM axis) GROUP BY c.place_code, k
+"""
+
+OUTLYING_REPORTS_SQL = "WITH " + REPORT_ROWS_SQL + r""",
+i AS (SELECT *, row_number() OVER (PARTITION BY field ORDER BY val) - 1 AS i, count(*) OVER (PARTITION BY field) AS n FROM valid_reports),
+q AS (SELECT field, max(val) FILTER (WHERE i = floor(n * 0.25 + 0.5)) AS q1, max(val) FILTER (WHERE i = floor(n * 0.75 + 0.5)) AS q3
+      FROM i WHERE n >= 4 GROUP BY field)
+SELECT report_id, place_code, date, field, val, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper
+FROM valid_reports JOIN q USING (field) WHERE val < q1 - 1.5 * (q3 - q1) OR val > q3 + 1.5 * (q3 - q1)
+"""

@@ -5,7 +5,8 @@ import os
 import pytest
 
 from epicube.plans import (
-    alerts, casework, cases, facts, indicators, linelists, locations, outreach, quality, queries, reports, reportwork, results, series, updates,
+    alerts, arrivals, casework, cases, facts, indicators, linelists, linkage, locations, outreach, patient_sets, permissions, quality, queries, reports,
+    reportwork, results, series, updates,
 )
 from epicube.streaming import case_counts
 from oracle import diff, duck, rows_of_duck, rows_of_spark
@@ -57,6 +58,8 @@ CHECKED = [
     (queries, "indicator_query"), (queries, "indicator_tree"), (queries, "stock_opening_closing"), (queries, "look_back_totals"),
     (linelists, "age_range_deaths"), (linelists, "death_place_flows"), (linelists, "weekly_incidence"), (linelists, "stack_line_lists"),
     (outreach, "ingest_outreach_sheets"), (updates, "update_changed_months"),
+    (arrivals, "arrival_completeness"), (arrivals, "indicator_readiness"), (linkage, "link_case_deaths"), (permissions, "query_as_user"),
+    (alerts, "recheck_notifications"), (quality, "report_count_profile"), (quality, "outlying_reports"),
 ]
 
 
@@ -97,3 +100,12 @@ def test_distinct_patient_estimate_within_bound(spark, sf001, con):
     assert set(got) == set(exact)
     for k, n in exact.items():
         assert abs(got[k] - n) <= (3 if n < 100 else 0.03 * n), (k, got[k], n)
+
+
+def test_patient_set_estimates_within_bound(spark, sf001, con):
+    got = {r.state_name: r for r in patient_sets.patient_set_estimates(spark, sf001).collect()}
+    exact = {r[0]: r[1:] for r in con.sql(patient_sets.EXACT_PATIENT_SETS_SQL).fetchall()}
+    assert set(got) == set(exact)
+    for state, (patients, severe, severe_risk, survived_icu, in_a_group) in exact.items():
+        for estimate, number, of in zip(got[state][1:], (patients, severe, severe_risk, survived_icu), (patients, severe, in_a_group, severe)):
+            assert abs(estimate - number) <= (3 if of < 100 else 0.03 * of)

@@ -63,3 +63,28 @@ def test_alerts_remember_earlier_runs(spark, sf001, tmp_path):
     second = {r.status: r["count"] for r in alerts.run_alerts(spark, sf001, "2024-01-06", str(tmp_path)).groupBy("status").count().collect()}
     assert sum(r["count"] for r in first if r.status in ("new", "revised")) > 0
     assert not second.keys() & {"new", "revised"}
+
+
+def test_rerun_of_a_day_withdraws_what_no_longer_fires(spark, sf001, tmp_path):
+    data, out = tmp_path / "data", str(tmp_path / "out")
+    data.mkdir()
+    for name in ("notification_log", "facility_reports", "case_notifications", "places", "place_aliases"):
+        shutil.copy(f"{sf001}/{name}.parquet", data)
+    rules = spark.read.parquet(f"{sf001}/alert_rules.parquet")
+
+    def run(kept):
+        kept.write.mode("overwrite").parquet(f"{data}/alert_rules.parquet")
+        rows = alerts.run_alerts(spark, str(data), "2024-01-05", out).collect()
+        logs = sorted((tmp_path / "out" / "notification_log").iterdir())
+        log = spark.read.parquet(str(logs[-1])).where("generation_date = '2024-01-05'").collect()
+        return {tuple(r[:3]): r.status for r in rows}, {r.notif_id: (r.rule_id, r.dimension_value, r.period_start, r.withdrawn_on) for r in log}
+
+    first, log = run(rules)
+    again, same_log = run(rules)
+    raised = {k for k, status in first.items() if status in ("new", "revised")}
+    assert raised and again == first and same_log == log and len(log) == len(raised)
+    gone, marked = run(rules.where("false"))
+    assert gone == dict.fromkeys(raised, "withdrawn")
+    assert {i: r[:3] for i, r in marked.items()} == {i: r[:3] for i, r in log.items()} and all(r[3] for r in marked.values())
+    last, unchanged = run(rules.where("false"))
+    assert not last and unchanged == marked

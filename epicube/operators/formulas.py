@@ -13,6 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.storage import stored
+
 _TOKEN = re.compile(r"\s*(?:(\d+(?:\.\d+)?)|([A-Za-z_][A-Za-z0-9_]*)|(.))")
 
 
@@ -98,56 +100,57 @@ def dependency_order(deps: dict[str, list[str]]) -> list[str]:
     return order
 
 
+def formula_shape(formula: str) -> tuple[str, list[str]]:
+    """The formula with its ids replaced by p0, p1, ..., and the ids in that order. Formulas that
+    differ in their ids only have the same shape."""
+    ids = formula_ids(formula)
+    parts = [num or (f"p{ids.index(name)}" if name else symbol) for num, name, symbol in _TOKEN.findall(formula) if num or name or symbol]
+    return " ".join(parts), ids
+
+
 def evaluate_catalog(facts: DataFrame, keys: list[str], catalog: list[dict]) -> DataFrame:
     """(keys..., field_id, value) for every catalogued indicator with a non-null value.
 
     ``catalog`` rows hold field_id, kind ('plain', 'composite', 'calculated'), children
     and formula. Plain indicators sum ``val_sum`` of their field; a composite is the sum
     of its children; a calculated one evaluates its formula. An absent part counts as 0,
-    a value is null when all its parts are absent, and a cycle is an error. Every plain
-    sum comes from one aggregate; the rest are expressions over its columns."""
-    by_id = {r["field_id"]: r for r in catalog}
-    deps: dict[str, list[str]] = {}
-    for fid, r in by_id.items():
-        if r["kind"] == "composite":
-            deps[fid] = list(r.get("children") or [])
-        elif r["kind"] == "calculated":
-            deps[fid] = formula_ids(r.get("formula") or "")
-        else:
-            deps[fid] = []
-    order = dependency_order(deps)
-    leaves = sorted({f for f in order if by_id.get(f) is None or by_id[f]["kind"] == "plain"})
-    aggs = []
-    for f in leaves:
-        p = F.col("field") == f
-        aggs += [F.sum(F.when(p, F.col("val_sum"))).alias(f"v__{f}"), F.bool_or(p).alias(f"p__{f}")]
-    g = facts.groupBy(*keys).agg(*aggs)
-
-    value: dict[str, Column] = {f: F.col(f"v__{f}") for f in leaves}
-    present: dict[str, Column] = {f: F.coalesce(F.col(f"p__{f}"), F.lit(False)) for f in leaves}
-
-    def part(c: str) -> Column:
-        # An absent part counts as 0; a present part keeps its value, null included.
-        return F.when(present[c], value[c]).otherwise(F.lit(0.0))
-
-    for f in order:
-        if f in value:
-            continue
-        parts = deps[f]
-        pres = F.lit(False)
-        for c in parts:
-            pres = pres | present[c]
-        if by_id[f]["kind"] == "composite":
-            v = F.lit(0.0)
-            for c in parts:
-                v = v + part(c)
-        elif (by_id[f].get("formula") or "").strip():
-            v = formula_column(by_id[f]["formula"], part)
-        else:
-            # A calculated indicator without a formula has no parts, so it is never present.
-            v = F.lit(None).cast("double")
-        value[f] = F.when(pres, v)
-        present[f] = pres
-    ids = sorted(by_id)
-    wide = g.select(*keys, *[value[f].cast("double").alias(f) for f in ids])
-    return wide.unpivot(keys, ids, "field_id", "value").filter(F.col("value").isNotNull())
+    a part that is present keeps its value, null included, and an indicator is absent when
+    all its parts are. A cycle is an error that names it.
+
+    Only the fields that the catalog rests on are read. The others are evaluated level by level:
+    rows of parts are joined to the indicators that use them, so the plan grows with the depth of
+    the catalog and the number of formula shapes, not with the number of indicators."""
+    spark = facts.sparkSession
+    parts: dict[str, list[str]] = {}
+    shapes: dict[str, str] = {}
+    for row in catalog:
+        if row["kind"] == "composite":
+            parts[row["field_id"]] = list(row.get("children") or [])
+        elif row["kind"] == "calculated":
+            shapes[row["field_id"]], parts[row["field_id"]] = formula_shape(row.get("formula") or "")
+    level: dict[str, int] = {}
+    for name in dependency_order(parts):
+        level[name] = 1 + max((level[p] for p in parts[name]), default=0) if name in parts else 0
+    raw = sorted({r["field_id"] for r in catalog if r["field_id"] not in parts} | {n for n, depth in level.items() if depth == 0})
+
+    known = facts.where(F.col("field").isin(raw)).groupBy(*keys, F.col("field").alias("field_id")).agg(F.sum("val_sum").cast("double").alias("value"))
+    numbers = {shape: k for k, shape in enumerate(sorted(set(shapes.values())))}
+    for depth in range(1, max(level.values(), default=0) + 1):
+        known = stored(known, "indicator-values")
+        used = [(p, n, numbers.get(shapes.get(n), -1), k) for n in parts if level[n] == depth for k, p in enumerate(parts[n])]
+        uses = spark.createDataFrame(used, "part string, made string, shape int, slot int")
+        rows = known.join(uses, known["field_id"] == uses["part"])
+        slots = F.map_from_entries(F.collect_list(F.when(F.col("shape") >= 0, F.struct("slot", "value"))))
+        grouped = rows.groupBy(*keys, F.col("made").alias("field_id"), "shape").agg(
+            F.when(F.count("value") == F.count("*"), F.sum("value")).alias("total"), slots.alias("slots"))
+
+        def part(slot: str) -> Column:
+            number = F.lit(int(slot[1:]))
+            return F.when(F.map_contains_key("slots", number), F.col("slots")[number]).otherwise(F.lit(0.0))
+
+        value = F.when(F.col("shape") == -1, F.col("total"))
+        for shape in sorted({shapes[n] for n in shapes if level[n] == depth and parts[n]}):
+            value = value.when(F.col("shape") == numbers[shape], formula_column(shape, part))
+        known = known.unionByName(grouped.select(*keys, "field_id", value.cast("double").alias("value")))
+    shown = spark.createDataFrame([(r["field_id"],) for r in catalog], "field_id string")
+    return known.where(F.col("value").isNotNull()).join(shown, "field_id", "left_semi").select(*keys, "field_id", "value")

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..sources.storage import shared_dir, write_snapshot
+from ..sources.storage import stored
 
 
 def with_ranks(df: DataFrame, by: list[str], order: list[str], rank: str = "rank") -> DataFrame:
@@ -18,16 +16,14 @@ def with_ranks(df: DataFrame, by: list[str], order: list[str], rank: str = "rank
     earlier ranges hold follows from one count per range and group, so a group of any size is
     spread over many tasks. The numbered rows are written to the shared folder, since the ranges
     may fall differently when they are computed again."""
-    spark = df.sparkSession
     place = F.monotonically_increasing_id()  # the partition's number in the high bits, the row's below
     keys = [*by, *order]
     dealt = df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_place", place) if keys else df.withColumn("_place", place)
-    stored = spark.read.parquet(write_snapshot(dealt, f"{shared_dir(spark)}/epicube/ranks/{uuid.uuid4().hex}"))
-    stored = stored.withColumn("_range", F.shiftright("_place", 33))
-    counts = stored.groupBy("_range", *by).agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))
+    numbered = stored(dealt, "ranks").withColumn("_range", F.shiftright("_place", 33))
+    counts = numbered.groupBy("_range", *by).agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))
     before = F.coalesce(F.sum("_rows").over(Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     starts = counts.select("_range", *[F.col(b).alias(f"_by_{b}") for b in by], (F.col("_first") - before).alias("_start"))
     same = F.col("l._range") == F.col("r._range")
     for b in by:
         same = same & F.col(f"l.{b}").eqNullSafe(F.col(f"r._by_{b}"))
-    return stored.alias("l").join(starts.alias("r"), same).select(*[F.col(f"l.{c}") for c in df.columns], (F.col("l._place") - F.col("r._start")).alias(rank))
+    return numbered.alias("l").join(starts.alias("r"), same).select(*[F.col(f"l.{c}") for c in df.columns], (F.col("l._place") - F.col("r._start")).alias(rank))

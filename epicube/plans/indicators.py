@@ -17,6 +17,7 @@ from ..functions import calendars as cal
 from ..functions.text import fold_accents
 from ..operators import filters as flt
 from ..operators.formulas import evaluate_catalog
+from ..operators.intervals import join_intervals
 from ..operators.measures import (
     last_value, measure_avg, measure_avg_over_time, measure_count, measure_count_distinct, measure_max_row,
     measure_min_row, measure_point_max, measure_sum, safe_ratio,
@@ -249,6 +250,14 @@ def seasonal_profile(spark: SparkSession, data_dir: str, unit: str = "month") ->
 DEFAULT_INTERVALS = (("2020-03-01", "2020-09-01"), ("2020-06-01", "2021-06-01"), ("2022-01-01", "2022-02-01"))
 
 
+def interval_totals(facts: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Field totals within each [interval_start, interval_end) of a table of intervals, which may be
+    long and may overlap."""
+    days = facts.groupBy("field", "date").agg(F.sum("val_sum").alias("val_sum"))
+    held = join_intervals(days, intervals.select("interval_start", "interval_end").distinct(), [], start="interval_start", end="interval_end")
+    return held.groupBy("interval_start", "interval_end", "field").agg(F.sum("val_sum").alias("total"))
+
+
 def custom_interval_totals(
     spark: SparkSession, data_dir: str, intervals: tuple[tuple[str, str], ...] = DEFAULT_INTERVALS
 ) -> DataFrame:
@@ -414,8 +423,8 @@ def formula_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def named_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every catalogued indicator per state: plain sums, composites (sum of children) and
-    calculated formulas, all from one aggregate over the facts. The catalog is the
-    query's definition (a few dozen rows), read on the driver to build the columns."""
+    calculated formulas, from one aggregate over the facts. The catalog is the query's
+    definition, read on the driver to order it by what depends on what."""
     rows = read_table(spark, data_dir, "indicators").collect()
     return evaluate_catalog(fact_table(spark, data_dir), ["state_name"], [r.asDict() for r in rows])
 

@@ -132,12 +132,14 @@ def suggest_location_matches(spark: SparkSession, data_dir: str, k: int = 5) ->
         "state_raw", "district_raw", fold_name(F.col("district_raw")).alias("_d"),
         F.coalesce(F.col("state_code"), F.lit(-1)).alias("block"),
     )
-    scored = unmatched.join(suggestion_candidates(spark, data_dir), "block").select(
-        "state_raw", "district_raw", "place_code", "municipality_name", "_m",
+    # Spellings that fold to the same name share its scores.
+    scored = unmatched.select("block", "_d").distinct().join(suggestion_candidates(spark, data_dir), "block").select(
+        "block", "_d", "place_code", "municipality_name", "_m",
         (1 - F.levenshtein("_d", "_m") / F.greatest(F.length("_d"), F.length("_m"))).alias("score"),
     )
-    w = Window.partitionBy("state_raw", "district_raw").orderBy(F.col("score").desc(), "_m", "place_code")
-    return scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select(
+    w = Window.partitionBy("block", "_d").orderBy(F.col("score").desc(), "_m", "place_code")
+    best = scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    return unmatched.join(best, ["block", "_d"]).select(
         "state_raw", "district_raw", F.col("rank").cast("int"), "place_code", "municipality_name", "score"
     )
 

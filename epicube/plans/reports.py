@@ -17,6 +17,7 @@ from ..functions.dates import DMY_SLASH, ISO, parse_first
 from ..functions.text import WHITE, fold_name, slug, strip_white
 from ..operators.places import municipalities, municipality_name_keys
 from ..operators.reshape import apply_hooks
+from ..sources.extracts import stop_on_fatal
 from ..sources.storage import (
     materialized, output_root, read_snapshot, snapshot_path, write_snapshot,
 )
@@ -114,11 +115,12 @@ def report_points(valid: DataFrame) -> DataFrame:
 
 def ingest_facility_reports(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: str | None = None,
-    row_hooks: list | None = None, column_hooks: dict | None = None,
+    row_hooks: list | None = None, column_hooks: dict | None = None, fatal: tuple[str, ...] = (),
 ) -> DataFrame:
     """Located report points per place, date, source and field, written as a dated snapshot;
     rejected rows are quarantined with their reason and counted per reason. User hooks, when
-    given, transform the raw rows and then single columns before any check."""
+    given, transform the raw rows and then single columns before any check. A reject reason in
+    ``fatal`` is an error, raised before any point is stored."""
     root = output_root(spark, data_dir, out_dir)
     if row_hooks or column_hooks:
         raw = apply_hooks(read_table(spark, data_dir, "facility_reports"), row_hooks, column_hooks)
@@ -129,6 +131,7 @@ def ingest_facility_reports(
     q_path = write_snapshot(rejected, snapshot_path(root, "report_quarantine", run_date))
     counts = spark.read.parquet(q_path).groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
     write_snapshot(counts.coalesce(1), snapshot_path(root, "report_rejects", run_date))
+    stop_on_fatal(counts, fatal)
     points = report_points(checked.filter(F.col("reason").isNull())).select(
         "place_code", "date", "source", "field", "val", "n"
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions import calendars as cal
 from ..operators import timeseries, windows
+from ..operators.series_formulas import add_formulas
 from ..sources.tables import read_table
 from .facts import FACTS_SQL, fact_table
 from .reports import REPORT_ROWS_SQL, valid_report_rows
@@ -51,6 +52,20 @@ def running_moving_difference(spark: SparkSession, data_dir: str, size: int = 2,
     )
 
 
+SERIES_FORMULAS = {
+    "smooth": "moving_average(cases, 4)", "pace": "difference(smooth)", "reached": "100 * running_total(cases) / sum(cases)",
+    "fatality": "100 * running_total(deaths) / running_total(cases)", "week_share": "100 * cases / sum(cases, week)",
+}
+
+
+def formula_columns(spark: SparkSession, data_dir: str, formulas: dict[str, str] | None = None) -> DataFrame:
+    """Weekly cases and deaths per state with columns by the caller's formulas."""
+    cases, deaths = (weekly_series(spark, data_dir, f).withColumnRenamed("total", f) for f in ("cases", "deaths"))
+    same = cases["state_name"].eqNullSafe(deaths["state_name"]) & (cases["week"] == deaths["week"])
+    both = cases.join(deaths, same, "left").select(cases["state_name"], cases["week"], "cases", "deaths")
+    return add_formulas(both, SERIES_FORMULAS if formulas is None else formulas, ["state_name"], "week")
+
+
 def series_statistics(spark: SparkSession, data_dir: str, field: str = "cases") -> DataFrame:
     s = weekly_series(spark, data_dir, field).filter(F.col("total").isNotNull())
     t = F.col("total")
@@ -215,3 +230,14 @@ UNION ALL
 SELECT t.state_name, CAST(NULL AS DATE), coalesce(t.value, lb.lv) FROM t
 LEFT JOIN lb ON lb.state_name IS NOT DISTINCT FROM t.state_name
 """
+
+FORMULA_COLUMNS_SQL = _weekly_series_sql("cases").rstrip() + r""",
+d AS (SELECT state_name, date - CAST((dayofweek(date) + 6) % 7 AS INTEGER) AS week, sum(val_sum) AS deaths FROM facts WHERE field = 'deaths' GROUP BY ALL),
+b AS (SELECT s.state_name, s.week, s.total AS cases, d.deaths FROM series s LEFT JOIN d ON d.state_name IS NOT DISTINCT FROM s.state_name AND d.week = s.week),
+r AS (SELECT *, avg(coalesce(cases, 0)) OVER (w ROWS 3 PRECEDING) AS smooth, sum(coalesce(cases, 0)) OVER (w ROWS UNBOUNDED PRECEDING) AS c,
+             sum(coalesce(deaths, 0)) OVER (w ROWS UNBOUNDED PRECEDING) AS x FROM b WINDOW w AS (PARTITION BY state_name ORDER BY week))
+SELECT state_name, week, cases, deaths, smooth, smooth - coalesce(lag(smooth) OVER (PARTITION BY state_name ORDER BY week), 0) AS pace,
+       100 * c / nullif(sum(cases) OVER (PARTITION BY state_name), 0) AS reached, 100 * x / nullif(c, 0) AS fatality,
+       100 * cases / nullif(sum(cases) OVER (PARTITION BY week), 0) AS week_share
+FROM r
+"""

@@ -14,6 +14,7 @@ import hashlib
 import os
 import re
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -101,6 +102,13 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
     return path
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder in the shared folder and read from there. Later steps start
+    from its files: their plans stay short, and a lost executor costs only its own step."""
+    path = write_snapshot(df, f"{shared_dir(df.sparkSession)}/epicube/steps/{name}-{uuid.uuid4().hex}")
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def latest_snapshot(spark: SparkSession, root: str, name: str, before: str) -> str | None:
     """Path of the newest committed snapshot of ``name`` dated before ``before``, if any."""
     fs, folder = _fs(spark, f"{root}/{name}")

@@ -60,6 +60,7 @@ CHECKED = [
     (outreach, "ingest_outreach_sheets"), (updates, "update_changed_months"),
     (arrivals, "arrival_completeness"), (arrivals, "indicator_readiness"), (linkage, "link_case_deaths"), (permissions, "query_as_user"),
     (alerts, "recheck_notifications"), (quality, "report_count_profile"), (quality, "outlying_reports"),
+    (series, "formula_columns"),
 ]
 
 

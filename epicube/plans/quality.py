@@ -105,18 +105,17 @@ def coverage_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per facility-report source and for all sources: points, dates, fields, mapped and
-    unmatched places, in one rollup over the checked rows."""
-    rows = report_rows(spark, data_dir)
-    valid = F.col("reason").isNull()
-    unmatched = F.col("reason") == "no location match"
+    unmatched places. The checked rows are first reduced to their different combinations, which
+    the distinct counts then go over."""
+    valid, lost = F.col("reason").isNull(), F.col("reason") == "no location match"
+    rows = report_rows(spark, data_dir).groupBy(
+        "source", F.when(valid, F.col("field")).alias("field"), F.when(valid, F.col("place_code")).alias("place"),
+        F.when(lost, F.struct("state_raw", "district_raw")).alias("pair"),
+    ).agg(F.count_if(valid).alias("points"), F.min(F.when(valid, F.col("date"))).alias("first_date"), F.max(F.when(valid, F.col("date"))).alias("last_date"))
     g = rows.rollup("source").agg(
-        F.count_if(valid).alias("points"),
-        F.min(F.when(valid, F.col("date"))).alias("first_date"),
-        F.max(F.when(valid, F.col("date"))).alias("last_date"),
-        F.count_distinct(F.when(valid, F.col("field"))).alias("fields"),
-        F.count_distinct(F.when(valid, F.col("place_code"))).alias("mapped_places"),
-        F.count_distinct(F.when(unmatched, F.struct("state_raw", "district_raw"))).alias("unmatched_places"),
-        F.grouping("source").alias("g"),
+        F.sum("points").alias("points"), F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"),
+        F.count_distinct("field").alias("fields"), F.count_distinct("place").alias("mapped_places"),
+        F.count_distinct("pair").alias("unmatched_places"), F.grouping("source").alias("g"),
     )
     return g.select(
         F.when(F.col("g") == 1, F.lit("ALL_SOURCES")).otherwise(F.col("source")).alias("source"),
@@ -139,8 +138,9 @@ PROFILE_DIMENSIONS = ["state_name", "health_region_name", "municipality_name", "
 
 
 def cardinality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct values per dimension and the most of them within any one state."""
-    facts = fact_table(spark, data_dir)
+    """Distinct values per dimension and the most of them within any one state. The facts are first
+    reduced to their different combinations, which the distinct counts then go over."""
+    facts = fact_table(spark, data_dir).select(*PROFILE_DIMENSIONS).distinct()
     per_state = facts.groupBy("state_name").agg(*[F.count_distinct(d).alias(f"n_{d}") for d in PROFILE_DIMENSIONS])
     within = per_state.agg(*[F.max(f"n_{d}").alias(d) for d in PROFILE_DIMENSIONS])
     overall = facts.agg(*[F.count_distinct(d).alias(d) for d in PROFILE_DIMENSIONS])

@@ -7,6 +7,10 @@ whole-result windows therefore sort a table bounded by the number of places.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -193,12 +197,19 @@ def geo_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- Distributions ---------------------------------------------------------------------------
 
-def box_summary(values: DataFrame, col: str, keys: list[str]) -> DataFrame:
+def window_ranks(df: DataFrame, by: list[str], order: list[str], rank: str = "rank") -> DataFrame:
+    """``operators.ranks.with_ranks`` for groups that fit in a task, such as results per place."""
+    return df.withColumn(rank, F.row_number().over(Window.partitionBy(*by).orderBy(*order)) - 1)
+
+
+def box_summary(values: DataFrame, col: str, keys: list[str], ranks: Callable[..., DataFrame] = window_ranks) -> DataFrame:
     """Quartiles by rounded index floor(n*q + 0.5) of the sorted values, whiskers within 1.5
-    IQR, sorted outliers; under four values min, median at floor(n/2), max."""
-    part = Window.partitionBy(*keys) if keys else Window.partitionBy()
+    IQR, sorted outliers; under four values min, median at floor(n/2), max. ``ranks`` sorts the
+    values: ``with_ranks`` spreads a group of any size over many tasks."""
     v = values.filter(F.col(col).isNotNull()).select(*keys, F.col(col).alias("v"))
-    idx = v.withColumn("i", F.row_number().over(part.orderBy("v")) - 1).withColumn("n", F.count(F.lit(1)).over(part))
+    sizes = v.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.count(F.lit(1)).alias("n"))
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    idx = ranks(v, keys, ["v"], "i").join(sizes, same).select(*keys, "v", "i", "n")
 
     def at(q: float):
         return F.max(F.when(F.col("i") == F.floor(F.col("n") * q + 0.5), F.col("v")))
@@ -365,23 +376,27 @@ def export_result_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     return back.select(F.coalesce("State", F.lit("")).alias("State"), "Month", "Cases")
 
 
-def export_measure_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                          run_date: str | None = None) -> DataFrame:
-    """A per-state result (cases, deaths) exported as a measure report: one stratifier per
-    row holding one stratum (column name, value) per column, written as JSON lines."""
-    res = _cases_deaths(spark, data_dir)
-    strata = F.array(*[
-        F.struct(F.lit(c).alias("code"), F.col(c).cast("string").alias("value")) for c in res.columns
-    ])
-    report = res.select(
-        F.coalesce("state_name", F.lit("null")).alias("row_key"),
-        F.struct(F.lit("MeasureReport").alias("resourceType"), F.lit("complete").alias("status"),
-                 F.lit("summary").alias("type"), F.struct(strata.alias("stratum")).alias("stratifier")).alias("report"),
-    )
-    root = output_root(spark, data_dir, out_dir)
-    path = write_snapshot(report.select("row_key", F.to_json("report").alias("value")),
-                          snapshot_path(root, "measure_report", run_date), fmt="json")
-    return spark.read.schema("row_key string, value string").json(path)
+def measure_report(result: DataFrame, label: str) -> DataFrame:
+    """A result as one health-interchange measure report (column ``value``, JSON): a group with one
+    stratifier for each row, named by the column ``label``, and in it a stratum for each other
+    column with its name and score. A null score has no measureScore. The report is one
+    document, so the result should be one to be looked at, not a table of raw rows."""
+    scores = F.array(*[
+        F.struct(F.struct(F.lit(c).alias("text")).alias("value"), F.when(F.col(c).isNotNull(), F.struct(F.col(c).cast("double").alias("value"))).alias("measureScore"))
+        for c in result.columns if c != label])
+    name = F.coalesce(F.col(label).cast("string"), F.lit("null"))
+    rows = result.select(F.struct(name.alias("_order"), F.array(F.struct(name.alias("text"))).alias("code"), scores.alias("stratum")).alias("row"))
+    stratifiers = F.transform(F.array_sort(F.collect_list("row")), lambda r: r.dropFields("_order"))
+    report = F.struct(
+        F.lit("MeasureReport").alias("resourceType"), F.lit("complete").alias("status"), F.lit("summary").alias("type"),
+        F.array(F.struct(stratifiers.alias("stratifier"))).alias("group"))
+    return rows.agg(F.to_json(report).alias("value"))
+
+
+def export_measure_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: str | None = None) -> DataFrame:
+    """Cases and deaths per state written as a measure report, and read back."""
+    path = snapshot_path(output_root(spark, data_dir, out_dir), "measure_report", run_date)
+    return spark.read.text(write_snapshot(measure_report(_cases_deaths(spark, data_dir), "state_name"), path, fmt="text"))
 
 
 # DuckDB statements of some of these results over the raw tables (registered under their names).

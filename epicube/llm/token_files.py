@@ -11,6 +11,7 @@ Format of a token file folder:
 
 from __future__ import annotations
 
+import functools
 import os
 import uuid
 from collections.abc import Iterator
@@ -28,7 +29,7 @@ from epicube.sources.storage import shared_dir
 #: Longest code word in bits, ids between two checkpoints, bytes of text in a chunk.
 LONGEST, BLOCK, CHUNK = 16, 1024, 1 << 22
 #: Encoded pieces that a worker remembers.
-REMEMBERED = 1 << 20
+REMEMBERED = 1 << 19
 #: A space that has white space or a text's edge beside it; such texts are encoded whole.
 UNEVEN = r"(?:^|[\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}]) | (?:[\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}]|$)"
 
@@ -38,23 +39,52 @@ class Encoder:
 
     Such a tokenizer never joins a word with what stands before the single space in front of
     it, so a text's ids are those of its pieces between spaces, and each different piece is
-    encoded once."""
+    encoded once. New pieces are encoded as one long text, whose ids are told apart by the
+    number of bytes that each stands for."""
 
     def __init__(self, tokenizer: str) -> None:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.known: dict[str, np.ndarray] = {}
-
-    def learn(self, pieces: list[str]) -> None:
-        new = [p for p in pieces if p not in self.known]
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = pieces
-        for k in range(0, len(new), 20_000):
-            part = new[k : k + 20_000]
-            self.known.update(zip(part, (np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False))))
+        self.size = self.tokenizer.get_vocab_size()
+        vocabulary, added = self.tokenizer.get_vocab(), self.tokenizer.get_added_tokens_decoder()
+        self.bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, i in vocabulary.items():  # a letter of a token is a byte, but for those added as plain text
+            self.bytes[i] = len(token.encode()) if i in added else len(token)
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def remember(self, pieces: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+        self.ids = np.concatenate([self.ids, ids])
+
+    def apart(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the pieces, each encoded by itself, and the number of ids of each."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        return np.array([i for ids in found for i in ids], np.uint32), np.array([len(ids) for ids in found], np.int64)
+
+    def together(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for pieces that begin with a space, encoded as one text."""
+        ids = np.array(self.tokenizer.encode_batch_fast(["".join(pieces)], add_special_tokens=False)[0].ids, np.uint32)
+        ends, wanted = np.cumsum(self.bytes[ids]), np.cumsum([len(p.encode()) for p in pieces])
+        at = np.searchsorted(ends, wanted)
+        if len(ends) and ends[-1] == wanted[-1] and (ends[at] == wanted).all():
+            return ids, np.diff(np.concatenate([[0], at + 1]))
+        return self.apart(pieces)  # an id that reaches over a border, as a token added with spaces might
+
+    def learn(self, spaced: list[str], others: list[str]) -> None:
+        """Remember the ids of all these pieces, and of earlier ones as far as there is room."""
+        if len(self.known) + len(spaced) + len(others) > REMEMBERED:
+            self.forget()
+        for pieces, encode in ((spaced, self.together), (others, self.apart)):
+            new = [p for p in pieces if p not in self.known]
+            for k in range(0, len(new), 4096):
+                self.remember(new[k : k + 4096], *encode(new[k : k + 4096]))
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, ``end`` after each text, and the number of ids of each text."""
@@ -68,19 +98,25 @@ class Encoder:
         # Pieces after the first of a text carry their space; the first ones stand apart.
         names = [" " + p for p in coded.dictionary.to_pylist()]
         opening = [t if odd else h for t, h, odd in zip(pc.if_else(uneven, texts, "").to_pylist(), heads.to_pylist(), uneven.to_pylist())]
-        self.learn(list(dict.fromkeys([*names, *opening])))
-        ids = [self.known[p] for p in [*names, *opening]]
-        ids.append(np.array([end], np.uint32))
-        codes = coded.indices.to_numpy().astype(np.int64)
-        codes[starts[:-1]] = len(names) + np.arange(len(texts))
-        order = np.insert(codes, starts[1:], len(ids) - 1)
-        sizes, flat = np.array([len(x) for x in ids]), np.concatenate(ids)
-        offsets, many = np.cumsum(sizes) - sizes, sizes[order]
+        self.learn(names, list(dict.fromkeys(opening)))
+        codes = np.append(np.fromiter(map(self.known.__getitem__, [*names, *opening]), np.int64), -1)
+        order = coded.indices.to_numpy().astype(np.int64)
+        order[starts[:-1]] = len(names) + np.arange(len(texts))
+        order = codes[np.insert(order, starts[1:], len(codes) - 1)]
+        # The last of all ids is the end id, as a piece of its own.
+        flat, offsets, sizes = np.append(self.ids, np.uint32(end)), np.append(self.ends[:-1], len(self.ids)), np.append(np.diff(self.ends), 1)
+        many = sizes[order]
         ends = np.cumsum(many)
         out = flat[np.repeat(offsets[order] - (ends - many), many) + np.arange(ends[-1] if len(ends) else 0)]
         return out, np.diff(np.concatenate([[0], ends[starts[1:] + np.arange(len(texts))]]))
 
 
+@functools.lru_cache(maxsize=1)
+def encoder_of(tokenizer: str) -> Encoder:
+    """One encoder for all tasks of a worker process."""
+    return Encoder(tokenizer)
+
+
 def code_lengths(counts: np.ndarray, longest: int = LONGEST) -> np.ndarray:
     """Lengths of an optimal prefix code with words of at most ``longest`` bits (package-merge)."""
     used = np.flatnonzero(counts)
@@ -168,10 +204,10 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end: int = 0, doc_id
         tokenizer = spark.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = Encoder(tokenizer.value), TaskContext.get().partitionId()
+        encoder, part = encoder_of(tokenizer.value), TaskContext.get().partitionId()
         for chunk, batch in enumerate(slices(batches, "text", CHUNK)):
             ids, many = encoder.encode(batch.column("text").cast(pa.string()), end)
-            small = ids.astype("<u2" if encoder.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+            small = ids.astype("<u2" if encoder.size <= 1 << 16 else "<u4")
             yield pa.RecordBatch.from_pydict({
                 "part": pa.array([part], pa.int32()), "chunk": pa.array([chunk], pa.int32()), "doc_ids": pa.array([batch.column("doc_id").to_pylist()], pa.list_(pa.int64())),
                 "n_tokens": pa.array([many], pa.list_(pa.int32())), "ids": pa.array([small.tobytes()], pa.binary())})

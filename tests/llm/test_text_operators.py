@@ -81,6 +81,19 @@ def test_token_files_round_trip(spark):
     assert got[0][1] == 0 and all(a[1] + a[2] == b[1] for a, b in zip(got, got[1:]))
 
 
+def test_pieces_encode_as_whole_texts_do():
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        text = file.read()
+    tokenizer, encoder, own = Tokenizer.from_str(text), token_files.Encoder(text), random.Random(6)
+    parts = ["it's", "<|endoftext|>", "日本", "é\n", "\n", "x", "1234", "...", "\u00a0", "\u200b", "ab\tc", "", "naïve", "#", "'s", "<|end"]
+    texts = [" ".join(own.choices([*parts, *WORDS], k=own.randrange(9))) for _ in range(3000)]
+    ids, many = encoder.encode(pa.array(texts), 0)
+    want = [[*tokenizer.encode(t, add_special_tokens=False).ids, 0] for t in texts]
+    assert many.tolist() == [len(w) for w in want] and ids.tolist() == [i for w in want for i in w]
+
+
 def test_code_lengths_are_limited_and_complete():
     lengths = token_files.code_lengths(np.array([2**k for k in range(30)]), 8)
     assert lengths.max() == 8 and sum(0.5 ** int(x) for x in lengths) == 1

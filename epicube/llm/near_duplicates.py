@@ -1,10 +1,11 @@
 """Near-duplicate documents by SimHash.
 
 A document's fingerprint has 64 bits, each the majority of that bit among the hashes of its
-word shingles. To find those that differ in few bits, each different fingerprint is entered under
-itself and under every value that is one bit away; fingerprints at two bits or fewer meet under
-such a key. Keys hold few different fingerprints whatever the data, so no bucket grows with a
-group of copies."""
+word shingles. Fingerprints that differ in few bits are found by multi-index hashing: each half is
+the key of a table of its own, and fingerprints at two bits or fewer differ by at most one bit in
+one of their halves. So each fingerprint looks up the values within one bit of its halves, and the
+complete distance decides. Halves that very many fingerprints share would give too many pairs;
+those who meet there are told apart by their whole fingerprints instead."""
 
 from __future__ import annotations
 
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from epicube.llm.texts import UPPER, WHITE, kept, read_table
 
 BITS = 64
+#: Fingerprints that may share a half before they are told apart by the whole.
+SHARED = 1000
 
 
 def shingle_hashes(text: str, words: int) -> Column:
@@ -62,20 +65,41 @@ def fingerprints(docs: DataFrame, text: str = "text", words: int = 3) -> DataFra
     return hashed.mapInArrow(vote, schema)
 
 
+def one_bit(bits: int) -> list[int]:
+    """Zero and all integers of so many bits with a single one, as signed 64-bit integers."""
+    return [0, *((1 << bit) - (1 << BITS if bit == BITS - 1 else 0) for bit in range(bits))]
+
+
 def close_fingerprints(distinct: DataFrame, most_bits: int = 2) -> DataFrame:
     """Links (a, b) that connect all fingerprints of column ``simhash`` at ``most_bits`` (1 or 2)
-    or fewer differing bits. Not every pair is listed. All that meet under one key are at most two
-    bits apart, so for two bits they are linked to the least of them; for one bit they are linked
-    to the key, if that is a fingerprint itself."""
+    or fewer differing bits. Not every pair is listed."""
     if most_bits not in (1, 2):
         raise ValueError("fingerprints are searched at a distance of 1 or 2 bits")
-    flips = [(1 << bit) - (1 << BITS if bit == BITS - 1 else 0) for bit in range(BITS)]
-    keys = F.array(F.lit(0).cast("long"), *(F.lit(x).cast("long") for x in flips))
+    half = (1 << BITS // 2) - 1
+    halves = F.array(F.col("simhash").bitwiseAND(F.lit(half)), F.shiftrightunsigned("simhash", BITS // 2))
+    table = distinct.select("simhash", F.posexplode(halves).alias("half", "value"))
+    ball = F.array(*(F.lit(x).cast("long") for x in one_bit(BITS // 2)))
+    lookups = table.select(F.col("simhash").alias("a"), "half", "value", F.explode(ball).alias("flip")).select("a", "half", F.col("value").bitwiseXOR(F.col("flip")).alias("value"))
+    crowded = kept(table.groupBy("half", "value").count().where(F.col("count") > SHARED).select("half", "value"), "crowded-halves")
+    found = lookups.join(table.join(crowded, ["half", "value"], "left_anti").withColumnRenamed("simhash", "b"), ["half", "value"])
+    links = found.where((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= most_bits)).select("a", "b")
+    if crowded.isEmpty():
+        return links.distinct()
+    there = lookups.join(crowded, ["half", "value"], "left_semi").select(F.col("a").alias("simhash")).distinct()
+    return links.union(close_in_crowd(there, most_bits)).distinct()
+
+
+def close_in_crowd(distinct: DataFrame, most_bits: int) -> DataFrame:
+    """The same without tables of halves: each fingerprint is entered under itself and all values one
+    bit away. All that meet under one key are at most two bits apart, so for two bits they are
+    linked to the least of them; for one bit they are linked to the key, if it is a fingerprint
+    itself. Keys hold few different fingerprints, whatever the data."""
+    keys = F.array(*(F.lit(x).cast("long") for x in one_bit(BITS)))
     probes = distinct.select("simhash", F.explode(keys).alias("flip")).select("simhash", F.col("simhash").bitwiseXOR(F.col("flip")).alias("key"))
     middle = F.min("simhash") if most_bits == 2 else F.max(F.when(F.col("simhash") == F.col("key"), F.col("key")))
     met = probes.groupBy("key").agg(middle.alias("a"), F.collect_set("simhash").alias("all")).where(F.size("all") > 1)
     pairs = met.select("a", F.explode("all").alias("b")).where("a < b")
-    return pairs.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= most_bits).distinct()
+    return pairs.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= most_bits)
 
 
 def connected(links: DataFrame) -> DataFrame:

@@ -132,7 +132,21 @@ def test_long_texts_teach_the_mixer_as_well(spark):
     assert abs(scores[1] / scores[0] - 1) < 0.01
 
 
-def test_close_fingerprints_and_components(spark):
+def test_fingerprints_match_plain_votes(spark):
+    import xxhash
+
+    texts = ["", None, "one", "One two", "a b c", "a b c a b c a b c", " x\ty  z É w\n", *(prose(k, k) for k in range(1, 60, 7))]
+    rows = near_duplicates.fingerprints(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for r in rows:
+        words = [w for w in re.split(r"[\x20\x09-\x0D]+", "".join(c.lower() if "A" <= c <= "Z" else c for c in texts[r.doc_id] or "")) if w]
+        hashes = [xxhash.xxh64(" ".join(words[k : k + 3]).encode(), seed=42).intdigest() for k in range(max(len(words) - 2, min(len(words), 1)))]
+        want = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+        assert r.simhash % (1 << 64) == want
+
+
+@pytest.mark.parametrize("shared", [1000, 2])
+def test_close_fingerprints_and_components(spark, monkeypatch, shared):
+    monkeypatch.setattr(near_duplicates, "SHARED", shared)
     own = random.Random(3)
     prints = {own.getrandbits(64) for _ in range(50)}
     for x in list(prints):
@@ -150,7 +164,9 @@ def test_close_fingerprints_and_components(spark):
     assert {x: got.get(x, x) for x in signed} == {x: min(roots[x]) for x in signed}
 
 
-def test_chain_of_single_bits_is_one_component(spark):
+@pytest.mark.parametrize("shared", [1000, 2])
+def test_chain_of_single_bits_is_one_component(spark, monkeypatch, shared):
+    monkeypatch.setattr(near_duplicates, "SHARED", shared)
     links = near_duplicates.close_fingerprints(spark.createDataFrame([(x,) for x in (5, 8, 12, 13, 48)], "simhash long"), most_bits=1)
     assert {(r.node, r.root) for r in near_duplicates.connected(links).collect()} == {(5, 5), (8, 5), (12, 5), (13, 5)}
 

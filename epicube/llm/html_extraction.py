@@ -7,6 +7,7 @@ page that hold the content. A part is kept whole, so short paragraphs stay."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -33,17 +34,27 @@ DROPPED_NAMES = frozenset(
     "breadcrumbs footer comment comments disqus respond cookie cookies consent notice notices popup modal newsletter subscribe "
     "share sharing social related recommended widget".split()
 )
+#: First parts of names that say what an element has inside, not what it is.
+WRAPPERS = frozenset("has with no without".split())
 #: Closing these end tags' elements may not reach beyond the element that holds them.
 PARTS = frozenset("article main section div td body form".split())
 
 
+def suspicious(names: list[str]) -> bool:
+    """Whether a part of a class or id, as in comment-list, names what surrounds an article."""
+    parts = [re.split("[-_]+", name) for name in names]
+    return any(p[0] not in WRAPPERS and not DROPPED_NAMES.isdisjoint(p) for p in parts)
+
+
 class PageLines(HTMLParser):
-    """Lines of a page as (text, tags in it, part of the page it stands in)."""
+    """Lines of a page as (text, tags in it, part of the page it stands in, suspicious elements
+    around it)."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int]] = []
-        self.open: list[tuple[str, bool, int]] = []  # tag, dropped, part
+        self.lines: list[tuple[str, int, int, tuple[int, ...]]] = []
+        self.open: list[tuple[str, bool, int, tuple[int, ...]]] = []  # tag, dropped, part, suspicious elements
+        self.suspects = 0
         self.ranks = [0]  # by part: 1 for an article or the page's main element
         self.text: list[str] = []
         self.tags = 0
@@ -51,7 +62,7 @@ class PageLines(HTMLParser):
     def end_line(self) -> None:
         line = " ".join("".join(self.text).split())
         if line:
-            self.lines.append((line, self.tags, self.open[-1][2] if self.open else 0))
+            self.lines.append((line, self.tags, *(self.open[-1][2:] if self.open else (0, ()))))
         self.text, self.tags = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -63,7 +74,7 @@ class PageLines(HTMLParser):
         self.tags += 1
         if tag in VOID:
             return
-        _, dropped, part = self.open[-1] if self.open else ("", False, 0)
+        _, dropped, part, suspects = self.open[-1] if self.open else ("", False, 0, ())
         if not dropped:
             given = {k: v or "" for k, v in attrs}
             names = f"{given.get('class', '')} {given.get('id', '')}".lower().split()
@@ -76,10 +87,13 @@ class PageLines(HTMLParser):
                 or tag == "article" and not {"comment", "comments"}.isdisjoint(names)
                 or "hidden" in given
             )
+            if tag not in ("html", "body", "main") and suspicious(names):
+                self.suspects += 1
+                suspects = (*suspects, self.suspects)
             if tag in PARTS and not self.ranks[part]:
                 self.ranks.append(int(tag in ("article", "main")))
                 part = len(self.ranks) - 1
-        self.open.append((tag, dropped, part))
+        self.open.append((tag, dropped, part, suspects))
 
     def close_implied(self, tag: str) -> None:
         """A paragraph ends where the next block begins, a list item at the next item."""
@@ -127,6 +141,19 @@ def dense_threshold(values: np.ndarray) -> float:
     return (low + high) / 2
 
 
+def without_suspects(lines: list[tuple], dense: np.ndarray, ranks: list[int]) -> np.ndarray:
+    """Marks the lines outside suspicious elements. Such an element stays if it holds most of the
+    dense text and no article stands outside it."""
+    kept, sizes = np.ones(len(lines), bool), np.array([len(text) for text, *_ in lines])
+    rank = np.array([ranks[part] for _, _, part, _ in lines])
+    for suspect in sorted({s for *_, suspects in lines for s in suspects}):
+        inside = np.array([suspect in suspects for *_, suspects in lines]) & kept
+        outside = kept & ~inside
+        if outside.any() and (rank[outside].any() or sizes[outside & dense].sum() >= sizes[inside & dense].sum()):
+            kept &= ~inside
+    return kept
+
+
 def main_text(html: str | None, sigma: float = 1.0) -> str:
     """Text of the page's content, one line per block; empty if it has none."""
     page = PageLines()
@@ -135,13 +162,13 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     page.end_line()
     if not page.lines:
         return ""
-    ratios = smoothed(np.array([len(text) / (tags + 1) for text, tags, _ in page.lines]), sigma)
+    ratios = smoothed(np.array([len(text) / (tags + 1) for text, tags, *_ in page.lines]), sigma)
     dense = ratios >= dense_threshold(ratios)
-    best = max(page.ranks[part] for *_, part in page.lines)
-    found = {part for (_, _, part), kept in zip(page.lines, dense) if kept and page.ranks[part] == best}
-    if not found:
-        found = {part for *_, part in page.lines if page.ranks[part] == best}
-    return "\n".join(text for text, _, part in page.lines if part in found)
+    kept = without_suspects(page.lines, dense, page.ranks)
+    lines = [(text, part, full) for (text, _, part, _), full, k in zip(page.lines, dense, kept) if k]
+    best = max(page.ranks[part] for _, part, _ in lines)
+    found = {part for _, part, full in lines if full and page.ranks[part] == best} or {part for _, part, _ in lines if page.ranks[part] == best}
+    return "\n".join(text for text, part, _ in lines if part in found)
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", sigma: float = 1.0) -> DataFrame:

@@ -46,6 +46,14 @@ def test_page_keeps_an_article_in_a_wrapper(around):
     assert main_text(f"<body><ul class='menu'><li>Home</ul>{around.format(text)}</body>") == want
 
 
+@pytest.mark.parametrize("name", ["class='comment-list'", "id='comments-area'", "class='box ad-slot'", "class='cookie_banner'"])
+def test_page_drops_what_a_part_of_a_name_marks(name):
+    around = f"<div {name}><p>{prose(2, 90)}</p><article><p>{prose(3, 90)}</p></article></div>"
+    assert main_text(f"<body><article><p>Short news.</p></article>{around}</body>") == "Short news."
+    assert main_text(f"<body><div class='page-with-comments'><div><p>{prose(1, 60)}</p></div><div {name}><p>{prose(2, 20)}</p></div></div></body>") == prose(1, 60)
+    assert main_text(f"<body><p>Home</p><div {name}><article><p>{prose(1, 60)}</p></article></div></body>") == prose(1, 60)
+
+
 def test_toxic_words_are_learned_and_located(spark):
     # "grumblewort" and "snarkfoot" are made-up insults for this test.
     texts = [prose(k, 60) + (" you grumblewort and snarkfoot " + prose(-k, 20) if k % 3 == 0 else "") for k in range(300)]

@@ -60,10 +60,14 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
-    fs, p = _fs(spark, path.rstrip("/") + "/_SUCCESS")
-    return bool(fs.exists(p))
+    return exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
 @functools.cache

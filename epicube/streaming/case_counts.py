@@ -1,15 +1,16 @@
 """Daily case counts per state and onset date, maintained from the notification extract
 read as a stream.
 
-The state is a table of the load that currently counts for each notification (ranked by
-load time, extract file, filled cells and a text key of all cells, as in the batch jobs)
-with the (state, date, died) it contributes. Each micro-batch keeps its best load per
-notification (``max_by``, combined per task before the shuffle), merges it into the
-previous state version with one join, and writes a new state version under its batch
-id, together with the day counts computed from it. A replayed batch rewrites its own
-version from the same previous one, so a restart never counts twice; a late or
-corrected load replaces the notification's earlier contribution, which moves its count
-from the old day to the new one. No Python runs in the tasks.
+For each notification the stream keeps the load that currently counts (the greatest by load
+time, extract file, filled cells and a text key of all cells, as in the batch jobs) with the
+state, date and outcome it contributes. This is an ordinary streaming aggregate, so Spark
+holds the state in its checkpoint and each micro-batch touches only the notifications that it
+brings. A restart resumes from the last finished batch and never counts twice. The counts are
+one aggregate over that state, so a late or corrected load moves its notification from the old
+day to the new one. No Python runs in the tasks.
+
+A state larger than the executors' memory needs Spark's RocksDB state store
+(``spark.sql.streaming.stateStore.providerClass``), set before the first run.
 """
 
 from __future__ import annotations
@@ -21,10 +22,11 @@ from pyspark.sql import functions as F
 
 from ..operators.places import municipality_code_lookup, municipality_dims
 from ..plans.cases import CASE_RECORDS_SQL, case_date, code, filled_cells, tie_key
-from ..sources.storage import committed, output_root
+from ..sources.storage import exists, output_root
 from ..sources.tables import SCHEMAS, read_table
 
 SOURCE_GLOB = "case_notifications*.parquet"
+#: What is kept of a load: its rank, greatest first, then what it contributes.
 STATE_COLUMNS = ["loaded_at", "extract_file", "filled", "tie", "state_name", "date", "died", "counted"]
 
 
@@ -52,76 +54,34 @@ def located_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: in
     )
 
 
-def _rank(prefix: str = ""):
-    return F.struct(*[F.col(f"{prefix}{c}") for c in ("loaded_at", "extract_file", "filled", "tie")])
+def current_loads(stream: DataFrame) -> DataFrame:
+    """The greatest-ranked load per notification. Repeats and older loads change nothing."""
+    return stream.groupBy("nu_notific").agg(F.max(F.struct(*STATE_COLUMNS)).alias("load"))
 
 
-def best_loads(batch: DataFrame) -> DataFrame:
-    """The best-ranked load per notification within a batch."""
-    best = F.max_by(F.struct(*[F.col(c) for c in STATE_COLUMNS]), _rank())
-    return batch.groupBy("nu_notific").agg(best.alias("_b")).select("nu_notific", *[F.col(f"_b.{c}") for c in STATE_COLUMNS])
-
-
-def merge_state(current: DataFrame | None, best: DataFrame) -> DataFrame:
-    """The state after a batch: a notification takes the batch's load when it ranks above
-    the load it had (repeats and older loads change nothing)."""
-    if current is None:
-        return best
-    c, b = current.alias("c"), best.alias("b")
-    take = F.col("b.loaded_at").isNotNull() & (F.col("c.loaded_at").isNull() | (_rank("b.") > _rank("c.")))
-    return c.join(b, "nu_notific", "full_outer").select(
-        "nu_notific", *[F.when(take, F.col(f"b.{x}")).otherwise(F.col(f"c.{x}")).alias(x) for x in STATE_COLUMNS]
-    )
-
-
-def day_counts(state: DataFrame) -> DataFrame:
-    """Cases and deaths per (state, date) of the notifications that currently count."""
-    return state.filter(F.col("counted")).groupBy("state_name", "date").agg(
+def day_counts(loads: DataFrame) -> DataFrame:
+    """Cases and deaths per (state, date) of the loads that are dated and located."""
+    return loads.filter(F.col("counted")).groupBy("state_name", "date").agg(
         F.count(F.lit(1)).alias("cases"), F.sum("died").alias("deaths")
     )
 
 
-def _versions(spark: SparkSession, folder: str) -> list[int]:
-    """Batch ids of the committed versions in ``folder``."""
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(base):
-        return []
-    out = []
-    for st in fs.listStatus(base):
-        name = st.getPath().getName()
-        if name.startswith("batch=") and committed(spark, f"{folder}/{name}"):
-            out.append(int(name[len("batch="):]))
-    return sorted(out)
-
-
 def stream_daily_case_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                              checkpoint: str | None = None) -> DataFrame:
     """Run the stream over everything available, then return the counts per (state, date)."""
-    # State, counts and progress live together under a key of the state layout, so a
-    # changed layout starts afresh instead of resuming from state it cannot read.
-    layout = hashlib.sha1(",".join(STATE_COLUMNS).encode()).hexdigest()[:8]
-    root = f"{output_root(spark, data_dir, out_dir)}/stream_case_counts/{layout}"
-    state_dir, counts_dir = f"{root}/state", f"{root}/counts"
-    checkpoint = checkpoint or f"{root}/checkpoint"
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        earlier = [v for v in _versions(spark, state_dir) if v < batch_id]
-        current = spark.read.parquet(f"{state_dir}/batch={earlier[-1]}") if earlier else None
-        state_path = f"{state_dir}/batch={batch_id}"
-        merge_state(current, best_loads(batch)).write.mode("overwrite").parquet(state_path)
-        day_counts(spark.read.parquet(state_path)).write.mode("overwrite").parquet(f"{counts_dir}/batch={batch_id}")
-
+    # Progress lies under a key of the state's layout, so a changed layout starts afresh
+    # instead of resuming from state it cannot read.
+    layout = hashlib.sha1(",".join(["max", *STATE_COLUMNS]).encode()).hexdigest()[:8]
+    checkpoint = checkpoint or f"{output_root(spark, data_dir, out_dir)}/stream_case_counts/{layout}/checkpoint"
     query = (
-        located_stream(spark, data_dir).writeStream.foreachBatch(merge_batch)
+        current_loads(located_stream(spark, data_dir)).writeStream.format("noop").outputMode("update")
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    latest = _versions(spark, counts_dir)
-    if not latest:
+    if not exists(spark, f"{checkpoint}/commits/0"):  # no extract has arrived yet
         return spark.createDataFrame([], "state_name string, date date, cases bigint, deaths bigint")
-    return spark.read.parquet(f"{counts_dir}/batch={latest[-1]}")
+    state = spark.read.format("statestore").load(checkpoint)
+    return day_counts(state.select("value.max.*"))
 
 
 # DuckDB statement of the final counts over the raw tables (registered under their names).

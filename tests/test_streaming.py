@@ -29,6 +29,7 @@ def test_stream_updates_days_and_survives_restart(spark, data_root):
     muni = places.filter("level = 'municipality' AND short_code IS NOT NULL").orderBy("place_code").first()
     state, code = muni["state_name"], muni["short_code"]
     t0 = dt.datetime(2022, 1, 10, 8, 0)
+    assert counts(stream_daily_case_counts(spark, folder, out_dir=out)) == {}  # nothing has arrived yet
 
     def land(name, rows):
         spark.createDataFrame(rows, SCHEMAS["case_notifications"]).coalesce(1).write.parquet(

@@ -1,182 +1,132 @@
 """Benchmark passages inside training documents.
 
-Winnowing: of each run of overlapping word grams in a window, the least hash is kept as
-fingerprint. A window of ``window`` words that occurs in both texts keeps the same
-fingerprint in both, so looking the documents' fingerprints up among the benchmark's finds
-every shared span of that length; each find is then extended word by word and counts only if
-it holds a whole window. Benchmark items shorter than a window are looked up whole."""
+Winnowing: of the word grams in each window of ``window`` words, the least hash is the window's
+fingerprint. A window that occurs in both texts has the same fingerprint in both, so joining the
+documents' fingerprints to the benchmark's finds every shared span of that length. A find counts
+if the whole window agrees, and neighbouring windows extend it to the whole span. Benchmark items
+shorter than a window are looked up whole.
+
+Before the join, a bit table of fixed size holds back most fingerprints that the benchmark lacks.
+With a very large benchmark it holds back fewer; the join decides in any case."""
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epicube.llm.texts import LETTERS_AND_DIGITS, append, kept, read_table, slices, split_words, with_columns
+from epicube.llm.texts import LETTERS_AND_DIGITS, kept, read_table, slices, span_hashes, split_words, text_bytes
 
-#: Alignments of a document's fingerprint with benchmark positions that are extended at once.
-ALIGNED = 1 << 20
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: The table of fingerprints has two to this power bits.
+TABLE_BITS = 26
+PASSAGES = "key string, at int, size int, fingerprint long, passage long"
 
 
-def gram_hashes(ids: np.ndarray, size: int) -> np.ndarray:
-    """A hash of the ``size`` word numbers from each position on."""
-    out = np.zeros(max(0, len(ids) - size + 1), np.uint64)
+def run_hashes(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` word hashes from each start on."""
+    out = np.full(len(starts), size, np.uint64)
     for k in range(size):
-        out = (out ^ ids[k : k + len(out)].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        out = (out ^ words[starts + k]) * np.uint64(0x9E3779B97F4A7C15)
         out ^= out >> np.uint64(29)
     return out
 
 
-def known_runs(ids: np.ndarray, size: int) -> np.ndarray:
-    """Positions from which ``size`` words on are all known (not negative)."""
-    gaps = np.concatenate([[0], np.cumsum(ids < 0)])
-    return np.flatnonzero(gaps[size:] == gaps[:-size]) if len(ids) >= size else np.zeros(0, np.int64)
-
-
-def fingerprints(ids: np.ndarray, window: int, gram: int) -> np.ndarray:
-    """Positions of the grams that winnowing keeps."""
-    starts = known_runs(ids, window)
+def windows(words: np.ndarray, bounds: np.ndarray, size: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start and fingerprint of each run of ``size`` words inside one text."""
+    row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    starts = np.flatnonzero(row[size - 1 :] == row[: len(row) - size + 1]) if len(row) >= size else np.zeros(0, np.int64)
     if not len(starts):
-        return starts
-    runs = sliding_window_view(gram_hashes(ids, gram), window - gram + 1)
-    return np.unique(starts + runs[starts].argmin(axis=1))
-
-
-class BenchmarkIndex:
-    """Fingerprints of some benchmark items, with the items' words to extend finds in."""
-
-    def __init__(self, items: list[tuple[str, str]], window: int, gram: int) -> None:
-        self.window, self.gram = window, gram
-        self.names = [name for name, _ in items]
-        words, bounds = split_words(pa.array([text for _, text in items], pa.string()), LETTERS_AND_DIGITS)
-        self.vocabulary = words.unique()
-        self.ids, self.item = self.placed(words, bounds)
-        lengths = np.diff(bounds)
-        at = fingerprints(self.ids, window, gram)
-        self.tables = [(gram, window, *self.table(at, gram))]
-        for size in np.unique(lengths[(lengths > 0) & (lengths < window)]):
-            rows = np.flatnonzero(lengths == size)
-            self.tables.append((int(size), int(size), *self.table(bounds[rows] + rows, int(size))))
-
-    def placed(self, words: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Word numbers with a -1 after each text, and the text of each position."""
-        numbers = pc.fill_null(pc.index_in(words, value_set=self.vocabulary), -1).to_numpy(zero_copy_only=False)
-        row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-        ids = np.full(len(words) + len(bounds) - 1, -1, np.int64)
-        ids[np.arange(len(words)) + row] = numbers
-        return ids, np.repeat(np.arange(len(bounds) - 1), np.diff(bounds) + 1)
-
-    def table(self, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-        hashes = gram_hashes(self.ids, size)[at]
-        order = np.argsort(hashes, kind="stable")
-        return hashes[order], at[order]
-
-    def finds(self, ids: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Start and end of the spans of ``ids`` that hold a whole window, with their items."""
-        for size, window, hashes, places in self.tables:
-            at = fingerprints(ids, window, size) if window > size else known_runs(ids, size)
-            own = gram_hashes(ids, size)[at]
-            first, last = np.searchsorted(hashes, own), np.searchsorted(hashes, own, "right")
-            at, first, many = at[last > first], first[last > first], (last - first)[last > first]
-            ends = np.cumsum(many)
-            for k in range(0, int(ends[-1]) if len(ends) else 0, ALIGNED):
-                pair = np.arange(k, min(k + ALIGNED, ends[-1]))
-                hit = np.searchsorted(ends, pair, "right")
-                here, there = at[hit], places[first[hit] + pair - (ends - many)[hit]]
-                same = np.ones(len(pair), bool)
-                for j in range(size):
-                    same &= ids[here + j] == self.ids[there + j]
-                here, there = here[same], there[same]
-                left, right = self.reach(ids, here, there, -1, -1, window - size), self.reach(ids, here, there, size, 1, window - size)
-                whole = left + size + right >= window
-                yield (here - left)[whole], (here + size + right)[whole], self.item[there[whole]]
-
-    def reach(self, ids: np.ndarray, here: np.ndarray, there: np.ndarray, start: int, step: int, most: int) -> np.ndarray:
-        """How many words on, up to ``most``, the two texts still agree."""
-        reached, going = np.zeros(len(here), np.int64), np.ones(len(here), bool)
-        for j in range(most):
-            a, b = here + start + j * step, there + start + j * step
-            inside = (a >= 0) & (a < len(ids)) & (b >= 0) & (b < len(self.ids))
-            word = ids[np.where(inside, a, 0)]
-            going &= inside & (word >= 0) & (word == self.ids[np.where(inside, b, 0)])
-            reached += going
-        return reached
-
-
-def item_blocks(benchmark: DataFrame, item_id: str, text: str, size: int) -> Iterator[tuple[list[tuple[str, str]], bool]]:
-    """The benchmark's items in blocks of about ``size`` characters, each with whether it is the last."""
-    block, held = [], 0
-    rows = benchmark.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")), F.coalesce(text, F.lit("")))
-    for name, words in rows.toLocalIterator():
-        if block and held + len(words) > size:
-            yield block, False
-            block, held = [], 0
-        block.append((name, words))
-        held += len(words)
-    yield block, True
-
-
-STATE = "shared_word_bits binary, shared_item_ids array<string>"
-RESULT = "n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean"
+        return starts, np.zeros(0, np.uint64)
+    grams = run_hashes(words, np.arange(len(words) - gram + 1), gram)
+    return starts, sliding_window_view(grams, size - gram + 1).min(axis=1)[starts]
+
+
+def passages(texts: DataFrame, window: int, gram: int, sizes: list[int] | None = None, table: np.ndarray | None = None) -> DataFrame:
+    """All windows of the texts (key, text), with their first word's position, fingerprint and
+    hash: those of ``window`` words and of the shorter ``sizes``. Without ``sizes``, a shorter text
+    is one window. Only fingerprints whose bit is set in ``table`` are given, if there is one."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            found, bounds = split_words(batch.column("text"), LETTERS_AND_DIGITS)
+            data, edges = text_bytes(found)
+            words, many = span_hashes(data, edges[:-1], np.diff(edges)), np.diff(bounds)
+            for size in [window, *(np.unique(many[(many > 0) & (many < window)]) if sizes is None else sizes)]:
+                starts, fingerprint = windows(words, bounds, int(size), min(gram, int(size)))
+                row = np.searchsorted(bounds, starts, "right") - 1
+                wanted = np.ones(len(starts), bool) if sizes is not None or size == window else many[row] == size
+                if table is not None:
+                    bit = fingerprint >> np.uint64(64 - TABLE_BITS)
+                    wanted &= (table[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+                starts, fingerprint, row = starts[wanted], fingerprint[wanted], row[wanted]
+                yield pa.RecordBatch.from_pydict({
+                    "key": batch.column("key").take(pa.array(row)).cast(pa.string()), "at": pa.array((starts - bounds[row]).astype(np.int32)),
+                    "size": pa.array(np.full(len(starts), size, np.int32)), "fingerprint": pa.array(fingerprint.view(np.int64)),
+                    "passage": pa.array(run_hashes(words, starts, int(size)).view(np.int64))})
+
+    return texts.select("key", "text").mapInArrow(cut, PASSAGES)
+
+
+def bit_table(fingerprints: DataFrame) -> np.ndarray:
+    """A set bit for the leading bits of each fingerprint, in cells of 64."""
+    bit = F.shiftrightunsigned("fingerprint", 64 - TABLE_BITS)
+    cells = fingerprints.groupBy(F.shiftright(bit, 6).alias("cell")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(fingerprint, {64 - TABLE_BITS}) & 63 as int))")).alias("bits")).toPandas()
+    table = np.zeros(1 << TABLE_BITS - 6, np.int64)
+    table[cells["cell"].to_numpy(np.int64)] = cells["bits"].to_numpy(np.int64)
+    return table.view(np.uint64)
+
+
+def covered(spans: str) -> F.Column:
+    """How many positions the spans (at, end) cover together."""
+    def add(seen, span):
+        new = F.greatest(F.lit(0), span["end"] - F.greatest(seen["reach"], span["at"]))
+        return F.struct(F.greatest(seen["reach"], span["end"]).alias("reach"), (seen["total"] + new).alias("total"))
+
+    return F.aggregate(F.sort_array(spans), F.struct(F.lit(0).alias("reach"), F.lit(0).alias("total")), add, lambda seen: seen["total"].cast("long"))
 
 
 def mark_benchmark_words(
     docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text",
-    window: int = 10, gram: int = 5, block_characters: int = 8_000_000, keep_text: bool = True,
+    window: int = 10, gram: int = 5, keep_text: bool = True,
 ) -> DataFrame:
     """``docs`` with n_words, n_hit (words inside a shared window), n_items, items_sha256 (of
     the found item ids, sorted as strings and joined by commas) and contaminated.
 
-    Words are runs of letters, digits and non-ASCII characters, A-Z lowered. The benchmark is
-    read in blocks of ``block_characters``, which bound what each task holds; the documents
-    pass once for every block. Null and empty texts have no words, an item without words is
-    never found, items that share an id count once, and a null item id counts as empty. Input
-    columns with the names of the added ones are replaced."""
-
-    def marking(index: BenchmarkIndex, first: bool, last: bool):
-        def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, text):
-                words, bounds = split_words(batch.column(text), LETTERS_AND_DIGITS)
-                ids, row = index.placed(words, bounds)
-                edges, found = np.zeros(len(ids) + 1, np.int64), [set() for _ in range(batch.num_rows)]
-                for start, end, item in index.finds(ids):
-                    np.add.at(edges, start, 1)
-                    np.add.at(edges, end, -1)
-                    for r, i in np.unique(np.stack([row[start], item]), axis=1).T if len(start) else ():
-                        found[r].add(index.names[i])
-                hit, rows = np.cumsum(edges)[:-1] > 0, np.arange(batch.num_rows)
-                bits = [int.from_bytes(np.packbits(hit[a:b]).tobytes()) for a, b in zip(bounds[:-1] + rows, bounds[1:] + rows)]
-                if not first:
-                    bits = [a | int.from_bytes(b) for a, b in zip(bits, batch.column("shared_word_bits").to_pylist())]
-                    found = [a | set(b) for a, b in zip(found, batch.column("shared_item_ids").to_pylist())]
-                yield shaped(batch, np.diff(bounds), bits, [sorted(x) for x in found], last)
-
-        return mark
-
-    def shaped(batch: pa.RecordBatch, n_words: np.ndarray, bits: list[int], items: list[list[str]], last: bool) -> pa.RecordBatch:
-        if not last:
-            held = [x.to_bytes(n // 8 + 1) for x, n in zip(bits, n_words + 8)]
-            return append(batch, {"shared_word_bits": pa.array(held, pa.binary()), "shared_item_ids": pa.array(items, pa.list_(pa.string()))})
-        gone = {"shared_word_bits", "shared_item_ids"} | (set() if keep_text else {text})
-        return append(batch.select([n for n in batch.schema.names if n not in gone]), {
-            "n_words": pa.array(n_words, pa.int64()), "n_hit": pa.array([x.bit_count() for x in bits], pa.int64()),
-            "n_items": pa.array(map(len, items), pa.int64()),
-            "items_sha256": pa.array([hashlib.sha256(",".join(x).encode()).hexdigest() for x in items], pa.string()),
-            "contaminated": pa.array([x > 0 for x in bits], pa.bool_()),
-        })
-
-    out, first = docs, True
-    for block, last in item_blocks(benchmark, item_id, item_text, block_characters):
-        rest = out.drop("shared_word_bits", "shared_item_ids", *([] if keep_text else [text])) if last else out
-        out = out.mapInArrow(marking(BenchmarkIndex(block, window, gram), first, last), with_columns(rest, RESULT if last else STATE))
-        out, first = out if last else kept(out, "benchmark-pass"), False
-    return out
+    Words are runs of letters, digits and non-ASCII characters, A-Z lowered. Finds are gathered
+    for each different text, and the items for each different set of shared windows, so copies
+    and passages that very many documents share are worked on once. Null and empty texts have no
+    words, an item without words is never found, items that share an id count once, a null item
+    id counts as empty, and repeated rows stay. Input columns with the names of the added ones are
+    replaced."""
+    items = benchmark.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("key"), F.col(item_text).alias("text"))
+    known = kept(passages(items, window, gram).select("key", "size", "fingerprint", "passage").distinct(), "benchmark-passages")
+    sizes = sorted(r[0] for r in known.where(F.col("size") < window).select("size").distinct().collect())
+    table = bit_table(known)
+
+    texts = docs.select(F.md5(F.col(text).cast("binary")).alias("key"), F.col(text).alias("text"))
+    shared = passages(texts, window, gram, sizes, table).join(known.select("fingerprint", "passage").distinct(), ["fingerprint", "passage"], "left_semi")
+    spans = F.collect_set(F.struct("at", (F.col("at") + F.col("size")).alias("end")))
+    marks = shared.groupBy("key").agg(spans.alias("spans"), F.sort_array(F.collect_set("passage")).alias("passages"))
+    marks = kept(marks.select("key", covered("spans").alias("n_hit"), F.xxhash64("passages").alias("together"), "passages"), "shared-passages")
+    each = marks.groupBy("together").agg(F.first("passages").alias("passages")).select("together", F.explode("passages").alias("passage"))
+    named = each.join(known.select("passage", F.col("key").alias("item")).distinct(), "passage").groupBy("together").agg(F.sort_array(F.collect_set("item")).alias("items"))
+    named = named.select("together", F.size("items").cast("long").alias("n_items"), F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"))
+    marks = kept(marks.drop("passages").join(named, "together").select(F.col("key").alias("shared_text_key"), "n_hit", "n_items", "items_sha256"), "shared-passages")
+
+    added = {
+        "n_words": F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long"),
+        "n_hit": F.coalesce(marks["n_hit"], F.lit(0)), "n_items": F.coalesce(marks["n_items"], F.lit(0)),
+        "items_sha256": F.coalesce(marks["items_sha256"], F.sha2(F.lit("").cast("binary"), 256)), "contaminated": marks["n_hit"].isNotNull(),
+    }
+    rest = [c for c in docs.columns if c not in added and (keep_text or c != text)]
+    own = docs.select(*dict.fromkeys([*rest, text]))
+    found = own.join(marks, F.md5(own[text].cast("binary")) == marks["shared_text_key"], "left")
+    return found.select(*(own[c] for c in rest), *(column.alias(name) for name, column in added.items()))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

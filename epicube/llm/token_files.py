@@ -71,7 +71,7 @@ class Encoder:
     def together(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The same for pieces that begin with a space, encoded as one text."""
         ids = np.array(self.tokenizer.encode_batch_fast(["".join(pieces)], add_special_tokens=False)[0].ids, np.uint32)
-        ends, wanted = np.cumsum(self.bytes[ids]), np.cumsum([len(p.encode()) for p in pieces])
+        ends, wanted = np.cumsum(self.bytes[ids]), np.cumsum(pc.binary_length(pa.array(pieces, pa.string())).to_numpy())
         at = np.searchsorted(ends, wanted)
         if len(ends) and ends[-1] == wanted[-1] and (ends[at] == wanted).all():
             return ids, np.diff(np.concatenate([[0], at + 1]))
@@ -96,7 +96,7 @@ class Encoder:
         starts = pieces.offsets.to_numpy() - pieces.offsets[0].as_py()
         coded = pieces.flatten().dictionary_encode()
         # Pieces after the first of a text carry their space; the first ones stand apart.
-        names = [" " + p for p in coded.dictionary.to_pylist()]
+        names = pc.binary_join_element_wise(" ", coded.dictionary, "").to_numpy(zero_copy_only=False).tolist()
         opening = [t if odd else h for t, h, odd in zip(pc.if_else(uneven, texts, "").to_pylist(), heads.to_pylist(), uneven.to_pylist())]
         self.learn(names, list(dict.fromkeys(opening)))
         codes = np.append(np.fromiter(map(self.known.__getitem__, [*names, *opening]), np.int64), -1)

@@ -81,7 +81,9 @@ def close_fingerprints(distinct: DataFrame, most_bits: int = 2) -> DataFrame:
     ball = F.array(*(F.lit(x).cast("long") for x in one_bit(BITS // 2)))
     lookups = table.select(F.col("simhash").alias("a"), "half", "value", F.explode(ball).alias("flip")).select("a", "half", F.col("value").bitwiseXOR(F.col("flip")).alias("value"))
     crowded = kept(table.groupBy("half", "value").count().where(F.col("count") > SHARED).select("half", "value"), "crowded-halves")
-    found = lookups.join(table.join(crowded, ["half", "value"], "left_anti").withColumnRenamed("simhash", "b"), ["half", "value"])
+    # Both sides hold many rows for each fingerprint, which Spark doesn't expect, so they are never broadcast.
+    spread = table.join(crowded, ["half", "value"], "left_anti").withColumnRenamed("simhash", "b").hint("merge")
+    found = lookups.join(spread, ["half", "value"])
     links = found.where((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= most_bits)).select("a", "b")
     if crowded.isEmpty():
         return links.distinct()

@@ -179,6 +179,12 @@ def test_chain_of_single_bits_is_one_component(spark, monkeypatch, shared):
     assert {(r.node, r.root) for r in near_duplicates.connected(links).collect()} == {(5, 5), (8, 5), (12, 5), (13, 5)}
 
 
+def test_fingerprint_lookups_are_never_broadcast(spark):
+    prints = near_duplicates.kept(spark.range(1000).selectExpr("id * 7919 AS simhash"), "fingerprints")
+    plan = near_duplicates.close_fingerprints(prints)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [half" in plan and "BroadcastHashJoin" not in plan.split("SortMergeJoin")[0]
+
+
 def test_long_chain_is_one_component(spark):
     links = spark.range(300).selectExpr("(id * 7919) % 301 as a", "((id + 1) * 7919) % 301 as b")
     assert {r.root for r in near_duplicates.connected(links).collect()} == {0}

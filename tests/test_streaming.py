@@ -58,3 +58,12 @@ def test_stream_updates_days_and_survives_restart(spark, data_root):
         (state, dt.date(2022, 1, 5)): (1, 1),
     }
     assert counts(stream_daily_case_counts(spark, folder, out_dir=out)) == second
+
+
+def test_small_files_share_a_batch(spark, data_root):
+    folder, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    spark.read.parquet(os.path.join(data_root, "sf0.001", "places.parquet")).write.parquet(os.path.join(folder, "places.parquet"))
+    rows = [case_row(n, dt.datetime(2022, 1, 10), "e1", "03/01/2022", "", False) for n in range(6)]
+    spark.createDataFrame(rows, SCHEMAS["case_notifications"]).repartition(6, "nu_notific").write.parquet(os.path.join(folder, "case_notifications.parquet"))
+    stream_daily_case_counts(spark, folder, checkpoint=os.path.join(out, "progress"))
+    assert [f for f in os.listdir(os.path.join(out, "progress", "commits")) if f.isdigit()] == ["0"]

@@ -6,7 +6,8 @@ import io
 
 import pytest
 
-from epicube.plans import indicators, quality, results, series
+from epicube.plans import cases, indicators, quality, reports, results, series
+from epicube.sources.tables import read_table
 
 
 def plan_text(df) -> str:
@@ -30,3 +31,13 @@ def test_filters_reach_the_scan(spark, sf001):
 def test_no_python_in_tasks(spark, sf001, job):
     text = plan_text(job(spark, sf001))
     assert "EvalPython" not in text and "FlatMapGroupsInPandas" not in text
+
+
+def test_each_cell_of_a_load_is_shuffled_once(spark, sf001):
+    text = plan_text(cases.latest_per_notification(read_table(spark, sf001, "case_notifications")))
+    assert "max_by" not in text and "concat(" not in text
+
+
+def test_report_copies_go_before_the_checks(spark, sf001):
+    text = plan_text(reports.checked_reports(spark, sf001, read_table(spark, sf001, "facility_reports")))
+    assert "first(value" in text and "first(reason" not in text and "first(val#" not in text

@@ -88,17 +88,20 @@ def _rule_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     targets = rp.select("rule_id", "dimension", "period_start", "period_end", F.explode(roles).alias("t")).select(
         "rule_id", "dimension", "period_start", "period_end", "t.field", "t.role"
     )
-    # One target row per month of its period, so that the scan reads only these months' partitions.
+    # Many rules ask for the same field, dimension and period, so each of these is summed once. One
+    # row per month of its period lets the scan read only these months' partitions.
+    same = ["dimension", "period_start", "period_end", "field"]
     last_day = F.date_sub("period_end", 1)
-    targets = targets.filter(F.col("period_start") <= last_day).withColumn(
+    asked = targets.select(*same).distinct().filter(F.col("period_start") <= last_day).withColumn(
         "month", F.explode(F.sequence(F.trunc("period_start", "MM"), F.trunc(last_day, "MM"), F.expr("INTERVAL 1 MONTH"))))
     facts = fact_table(spark, data_dir).select("field", "month", "date", "val_sum", *ALERT_DIMENSIONS)
-    hit = facts.join(targets, ["field", "month"]).filter(
+    hit = facts.join(asked, ["field", "month"]).filter(
         (F.col("date") >= F.col("period_start")) & (F.col("date") < F.col("period_end"))
     ).withColumn("dimension_value", _dimension_value("dimension")).filter(F.col("dimension_value").isNotNull())
-    return hit.groupBy("rule_id", "dimension_value", "period_start", "period_end").agg(
-        F.sum(F.when(F.col("role") == "reported", F.col("val_sum"))).alias("reported_val"),
-        F.sum(F.when(F.col("role") == "compared", F.col("val_sum"))).alias("compared_val"),
+    totals = hit.groupBy(*same, "dimension_value").agg(F.sum("val_sum").alias("total"))
+    return totals.join(targets, same).groupBy("rule_id", "dimension_value", "period_start", "period_end").agg(
+        F.sum(F.when(F.col("role") == "reported", F.col("total"))).alias("reported_val"),
+        F.sum(F.when(F.col("role") == "compared", F.col("total"))).alias("compared_val"),
     )
 
 

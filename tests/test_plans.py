@@ -6,7 +6,7 @@ import io
 
 import pytest
 
-from epicube.plans import cases, indicators, quality, reports, results, series
+from epicube.plans import alerts, cases, indicators, quality, reports, results, series
 from epicube.sources.tables import read_table
 
 
@@ -41,3 +41,8 @@ def test_each_cell_of_a_load_is_shuffled_once(spark, sf001):
 def test_report_copies_go_before_the_checks(spark, sf001):
     text = plan_text(reports.checked_reports(spark, sf001, read_table(spark, sf001, "facility_reports")))
     assert "first(value" in text and "first(reason" not in text and "first(val#" not in text
+
+
+def test_rules_that_ask_the_same_share_one_sum(spark, sf001):
+    text = plan_text(alerts._rule_totals(spark, sf001))
+    assert "Keys [5]: [dimension" in text  # facts are summed before they meet the single rules

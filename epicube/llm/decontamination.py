@@ -46,13 +46,14 @@ def windows(words: np.ndarray, bounds: np.ndarray, size: int, gram: int) -> tupl
     return starts, sliding_window_view(grams, size - gram + 1).min(axis=1)[starts]
 
 
-def passages(texts: DataFrame, window: int, gram: int, sizes: list[int] | None = None, table: np.ndarray | None = None) -> DataFrame:
+def passages(texts: DataFrame, window: int, gram: int, sizes: list[int] | None = None, table: np.ndarray | None = None, block: int = 1 << 22) -> DataFrame:
     """All windows of the texts (key, text), with their first word's position, fingerprint and
     hash: those of ``window`` words and of the shorter ``sizes``. Without ``sizes``, a shorter text
-    is one window. Only fingerprints whose bit is set in ``table`` are given, if there is one."""
+    is one window. Only fingerprints whose bit is set in ``table`` are given, if there is one.
+    Texts are cut in runs of about ``block`` bytes."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", block):
             found, bounds = split_words(batch.column("text"), LETTERS_AND_DIGITS)
             data, edges = text_bytes(found)
             words, many = span_hashes(data, edges[:-1], np.diff(edges)), np.diff(bounds)
@@ -92,24 +93,25 @@ def covered(spans: str) -> F.Column:
 
 def mark_benchmark_words(
     docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text",
-    window: int = 10, gram: int = 5, keep_text: bool = True,
+    window: int = 10, gram: int = 5, block_characters: int = 1 << 22, keep_text: bool = True,
 ) -> DataFrame:
     """``docs`` with n_words, n_hit (words inside a shared window), n_items, items_sha256 (of
     the found item ids, sorted as strings and joined by commas) and contaminated.
 
     Words are runs of letters, digits and non-ASCII characters, A-Z lowered. Finds are gathered
     for each different text, and the items for each different set of shared windows, so copies
-    and passages that very many documents share are worked on once. Null and empty texts have no
+    and passages that very many documents share are worked on once. Texts are read in runs of
+    about ``block_characters``, which bound what each task holds. Null and empty texts have no
     words, an item without words is never found, items that share an id count once, a null item
     id counts as empty, and repeated rows stay. Input columns with the names of the added ones are
     replaced."""
     items = benchmark.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("key"), F.col(item_text).alias("text"))
-    known = kept(passages(items, window, gram).select("key", "size", "fingerprint", "passage").distinct(), "benchmark-passages")
+    known = kept(passages(items, window, gram, block=block_characters).select("key", "size", "fingerprint", "passage").distinct(), "benchmark-passages")
     sizes = sorted(r[0] for r in known.where(F.col("size") < window).select("size").distinct().collect())
     table = bit_table(known)
 
     texts = docs.select(F.md5(F.col(text).cast("binary")).alias("key"), F.col(text).alias("text"))
-    shared = passages(texts, window, gram, sizes, table).join(known.select("fingerprint", "passage").distinct(), ["fingerprint", "passage"], "left_semi")
+    shared = passages(texts, window, gram, sizes, table, block_characters).join(known.select("fingerprint", "passage").distinct(), ["fingerprint", "passage"], "left_semi")
     spans = F.collect_set(F.struct("at", (F.col("at") + F.col("size")).alias("end")))
     marks = shared.groupBy("key").agg(spans.alias("spans"), F.sort_array(F.collect_set("passage")).alias("passages"))
     marks = kept(marks.select("key", covered("spans").alias("n_hit"), F.xxhash64("passages").alias("together"), "passages"), "shared-passages")

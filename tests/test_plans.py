@@ -5,8 +5,10 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
-from epicube.plans import alerts, cases, indicators, quality, reports, results, series
+from epicube.functions import text as cell_text
+from epicube.plans import alerts, cases, facts, indicators, quality, reports, results, series
 from epicube.sources.tables import read_table
 
 
@@ -38,6 +40,29 @@ def test_each_cell_of_a_load_is_shuffled_once(spark, sf001):
     assert "max_by" not in text and "concat(" not in text
 
 
+def test_loads_are_shuffled_as_one_text(spark, sf001):
+    best = cases.latest_per_notification(read_table(spark, sf001, "case_notifications")).select("sg_uf", "obs")
+    text = best._jdf.queryExecution().optimizedPlan().toString()
+    assert "array_join(" in text and "_load.sg_uf" not in text and "_best#" in text and "_best.sg_uf" not in text
+
+
+def test_packed_cells_sort_like_the_cells(spark):
+    # Cells made up for this test, control characters included.
+    values = [None, "", "a", "ab", "\x00", "\x01", "\x02", "\x03", "\x03a", "b\x01", "é"]
+    rows = [(a, b) for a in values for b in values]
+    packed = spark.createDataFrame(rows, "a string, b string").select("a", "b", cell_text.pack_cells(["a", "b"]).alias("packed"))
+    got = packed.select("a", "b", "packed", cell_text.unpack_cells(F.col("packed")).alias("cells")).collect()
+    assert all(r["cells"] == [r["a"], r["b"], ""] for r in got)
+    order = lambda c: (c is not None, (c or "").encode())
+    assert [(r["a"], r["b"]) for r in sorted(got, key=lambda r: r["packed"].encode())] == sorted(rows, key=lambda r: (order(r[0]), order(r[1])))
+
+
+def test_place_names_of_facts_are_not_shuffled(spark, sf001):
+    points = spark.createDataFrame([], "place_code long, date date, source string, field string, sex string, val double")
+    plan = facts.rollup_facts(spark, sf001, points)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join LeftOuter") < plan.index("RebalancePartitions")
+
+
 def test_report_copies_go_before_the_checks(spark, sf001):
     text = plan_text(reports.checked_reports(spark, sf001, read_table(spark, sf001, "facility_reports")))
     assert "first(value" in text and "first(reason" not in text and "first(val#" not in text

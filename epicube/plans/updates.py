@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.storage import latest_snapshot, output_root, snapshot_path, write_snapshot
+from ..sources.storage import latest_snapshot, output_root, snapshot_path, stored, write_snapshot
 from ..sources.tables import read_table
-from .cases import latest_per_notification, locate_cases
+from .cases import case_records, latest_per_notification, locate_cases
 from .facts import FACT_COLUMNS, FACT_SCHEMA, FACTS_SQL, fact_table, points_of, rollup_facts
 from .reports import valid_report_rows
 
@@ -20,12 +20,25 @@ INDEX, MONTHS = "fact_month_index", "fact_months"
 LAST = "~"  # sorts after every update's number
 
 
+def cases_received_before(spark: SparkSession, data_dir: str, cut: str) -> DataFrame:
+    """Located case records as they were before ``cut``. A record loaded before it was the latest
+    then, too; only notifications that were corrected since are picked from the loads again."""
+    early = F.col("loaded_at") < F.lit(cut).cast("timestamp")
+    records = locate_cases(spark, data_dir, case_records(spark, data_dir))
+    loads = read_table(spark, data_dir, "case_notifications").where(early)
+    later = records.where(~early).select(F.col("nu_notific").alias("_id"))
+    same_id = F.col("nu_notific").eqNullSafe(F.col("_id"))
+    # Stored, so that Spark knows how few they are before it joins the loads.
+    corrected = stored(loads.select("nu_notific").join(later, same_id, "left_semi").distinct(), "corrected-notifications")
+    replaced = latest_per_notification(loads.join(corrected.withColumnRenamed("nu_notific", "_id"), same_id, "left_semi"))
+    return records.where(early).unionByName(locate_cases(spark, data_dir, replaced))
+
+
 def facts_received_before(spark: SparkSession, data_dir: str, cut: str) -> DataFrame:
-    """The facts as built from what had arrived before ``cut``."""
-    early = F.lit(cut).cast("timestamp")
-    reports = valid_report_rows(spark, data_dir).where(F.col("submitted_at") < early)
-    loads = read_table(spark, data_dir, "case_notifications").where(F.col("loaded_at") < early)
-    return rollup_facts(spark, data_dir, points_of(reports, locate_cases(spark, data_dir, latest_per_notification(loads))))
+    """The facts as built from what had arrived before ``cut``, built once and stored, since an
+    update reads its facts both to find the changed months and to write them."""
+    reports = valid_report_rows(spark, data_dir).where(F.col("submitted_at") < F.lit(cut).cast("timestamp"))
+    return stored(rollup_facts(spark, data_dir, points_of(reports, cases_received_before(spark, data_dir, cut))), "early-facts")
 
 
 def stored_index(spark: SparkSession, root: str) -> dict:
@@ -60,13 +73,19 @@ def changed_months(before: DataFrame, after: DataFrame) -> DataFrame:
         F.coalesce(F.sum("n_after"), F.lit(0)).alias("points_after")).where("changed_rows > 0")
 
 
+def new_months(facts: DataFrame) -> DataFrame:
+    """What ``changed_months`` finds when nothing was stored before."""
+    return facts.groupBy("month").agg(F.count("*").alias("changed_rows"), F.lit(0).cast("long").alias("points_before"), F.sum("n").alias("points_after"))
+
+
 def update_facts(spark: SparkSession, root: str, facts: DataFrame) -> DataFrame:
     """Bring the facts stored under ``root`` to ``facts`` and return the changed months. Without
     changes nothing is written to the stored facts."""
     held = stored_index(spark, root)
     newest = latest_snapshot(spark, root, INDEX, LAST)
     update = f"{int(newest.rsplit('=', 1)[1]) + 1 if newest else 1:08d}"
-    report = spark.read.parquet(write_snapshot(changed_months(stored_facts(spark, root), facts), snapshot_path(root, "fact_month_changes", update)))
+    changed = changed_months(stored_facts(spark, root), facts) if held else new_months(facts)
+    report = spark.read.parquet(write_snapshot(changed, snapshot_path(root, "fact_month_changes", update)))
     changes = report.select("month", "points_after").collect()
     if changes:
         rewritten = [r["month"] for r in changes if r["points_after"]]

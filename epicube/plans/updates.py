@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..sources.storage import latest_snapshot, output_root, snapshot_path, stored, write_snapshot
 from ..sources.tables import read_table
 from .cases import case_records, latest_per_notification, locate_cases
-from .facts import FACT_COLUMNS, FACT_SCHEMA, FACTS_SQL, fact_table, points_of, rollup_facts
+from .facts import FACT_COLUMNS, FACT_SCHEMA, FACTS_SQL, fact_table, facts_of, roll_sources
 from .reports import valid_report_rows
 
 FACT_KEY = ["place_code", "date", "source", "field", "sex"]
@@ -38,7 +38,7 @@ def facts_received_before(spark: SparkSession, data_dir: str, cut: str) -> DataF
     """The facts as built from what had arrived before ``cut``, built once and stored, since an
     update reads its facts both to find the changed months and to write them."""
     reports = valid_report_rows(spark, data_dir).where(F.col("submitted_at") < F.lit(cut).cast("timestamp"))
-    return stored(rollup_facts(spark, data_dir, points_of(reports, cases_received_before(spark, data_dir, cut))), "early-facts")
+    return stored(facts_of(spark, data_dir, roll_sources(reports, cases_received_before(spark, data_dir, cut))), "early-facts")
 
 
 def stored_index(spark: SparkSession, root: str) -> dict:

@@ -2,12 +2,14 @@
 built-in job runs Python in its tasks."""
 
 import contextlib
+import datetime
 import io
 
 import pytest
 from pyspark.sql import functions as F
 
 from epicube.functions import text as cell_text
+from epicube.operators.measures import rollup
 from epicube.plans import alerts, cases, facts, indicators, quality, reports, results, series
 from epicube.sources.tables import read_table
 
@@ -71,3 +73,19 @@ def test_report_copies_go_before_the_checks(spark, sf001):
 def test_rules_that_ask_the_same_share_one_sum(spark, sf001):
     text = plan_text(alerts._rule_totals(spark, sf001))
     assert "Keys [5]: [dimension" in text  # facts are summed before they meet the single rules
+
+
+def test_fields_of_a_case_record_are_counted_before_they_get_rows(spark):
+    day = datetime.date(2021, 5, 3)
+    # Records and reports made up for this test; one report shares its source and field with records without a sex.
+    cells = "nu_notific long, place_code long, date date, sex string, reason string, hospital string, uti string, evolucao string, classi_fin string"
+    records = spark.createDataFrame([
+        (1, 7, day, "F", None, "1", "2", "2", "5"), (2, 7, day, "F", None, "1", None, "1", "5"), (3, 7, day, None, None, "2", "1", "1", "1"),
+        (4, 7, day, "M", "no location match", "1", "1", "2", "5")], cells)
+    valid = spark.createDataFrame([(7, day, "case_notifications", "cases", 4.0), (7, day, "lab", "tests", 2.5)], "place_code long, date date, source string, field string, val double")
+    rolled = facts.roll_sources(valid, records)
+    plain = rollup(facts.points_of(valid, records), ["place_code", "date", "source", "field", "sex"]).select(*rolled.columns)
+    order = lambda rows: sorted(map(tuple, rows), key=str)
+    assert order(rolled.collect()) == order(plain.collect()) and rolled.where("field = 'cases' AND sex IS NULL").first()["val_sum"] == 5.0
+    counted = rolled.where("sex IS NOT NULL")._jdf.queryExecution().optimizedPlan().toString()
+    assert counted.index("Generate inline") < counted.index("Aggregate [place_code")

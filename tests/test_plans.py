@@ -89,3 +89,8 @@ def test_fields_of_a_case_record_are_counted_before_they_get_rows(spark):
     assert order(rolled.collect()) == order(plain.collect()) and rolled.where("field = 'cases' AND sex IS NULL").first()["val_sum"] == 5.0
     counted = rolled.where("sex IS NOT NULL")._jdf.queryExecution().optimizedPlan().toString()
     assert counted.index("Generate inline") < counted.index("Aggregate [place_code")
+
+
+def test_extract_rows_are_shuffled_without_place_names(spark, sf001):
+    plan = results.disaggregated_extract(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [named" in plan and "Aggregate [date" not in plan

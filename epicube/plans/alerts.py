@@ -39,10 +39,11 @@ def period_bounds(earliest, latest, period):
     return start, F.when(latest < end, F.date_add(latest, 1)).otherwise(end)
 
 
-def alert_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_periods(spark: SparkSession, data_dir: str, facts: DataFrame | None = None) -> DataFrame:
     """Per rule, the period holding the earliest of its fields' latest dates, ending after
     the latest if that falls inside; daily rules also recheck the day before."""
-    latest = fact_table(spark, data_dir).groupBy("field").agg(F.max("date").alias("latest"))
+    facts = fact_table(spark, data_dir) if facts is None else facts
+    latest = facts.groupBy("field").agg(F.max("date").alias("latest"))
     rules = read_table(spark, data_dir, "alert_rules")
     fields = rules.select("rule_id", "period", F.explode(F.array_compact(F.array("field_id", "other_field_id"))).alias("field"))
     # One row per field; adaptive execution broadcasts it when its runtime size is small.
@@ -74,11 +75,12 @@ def compare(left, op: str | F.Column, right):
     )
 
 
-def _rule_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def _rule_totals(spark: SparkSession, data_dir: str, facts: DataFrame | None = None) -> DataFrame:
     """(rule_id, dimension_value, period_start, period_end, reported_val, compared_val) for
     every rule, period and non-null dimension value with data."""
     rules = read_table(spark, data_dir, "alert_rules")
-    periods = alert_periods(spark, data_dir)
+    facts = fact_table(spark, data_dir) if facts is None else facts
+    periods = alert_periods(spark, data_dir, facts)
     rp = rules.join(periods, "rule_id")
     roles = F.array_compact(F.array(
         F.struct(F.col("field_id").alias("field"), F.lit("reported").alias("role")),
@@ -94,8 +96,8 @@ def _rule_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     last_day = F.date_sub("period_end", 1)
     asked = targets.select(*same).distinct().filter(F.col("period_start") <= last_day).withColumn(
         "month", F.explode(F.sequence(F.trunc("period_start", "MM"), F.trunc(last_day, "MM"), F.expr("INTERVAL 1 MONTH"))))
-    facts = fact_table(spark, data_dir).select("field", "month", "date", "val_sum", *ALERT_DIMENSIONS)
-    hit = facts.join(asked, ["field", "month"]).filter(
+    # These are few, as the rules are, but Spark sees that too late: by itself it would shuffle all facts to meet them.
+    hit = facts.select("field", "month", "date", "val_sum", *ALERT_DIMENSIONS).join(F.broadcast(asked), ["field", "month"]).filter(
         (F.col("date") >= F.col("period_start")) & (F.col("date") < F.col("period_end"))
     ).withColumn("dimension_value", _dimension_value("dimension")).filter(F.col("dimension_value").isNotNull())
     totals = hit.groupBy(*same, "dimension_value").agg(F.sum("val_sum").alias("total"))
@@ -160,11 +162,11 @@ def reconcile(candidates: DataFrame, log: DataFrame, as_of: str) -> DataFrame:
     return out.filter(F.col("status").isNotNull())
 
 
-def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def _candidates(spark: SparkSession, data_dir: str, facts: DataFrame | None = None) -> DataFrame:
     """Firing rows of all rules from one evaluation: threshold rules compare with their
     threshold, comparative rules with the other field's total."""
     rules = read_table(spark, data_dir, "alert_rules").select("rule_id", "other_field_id", "operator", "threshold")
-    t = _rule_totals(spark, data_dir).join(rules, "rule_id")
+    t = _rule_totals(spark, data_dir, facts).join(rules, "rule_id")
     is_threshold = F.col("other_field_id").isNull()
     right = F.when(is_threshold, F.col("threshold")).otherwise(F.col("compared_val"))
     fires = F.coalesce(compare(F.col("reported_val"), F.col("operator"), right), F.lit(False))
@@ -223,9 +225,11 @@ def recheck_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(known, F.coalesce(compare(current, F.col("operator"), right), F.lit(False))).alias("still_fires"), F.when(known, moved).alias("changed"))
 
 
-def run_alerts(spark: SparkSession, data_dir: str, as_of: str | None = None, out_dir: str | None = None) -> DataFrame:
+def run_alerts(spark: SparkSession, data_dir: str, as_of: str | None = None, out_dir: str | None = None,
+               facts: DataFrame | None = None) -> DataFrame:
     """Evaluate all rules for the generation date ``as_of`` and reconcile with the log of the days
-    before it: the newest log that a run of an earlier day left, or else the input log.
+    before it: the newest log that a run of an earlier day left, or else the input log. The rules
+    look at ``facts``, if given, or else at the current fact table.
 
     The updated log has the earlier rows, the new and revised notifications generated on
     ``as_of``, and the withdrawn ones marked. A rerun of a day gives the same statuses and keeps
@@ -239,7 +243,7 @@ def run_alerts(spark: SparkSession, data_dir: str, as_of: str | None = None, out
     raised = log.limit(0) if newest == before else spark.read.parquet(newest).join(log, "notif_id", "left_anti")
     run = f"{as_of}_{1 if newest == before else int(newest.rsplit('_', 1)[1]) + 1:04d}"
 
-    candidates = _candidates(spark, data_dir)
+    candidates = _candidates(spark, data_dir, facts)
     result = reconcile(candidates, log.filter(F.col("withdrawn_on").isNull()).drop("withdrawn_on"), as_of)
     gone = raised.filter(F.col("withdrawn_on").isNull()).join(candidates, KEY, "left_anti").join(result, KEY, "left_anti").select(
         *KEY, "period_end", F.lit(None).cast("double").alias("reported_val"), F.lit(None).cast("double").alias("compared_val"), F.lit("withdrawn").alias("status"))

@@ -75,5 +75,5 @@ def refresh_all_sources(spark: SparkSession, data_dir: str, out_dir: str | None
         changed = fact_rows
     record("diff", "fact_changes", spark.read.parquet(
         write_snapshot(changed, snapshot_path(root, "fact_changes", run_date))))
-    record("alerts", "alert_run", alerts.run_alerts(spark, data_dir, alert_date, root))
+    record("alerts", "alert_run", alerts.run_alerts(spark, data_dir, alert_date, root, fact_rows))
     return spark.createDataFrame(steps, "step string, output string, rows long")

@@ -94,3 +94,14 @@ def test_fields_of_a_case_record_are_counted_before_they_get_rows(spark):
 def test_extract_rows_are_shuffled_without_place_names(spark, sf001):
     plan = results.disaggregated_extract(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate [named" in plan and "Aggregate [date" not in plan
+
+
+def test_facts_are_not_shuffled_to_meet_the_rules(spark, sf001):
+    plan = alerts._rule_totals(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "rightHint=(strategy=broadcast)" in plan
+
+
+def test_rules_look_at_given_facts(spark, sf001):
+    none = alerts.fact_table(spark, sf001).limit(0)
+    assert alerts.alert_periods(spark, sf001).count() and not alerts.alert_periods(spark, sf001, none).count()
+    assert not alerts._rule_totals(spark, sf001, none).count()

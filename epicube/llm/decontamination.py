@@ -46,7 +46,7 @@ def windows(words: np.ndarray, bounds: np.ndarray, size: int, gram: int) -> tupl
     return starts, sliding_window_view(grams, size - gram + 1).min(axis=1)[starts]
 
 
-def passages(texts: DataFrame, window: int, gram: int, sizes: list[int] | None = None, table: np.ndarray | None = None, block: int = 1 << 22) -> DataFrame:
+def passages(texts: DataFrame, window: int, gram: int, sizes: list[int] | None = None, table: np.ndarray | None = None, block: int = 1 << 20) -> DataFrame:
     """All windows of the texts (key, text), with their first word's position, fingerprint and
     hash: those of ``window`` words and of the shorter ``sizes``. Without ``sizes``, a shorter text
     is one window. Only fingerprints whose bit is set in ``table`` are given, if there is one.
@@ -93,7 +93,7 @@ def covered(spans: str) -> F.Column:
 
 def mark_benchmark_words(
     docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text",
-    window: int = 10, gram: int = 5, block_characters: int = 1 << 22, keep_text: bool = True,
+    window: int = 10, gram: int = 5, block_characters: int = 1 << 20, keep_text: bool = True,
 ) -> DataFrame:
     """``docs`` with n_words, n_hit (words inside a shared window), n_items, items_sha256 (of
     the found item ids, sorted as strings and joined by commas) and contaminated.

@@ -27,9 +27,9 @@ from epicube.llm.texts import kept, read_table, slices
 from epicube.sources.storage import shared_dir
 
 #: Longest code word in bits, ids between two checkpoints, bytes of text in a chunk.
-LONGEST, BLOCK, CHUNK = 16, 1024, 1 << 22
-#: Encoded pieces that a worker remembers.
-REMEMBERED = 1 << 19
+LONGEST, BLOCK, CHUNK = 16, 1024, 1 << 20
+#: Bytes of encoded pieces that a worker remembers, and what each takes besides its letters.
+REMEMBERED, OWN = 1 << 25, 128
 #: A space that has white space or a text's edge beside it; such texts are encoded whole.
 UNEVEN = r"(?:^|[\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}]) | (?:[\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}]|$)"
 
@@ -56,6 +56,7 @@ class Encoder:
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
+        self.held = 0
         self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def remember(self, pieces: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
@@ -79,8 +80,11 @@ class Encoder:
 
     def learn(self, spaced: list[str], others: list[str]) -> None:
         """Remember the ids of all these pieces, and of earlier ones as far as there is room."""
-        if len(self.known) + len(spaced) + len(others) > REMEMBERED:
+        size = sum(len(p) + OWN for pieces in (spaced, others) for p in pieces if p not in self.known)
+        if self.held + size > REMEMBERED:
             self.forget()
+            size = sum(len(p) + OWN for pieces in (spaced, others) for p in pieces)
+        self.held += size
         for pieces, encode in ((spaced, self.together), (others, self.apart)):
             new = [p for p in pieces if p not in self.known]
             for k in range(0, len(new), 4096):

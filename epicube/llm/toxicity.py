@@ -24,6 +24,8 @@ from epicube.llm.texts import LETTERS_AND_DIGITS, append, fold, read_table, slic
 SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 6_000, 100_000
 #: Tokens that are decoded one after another while all runs of this length go side by side.
 RUN = 256
+#: Bytes of text whose tokens are held at once.
+TEXTS = 1 << 20
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 #: What is seen of a word: itself, its beginnings and its end; and the words beside it.
 VIEWS = (lambda w: w, *(lambda w, n=n: pc.utf8_slice_codeunits(w, 0, n) for n in (4, 5)), lambda w: pc.utf8_slice_codeunits(w, -4, None), lambda w: w, lambda w: w)
@@ -148,7 +150,7 @@ def suspicious(row: np.ndarray, codes: np.ndarray, size: int, toxic: np.ndarray)
 
 def in_parts(texts: pa.Array) -> Iterator[pa.Array]:
     """The texts in runs of about a megabyte, which bounds the memory their tokens take."""
-    for part in slices(iter([pa.RecordBatch.from_arrays([texts], names=["text"])]), "text", 1 << 20):
+    for part in slices(iter([pa.RecordBatch.from_arrays([texts], names=["text"])]), "text", TEXTS):
         yield part.column("text")
 
 
@@ -251,7 +253,7 @@ def score_toxicity(docs: DataFrame, model: Model, text: str = "text", keep_text:
     of a text without toxic tokens. Input columns with the names of the added ones are replaced."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, TEXTS):
             toxic, bounds, scores = model.tag(batch.column(text))
             spans: list[list[dict[str, int]]] = [[] for _ in range(batch.num_rows)]
             for row in np.unique(np.searchsorted(bounds, np.flatnonzero(toxic >= 0.5), "right") - 1):

@@ -102,6 +102,15 @@ def test_pieces_encode_as_whole_texts_do():
     assert many.tolist() == [len(w) for w in want] and ids.tolist() == [i for w in want for i in w]
 
 
+def test_encoder_forgets_by_size(monkeypatch):
+    monkeypatch.setattr(token_files, "REMEMBERED", 100_000)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = token_files.Encoder(file.read())
+    for k in range(30):  # texts that end with a space are encoded, and remembered, whole
+        encoder.encode(pa.array([f"{k} " * 10_000]), 0)
+        assert sum(map(len, encoder.known)) <= 100_000
+
+
 def test_code_lengths_are_limited_and_complete():
     lengths = token_files.code_lengths(np.array([2**k for k in range(30)]), 8)
     assert lengths.max() == 8 and sum(0.5 ** int(x) for x in lengths) == 1

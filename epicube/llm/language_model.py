@@ -1,11 +1,11 @@
 """Probability of texts by online logistic context mixing.
 
-Each word is a leaf of a binary tree, reached by a few yes-or-no decisions that split all words
-into groups of similar frequency. Several predictors look each decision up under a hashed context:
-the place in the tree, the last very common word, the word before, the two before. A mixer adds
-their predictions on the logistic scale with weights gated by the depth and by how much the longer
-contexts have seen, and a last table refines the result. The words' counts choose within the last
-group, and rare words are spelled, where each different spelling is priced by its letters.
+Each word is a leaf of a binary tree, reached by yes-or-no decisions, fewer for more frequent
+words. Several predictors look each decision up under a hashed context: the place in the tree, the
+last very common word, the word before, the two before. A mixer adds their predictions on the
+logistic scale with weights gated by the depth and by how much the longer contexts have seen, and a
+last table refines the result. Rare words share a leaf and are spelled, where each different
+spelling is priced by its letters.
 
 Mixer and refinement learn online in one pass over all training texts: every task updates its own
 weights from one run of texts to the next, and the tasks' weights are averaged. While a word is
@@ -28,15 +28,15 @@ from epicube.llm.token_files import code_lengths, code_words
 
 #: Common words, which have leaves of their own, and the least count of one; words that serve as gist.
 COMMON, LEAST, GIST = 1 << 18, 8, 64
-#: Longest path in the tree of words, and decisions on it that are made by context.
-LONGEST, DECISIONS = 20, 6
+#: Longest path in the tree of words, and decisions in a row whose slots lie side by side.
+LONGEST, NEAR = 20, 4
 #: Predictors, slots of each (a power of two), and slots that travel together.
 PREDICTORS, SLOTS, CHUNK = 4, 1 << 20, 1 << 15
-#: Bytes of text whose decisions are counted at once, and from one update of the mixer to the next.
-TEXTS, STEP = 1 << 21, 1 << 18
+#: Bytes of text whose words are looked up at once, and tokens that are decided at once.
+TEXTS, STEP = 1 << 21, 1 << 15
 END = "\n"
 #: Sightings that tell a context's classes apart, gates, and places of the refinement in each gate.
-SEEN, GATES, PLACES = (1, 4, 32), 16 * DECISIONS, 49
+SEEN, GATES, PLACES = (1, 4, 32), 16 * LONGEST, 49
 FIRST_WEIGHTS = (0.3, 0.3, 0.2, 0.2)
 #: Decisions that the first weights and the straight refinement are worth.
 TRUST = 64.0
@@ -83,22 +83,18 @@ class Spelling:
 
 @dataclass
 class Tree:
-    """Common words and, as last leaf, all rare ones: the decisions made by context on the way to
-    each leaf (``path`` of ``depth`` bits), and the logarithm of its share of the group there."""
+    """Common words and, as last leaf, all rare ones: the decisions on the way to each leaf, as the
+    first ``depth`` of the ``LONGEST`` bits of ``path``."""
 
     words: pa.Array
     path: np.ndarray
     depth: np.ndarray
-    share: np.ndarray
 
     @staticmethod
     def of(words: pa.Array, counts: np.ndarray, rare: int) -> Tree:
         weights = np.maximum(np.append(counts, rare), 1).astype(np.int64)
-        lengths = code_lengths(weights, LONGEST).astype(np.int64)
-        depth = np.minimum(lengths, DECISIONS)
-        path = code_words(lengths, LONGEST) >> (lengths - depth)
-        group = path | 1 << depth
-        return Tree(words, path, depth, np.log(weights / np.bincount(group, weights)[group]))
+        lengths = code_lengths(weights, LONGEST)
+        return Tree(words, code_words(lengths, LONGEST) << (LONGEST - lengths.astype(np.int64)), lengths)
 
 
 def mixed(value: np.ndarray) -> np.ndarray:
@@ -106,16 +102,25 @@ def mixed(value: np.ndarray) -> np.ndarray:
     return value ^ value >> np.uint64(31)
 
 
-def tokens(tree: Tree, batches: Iterator[pa.RecordBatch], text: str, size: int) -> Iterator[tuple[pa.RecordBatch, pa.Array, np.ndarray, np.ndarray]]:
+def tokens(tree: Tree, batches: Iterator[pa.RecordBatch], text: str) -> Iterator[tuple[pa.RecordBatch, pa.Array, np.ndarray, np.ndarray]]:
     """Runs of whole rows with their rare words, the texts' bounds among all tokens (the words and an
     end after each text), and the tokens' leaves. The end is the first common word."""
-    for batch in slices(batches, text, size):
+    for batch in slices(batches, text, TEXTS):
         words, bounds = split_words(batch.column(text), BETWEEN_WHITE_SPACE)
         leaf = pc.fill_null(pc.index_in(words, value_set=tree.words), len(tree.words)).to_numpy(zero_copy_only=False)
         rare = words.filter(pa.array(leaf == len(tree.words)))
         yield batch, rare, bounds + np.arange(len(bounds)), np.insert(leaf.astype(np.int64), bounds[1:], 0)
 
 
+def steps(bounds: np.ndarray, leaf: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The tokens in runs of whole texts: the first token's place, the bounds and the leaves."""
+    at = 0
+    while at < len(bounds) - 1:
+        to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + STEP, "right")) - 1)
+        yield bounds[at], bounds[at : to + 1] - bounds[at], leaf[bounds[at] : bounds[to]]
+        at = to
+
+
 def contexts(bounds: np.ndarray, leaf: np.ndarray) -> list[np.ndarray]:
     """A hash of each predictor's context (but the first, which has none) for every token."""
     starts = np.repeat(bounds[:-1], np.diff(bounds))
@@ -125,25 +130,36 @@ def contexts(bounds: np.ndarray, leaf: np.ndarray) -> list[np.ndarray]:
     gist_at = np.roll(np.maximum.accumulate(np.where(leaf < GIST, place, -1)), 1)
     gist = np.where((gist_at >= starts) & (place > starts), known[gist_at], 0)
     hashes = (mixed(x.astype(np.uint64) + np.uint64(k << 50)) for k, x in enumerate((gist, last, last << 20 | second), 1))
-    return [(h >> np.uint64(24)).astype(np.int32) & (SLOTS - 1) for h in hashes]
+    return [(h >> np.uint64(24)).astype(np.int64) & (SLOTS - 1) for h in hashes]
 
 
 def decisions(tree: Tree, bounds: np.ndarray, leaf: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
-    """For each depth of the tree: the tokens that get there, their bits, and the bits' slots."""
-    hashes, path, depth = contexts(bounds, leaf), tree.path[leaf].astype(np.int32), tree.depth[leaf].astype(np.int32)
-    for level in range(DECISIONS):
-        here = depth > level
-        here = slice(None) if here.all() else np.flatnonzero(here)
-        left = depth[here] - level - 1
-        own = path[here] >> left
-        node = ((own >> 1 | 1 << level).astype(np.uint32) * np.uint32(0x9E3779B1) >> np.uint32(12)).astype(np.int32)
-        yield here, own & 1, [node, *(h[here] ^ node for h in hashes)]
+    """For each depth of the tree: the tokens that get there, their bits, and the bits' slots.
+    Tokens come by falling depth, so those of a level are the first ones of the level before."""
+    depth = tree.depth[leaf]
+    order = np.argsort(LONGEST - depth, kind="stable")
+    path, hashes = tree.path[leaf[order]], [h[order] for h in contexts(bounds, leaf)]
+    for level, many in enumerate(len(leaf) - np.cumsum(np.bincount(depth, minlength=LONGEST))[:LONGEST]):
+        if not many:
+            return
+        path = path[:many]
+        if level % NEAR == 0:
+            node = ((path >> (LONGEST - level) | 1 << level) * 0x9E3779B1 >> 12) & (SLOTS - 1)
+            first = [x & -(1 << NEAR) for x in (node, *(h[:many] ^ node for h in hashes))]
+            cell = np.ones(many, np.int64)
+        bit, cell = path >> (LONGEST - 1 - level) & 1, cell[:many]
+        yield order[:many], bit, [x[:many] + cell for x in first]
+        cell = cell * 2 + bit
+
+
+def often(seen: np.ndarray) -> np.ndarray:
+    """Class of a context by how often it was seen."""
+    return sum((seen >= s).astype(np.int8) for s in SEEN)
 
 
 def gates(level: int, one_word: np.ndarray, two_words: np.ndarray) -> np.ndarray:
-    """Gate of each decision by its depth and how often the two longer contexts were seen there."""
-    one, two = (sum((seen >= s).astype(np.int8) for s in SEEN) for seen in (one_word, two_words))
-    return (one + 4 * two).astype(np.int32) + 16 * level
+    """Gate of each decision by its depth and the classes of the two longer contexts there."""
+    return (one_word + 4 * two_words).astype(np.int64) + 16 * level
 
 
 def stretch(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -228,10 +244,10 @@ def bit_counts(docs: DataFrame, tree: Tree) -> np.ndarray:
 
     def table(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         tree, total = shared.value, np.zeros((PREDICTORS, SLOTS * 2), np.uint32)
-        for _, _, bounds, leaf in tokens(tree, batches, "text", TEXTS):
-            levels = [[slot * 2 + bit for slot in slots] for _, bit, slots in decisions(tree, bounds, leaf)]
-            for k in range(PREDICTORS):
-                total[k] += np.bincount(np.concatenate([level[k] for level in levels]), minlength=SLOTS * 2).astype(np.uint32)
+        for _, bounds, leaf in (step for _, _, *found in tokens(tree, batches, "text") for step in steps(*found)):
+            for _, bit, slots in decisions(tree, bounds, leaf):
+                for counts, slot in zip(total, slots):
+                    np.add.at(counts, slot * 2 + bit, np.uint32(1))
         return total.reshape(-1)
 
     return summed(docs.select("text"), table, PREDICTORS * SLOTS * 2).reshape(PREDICTORS, SLOTS, 2)
@@ -240,7 +256,7 @@ def bit_counts(docs: DataFrame, tree: Tree) -> np.ndarray:
 def learn_spelling(counts: DataFrame) -> Spelling:
     """Spelling as learned from every different word, once each."""
     def table(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        return sum((Spelling.count(part.column("word")) for batch in batches for part in slices(iter([batch]), "word", STEP)), np.zeros(Spelling.SIZE, np.uint32))
+        return sum((Spelling.count(part.column("word")) for batch in batches for part in slices(iter([batch]), "word", 1 << 18)), np.zeros(Spelling.SIZE, np.uint32))
 
     return Spelling(summed(counts.select("word"), table, Spelling.SIZE))
 
@@ -253,12 +269,12 @@ def learn_mixer(docs: DataFrame, tree: Tree, counts: np.ndarray) -> Mixer:
     def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (tree, counts), mixer, start = shared.value, Mixer(), Mixer()
         pairs = counts.view(np.complex64)[:, :, 0]  # zeros and ones of a slot as one value
-        for _, _, bounds, leaf in tokens(tree, batches, "text", STEP):
+        for _, bounds, leaf in (step for _, _, *found in tokens(tree, batches, "text") for step in steps(*found)):
             for level, (_, bit, slots) in enumerate(decisions(tree, bounds, leaf)):
                 one = bit.astype(np.float32)
                 both = [table[slot].view(np.float32).reshape(-1, 2) for table, slot in zip(pairs, slots)]
                 seen = [(b[:, 0] - (1 - one), b[:, 1] - one) for b in both]
-                mixer.learn(gates(level, sum(seen[2]), sum(seen[3])), [stretch(*zeros_ones) for zeros_ones in seen], bit)
+                mixer.learn(gates(level, often(sum(seen[2])), often(sum(seen[3]))), [stretch(*zeros_ones) for zeros_ones in seen], bit)
         learned = mixer.bend - start.bend
         sums = np.concatenate([x.reshape(-1) for x in (mixer.weights * learned, learned, mixer.refined - start.refined)])
         place = np.flatnonzero(sums)
@@ -295,16 +311,18 @@ def score_texts(docs: DataFrame, learned: DataFrame, text: str = "text") -> Data
     tree = Tree.of(pa.concat_arrays([pa.array([END]), *(c.cast(pa.string()) for c in common.column("word").chunks)]), common_counts, rare_tokens)
     seen = bit_counts(given, tree)
     mixer = learn_mixer(given, tree, seen)
-    model = spark.sparkContext.broadcast((tree, learn_spelling(counts), mixer, stretch(seen[:, :, 0], seen[:, :, 1]), seen[2:].sum(axis=2)))
+    model = spark.sparkContext.broadcast((tree, learn_spelling(counts), mixer, stretch(seen[:, :, 0], seen[:, :, 1]), often(seen[2:].sum(axis=2))))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, spelling, mixer, stretched, often = model.value
+        tree, spelling, mixer, stretched, classes = model.value
         known = np.append(np.log10(common_counts + 1.0), 0.0)
-        for batch, words, bounds, leaf in tokens(tree, batches, text, STEP):
-            value = tree.share[leaf]
-            for level, (here, bit, slots) in enumerate(decisions(tree, bounds, leaf)):
-                logit = mixer.logits(gates(level, often[0][slots[2]], often[1][slots[3]]), [table[slot] for table, slot in zip(stretched, slots)])
-                value[here] -= np.log1p(np.exp(np.where(bit == 1, -logit, logit)))
+        for batch, words, bounds, leaf in tokens(tree, batches, text):
+            against = np.ones(len(leaf))
+            for first, *step in steps(bounds, leaf):
+                for level, (here, bit, slots) in enumerate(decisions(tree, *step)):
+                    logit = mixer.logits(gates(level, classes[0][slots[2]], classes[1][slots[3]]), [table[slot] for table, slot in zip(stretched, slots)])
+                    against[here + first] *= 1 + np.exp(np.where(bit == 1, -logit, logit))
+            value = -np.log(against)
             of = np.repeat(np.arange(batch.num_rows), np.diff(bounds))
             is_rare = leaf == len(tree.words)
             spelled = words.dictionary_encode()

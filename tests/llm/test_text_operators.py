@@ -140,6 +140,14 @@ def test_repeated_text_gets_likelier(spark):
     assert [r.n_known for r in score_texts(docs, given.limit(0)).where("doc_id = 3").collect()] == [0]
 
 
+def test_word_before_decides_the_whole_word(spark):
+    def chain(k, size=60):  # each of 512 words is always followed by the same one
+        return " ".join(f"w{(k + 37 * n) % 512}" for n in range(size))
+
+    row = score_texts(spark.createDataFrame([(chain(5, 200),)], "text string"), spark.createDataFrame([(chain(k),) for k in range(512)], "text string")).first()
+    assert row.score / row.n_tokens > -0.3  # a word among eight likely ones would get -0.9
+
+
 def test_long_texts_teach_the_mixer_as_well(spark):
     short = [prose(k, 300) for k in range(1000)]
     docs = spark.createDataFrame([(k, prose(-k, 300)) for k in range(1, 20)], "doc_id long, text string")
